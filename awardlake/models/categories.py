@@ -1,0 +1,14 @@
+"""The categories as the dimensions of a model."""
+
+from pyspark.sql import DataFrame
+
+# A model holds a vector per category, or an entry per category in each vector.
+MAX_CATEGORIES = 2_000
+
+
+def list_categories(rows: DataFrame) -> list[str]:
+    """The distinct categories in order, checked to be few enough for a model."""
+    found = rows.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"There are over {MAX_CATEGORIES} categories; clean them before fitting")
+    return sorted(row.category for row in found)
