@@ -86,8 +86,10 @@ class RawCrawler:
         for number, path in enumerate(self.raw_paths, 1):
             table = f"{self.table}_lines" + (f"_{number}" if number > 1 else "")
             name = catalog.register_table(self.spark, self.database, table, path, "text", schema, [DATE])
-            selects.append(f"SELECT line, {DATE} FROM {name}")
-        return " UNION ALL ".join(selects)
+            # Spark cannot read a stream's folder as a partitioned table before it has a file.
+            if not zones.is_stream_written(self.spark, path) or zones.has_lines(self.spark, path):
+                selects.append(f"SELECT line, {DATE} FROM {name}")
+        return " UNION ALL ".join(selects) or f"SELECT '' AS line, '' AS {DATE} WHERE false"
 
     def _register_view(self, lines: str) -> None:
         found = discovery.record_schema(self._types()) if self.profile.version() else []

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from awardlake.functions import transport
 from awardlake.functions.times import utc_date
 from awardlake.operators import publishing, transform
 from awardlake.operators.records import with_fields
@@ -37,6 +38,20 @@ def land_once(requests: DataFrame, raw_path: str) -> DataFrame:
     )
 
 
+def read_failures(spark: SparkSession, errors_path: str) -> DataFrame:
+    """An error zone that delivery wrote, as the ``record_id``, ``failed_at`` and ``data`` to replay.
+
+    A row without an id of its own is known by a digest of its values.
+    """
+    failed = spark.read.parquet(errors_path).drop("error_type")
+    digest = F.sha2(F.to_json(F.struct("*")), 256)
+    if "data" in failed.columns:
+        columns = F.coalesce("record_id", digest), F.col("invoked_at"), F.col("data")
+    else:
+        columns = digest, F.col("arrived_at"), F.expr(transport.encoded("payload"))
+    return failed.select(*columns).toDF("record_id", "failed_at", "data")
+
+
 def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_path: str) -> DataFrame:
     """Put each record's latest failure through the transform again; return the verdicts.
 

@@ -39,18 +39,28 @@ def append_lines(lines: DataFrame, path: str) -> None:
     balanced.write.mode("append").partitionBy(DATE).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
     """``file_name``, ``processing_date`` and ``line`` for every line of a raw zone."""
-    lines = spark.read.schema(LINES_SCHEMA).text(path)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), DATE, "line")
+    text = spark.read.options(**options).text(path)
+    # A zone without a file has no date folders from which the column could come.
+    date = F.col(DATE) if DATE in text.columns else F.lit(None)
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        date.cast("string").alias(DATE),
+        F.col("value").alias("line"),
+    )
+
+
+def has_lines(spark: SparkSession, path: str) -> bool:
+    return DATE in spark.read.text(path).columns
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with each line's ``line_number``. A file is then read by a single task."""
-    whole = spark.read.schema(LINES_SCHEMA).text(path, wholetext=True).where(F.col("line") != "")
+    whole = read_lines(spark, path, wholetext=True).where(F.col("line") != "")
     lines = F.split(F.regexp_replace("line", r"\r?\n\z", ""), r"\r?\n")
     # Spark's writers give the same name to their files in different folders.
-    name = F.concat_ws("/", DATE, "_metadata.file_name").alias("file_name")
+    name = F.concat_ws("/", DATE, "file_name").alias("file_name")
     return whole.select(name, DATE, F.posexplode(lines).alias("index", "line")).select(
         "file_name", (F.col("index") + 1).alias("line_number"), DATE, "line"
     )
