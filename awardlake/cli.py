@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 import awardlake
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER
 from awardlake.plans import compaction, crawler, lake, loading, producer, summary_jobs
-from awardlake.sources import message_folder, zones
+from awardlake.sources import message_folder, settings, zones
 from awardlake.sources.drop_folder import read_source_files, watch_source_files
 from awardlake.streaming import buffered, delivery
 from awardlake.streaming.producer import publish_arriving_files
@@ -144,5 +144,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("awardlake").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("awardlake").config("spark.ui.enabled", "false")
-    args.job(builder.getOrCreate(), args)
+    spark = SparkSession.builder.appName("awardlake").config("spark.ui.enabled", "false").getOrCreate()
+    with settings.preferring(spark, settings.WIDE_ROWS):
+        args.job(spark, args)

@@ -1,7 +1,7 @@
 """Checking and taking apart JSON that is held as text.
 
 Records travel through the lake as the text their producer wrote, so unknown fields, key order
-and the spelling of numbers survive. Every function here takes the SQL of a string expression and
+and the spelling of numbers survive. Every function here takes the SQL of an expression and
 returns SQL. That way one definition serves a DataFrame, a lambda over an array and a view stored
 in the catalog.
 
@@ -9,13 +9,13 @@ in the catalog.
 its own limits: 1,000 levels of nesting and 128 MiB for one value.
 """
 
-from pyspark.sql.types import StructType
-
 from awardlake.functions.quoting import literal
 
 BAD_JSON = "bad_json"
 NOT_OBJECT = "not_object"
 
+RECORD_TYPE = "MAP<STRING, VARIANT>"
+
 # Values nested deeper than this are still read whole, but in the parser's spelling.
 _SLICE_DEPTH = 32
 
@@ -28,46 +28,39 @@ def _container_pattern(depth: int) -> str:
     return r'[\[{](?:[^"\[\]{}]++|' + _STRING + inner + r")*+[\]}]"
 
 
-_NON_STRING = f"{_container_pattern(_SLICE_DEPTH)}|{_BARE_WORD}"
-_ARRAY_ELEMENT = rf"\G\s*+[\[,]\s*+({_STRING}|{_NON_STRING})"
-_NON_STRING_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|({_NON_STRING}))"
-
-# What the parser returns for a value it may have respelled: a container, a float or minus zero.
-_RESPELLED = r'\A(?:[\[{]|-?\d++\.|0\z|"-?Infinity)'
+_VALUE = f"({_STRING}|{_container_pattern(_SLICE_DEPTH)}|{_BARE_WORD})"
+_ARRAY_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
+_MEMBER_VALUE = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
 
-_WHITE_SPACE = r"' \t\r\n'"
 
-
-def is_strict(text: str) -> str:
-    """Whether ``text`` is strict JSON; false for null.
+def values(text: str, value_type: str = RECORD_TYPE) -> str:
+    """``text`` parsed into an array, which has exactly one element if the text is strict JSON.
 
     The variant parser is strict but stops after the first value. Inside brackets a second value
     shows up as a second element, and only a text with a ``]`` of its own can close them early,
     so most records are parsed once.
     """
-    parsed = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS ARRAY<BOOLEAN>)"
-    stays_open = f"json_array_length(concat('[', {text}, ',0]')) <=> 2"
-    return f"(array_size({parsed}) <=> 1 AND (NOT contains({text}, ']') OR {stays_open}))"
+    parsed = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS ARRAY<{value_type}>)"
+    stays_open = f"json_array_length(concat('[', {text}, ',0]')) = 2"
+    return f"IF(NOT contains({text}, ']') OR {stays_open}, {parsed}, NULL)"
 
 
-def opens_with(text: str, bracket: str) -> str:
-    """Whether the first character of ``text`` that is not white space is ``bracket``."""
-    return (
-        f"(startswith({text}, '{bracket}') "
-        f"OR startswith(trim(LEADING {_WHITE_SPACE} FROM {text}), '{bracket}'))"
-    )
+def is_single(parsed: str) -> str:
+    """Whether the result of ``values`` came from strict JSON; never null."""
+    return f"array_size({parsed}) <=> 1"
 
 
-def is_record(text: str) -> str:
-    """Whether ``text`` is a strict JSON object."""
-    return f"({opens_with(text, '{')} AND {is_strict(text)})"
+def single_value(parsed: str) -> str:
+    """The strict value in the result of ``values``; null if there is none of the wanted type."""
+    return f"IF({is_single(parsed)}, get({parsed}, 0), NULL)"
 
 
 def record_error(text: str) -> str:
-    """Why ``text`` is not a record, or null if it is one."""
+    """Why ``text`` is not a strict JSON object, or null if it is one. Reads no field."""
+    trimmed = rf"trim(LEADING ' \t\r\n' FROM {text})"
     return (
-        f"CASE WHEN NOT {is_strict(text)} THEN '{BAD_JSON}' "
-        f"WHEN NOT {opens_with(text, '{')} THEN '{NOT_OBJECT}' END"
+        f"CASE WHEN NOT {is_single(values(text, 'BOOLEAN'))} THEN '{BAD_JSON}' "
+        f"WHEN NOT (startswith({text}, '{{') OR startswith({trimmed}, '{{')) THEN '{NOT_OBJECT}' END"
     )
 
 
@@ -80,25 +73,18 @@ def one_line(text: str) -> str:
     )
 
 
-def parse(text: str, schema: StructType) -> str:
-    """The record's values for ``schema``, as a struct. Keys are matched exactly."""
-    # The default name for this option could be a key of the record.
-    options = r"map('columnNameOfCorruptRecord', '\u0000')"
-    return f"from_json({text}, {literal(schema.json())}, {options})"
+def field_text(text: str, record: str, key: str) -> str:
+    """The value under ``key`` of a parsed ``record``: a string unquoted, the rest as written.
 
-
-def as_written(text: str, key: str, parsed: str) -> str:
-    """``parsed``, the string that ``parse`` read under ``key``, in the record's own spelling.
-
-    The parser turns ``1e3`` into ``1000.0``, which would make it a year. Only the few values
-    that it may have respelled are cut out of the text again.
+    The parser turns ``1e3`` into ``1000.0``, which would make it a year, and ``-0`` into ``0``.
+    Only the few values that it may have respelled are cut out of the record's ``text`` again.
     """
+    value = f"{record}[{key}]"
+    parsed = f"CAST({value} AS STRING)"
+    kept_types = f"'STRING', 'VOID', 'BOOLEAN', IF({parsed} = '0', '', 'BIGINT')"
     position = f"CAST(array_position(json_object_keys({text}), {key}) AS INT) - 1"
-    written = f"get(regexp_extract_all({text}, {literal(_NON_STRING_MEMBER)}, 1), {position})"
-    return (
-        f"IF({parsed} RLIKE {literal(_RESPELLED)}, "
-        f"coalesce(nullif({written}, ''), {parsed}), {parsed})"
-    )
+    written = f"get(regexp_extract_all({text}, {literal(_MEMBER_VALUE)}, 1), {position})"
+    return f"coalesce(IF(schema_of_variant({value}) NOT IN ({kept_types}), {written}, NULL), {parsed})"
 
 
 def sliced_elements(text: str) -> str:
@@ -106,9 +92,6 @@ def sliced_elements(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_ARRAY_ELEMENT)}, 1)"
 
 
-def parsed_elements(text: str) -> str:
-    """Every element of a strict JSON array as JSON, in the parser's spelling."""
-    return (
-        f"zip_with(from_json({text}, 'ARRAY<STRING>'), CAST(parse_json({text}) AS ARRAY<VARIANT>), "
-        "(unquoted, value) -> IF(startswith(to_json(value), '{'), unquoted, to_json(value)))"
-    )
+def respelled_elements(text: str) -> str:
+    """Every element of a strict JSON array, its objects as JSON in the parser's spelling."""
+    return f"from_json({text}, 'ARRAY<STRING>')"

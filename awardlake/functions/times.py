@@ -26,6 +26,15 @@ def utc_date(time: str) -> Column:
     return F.col(time).cast("date").cast("string")
 
 
+def date_span(date: str) -> list[Column]:
+    """Aggregates for the ``first_date`` and ``last_date`` of a column of ``yyyy-MM-dd`` text.
+
+    Taken over dates they fit a hash aggregation, where over text Spark would sort every row.
+    """
+    day = F.col(date).cast("date")
+    return [F.min(day).cast("string").alias("first_date"), F.max(day).cast("string").alias("last_date")]
+
+
 def minute_start(time: str) -> Column:
     """The time floored to its minute."""
     return F.expr(f"{time} - make_dt_interval(0, 0, 0, extract(SECOND FROM {time}))")

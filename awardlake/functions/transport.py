@@ -22,8 +22,8 @@ def decoded(base64: str) -> str:
     return f"CAST(try_to_binary({base64}, 'base64') AS STRING)"
 
 
-def data_error(base64: str, text: str) -> str:
-    """The first reason why ``base64``, decoded as ``text``, is not a record; null if it is one.
+def decoding_error(base64: str, text: str) -> str:
+    """Why ``base64``, decoded as ``text``, is not padded base64 of UTF-8; null if it is.
 
     Spark's decoder forgives missing padding and stray white space. Both show in the lengths.
     """
@@ -32,11 +32,15 @@ def data_error(base64: str, text: str) -> str:
     only_digits = f"{digits} = (4L * octet_length({text}) + 2) DIV 3"
     return (
         f"CASE WHEN {text} IS NULL OR NOT ({padded} AND {only_digits}) THEN '{BAD_BASE64}' "
-        f"WHEN NOT is_valid_utf8({text}) THEN '{BAD_UTF8}' "
-        f"ELSE {json_text.record_error(text)} END"
+        f"WHEN NOT is_valid_utf8({text}) THEN '{BAD_UTF8}' END"
     )
 
 
+def data_error(base64: str, text: str) -> str:
+    """The first reason why ``base64``, decoded as ``text``, is not a record; null if it is one."""
+    return f"coalesce({decoding_error(base64, text)}, {json_text.record_error(text)})"
+
+
 def encoded(text: str) -> str:
     """``text`` as padded base64 on one line."""
     return rf"replace(base64(CAST({text} AS BINARY)), '\r\n')"

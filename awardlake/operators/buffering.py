@@ -8,9 +8,10 @@ messages into one minute, so no task may walk through a minute. Instead:
 2. Every message gets a *link* to where the next batch would start if one started with it.
 3. The real starts are the chain of links from the minute's first message. It is found by
    doubling: links are joined to leap over ever larger blocks of bytes, and since a chain can
-   enter a block only near its beginning, each round keeps half as many links as the last.
+   enter a block only near its beginning, each level keeps half as many links as the last.
 
-The rounds carry numbers only, and there are ``log2(largest minute / batch size)`` of them.
+The levels carry numbers only, and there are ``log2(largest minute / batch size)`` of them.
+Minutes that fit into one batch take no part.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +32,7 @@ def _block(offset: str, width: int) -> Column:
 
 
 def _links(placed: DataFrame, limit: int) -> DataFrame:
-    """For each possible start: ``next`` and ``next_offset``, null if its batch is the last."""
+    """``next`` and ``next_offset`` for each possible start of a batch that is not the last."""
     # Of many empty messages in a row, only the first can start a batch.
     starts = placed.groupBy(_MINUTE, "offset", "size").agg(F.min("index").alias("index"))
 
@@ -55,17 +56,16 @@ def _links(placed: DataFrame, limit: int) -> DataFrame:
     found = (
         holders.unionByName(probes, allowMissingColumns=True)
         .withColumn("holder", F.last("holder", ignorenulls=True).over(so_far))
-        .where(F.col("start").isNotNull())
+        .where(F.col("start").isNotNull() & (F.col("holder.end") > F.col("byte")))
     )
 
     oversize = F.col("holder.index") == F.col("start.index")
-    overflows = F.col("holder.end") > F.col("byte")
     return found.select(
         _MINUTE,
         "start.index",
         "start.offset",
-        F.when(oversize, F.col("start.index") + 1).when(overflows, F.col("holder.index")).alias("next"),
-        F.when(oversize, F.col("start.end")).when(overflows, F.col("holder.offset")).alias("next_offset"),
+        F.when(oversize, F.col("start.index") + 1).otherwise(F.col("holder.index")).alias("next"),
+        F.when(oversize, F.col("start.end")).otherwise(F.col("holder.offset")).alias("next_offset"),
         F.lit(1).alias("batches"),
     )
 
@@ -82,50 +82,57 @@ def _leap(links: DataFrame, width: int, limit: int) -> DataFrame:
         F.col("index").alias("next"),
         F.struct("next", "next_offset", "batches").alias("onward"),
     )
-    stays = _stays_within(width)
-    return entries.join(onward, [_MINUTE, "next"], "left").select(
-        _MINUTE,
-        "index",
-        "offset",
-        F.when(stays, F.col("onward.next")).otherwise(F.col("next")).alias("next"),
-        F.when(stays, F.col("onward.next_offset")).otherwise(F.col("next_offset")).alias("next_offset"),
-        (F.col("batches") + F.when(stays, F.col("onward.batches")).otherwise(0)).alias("batches"),
+    leaps = entries.where(_stays_within(width)).join(onward, [_MINUTE, "next"])
+    longer = leaps.withColumns(
+        {
+            "next": F.col("onward.next"),
+            "next_offset": F.col("onward.next_offset"),
+            "batches": F.col("batches") + F.col("onward.batches"),
+        }
     )
+    return entries.where(~_stays_within(width)).unionByName(longer.drop("onward"))
 
 
 def _batch_starts(links: DataFrame, limit: int) -> DataFrame:
-    """The links on each minute's chain, with their ``batch_number``."""
-    last_offset = links.agg(F.max("offset")).first()[0] or 0
-    rounds = [(links, limit)]
-    while rounds[-1][1] <= last_offset:
-        finer, width = rounds[-1]
-        rounds.append((materialize(_leap(finer, width, limit), "links"), 2 * width))
+    """``index``, ``offset`` and ``batch_number`` of the messages on each minute's chain."""
+    last_offset = links.agg(F.max("next_offset")).first()[0] or 0
+    levels = [(links, limit)]
+    while levels[-1][1] <= last_offset:
+        finer, width = levels[-1]
+        levels.append((materialize(_leap(finer, width, limit), "links"), 2 * width))
 
     # From the widest blocks down, each known start reveals the one that its leap passed over.
-    starts = links.where("index = 0").select(_MINUTE, "index", F.lit(1).alias("batch_number"))
-    known = F.struct("index", "batch_number")
-    passed = F.struct(
-        F.col("next").alias("index"), F.expr("batch_number + batches").alias("batch_number")
-    )
-    for finer, width in reversed(rounds):
+    starts = links.where("index = 0").select(_MINUTE, "index", "offset", F.lit(1).alias("batch_number"))
+    known = F.struct("index", "offset", "batch_number")
+    passed = F.expr("struct(next AS index, next_offset AS offset, batch_number + batches AS batch_number)")
+    for finer, width in reversed(levels):
         both = F.when(_stays_within(width), F.array(known, passed)).otherwise(F.array(known))
-        starts = starts.join(finer, [_MINUTE, "index"]).select(_MINUTE, F.inline(both))
-    return starts.join(links, [_MINUTE, "index"])
+        linked = starts.join(finer.drop("offset"), [_MINUTE, "index"], "left")
+        starts = linked.select(_MINUTE, F.inline(both))
+    return starts
 
 
-def assign_batches(messages: DataFrame, limit: int = MAX_REQUEST_BYTES) -> DataFrame:
-    """``window_start`` and ``batch_number`` for each distinct ``sequence_number``."""
+def _crowded_sizes(messages: DataFrame, limit: int) -> DataFrame:
+    """The ``size`` of each distinct message in the minutes that hold more than ``limit`` bytes."""
     # Any message beyond the limit sits alone, so its real size makes no difference.
-    sizes = messages.select(
-        minute_start("arrived_at").alias(_MINUTE),
-        "sequence_number",
-        F.least(F.octet_length("payload"), F.lit(limit + 1)).alias("size"),
-    ).distinct()
+    size = F.least(F.octet_length("payload"), F.lit(limit + 1)).alias("size")
+    sizes = messages.select(minute_start("arrived_at").alias(_MINUTE), "sequence_number", size)
+    sizes = materialize(sizes.distinct(), "sizes")
+    minutes = sizes.groupBy(_MINUTE).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
+    # At most one row for each minute of the calendar.
+    return sizes.join(F.broadcast(minutes), _MINUTE, "semi")
+
+
+def later_batches(messages: DataFrame, limit: int = MAX_REQUEST_BYTES) -> DataFrame:
+    """The ``batch_number`` of each ``sequence_number`` that is not in its minute's first batch."""
     totals = {"index": F.lit(1), "offset": F.col("size")}
-    placed = materialize(with_totals_before(sizes, [_MINUTE], ["sequence_number"], totals), "offsets")
+    placed = with_totals_before(_crowded_sizes(messages, limit), [_MINUTE], ["sequence_number"], totals)
+    placed = materialize(placed, "offsets")
+    links = materialize(_links(placed, limit), "links")
 
     cell = _block("offset", limit)
-    batches = _batch_starts(materialize(_links(placed, limit), "links"), limit).select(
+    starts = _batch_starts(links, limit).where("batch_number > 1")
+    batches = starts.join(links.select(_MINUTE, "index", "next"), [_MINUTE, "index"], "left").select(
         _MINUTE,
         F.explode(F.array(cell, cell + 1)).alias("cell"),
         F.col("index").alias("first"),
@@ -136,14 +143,17 @@ def assign_batches(messages: DataFrame, limit: int = MAX_REQUEST_BYTES) -> DataF
         placed.withColumn("cell", cell)
         .join(batches, [_MINUTE, "cell"])
         .where("index >= first AND (next IS NULL OR index < next)")
-        .select("sequence_number", _MINUTE, "batch_number")
+        .select("sequence_number", "batch_number")
     )
 
 
 def pack_requests(messages: DataFrame, limit: int = MAX_REQUEST_BYTES) -> DataFrame:
     """One transform request per batch, sent when its minute ends, with the batch's measures."""
-    distinct = messages.select("sequence_number", "arrived_at", "payload").distinct()
-    batched = distinct.join(assign_batches(messages, limit), "sequence_number")
+    # Grouped by the key of the join, so that both steps share one shuffle of the payloads.
+    distinct = messages.dropDuplicates(["sequence_number"])
+    batched = distinct.join(later_batches(messages, limit), "sequence_number", "left").withColumns(
+        {_MINUTE: minute_start("arrived_at"), "batch_number": F.coalesce("batch_number", F.lit(1))}
+    )
     in_order = F.sort_array(F.collect_list(F.struct("sequence_number", "arrived_at", "payload")))
     batches = batched.groupBy(_MINUTE, "batch_number").agg(
         F.count("*").alias("message_count"),

@@ -1,7 +1,7 @@
-"""Connected components by alternating large-star and small-star rounds.
+"""Connected components by alternating large-star and small-star steps.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of rounds
-grows with the logarithm of a chain's length, and no round needs a node's neighbours in one task.
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
+grows with the logarithm of a chain's length, and no step needs a node's neighbours in one task.
 """
 
 from pyspark.sql import DataFrame

@@ -1,4 +1,4 @@
-"""Discovering what the records hold: their paths, the kinds of value there, and a schema.
+"""Discovering what the records hold: their paths, the kinds of value there, and their types.
 
 A path has one step per level: ``/`` and the key for an object, with ``~`` written ``~0`` and
 ``/`` written ``~1`` as in a JSON Pointer, and ``/~*`` for any element of an array. The record
@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from awardlake.operators.records import computed_once
+from awardlake.functions.json_text import RECORD_TYPE
+from awardlake.functions.quoting import identifier
+from awardlake.operators.records import AS_WRITTEN, RECORD, computed_once, only_records
 
 ELEMENT = "~*"
 
@@ -21,29 +22,26 @@ MAX_FIELDS = 10_000
 # Deeper values stay whole in a variant column.
 MAX_TYPED_DEPTH = 16
 
-_OBJECT = "MAP<STRING, VARIANT>"
-_ARRAY = "ARRAY<VARIANT>"
 _PARSER_DEPTH = 1000
 
 
 def value_kind(value: Column, integers: bool = False) -> Column:
     """The JSON type of a variant; with ``integers``, 64-bit whole numbers are a kind apart."""
-    kinds = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean"}
+    kinds = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean"}
     if integers:
         kinds["BIGINT"] = "integer"
     scalar = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
     return (
         F.when(value.try_cast("STRUCT<any: BOOLEAN>").isNotNull(), "object")
-        .when(value.try_cast(_ARRAY).isNotNull(), "array")
+        .when(value.try_cast("ARRAY<BOOLEAN>").isNotNull(), "array")
         .otherwise(F.coalesce(F.try_element_at(scalar, F.schema_of_variant(value)), F.lit("number")))
     )
 
 
-def members(records: DataFrame, text: str, *kept: str) -> DataFrame:
+def members(records: DataFrame, *kept: str) -> DataFrame:
     """One row per top-level ``key`` and variant ``value``, and one with a null key per record."""
-    entries = F.map_entries(F.try_parse_json(text).cast(_OBJECT))
     itself = F.expr("struct(CAST(NULL AS STRING) AS key, parse_json('{}') AS value)")
-    return records.select(*kept, F.inline(F.concat(F.array(itself), entries)))
+    return records.select(*kept, F.inline(F.concat(F.array(itself), F.map_entries(RECORD))))
 
 
 def _step(key: Column) -> Column:
@@ -63,7 +61,7 @@ def _node(path: Column, value: Column) -> Column:
 
 def _children(node: Column) -> Column:
     path, value = node["path"], node["value"]
-    entries, elements = F.map_entries(value.try_cast(_OBJECT)), value.try_cast(_ARRAY)
+    entries, elements = F.map_entries(value.try_cast(RECORD_TYPE)), value.try_cast("ARRAY<VARIANT>")
     return F.coalesce(
         F.transform(entries, lambda entry: _node(F.concat(path, _step(entry.key)), entry.value)),
         F.transform(elements, lambda item: _node(F.concat(path, F.lit(f"/{ELEMENT}")), item)),
@@ -72,7 +70,7 @@ def _children(node: Column) -> Column:
 
 
 def _labels_within(path: Column, value: Column, integers: bool) -> Column:
-    """The kind and path, run together, of a container and of every value in it, level by level."""
+    """The kind and path, run together, of every value inside a container, level by level."""
 
     def label(node: Column) -> Column:
         return F.concat(value_kind(node["value"], integers), node["path"])
@@ -85,44 +83,52 @@ def _labels_within(path: Column, value: Column, integers: bool) -> Column:
         return F.when(F.size(walk["level"]) > 0, further).otherwise(walk)
 
     start = F.struct(
-        F.array(_node(path, value)).alias("level"), F.array().cast("array<string>").alias("labels")
+        _children(_node(path, value)).alias("level"), F.array().cast("array<string>").alias("labels")
     )
     brackets = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_PARSER_DEPTH))
-    return F.aggregate(F.sequence(F.lit(0), brackets), start, descend, lambda walk: walk["labels"])
+    return F.aggregate(F.sequence(F.lit(1), brackets), start, descend, lambda walk: walk["labels"])
 
 
-def profile_paths(
-    records: DataFrame, text: str, by: Sequence[str] = (), integers: bool = False
-) -> DataFrame:
-    """``value_count`` and ``line_count`` per ``path`` and ``kind``, at any depth.
+def _top_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFrame:
+    kind = value_kind(F.col("value"), integers).alias("kind")
+    counted = members(records, *by).groupBy(*by, "key", kind).count()
+    return counted.select(
+        *by,
+        F.coalesce(_step(F.col("key")), F.lit("")).alias("path"),
+        "kind",
+        F.col("count").alias("value_count"),
+        F.col("count").alias("line_count"),
+    )
 
-    Each record is walked where it is read, so only counts are shuffled.
-    """
-    value, path = F.col("value"), F.coalesce(_step(F.col("key")), F.lit(""))
-    typed = computed_once(members(records, text, *by), "kind", value_kind(value, integers))
-    is_container = F.col("key").isNotNull() & F.col("kind").isin("object", "array")
-    labels = F.when(is_container, _labels_within(path, value, integers))
-    labelled = computed_once(typed, "labels", labels.otherwise(F.array(F.concat("kind", path))))
+
+def _inner_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFrame:
+    value = F.col("value")
+    containers = records.select(*by, F.explode(RECORD)).where(value_kind(value).isin("object", "array"))
+    labelled = computed_once(containers, "labels", _labels_within(_step(F.col("key")), value, integers))
 
     # Array elements repeat a label, which then counts again as a value but not as a line.
-    once = F.when(is_container, F.array_distinct("labels")).otherwise(F.col("labels"))
-    listed = labelled.select(*by, F.inline(F.arrays_zip(F.col("labels"), once.alias("once"))))
+    both = F.arrays_zip(F.col("labels"), F.array_distinct("labels").alias("once"))
     counted = (
-        listed.groupBy(*by, "labels", "once")
-        .count()
-        .select(*by, F.expr("stack(2, labels, count, 0L, once, 0L, count) AS (label, values, lines)"))
+        labelled.select(*by, F.inline(both))
+        .select(*by, F.expr("stack(2, labels, 1, 0, once, 0, 1) AS (label, values, lines)"))
         .where(F.col("label").isNotNull())
         .groupBy(*by, "label")
         .agg(F.sum("values").alias("value_count"), F.sum("lines").alias("line_count"))
     )
     kind = F.substring_index("label", "/", 1)
-    return counted.select(
-        *by,
-        F.substr("label", F.length(kind) + 1).alias("path"),
-        kind.alias("kind"),
-        "value_count",
-        "line_count",
-    )
+    path = F.substr("label", F.length(kind) + 1)
+    return counted.select(*by, path.alias("path"), kind.alias("kind"), "value_count", "line_count")
+
+
+def profile_paths(lines: DataFrame, by: Sequence[str] = (), integers: bool = False) -> DataFrame:
+    """``value_count`` and ``line_count`` per ``path`` and ``kind`` of the records, at any depth.
+
+    Each record is walked where it is read, so only counts are shuffled. Walking to any depth
+    cannot use generated code, so it is kept to the lines that have an inner bracket.
+    """
+    may_nest = F.col("line").contains("[") | (F.locate("{", "line", 2) > 0)
+    top = _top_paths(only_records(lines, "line"), by, integers)
+    return top.union(_inner_paths(only_records(lines.where(may_nest), "line"), by, integers))
 
 
 def path_depth(path: str = "path") -> Column:
@@ -132,7 +138,7 @@ def path_depth(path: str = "path") -> Column:
 def path_types(profile: DataFrame) -> DataFrame:
     """Per ``path`` of a profile with integers: its ``data_type`` and its ``filled`` values.
 
-    Nulls have no say. Whole numbers widen to doubles, and any other mix is text.
+    Nulls have no say. Whole numbers widen to doubles, and any other mix is text and ``is_mixed``.
     """
     filled = F.col("kind") != "null"
     paths = profile.groupBy("path").agg(
@@ -147,40 +153,37 @@ def path_types(profile: DataFrame) -> DataFrame:
         .when(kinds.isin("boolean", "array"), kinds)
         .otherwise("string")
     )
-    return paths.select("path", data_type.alias("data_type"), "filled")
+    is_mixed = (data_type == "string") & kinds.contains(",")
+    return paths.select("path", data_type.alias("data_type"), is_mixed.alias("is_mixed"), "filled")
 
 
-def record_schema(types: DataFrame) -> T.StructType:
-    """The schema that ``path_types`` describes, with the fields in code point order.
+def column_types(types: DataFrame) -> dict[str, str]:
+    """The SQL type that ``path_types`` gives each top-level key, in code point order.
 
     What cannot be a struct is a variant, which loses nothing: an object without keys, with keys
-    that differ only in case, or below the depth at which the fields become too many.
+    that cannot name its fields, or below the depth at which the fields become too many.
     """
-    depth = _typed_depth(types)
     children = defaultdict(dict)
-    for row in types.where(path_depth().between(1, depth)).collect():
+    for row in types.where(path_depth().between(1, _typed_depth(types))).collect():
         parent, _, step = row.path.rpartition("/")
-        children[parent][step] = row.data_type
-
-    def fields(path: str) -> list[T.StructField]:
-        found = [
-            T.StructField(step.replace("~1", "/").replace("~0", "~"), typed(f"{path}/{step}", name))
-            for step, name in children[path].items()
-        ]
-        return sorted(found, key=lambda field: field.name)
-
-    def typed(path: str, name: str) -> T.DataType:
-        if name == "array":
-            element = children[path].get(ELEMENT)
-            return T.ArrayType(typed(f"{path}/{ELEMENT}", element) if element else T.VariantType())
-        if name == "struct":
-            inner = fields(path)
-            usable = inner and len({field.name.lower() for field in inner} - {""}) == len(inner)
-            return T.StructType(inner) if usable else T.VariantType()
-        scalars = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
-        return scalars.get(name, T.StringType())
-
-    return T.StructType(fields(""))
+        children[parent][step] = row
+
+    def fields(path: str) -> dict:
+        steps = children[path].items()
+        return dict(sorted((step.replace("~1", "/").replace("~0", "~"), row) for step, row in steps))
+
+    def sql_type(row) -> str:
+        if row.data_type == "array":
+            element = children[row.path].get(ELEMENT)
+            return f"array<{sql_type(element) if element else 'variant'}>"
+        if row.data_type == "struct":
+            inner = fields(row.path)
+            names = {key.lower() for key in inner if key and "${" not in key}
+            listed = ", ".join(f"{identifier(key)}: {sql_type(field)}" for key, field in inner.items())
+            return f"struct<{listed}>" if inner and len(names) == len(inner) else "variant"
+        return row.data_type
+
+    return {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}
 
 
 def _typed_depth(types: DataFrame) -> int:

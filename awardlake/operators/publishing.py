@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from awardlake.functions import json_text
 from awardlake.functions.times import utc_now
 from awardlake.operators.groups import with_group_value
-from awardlake.operators.records import KNOWN_KEYS, computed_once, with_fields
+from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, with_fields
 from awardlake.sources import message_folder
 
 # What the producer shows for a key that a record does not have.
@@ -14,37 +14,41 @@ DEFAULTS = {"year": "N/A", "category": "Unknown", "full_name": "Unknown"}
 
 AWARD = ("year", "category", "full_name")
 
+NOT_ARRAY = "not_array"
+
 
 def routing_key(category: str = "category") -> Column:
     """A message's key. Unlike the defaults, this also covers a category that is null."""
     return F.coalesce(category, F.lit(DEFAULTS["category"]))
 
 
-def is_object(element: Column) -> Column:
-    return element.startswith("{")
+def with_file_records(source_files: DataFrame) -> DataFrame:
+    """Add each file's ``problem``, or else its parsed ``records``: null for what is no object."""
+    array = json_text.values("content", f"ARRAY<{json_text.RECORD_TYPE}>")
+    parsed = computed_once(source_files, "parsed", f"IF(is_valid_utf8(content), {array}, NULL)")
+    records = F.expr(json_text.single_value("parsed"))
+    problem = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
+        records.isNull(), NOT_ARRAY
+    )
+    return parsed.withColumns({"records": records, "problem": problem}).drop("parsed")
 
 
-def with_elements(source_files: DataFrame) -> DataFrame:
-    """Add each file's ``problem``, null if it is a strict JSON array, and its ``elements``."""
-    problem = (
-        f"CASE WHEN NOT (is_valid_utf8(content) AND {json_text.is_strict('content')}) "
-        f"THEN '{json_text.BAD_JSON}' "
-        f"WHEN NOT {json_text.opens_with('content', '[')} THEN 'not_array' END"
+def _elements(source_files: DataFrame) -> DataFrame:
+    """One row per element of a file, and one without a ``position`` for a file that has none."""
+    sliced = f"IF(problem IS NULL, {json_text.sliced_elements('content')}, NULL)"
+    texts = F.expr(
+        f"IF(size(sliced) < size(records), {json_text.respelled_elements('content')}, sliced)"
     )
-    sliced = f"IF(problem IS NULL, {json_text.sliced_elements('content')}, array())"
-    elements = (
-        "IF(problem IS NOT NULL OR size(sliced) = json_array_length(content), "
-        f"sliced, {json_text.parsed_elements('content')})"
+    paired = F.arrays_zip(F.col("records").alias(RECORD), texts.alias("payload"))
+    listed = computed_once(with_file_records(source_files), "sliced", sliced).select(
+        "file_path", "modified_at", "problem", F.posexplode_outer(paired).alias("position", "element")
     )
-    checked = computed_once(source_files, "problem", problem).withColumn("sliced", F.expr(sliced))
-    return computed_once(checked, "elements", elements).drop("sliced")
+    return listed.select("file_path", "modified_at", "problem", "position", "element.*")
 
 
 def source_records(source_files: DataFrame) -> DataFrame:
-    """One row per object in a readable file, with its ``position`` and its text as ``payload``."""
-    elements = F.posexplode("elements").alias("position", "payload")
-    listed = with_elements(source_files).select("file_path", "modified_at", elements)
-    return listed.where(is_object(F.col("payload")))
+    """One row per object in a readable file: its ``position``, ``record`` and text as ``payload``."""
+    return _elements(source_files).where(F.isnotnull(RECORD)).drop("problem")
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -54,10 +58,9 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def messages_and_notices(source_files: DataFrame) -> DataFrame:
     """A message for every record and a notice for every unreadable file, batch or stream."""
-    elements = F.posexplode_outer("elements").alias("position", "payload")
     unreadable = F.col("problem").isNotNull()
-    listed = with_elements(source_files).select("file_path", "problem", elements)
-    wanted = with_fields(listed.where(is_object(F.col("payload")) | unreadable), "payload", ["category"])
+    wanted = _elements(source_files).where(F.isnotnull(RECORD) | unreadable)
+    wanted = with_fields(wanted, "payload", ["category"])
     topic = F.when(unreadable, message_folder.UNREADABLE_FILES).otherwise(message_folder.RECORDS)
     return _message_rows(wanted, F.coalesce("problem", routing_key()), topic)
 
@@ -77,7 +80,7 @@ def with_defaulted_fields(records: DataFrame) -> DataFrame:
     """Add year, category and name, with a default for an absent key but not for a null value."""
 
     def defaulted(column: str) -> Column:
-        absent = ~F.array_contains(F.json_object_keys("payload"), KNOWN_KEYS[column])
+        absent = ~F.map_contains_key(RECORD, KNOWN_KEYS[column])
         return F.coalesce(column, F.when(absent, DEFAULTS[column]))
 
     fields = with_fields(records, "payload", list(DEFAULTS))
@@ -90,11 +93,11 @@ def new_awards(records: DataFrame, laureates: DataFrame) -> DataFrame:
     Both sides go into one aggregation, so null matches null, repeats collapse before the shuffle
     and a payload is shuffled only once.
     """
-    record = F.struct("modified_at", "file_path", "position", "payload").alias("record")
-    offered = with_fields(records, "payload", AWARD).select(*AWARD, record)
+    offer = F.struct("modified_at", "file_path", "position", "payload").alias("offer")
+    offered = with_fields(records, "payload", AWARD).select(*AWARD, offer)
     held = laureates.select(*AWARD)
     awards = offered.unionByName(held, allowMissingColumns=True).groupBy(*AWARD)
-    firsts = awards.agg(F.min("record").alias("first"), F.max(F.isnull("record")).alias("held"))
+    firsts = awards.agg(F.min("offer").alias("first"), F.max(F.isnull("offer")).alias("held"))
     return firsts.where(~F.col("held")).select(*AWARD, "first.*")
 
 

@@ -1,18 +1,24 @@
-"""Reading the fields of records that are held as JSON text."""
+"""Reading the fields of records that are held as JSON text.
+
+Parsing is the dearest step of most jobs, so it happens once. It yields the column ``record``, a
+map from key to variant, from which every field and the list of keys are then taken.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField
 
 from awardlake.functions import json_text
 from awardlake.functions.quoting import identifier, literal
-from awardlake.functions.text import normalize_name, normalized_name
+from awardlake.functions.text import lower_case, normalize_name, normalized_name
 
 log = logging.getLogger(__name__)
 
+RECORD = "record"
+
 # The keys that the jobs rely on, by the name of the column each one fills.
 KNOWN_KEYS = {
     "year": "Year",
@@ -22,6 +28,9 @@ KNOWN_KEYS = {
     "birth_country": "Birth Country",
 }
 
+# In place of a SQL type: a column of text that spells numbers and containers as they were written.
+AS_WRITTEN = "as written"
+
 
 def computed_once(rows: DataFrame, name: str, expression: Column | str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
@@ -33,44 +42,70 @@ def computed_once(rows: DataFrame, name: str, expression: Column | str) -> DataF
     return rows.select("*", F.explode(F.array(column)).alias(name))
 
 
+def with_record(rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``record`` that ``text`` holds, or else the ``error_type`` that says why not."""
+    record = F.expr(json_text.single_value("parsed"))
+    error_type = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
+        record.isNull(), json_text.NOT_OBJECT
+    )
+    parsed = computed_once(rows, "parsed", json_text.values(text))
+    return parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed")
+
+
 def only_records(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose ``text`` is a strict JSON object."""
-    return rows.where(json_text.is_record(text))
+    """The rows whose ``text`` is a strict JSON object, each with its ``record``."""
+    return with_record(rows, text).where(F.isnotnull(RECORD)).drop("error_type")
+
+
+def only_records_sql(source: str, text: str) -> str:
+    """``only_records`` of a query, for a view that the catalog stores."""
+    parsed = f"SELECT *, explode(array({json_text.values(text)})) AS parsed FROM ({source})"
+    records = f"SELECT *, {json_text.single_value('parsed')} AS {RECORD} FROM ({parsed})"
+    return f"SELECT * FROM ({records}) WHERE {RECORD} IS NOT NULL"
+
+
+def key_count() -> Column:
+    return F.array_size(F.map_keys(RECORD)).alias("key_count")
 
 
-def with_fields(rows: DataFrame, text: str, columns: Sequence[str] = tuple(KNOWN_KEYS)) -> DataFrame:
+def unknown_keys() -> Column:
+    """The record's keys beyond the known ones."""
+    return F.array_except(F.map_keys(RECORD), F.lit(list(KNOWN_KEYS.values())))
+
+
+def _field(text: str, key: str) -> Column:
+    return F.expr(json_text.field_text(text, RECORD, key))
+
+
+def with_fields(records: DataFrame, text: str, columns: Sequence[str] = tuple(KNOWN_KEYS)) -> DataFrame:
     """Add known fields under their exact keys, as text: strings unquoted, the rest as written."""
-    schema = StructType([StructField(KNOWN_KEYS[column], StringType()) for column in columns])
-    parsed = F.inline(F.array(F.expr(json_text.parse(text, schema)))).alias(*columns)
-    return rows.select("*", parsed).withColumns(
-        {
-            column: F.expr(json_text.as_written(text, literal(KNOWN_KEYS[column]), column))
-            for column in columns
-        }
-    )
+    return records.withColumns({column: _field(text, literal(KNOWN_KEYS[column])) for column in columns})
 
 
 def with_normalized_fields(
-    rows: DataFrame, text: str, columns: Sequence[str] = tuple(KNOWN_KEYS)
+    records: DataFrame, text: str, columns: Sequence[str] = tuple(KNOWN_KEYS)
 ) -> DataFrame:
     """Like ``with_fields``, from any key whose normalised name is the column's.
 
-    Among several such keys in a record, the least one that has a value counts.
+    Among several such keys in a record, the least one that has a value counts. Keys are
+    normalised one by one only where a look at all the unknown ones together finds the name.
     """
-    named = F.transform(
-        F.map_entries(F.from_json(text, "MAP<STRING, STRING>")),
-        lambda entry: F.struct(normalized_name(entry.key).alias("name"), entry.key, entry.value),
-    )
-    wanted = F.filter(named, lambda entry: entry["name"].isin(*columns) & entry.value.isNotNull())
-    rows = computed_once(rows, "entries", F.sort_array(wanted))
-    chosen = [f"get(filter(entries, entry -> entry.name = '{column}'), 0)" for column in columns]
-    rows = rows.withColumns(dict(zip(columns, map(F.expr, chosen))))
-    return rows.drop("entries").withColumns(
-        {
-            column: F.expr(json_text.as_written(text, f"{column}.key", f"{column}.value"))
-            for column in columns
-        }
+
+    def key_for(column: str) -> Column:
+        spellings = F.map_filter(
+            RECORD, lambda key, value: (normalized_name(key) == column) & ~F.is_variant_null(value)
+        )
+        is_respelled = F.col("unknown_names").contains(column)
+        return F.when(is_respelled, F.array_min(F.map_keys(spellings))).otherwise(KNOWN_KEYS[column])
+
+    names = F.replace(lower_case(F.col("unknown_keys")), F.lit(" "), F.lit("_"))
+    keyed = (
+        records.withColumn("unknown_keys", F.array_join(unknown_keys(), ","))
+        .withColumn("unknown_names", names)
+        .withColumns({column: key_for(column) for column in columns})
+        .drop("unknown_keys", "unknown_names")
     )
+    return keyed.withColumns({column: _field(text, column) for column in columns})
 
 
 def column_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
@@ -90,24 +125,18 @@ def column_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
     return names
 
 
-def typed_fields_sql(text: str, schema: StructType, reserved: Sequence[str]) -> tuple[str, list[str], list[str]]:
-    """SQL for a generator that parses ``text``, the names of its outputs, and the final columns."""
-    parsed = [f"field_{index}" for index in range(len(schema))]
-    columns = []
-    for field, value, name in zip(schema, parsed, column_names(schema.names, reserved)):
-        if field.dataType == StringType():
-            value = json_text.as_written(text, literal(field.name), value)
-        columns.append(f"{value} AS {identifier(name)}")
-    return f"inline(array({json_text.parse(text, schema)}))", parsed, columns
-
-
-def with_typed_fields(records: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Replace ``text`` by one column per field of ``schema``."""
-    others = [name for name in records.columns if name != text]
-    if not schema.fields:
-        return records.select(*others)
-    generator, parsed, columns = typed_fields_sql(text, schema, others)
-    return records.select("*", F.expr(generator).alias(*parsed)).selectExpr(*others, *columns)
+def typed_columns_sql(text: str, types: Mapping[str, str], reserved: Sequence[str]) -> list[str]:
+    """SQL for one column per key in ``types``, none of them named like a ``reserved`` one."""
+
+    def typed(key: str, sql_type: str) -> str:
+        if sql_type == AS_WRITTEN:
+            return json_text.field_text(text, RECORD, literal(key))
+        return f"try_cast({RECORD}[{literal(key)}] AS {sql_type})"
+
+    return [
+        f"{typed(key, sql_type)} AS {identifier(name)}"
+        for (key, sql_type), name in zip(types.items(), column_names(list(types), reserved))
+    ]
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:

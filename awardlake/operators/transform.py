@@ -3,12 +3,14 @@
 Every step works on a table and on a stream alike, and none shuffles.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlake.functions import json_text, transport
 from awardlake.functions.times import utc_date
-from awardlake.operators.records import computed_once
+from awardlake.operators.records import computed_once, only_records
 from awardlake.sources.zones import DATE
 
 OK = "Ok"
@@ -17,24 +19,33 @@ FAILED = "Failed"
 
 def request_records(requests: DataFrame) -> DataFrame:
     """One row per record of each call, with its 0-based ``position``."""
-    listed = F.posexplode("records").alias("position", "record")
+    listed = F.posexplode("records").alias("position", "element")
     return requests.select("invocation_id", "invoked_at", listed).select(
-        "invocation_id", "invoked_at", "position", "record.*"
+        "invocation_id", "invoked_at", "position", "element.*"
     )
 
 
-def check_data(rows: DataFrame) -> DataFrame:
-    """Decode the base64 in ``data``, adding either its JSON as ``payload`` or an ``error_type``."""
+def _decode(rows: DataFrame, error_sql: Callable[[str, str], str]) -> DataFrame:
     decoded = (
         rows.drop("error_type")
         .withColumn("base64", F.expr(transport.unwrapped("data")))
         .withColumn("payload", F.expr(transport.decoded("base64")))
     )
-    checked = computed_once(decoded, "error_type", transport.data_error("base64", "payload"))
+    checked = computed_once(decoded, "error_type", error_sql("base64", "payload"))
     good = F.col("error_type").isNull()
     return checked.withColumn("payload", F.when(good, F.col("payload"))).drop("base64")
 
 
+def check_data(rows: DataFrame) -> DataFrame:
+    """Decode the base64 in ``data``, adding either its JSON as ``payload`` or an ``error_type``."""
+    return _decode(rows, transport.data_error)
+
+
+def decoded_records(rows: DataFrame) -> DataFrame:
+    """The rows with good ``data``, each with its ``payload`` and its parsed ``record``."""
+    return only_records(_decode(rows, transport.decoding_error), "payload")
+
+
 def check_payloads(messages: DataFrame) -> DataFrame:
     """Add the ``error_type`` of each plain ``payload``; null for a record."""
     return computed_once(messages, "error_type", json_text.record_error("payload"))

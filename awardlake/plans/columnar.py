@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlake.functions import json_text
 from awardlake.functions.quoting import identifier
+from awardlake.functions.times import date_span
 from awardlake.operators import discovery
 from awardlake.operators.records import (
     KNOWN_KEYS,
-    computed_once,
     only_records,
+    typed_columns_sql,
     with_normalized_fields,
-    with_typed_fields,
+    with_record,
 )
-from awardlake.sources import catalog, datasets, scratch
+from awardlake.sources import catalog, datasets, scratch, settings
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
 
@@ -34,9 +34,8 @@ def convert_known_fields(
 
     Lines that are not records go to ``rejects_path`` with their origin and ``error_type``.
     """
-    checked = computed_once(lines, "error_type", json_text.record_error("line"))
+    parsed = with_normalized_fields(with_record(lines, "line"), "line")
     rejected = F.col("error_type").isNotNull()
-    parsed = with_normalized_fields(checked.withColumn("record", F.when(~rejected, F.col("line"))), "record")
     # Both outputs come from this narrow copy, so the JSON is read and parsed once.
     kept = parsed.select(*ORIGIN, *KNOWN_KEYS, "error_type", F.when(rejected, F.col("line")).alias("line"))
     kept = scratch.materialize(kept, "parsed-lines")
@@ -51,11 +50,11 @@ def convert_all_fields(lines: DataFrame, path: str, database: str, table: str) -
 
     The types come from all the records, not from a sample, so no value is lost to its column.
     """
-    records = only_records(lines, "line")
-    profile = discovery.profile_paths(records, "line", integers=True)
-    schema = discovery.record_schema(scratch.materialize(discovery.path_types(profile), "types"))
-    typed = with_typed_fields(records.select(*ORIGIN, "line"), "line", schema)
-    return _write_by_date(typed, path, database, table)
+    types = discovery.path_types(discovery.profile_paths(lines, integers=True))
+    columns = discovery.column_types(scratch.materialize(types, "types"))
+    typed = only_records(lines, "line").selectExpr(*ORIGIN, *typed_columns_sql("line", columns, ORIGIN))
+    with settings.preferring(lines.sparkSession, settings.WIDE_ROWS):
+        return _write_by_date(typed, path, database, table)
 
 
 def export_by_country(laureates: DataFrame, path: str) -> DataFrame:
@@ -85,6 +84,5 @@ def export_laureates_by_country(spark: SparkSession, data_dir: str) -> DataFrame
         F.count("*").alias("row_count"),
         F.count_distinct("full_name").alias("distinct_names"),
         F.coalesce(F.sum(F.length("motivation")), F.lit(0)).alias("motivation_chars"),
-        F.min(DATE).alias("first_date"),
-        F.max(DATE).alias("last_date"),
+        *date_span(DATE),
     )

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from awardlake.functions import json_text
 from awardlake.functions.quoting import identifier
 from awardlake.operators import discovery
-from awardlake.operators.records import KNOWN_KEYS, only_records, typed_fields_sql
+from awardlake.operators.records import AS_WRITTEN, KNOWN_KEYS, only_records_sql, typed_columns_sql
 from awardlake.operators.summaries import TOTAL
 from awardlake.plans import summary_jobs
 from awardlake.sources import catalog, datasets, files, scratch, zones
@@ -66,8 +65,7 @@ class RawCrawler:
         Returns ``column_name``, ``data_type``, ``is_partition`` and ``filled_rows`` as found.
         """
         lines = self._register_folders()
-        records = only_records(self.spark.sql(lines), "line")
-        found = discovery.profile_paths(records, "line", by=[DATE], integers=True)
+        found = discovery.profile_paths(self.spark.sql(lines), by=[DATE], integers=True)
         if since and self.profile.version():
             self.profile.upsert(found.where(F.col(DATE) >= since), {})
         else:
@@ -92,16 +90,15 @@ class RawCrawler:
         return " UNION ALL ".join(selects) or f"SELECT '' AS line, '' AS {DATE} WHERE false"
 
     def _register_view(self, lines: str) -> None:
-        found = discovery.record_schema(self._types()) if self.profile.version() else []
-        fields = [StructField(key, StringType()) for key in self.text_keys]
-        fields += [field for field in found if field.name not in self.text_keys]
-        generator, parsed, columns = typed_fields_sql("line", StructType(fields), reserved=[DATE])
-        parse = f"LATERAL VIEW {generator} parsed AS {', '.join(parsed)}" if fields else ""
+        found = discovery.column_types(self._types()) if self.profile.version() else {}
+        as_text = dict.fromkeys(self.text_keys, AS_WRITTEN)
+        types = as_text | {key: found[key] for key in found if key not in as_text}
+        columns = [*typed_columns_sql("line", types, reserved=[DATE]), DATE]
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join([*columns, DATE])} "
-            f"FROM ({lines}) {parse} WHERE {json_text.is_record('line')}"
+            f"CREATE OR REPLACE VIEW {self.name} AS "
+            f"SELECT {', '.join(columns)} FROM ({only_records_sql(lines, 'line')})"
         )
-        log.info("Registered %s with %d columns", self.name, len(fields) + 1)
+        log.info("Registered %s with %d columns", self.name, len(columns))
 
 
 def _describe(types: DataFrame) -> DataFrame:

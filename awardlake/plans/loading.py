@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from awardlake.functions import transport
 from awardlake.functions.times import utc_date
 from awardlake.operators import publishing, transform
-from awardlake.operators.records import with_fields
+from awardlake.operators.records import with_fields, with_record
 from awardlake.sources import files, scratch, zones
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
@@ -76,7 +76,7 @@ def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_pa
     lines = transform.as_lines(spark.readStream.schema(_LEDGER_SCHEMA).parquet(ledger_path), "failed_at")
     runner.run(delivery.raw_writer(lines, raw_path, f"{progress_path}/checkpoint"))
 
-    return with_fields(verdicts, "payload", ["full_name"]).select(
+    return with_fields(with_record(verdicts, "payload"), "payload", ["full_name"]).select(
         "record_id",
         "status",
         F.when(recovered, utc_date("failed_at")).alias(DATE),
@@ -89,7 +89,7 @@ def backfill_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per date and category in a raw zone that ``source_files`` was loaded into."""
     raw_path = scratch.new_folder(spark, "raw")
     backfill(read_table(spark, data_dir, "source_files"), raw_path)
-    landed = with_fields(zones.read_lines(spark, raw_path), "line", ["category"])
+    landed = with_fields(with_record(zones.read_lines(spark, raw_path), "line"), "line", ["category"])
     return landed.groupBy(DATE, "category").agg(F.count("*").alias("record_count"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from awardlake.operators import publishing
-from awardlake.operators.records import with_fields
+from awardlake.operators.records import key_count, with_fields, with_record
 from awardlake.sources import message_folder, scratch, zones
 from awardlake.sources.drop_folder import read_source_files
 from awardlake.sources.tables import read_table, table_path
@@ -61,9 +61,8 @@ def publish_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a consumer finds once ``source_files`` has been published."""
     stream_path = scratch.new_folder(spark, "stream")
     publish(spark, table_path(data_dir, "source_files"), stream_path, packed=True)
-    key_count = F.size(F.json_object_keys("payload")).alias("key_count")
-    messages = message_folder.read_messages(spark, stream_path)
-    return messages.select("file_path", "position", "partition_key", key_count, "payload")
+    messages = with_record(message_folder.read_messages(spark, stream_path), "payload")
+    return messages.select("file_path", "position", "partition_key", key_count(), "payload")
 
 
 def publish_only_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +73,10 @@ def publish_only_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "laureates"),
         stream_path,
     )
-    sent = with_fields(message_folder.read_messages(spark, stream_path), "payload", publishing.AWARD)
-    return sent.select(*publishing.AWARD, "file_path", "position", "partition_key")
+    sent = with_record(message_folder.read_messages(spark, stream_path), "payload")
+    return with_fields(sent, "payload", publishing.AWARD).select(
+        *publishing.AWARD, "file_path", "position", "partition_key"
+    )
 
 
 def field_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlake.operators import buffering, transform
-from awardlake.operators.records import KNOWN_KEYS, with_fields
+from awardlake.operators.records import KNOWN_KEYS, unknown_keys, with_fields
 from awardlake.sources import scratch
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
@@ -21,10 +21,9 @@ def write_requests(
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """The known fields of every good record, and how many ``other_keys`` it has."""
-    good = transform.only_good(transform.check_data(transform.request_records(requests)))
-    others = F.array_except(F.json_object_keys("payload"), F.lit(list(KNOWN_KEYS.values())))
-    return with_fields(good, "payload").select(
-        "invocation_id", "position", "record_id", *KNOWN_KEYS, F.size(others).alias("other_keys")
+    records = transform.decoded_records(transform.request_records(requests))
+    return with_fields(records, "payload").select(
+        "invocation_id", "position", "record_id", *KNOWN_KEYS, F.size(unknown_keys()).alias("other_keys")
     )
 
 

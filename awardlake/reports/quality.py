@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlake.functions.text import is_filled, is_missing
+from awardlake.functions.times import date_span
 from awardlake.functions.years import decade, year_number
 from awardlake.operators import publishing
 from awardlake.operators.publishing import AWARD
@@ -14,15 +15,16 @@ from awardlake.sources.zones import DATE
 
 def check_source_files(source_files: DataFrame) -> DataFrame:
     """Per file: whether it can be published, what it holds and which file it repeats."""
-    objects = F.size(F.filter("elements", publishing.is_object)).cast("bigint")
-    status = F.coalesce("problem", F.when(F.size("elements") == 0, "empty").otherwise("ok"))
-    checked = publishing.with_elements(source_files).select(
+    elements = F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint")
+    objects = F.coalesce(F.array_size(F.array_compact("records")), F.lit(0)).cast("bigint")
+    status = F.coalesce("problem", F.when(elements == 0, "empty").otherwise("ok"))
+    checked = publishing.with_file_records(source_files).select(
         "file_path",
         "modified_at",
         publishing.content_digest(),
         status.alias("status"),
         objects.alias("record_count"),
-        (F.size("elements") - objects).alias("skipped_elements"),
+        (elements - objects).alias("skipped_elements"),
     )
     return publishing.with_copy_of(scratch.materialize(checked, "checked-files")).select(
         "file_path", "status", "record_count", "skipped_elements", "copy_of"
@@ -55,8 +57,7 @@ def repeated_awards(laureates: DataFrame) -> DataFrame:
     awards = laureates.where(is_filled("full_name")).groupBy(*AWARD).agg(
         F.count("*").alias("copies"),
         F.count_distinct(DATE).alias("landing_dates"),
-        F.min(F.col(DATE).cast("date")).cast("string").alias("first_date"),
-        F.max(F.col(DATE).cast("date")).cast("string").alias("last_date"),
+        *date_span(DATE),
         F.count_distinct(F.struct("sex", "birth_country")).alias("versions"),
     )
     return awards.where("copies > 1").withColumn("conflicting", F.col("versions") > 1)

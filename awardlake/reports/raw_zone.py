@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from awardlake.functions import json_text
 from awardlake.functions.text import normalized_name
+from awardlake.functions.times import date_span
 from awardlake.operators import discovery
-from awardlake.operators.records import computed_once, only_records
+from awardlake.operators.records import RECORD, computed_once, only_records
 from awardlake.sources import scratch
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
@@ -16,7 +17,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     """Files, lines, readable records and bytes per date."""
     per_file = lines.groupBy(DATE, "file_name").agg(
         F.count("*").alias("lines"),
-        F.sum(F.expr(json_text.is_record("line")).cast("int")).alias("records"),
+        F.count_if(F.expr(json_text.record_error("line")).isNull()).alias("records"),
         F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
     return per_file.groupBy(DATE).agg(
@@ -31,7 +32,7 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def name_mapping(lines: DataFrame) -> DataFrame:
     """Each top-level key with its normalised name, and whether another key has the same."""
-    keys = only_records(lines, "line").select(F.explode(F.json_object_keys("line")).alias("raw_name"))
+    keys = only_records(lines, "line").select(F.explode(F.map_keys(RECORD)).alias("raw_name"))
     counted = keys.groupBy("raw_name").agg(F.count("*").alias("line_count"))
     named = counted.select("raw_name", normalized_name(F.col("raw_name")).alias("column_name"), "line_count")
     return named.withColumn("collides", F.count("*").over(Window.partitionBy("column_name")) > 1)
@@ -39,14 +40,13 @@ def name_mapping(lines: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: how often it occurs, and from when to when."""
-    values = discovery.members(only_records(lines, "line"), "line", DATE)
+    values = discovery.members(only_records(lines, "line"), DATE)
     typed = computed_once(values, "json_type", discovery.value_kind(F.col("value")))
     is_empty = F.when(F.col("json_type") == "string", F.col("value").cast("string") == "")
     profile = typed.groupBy(F.col("key").alias("field_name"), "json_type").agg(
         F.count("*").alias("line_count"),
         F.count_if(is_empty).alias("empty_strings"),
-        F.min(F.col(DATE).cast("date")).cast("string").alias("first_date"),
-        F.max(F.col(DATE).cast("date")).cast("string").alias("last_date"),
+        *date_span(DATE),
     )
     profile = scratch.materialize(profile, "field-profile")
     records = profile.where("field_name IS NULL").select("line_count").scalar()
@@ -55,7 +55,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 def nested_paths(lines: DataFrame) -> DataFrame:
     """Every path inside the records, to any depth, per JSON type."""
-    profile = discovery.profile_paths(only_records(lines, "line"), "line")
+    profile = discovery.profile_paths(lines)
     return profile.where("path <> ''").select(
         "path",
         F.col("kind").alias("json_type"),

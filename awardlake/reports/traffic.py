@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from awardlake.functions.times import millis_between, utc_date
 from awardlake.operators import transform
 from awardlake.operators.publishing import routing_key
-from awardlake.operators.records import with_fields
+from awardlake.operators.records import with_fields, with_record
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
 
 
 def audit_routing(messages: DataFrame) -> DataFrame:
     """Messages per routing key and the key that their payload calls for."""
-    readable = F.col("error_type").isNull()
-    checked = transform.check_payloads(messages).withColumn("record", F.when(readable, F.col("payload")))
-    expected = F.when(readable, routing_key()).alias("expected_key")
+    records = with_fields(with_record(messages, "payload"), "payload", ["category"])
+    expected = F.when(F.isnull("error_type"), routing_key()).alias("expected_key")
     # Redeliveries are counted out by number, so payloads are never shuffled.
-    pairs = with_fields(checked, "record", ["category"]).groupBy("partition_key", expected).agg(
+    pairs = records.groupBy("partition_key", expected).agg(
         F.count_distinct("sequence_number").alias("message_count"),
         F.min("sequence_number").alias("first_sequence"),
     )

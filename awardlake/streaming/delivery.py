@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from awardlake.operators import transform
-from awardlake.operators.records import with_fields
+from awardlake.operators.records import key_count, with_fields, with_record
 from awardlake.sources import scratch, zones
 from awardlake.sources.tables import stream_table
 from awardlake.sources.zones import DATE
@@ -79,9 +79,13 @@ def read_failed_messages(spark: SparkSession, path: str) -> DataFrame:
     return zones.read_errors(spark, path, "error_type STRING, payload STRING")
 
 
+def _read_landed(spark: SparkSession, path: str) -> DataFrame:
+    return with_fields(with_record(zones.read_lines(spark, path), "line"), "line", ["full_name"])
+
+
 def zone_contents(spark: SparkSession, into: Zones) -> DataFrame:
     """Records and distinct names per folder of both zones."""
-    landed = with_fields(zones.read_lines(spark, into.raw), "line", ["full_name"])
+    landed = _read_landed(spark, into.raw)
     raw = landed.select(F.lit("raw").alias("zone"), F.col(DATE).alias("folder"), "full_name")
     failed = read_failed_messages(spark, into.errors)
     errors = failed.select(F.lit("errors"), "error_type", F.lit(None).cast("string"))
@@ -96,8 +100,7 @@ def deliver_stream_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of ``stream_messages`` as it is found in the raw or the error zone."""
     into = Zones.under(scratch.new_folder(spark, "delivery"))
     deliver_messages(stream_table(spark, data_dir, "stream_messages"), into)
-    landed = with_fields(zones.read_lines(spark, into.raw), "line", ["full_name"])
-    landed = landed.withColumn("key_count", F.size(F.json_object_keys("line")))
+    landed = _read_landed(spark, into.raw).select(DATE, "full_name", key_count(), "line")
     failed = read_failed_messages(spark, into.errors).withColumnRenamed("payload", "line")
     return landed.unionByName(failed, allowMissingColumns=True).select(
         DATE, "error_type", "full_name", "key_count", "line"

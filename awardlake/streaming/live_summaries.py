@@ -26,8 +26,8 @@ def live_decade_counts(messages: DataFrame, path: str) -> LiveTable:
 
 def live_country_summary(requests: DataFrame, path: str) -> LiveTable:
     """The country summary of a stream of transform requests."""
-    good = transform.only_good(transform.check_data(transform.request_records(requests)))
-    return LiveTable(COUNTRY.count(with_fields(good, "payload", COUNTRY.keys)), COUNTRY.keys, path)
+    records = transform.decoded_records(transform.request_records(requests))
+    return LiveTable(COUNTRY.count(with_fields(records, "payload", COUNTRY.keys)), COUNTRY.keys, path)
 
 
 def live_awards(messages: DataFrame, path: str) -> LiveTable:

@@ -2,8 +2,8 @@
 
 The aggregation has no watermark, so no row is ever too late. Its groups live in Spark's state
 store, which is partitioned, checkpointed and updated once per batch. As batches finish, executors
-read the changed groups through Spark's state data source and upsert them; no row passes through
-the driver. The table notes the last batch it holds, so a restart applies none twice.
+read the changed groups through Spark's state data source and upsert them, so no row is ever
+collected. The table notes the last batch it holds, so a restart applies none twice.
 """
 
 from collections.abc import Callable, Sequence

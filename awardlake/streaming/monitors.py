@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from awardlake.functions.times import minute_start
 from awardlake.operators import transform
-from awardlake.operators.records import KNOWN_KEYS, only_records
+from awardlake.operators.records import only_records, unknown_keys
 from awardlake.sources import scratch
 from awardlake.sources.tables import stream_table
 from awardlake.streaming.live_table import LiveTable
@@ -67,8 +67,7 @@ def live_failures(requests: DataFrame, path: str) -> LiveTable:
 
 def live_new_fields(messages: DataFrame, path: str) -> LiveTable:
     """Each top-level key beyond the known ones, with its ``first`` message and its count."""
-    unknown = F.array_except(F.json_object_keys("payload"), F.lit(list(KNOWN_KEYS.values())))
-    fields = only_records(messages, "payload").withColumn("field_name", F.explode(unknown))
+    fields = only_records(messages, "payload").withColumn("field_name", F.explode(unknown_keys()))
     message = F.struct(
         F.col("sequence_number").alias("first_sequence"),
         F.col("arrived_at").alias("first_seen_at"),

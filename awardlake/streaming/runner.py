@@ -4,35 +4,21 @@ The jobs use Spark's own sinks only. Progress, state and output then commit in t
 micro-batch waits for a call back into Python.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from awardlake.sources import settings
 
 
-@contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started in here keep their state off the heap and upload only its changes.
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in here keep their state in RocksDB, by default in one store per core.
 
-    A setting that the session already has is respected, and the session is left as it was.
+    A query keeps its first number of stores for good, and adaptive execution does not merge them.
     """
-    wanted = {
-        f"{_STATE_STORE}.providerClass": _ROCKS_DB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return settings.preferring(spark, settings.LARGE_STATE | stores)
 
 
 def start(writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery:

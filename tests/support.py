@@ -95,6 +95,10 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def data_files(folder: Path) -> list[Path]:
+    return sorted(folder.rglob("part-*"))
+
+
 def bag(rows) -> Counter:
     """Rows without their order, and floats without their last bits."""
     if isinstance(rows, DataFrame):
