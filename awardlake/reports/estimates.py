@@ -82,12 +82,13 @@ def frequent_names(laureates: DataFrame, share: float = 0.0015) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(full_name, {_NAMES_TRACKED})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    whole = parts.agg(
+    # Grouped, because a global aggregate would make even an empty task emit a sketch, which fails.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_NAMES_TRACKED})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})"))
-    names = whole.where("total_rows > 0").select(top.alias("full_name", "approx_rows"), "total_rows")
+    names = whole.select(top.alias("full_name", "approx_rows"), "total_rows")
     return names.where(F.col("approx_rows") >= F.col("total_rows") * share)
 
 

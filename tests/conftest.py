@@ -11,7 +11,8 @@ from tests import odd_tables, support
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task may fail once, as it would on a cluster that loses an executor.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

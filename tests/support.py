@@ -115,8 +115,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert bag(result) == bag(expected.fetchall())
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 class Number(str):

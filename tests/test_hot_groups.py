@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from awardlake.operators import buffering, groups, transform
 from awardlake.operators.components import component_roots
+from awardlake.sources import settings
 from tests import support
 from tests.support import at, bag
 
@@ -73,11 +74,8 @@ def test_running_totals_cross_the_ranges_of_a_hot_key(spark):
         expected.append((key, place, size, running[key]))
         running[key] += size
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings.preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = groups.with_totals_before(table, ["key"], ["place"], {"before": F.col("size")})
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found.inputFiles()) > 4
     assert bag(found) == bag(expected)
 
