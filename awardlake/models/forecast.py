@@ -36,7 +36,8 @@ def forecast_week(volume: DataFrame, first_day: datetime.date) -> DataFrame:
     ratios = days.select(F.try_divide("messages", week_before).alias("ratio"))
     growth = F.coalesce(ratios.agg(F.median("ratio")).scalar(), F.lit(1.0))
     carried = F.col("messages") * F.pow(growth, F.ceil(F.datediff(start, "day") / 7))
-    weekdays = days.withColumn("carried", carried).groupBy("weekday").agg(F.median("carried").alias("typical"))
+    days = days.withColumn("carried", carried)
+    weekdays = days.groupBy("weekday").agg(F.median("carried").alias("typical"))
 
     ahead = spark.range(7, numPartitions=1).select(F.date_add(start, F.col("id").cast("int")).alias("day"))
     forecast = F.coalesce("typical", days.agg(F.median("messages")).scalar(), F.lit(0.0))

@@ -8,7 +8,7 @@ itself has the empty path.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from awardlake.functions.json_text import RECORD_TYPE
@@ -164,15 +164,15 @@ def column_types(types: DataFrame) -> dict[str, str]:
     that cannot name its fields, or below the depth at which the fields become too many.
     """
     children = defaultdict(dict)
-    for row in types.where(path_depth().between(1, _typed_depth(types))).collect():
+    for row in _typed_paths(types):
         parent, _, step = row.path.rpartition("/")
         children[parent][step] = row
 
-    def fields(path: str) -> dict:
+    def fields(path: str) -> dict[str, Row]:
         steps = children[path].items()
         return dict(sorted((step.replace("~1", "/").replace("~0", "~"), row) for step, row in steps))
 
-    def sql_type(row) -> str:
+    def sql_type(row: Row) -> str:
         if row.data_type == "array":
             element = children[row.path].get(ELEMENT)
             return f"array<{sql_type(element) if element else 'variant'}>"
@@ -186,14 +186,12 @@ def column_types(types: DataFrame) -> dict[str, str]:
     return {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}
 
 
-def _typed_depth(types: DataFrame) -> int:
-    """The greatest depth down to which there are at most ``MAX_FIELDS`` paths."""
-    levels = types.select(path_depth().alias("depth")).where(F.col("depth").between(1, MAX_TYPED_DEPTH))
-    widths = dict(levels.groupBy("depth").count().collect())
-    if widths.get(1, 0) > MAX_FIELDS:
-        raise ValueError(f"The records have {widths[1]} different keys, too many for a table")
-    return max(
-        depth
-        for depth in range(1, MAX_TYPED_DEPTH + 1)
-        if sum(width for level, width in widths.items() if level <= depth) <= MAX_FIELDS
-    )
+def _typed_paths(types: DataFrame) -> list[Row]:
+    """The paths of as many whole levels as make at most ``MAX_FIELDS``."""
+    levels = types.withColumn("depth", path_depth()).where(F.col("depth").between(1, MAX_TYPED_DEPTH))
+    paths = levels.orderBy("depth").limit(MAX_FIELDS + 1).collect()
+    if len(paths) <= MAX_FIELDS:
+        return paths
+    if paths[-1].depth == 1:
+        raise ValueError(f"The records have over {MAX_FIELDS} different keys, too many for a table")
+    return [path for path in paths if path.depth < paths[-1].depth]

@@ -73,6 +73,10 @@ class RawCrawler:
         self._register_view(lines)
         return _describe(self._types())
 
+    def newest_date(self) -> str | None:
+        """The last date that a crawl has read, which may have grown since."""
+        return self.profile.read().agg(F.max(DATE)).first()[0] if self.profile.version() else None
+
     def _types(self) -> DataFrame:
         # The folder's date takes the place of any key with the same name.
         own = ~F.concat("path", F.lit("/")).startswith(f"/{DATE}/")

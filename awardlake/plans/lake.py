@@ -57,7 +57,8 @@ def run_lake(
     delivery.deliver_messages(message_folder.stream_messages(spark, lake.stream), lake.zones)
 
     raw = crawler.RawCrawler(spark, [lake.zones.raw], database, RAW_TABLE, lake.progress("crawler"))
-    raw.crawl()
+    # Records land under the day they are published, so earlier dates cannot have changed.
+    raw.crawl(since=raw.newest_date())
     counts = summary_jobs.count_once(known_columns(spark.table(raw.name)))
     written = summary_jobs.write_summaries(counts, lake.processed)
     crawler.crawl_processed_zone(spark, lake.processed, database)

@@ -117,7 +117,7 @@ def approx_laureates_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the records of ``transform_requests`` waited, to judge the 60-second buffer."""
+    """How long the records of ``transform_requests`` waited, to size the 60-second buffer."""
     return delay_percentiles(read_table(spark, data_dir, "transform_requests"))
 
 

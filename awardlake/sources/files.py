@@ -33,11 +33,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's visible files and folders; none if it is not a folder."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ from awardlake.sources import catalog, zones
 from tests.support import bag
 
 RECORDS = [
-    {"Year": 1903, "Category": "Physics", "Full Name": "A", "Sex": "Female", "Birth Country": "X", "New": [1]},
+    {"Year": 1903, "Category": "Physics", "Sex": "Female", "Birth Country": "X", "New": [1]},
     {"Year": "1911", "Category": "Peace", "Birth Country": ""},
     {"Year": "N/A", "Birth Country": "X"},
 ]
@@ -27,7 +27,8 @@ def run(spark, tmp_path):
 
 
 def decades(spark, database: str):
-    return bag(spark.table(f"{database}.laureates_by_decadal").select("decade", "category", "total_laureates"))
+    table = spark.table(f"{database}.laureates_by_decadal")
+    return bag(table.select("decade", "category", "total_laureates"))
 
 
 def test_a_second_run_takes_up_only_new_files(spark, tmp_path, run):

@@ -45,7 +45,8 @@ def test_people_per_day_week_and_to_date(spark, folder):
         day: (len(within(day, 1)), *[about(people(within(day, days))) for days in (1, 7, 10_000)])
         for day in {row["processing_date"] for row in rows}
     }
-    assert {row[0]: row[1:] for row in estimates.approx_laureates_to_date(spark, folder).collect()} == expected
+    found = estimates.approx_laureates_to_date(spark, folder).collect()
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_daily_sketches_stay_small_and_a_day_can_be_added_again(spark, tmp_path):
@@ -107,6 +108,7 @@ def test_the_sample_is_close_to_the_counts(spark, folder):
     found = estimates.sampled_country_summary(spark, folder).collect()
     estimated = Counter({row.birth_country: row.estimated_laureates for row in found})
     assert set(estimated) <= set(counts)
-    for estimate, count in [(estimated.total(), counts.total()), *[(estimated[c], counts[c]) for c in counts]]:
+    per_country = [(estimated[country], count) for country, count in counts.items()]
+    for estimate, count in [*per_country, (estimated.total(), counts.total())]:
         assert abs(estimate - count) <= 30 + 15 * math.sqrt(count)
     assert all(row.standard_error == math.sqrt(90 * row.sampled_rows) for row in found)

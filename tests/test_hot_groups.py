@@ -51,7 +51,7 @@ def test_batches_are_those_of_a_walk_through_each_minute(spark, sizes):
 
     requests = buffering.pack_requests(support.frame(spark, "stream_messages", messages), 100).collect()
 
-    found = {(row.window_start, row.batch_number): [int(r.record_id) for r in row.records] for row in requests}
+    found = {row[:2]: [int(record.record_id) for record in row.records] for row in requests}
     assert found == greedy_batches(messages, 100)
     carried = {(int(r.record_id), base64.b64decode(r.data).decode()) for row in requests for r in row.records}
     assert carried == {(number, payload) for number, _, _, payload in messages}

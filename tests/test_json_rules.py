@@ -142,9 +142,12 @@ def test_years_are_read_leniently(spark):
 def test_times_ignore_the_session_zone(spark):
     pairs = [(start, end + timedelta(microseconds=1)) for start in TIMES for end in TIMES]
     rows = spark.createDataFrame(pairs, "start TIMESTAMP_NTZ, end TIMESTAMP_NTZ")
-    found = rows.select(times.utc_date("start"), times.minute_start("start"), times.millis_between("start", "end"))
+    found = rows.select(
+        times.utc_date("start"), times.minute_start("start"), times.millis_between("start", "end")
+    )
+    millisecond = timedelta(milliseconds=1)
     assert bag(found) == bag(
-        (str(start.date()), start.replace(second=0, microsecond=0), (end - start) // timedelta(milliseconds=1))
+        (str(start.date()), start.replace(second=0, microsecond=0), (end - start) // millisecond)
         for start, end in pairs
     )
 

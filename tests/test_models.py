@@ -24,7 +24,8 @@ def test_every_wanted_citation_gets_one_prediction(spark, folder):
     learned = {row["category"] for row in cited if row["processing_date"] not in newest_week}
 
     found = citations.predict_missing_category(spark, folder).collect()
-    assert Counter(row[:2] for row in found) == Counter({(row["motivation"], row["category"] or None) for row in wanted})
+    pairs = {(row["motivation"], row["category"] or None) for row in wanted}
+    assert Counter(row[:2] for row in found) == Counter(pairs)
     assert all(row.predicted_category in learned and 0 <= row.confidence <= 1 for row in found)
 
 
@@ -51,10 +52,11 @@ def test_the_trend_is_where_the_likelihood_is_flat(spark):
         for year, is_female in zip(years, female)
     ]
     rows += [laureate(category="Fit", year=year, sex=sex) for year, sex in [("1899", "Male"), ("1950", "F")]]
-    rows += [laureate(category="Split", year=year, sex=sex) for year, sex in [("1950", "Male"), ("1950", "Female")]]
+    rows += [laureate(category="Split", year="1950", sex=sex) for sex in ("Male", "Female")]
     rows += [laureate(category=category, year="1940", sex="Male") for category in ("Split", "Men", "", None)]
 
-    found = {row[0]: row[1:] for row in trend.fit_female_trend(support.frame(spark, "laureates", rows)).collect()}
+    fits = trend.fit_female_trend(support.frame(spark, "laureates", rows))
+    found = {row[0]: row[1:] for row in fits.collect()}
     count, women, intercept, slope = found.pop("Fit")
     assert (count, women) == (3000, female.sum())
     decades = (years - 2000) / 10
@@ -102,7 +104,8 @@ def test_the_forecast_is_close_on_the_held_out_week(spark, data_dir):
 
 def test_the_forecast_ignores_bulk_loads_redeliveries_and_its_own_week(spark):
     def week_after(volumes):
-        days = [at("2025-03-03") + timedelta(day) for day, volume in enumerate(volumes) for _ in range(volume)]
+        monday = at("2025-03-03")
+        days = [monday + timedelta(day) for day, volume in enumerate(volumes) for _ in range(volume)]
         messages = [(number, "key", day, "") for number, day in enumerate(days)]
         found = forecast.backtest_last_week(support.frame(spark, "stream_messages", messages + messages[:30]))
         return [row[1:] for row in sorted(found.collect())]

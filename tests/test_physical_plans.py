@@ -58,7 +58,8 @@ def test_a_summary_reads_only_its_keys_and_counts_before_the_shuffle(spark, odd_
 
 
 def test_the_delay_report_does_not_read_the_data_of_records(spark, odd_dir):
-    assert "records:array<struct<arrived_at:timestamp_ntz>>" in plan_of(traffic.late_landing_report(spark, odd_dir))
+    plan = plan_of(traffic.late_landing_report(spark, odd_dir))
+    assert "records:array<struct<arrived_at:timestamp_ntz>>" in plan
 
 
 def test_a_preferred_setting_yields_to_the_session_and_is_undone(spark):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from awardlake.operators import discovery
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER, SUMMARIES, Summary
 from awardlake.plans import columnar, compaction, crawler, incremental, summary_jobs
 from awardlake.reports import quality
@@ -40,7 +41,7 @@ def test_a_crowded_partition_is_written_by_several_tasks(spark, tmp_path):
 
 
 def test_a_summary_job_reads_any_spelling_and_writes_sorted_snappy(spark, tmp_path, caplog):
-    rows = [(1901, "Peace", "X"), (1903, None, "X"), (1909, "Arts", "X"), (1909, "Arts", "X"), (1910, "Arts", "")]
+    rows = [(1901, "Peace", "X"), (1903, None, "X"), (1910, "Arts", "")] + [(1909, "Arts", "X")] * 2
     table = spark.createDataFrame(rows, "Year INT, Category STRING, `Birth Country` STRING")
     table.write.parquet(str(tmp_path / "table"))
     database = catalog.new_database(spark)
@@ -61,9 +62,11 @@ def test_a_summary_job_reads_any_spelling_and_writes_sorted_snappy(spark, tmp_pa
 def test_summaries_halt_at_a_failure_and_a_rerun_doubles_nothing(spark, tmp_path):
     rows = [laureate(year="1901", birth_country="X"), laureate(year="1950", birth_country="Y")]
     counts = summary_jobs.count_once(support.frame(spark, "laureates", rows))
-    failing = Summary(
-        DECADE.table, DECADE.keys, lambda *args, **options: DECADE.count(*args, **options).where("raise_error('')")
-    )
+
+    def fail_in_a_task(rows, weight):
+        return DECADE.count(rows, weight).where("raise_error('out of memory')")
+
+    failing = Summary(DECADE.table, DECADE.keys, fail_in_a_task)
     with pytest.raises(summary_jobs.SummaryFailed, match=DECADE.table):
         summary_jobs.write_summaries(counts, str(tmp_path), [GENDER, failing, COUNTRY])
     complete = [datasets.is_complete(spark, str(tmp_path / job.table)) for job in SUMMARIES]
@@ -122,21 +125,31 @@ def test_a_recrawl_adds_partitions_and_keeps_old_rows_readable(spark, tmp_path):
 
     zones.append_lines(lines_of(spark, march_02=['{"Size": "big", "Place": {"Floor": [1]}}']), raw)
     crawl.crawl(since="2025-03-02")
-    table = spark.table(f"{database}.laureates").selectExpr("Year", "Size", "Place.Floor[0]", "processing_date")
+    table = spark.sql(f"SELECT Year, Size, Place.Floor[0], processing_date FROM {database}.laureates")
     assert bag(table) == bag([("1e3", "1", None, "2025-03-01"), (None, "big", 1, "2025-03-02")])
     assert spark.sql(f"SHOW PARTITIONS {database}.laureates_lines").count() == 2
 
 
 def test_the_last_week_reads_only_its_partitions(spark, tmp_path):
-    raw = str(tmp_path / "raw")
+    raw, database = str(tmp_path / "raw"), catalog.new_database(spark)
     zones.append_lines(lines_of(spark, march_01=GOOD[:1], march_02=GOOD[:1], march_08=GOOD[:2]), raw)
-    crawl = crawler.RawCrawler(spark, [raw], catalog.new_database(spark), "laureates", str(tmp_path / "profile"))
+    crawl = crawler.RawCrawler(spark, [raw], database, "laureates", str(tmp_path / "profile"))
     crawl.register()
     recent = crawler.count_recent_landings(spark, crawl.database, crawl.table)
     assert {Path(file).parent.name[-2:] for file in recent.inputFiles()} == {"02", "08"}
     assert bag(recent) == bag([("2025-03-02", "Physics", 1), ("2025-03-08", "Physics", 2)])
 
 
+def test_too_many_paths_stay_in_a_variant_and_too_many_keys_are_refused(spark, monkeypatch):
+    lines = lines_of(spark, march_01=['{"a": 1, "b": {"x": {"deep": 1, "deeper": 2}}}'])
+    types = discovery.path_types(discovery.profile_paths(lines, integers=True))
+    monkeypatch.setattr(discovery, "MAX_FIELDS", 4)
+    assert discovery.column_types(types) == {"a": "bigint", "b": "struct<`x`: variant>"}
+    monkeypatch.setattr(discovery, "MAX_FIELDS", 1)
+    with pytest.raises(ValueError, match="too many"):
+        discovery.column_types(types)
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     database, rows = catalog.new_database(spark), spark.range(3)
     rows.write.saveAsTable(f"{database}.kept")
@@ -189,8 +202,11 @@ def test_unreadable_lines_and_failing_rows_are_set_aside(spark, odd_dir, tmp_pat
     lines, database = read_table(spark, odd_dir, "raw_lines"), catalog.new_database(spark)
     columnar.convert_known_fields(lines, str(tmp_path / "rows"), str(tmp_path / "bad"), database, "rows")
     bad = spark.read.parquet(str(tmp_path / "bad")).select("file_name", "line_number", "line", "error_type")
-    expected = [(file, number, line, support.record_error(line)) for file, number, _, line in TABLES["raw_lines"]]
-    assert bag(bad) == bag(row for row in expected if row[-1])
+    assert bag(bad) == bag(
+        (file, number, line, error)
+        for file, number, _, line in TABLES["raw_lines"]
+        if (error := support.record_error(line))
+    )
 
     clean = laureate(year="1901", category="Unknown", full_name="A", sex="F", birth_country="X")
     rows = support.frame(spark, "laureates", [clean, clean | {"year": "N/A", "sex": " "}])
