@@ -2,19 +2,18 @@
 
 Within a minute, a batch takes messages in sequence order until the next one would not fit. Where
 a batch starts thus depends on every batch before it, yet a bulk load can put a third of all
-messages into one minute, so no task may walk through a minute. Instead:
+messages into one minute, so no task may walk through a minute. It is scanned in blocks instead.
 
-1. Running totals give every message its index and byte offset in its minute.
-2. Every message gets a *link* to where the next batch would start if one started with it.
-3. The real starts are the chain of links from the minute's first message. It is found by
-   doubling: links are joined to leap over ever larger blocks of bytes, and since a chain can
-   enter a block only near its beginning, each level keeps half as many links as the last.
-
-The levels carry numbers only, and there are ``log2(largest minute / batch size)`` of them.
-Minutes that fit into one batch take no part.
+All that a block needs from the past is the byte offset at which the open batch began. A *step*
+says what follows from that: if it is below ``due``, then ``batches`` more are opened, the last at
+the offset ``start``. Each message is such a step. A block of them boils down to one step for each
+message that could open its first batch, and such blocks make up larger ones in the same way,
+until one covers the minute. Going back down, each block then tells its parts how they are entered.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlake.functions import transport
@@ -24,127 +23,93 @@ from awardlake.sources.scratch import materialize
 
 MAX_REQUEST_BYTES = 1024 * 1024
 
-_MINUTE = "window_start"
-
-
-def _block(offset: str, width: int) -> Column:
-    return F.expr(f"{offset} DIV {width}")
-
-
-def _links(placed: DataFrame, limit: int) -> DataFrame:
-    """``next`` and ``next_offset`` for each possible start of a batch that is not the last."""
-    # Of many empty messages in a row, only the first can start a batch.
-    starts = placed.groupBy(_MINUTE, "offset", "size").agg(F.min("index").alias("index"))
-
-    # The next start is the message that holds the first byte beyond the limit. To look that up
-    # within cells of ``limit`` bytes, a message is also listed in the cell that it runs into.
-    message = F.struct("index", "offset", (F.col("offset") + F.col("size")).alias("end"))
-    cell = _block("offset", limit)
-    holders = starts.where("size > 0").select(
-        _MINUTE,
-        F.explode(F.sequence(cell, _block("(offset + size - 1)", limit))).alias("cell"),
-        F.col("offset").alias("byte"),
-        message.alias("holder"),
-    )
-    probes = starts.select(
-        _MINUTE,
-        (cell + 1).alias("cell"),
-        (F.col("offset") + limit).alias("byte"),
-        message.alias("start"),
-    )
-    so_far = Window.partitionBy(_MINUTE, "cell").orderBy("byte", F.isnull("holder"))
-    found = (
-        holders.unionByName(probes, allowMissingColumns=True)
-        .withColumn("holder", F.last("holder", ignorenulls=True).over(so_far))
-        .where(F.col("start").isNotNull() & (F.col("holder.end") > F.col("byte")))
-    )
-
-    oversize = F.col("holder.index") == F.col("start.index")
-    return found.select(
-        _MINUTE,
-        "start.index",
-        "start.offset",
-        F.when(oversize, F.col("start.index") + 1).otherwise(F.col("holder.index")).alias("next"),
-        F.when(oversize, F.col("start.end")).otherwise(F.col("holder.offset")).alias("next_offset"),
-        F.lit(1).alias("batches"),
-    )
-
-
-def _stays_within(width: int) -> Column:
-    return _block("offset", width) == _block("next_offset", width)
+# A task holds the sizes, not the payloads, of about this many batches.
+PARTS_PER_BLOCK = 32
 
-
-def _leap(links: DataFrame, width: int, limit: int) -> DataFrame:
-    """Links that leave their block of ``width`` bytes, from links that do so in two steps."""
-    entries = links.where(F.col("offset") % width <= limit)
-    onward = links.select(
-        _MINUTE,
-        F.col("index").alias("next"),
-        F.struct("next", "next_offset", "batches").alias("onward"),
-    )
-    leaps = entries.where(_stays_within(width)).join(onward, [_MINUTE, "next"])
-    longer = leaps.withColumns(
-        {
-            "next": F.col("onward.next"),
-            "next_offset": F.col("onward.next_offset"),
-            "batches": F.col("batches") + F.col("onward.batches"),
-        }
-    )
-    return entries.where(~_stays_within(width)).unionByName(longer.drop("onward"))
-
-
-def _batch_starts(links: DataFrame, limit: int) -> DataFrame:
-    """``index``, ``offset`` and ``batch_number`` of the messages on each minute's chain."""
-    last_offset = links.agg(F.max("next_offset")).first()[0] or 0
-    levels = [(links, limit)]
-    while levels[-1][1] <= last_offset:
-        finer, width = levels[-1]
-        levels.append((materialize(_leap(finer, width, limit), "links"), 2 * width))
-
-    # From the widest blocks down, each known start reveals the one that its leap passed over.
-    starts = links.where("index = 0").select(_MINUTE, "index", "offset", F.lit(1).alias("batch_number"))
-    known = F.struct("index", "offset", "batch_number")
-    passed = F.expr("struct(next AS index, next_offset AS offset, batch_number + batches AS batch_number)")
-    for finer, width in reversed(levels):
-        both = F.when(_stays_within(width), F.array(known, passed)).otherwise(F.array(known))
-        linked = starts.join(finer.drop("offset"), [_MINUTE, "index"], "left")
-        starts = linked.select(_MINUTE, F.inline(both))
-    return starts
+_MINUTE = "window_start"
+_BLOCK = ["minute", "block"]
+_ENTERED = "minute BIGINT, part BIGINT, due BIGINT, open_start BIGINT, opened BIGINT"
 
 
 def _crowded_sizes(messages: DataFrame, limit: int) -> DataFrame:
     """The ``size`` of each distinct message in the minutes that hold more than ``limit`` bytes."""
+    minute = F.timestamp_diff("MINUTE", F.expr("TIMESTAMP_NTZ '1970-01-01'"), minute_start("arrived_at"))
     # Any message beyond the limit sits alone, so its real size makes no difference.
-    size = F.least(F.octet_length("payload"), F.lit(limit + 1)).alias("size")
-    sizes = messages.select(minute_start("arrived_at").alias(_MINUTE), "sequence_number", size)
+    size = F.least(F.octet_length("payload"), F.lit(limit + 1))
+    sizes = messages.select(minute.alias("minute"), "sequence_number", size.alias("size"))
     sizes = materialize(sizes.distinct(), "sizes")
-    minutes = sizes.groupBy(_MINUTE).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
+    minutes = sizes.groupBy("minute").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
     # At most one row for each minute of the calendar.
-    return sizes.join(F.broadcast(minutes), _MINUTE, "semi")
+    return sizes.join(F.broadcast(minutes), "minute", "semi")
+
+
+def _message_steps(sizes: DataFrame, limit: int) -> DataFrame:
+    placed = with_totals_before(sizes, ["minute"], ["sequence_number"], {"start": F.col("size")})
+    return placed.selectExpr(
+        "minute",
+        f"start DIV {limit * PARTS_PER_BLOCK} AS block",
+        "sequence_number AS part",
+        "sequence_number",
+        f"start + size - {limit} AS due",
+        "start",
+        "1L AS batches",
+    )
+
+
+def _scan(steps: DataFrame, limit: int) -> DataFrame:
+    """For each message, as ``part``: the ``open_start`` and the batches ``opened`` before it."""
+
+    def in_order(block: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        """The steps, and for each the index of the one that is taken after it."""
+        block = block.sort_values("sequence_number", ignore_index=True)
+        next_part = block.part.searchsorted(block.part, "right")
+        return block, np.maximum(block.due.searchsorted(block.start, "right"), next_part)
+
+    def boil_down(block: pd.DataFrame) -> pd.DataFrame:
+        block, following = in_order(block)
+        entries = block.iloc[: block.due.searchsorted(block.block_start[0]) + 1]
+        last, batches = entries.index.to_numpy(copy=True), entries.batches.to_numpy(copy=True)
+        while (moving := following[last] < len(block)).any():
+            last[moving] = following[last[moving]]
+            batches[moving] += block.batches.to_numpy()[last[moving]]
+        boiled = entries.assign(start=block.start.to_numpy()[last], batches=batches, part=entries.block)
+        return boiled.drop(columns="block_start")
+
+    def enter_parts(block: pd.DataFrame) -> pd.DataFrame:
+        block, following = in_order(block)
+        path = [block.due.searchsorted(block.open_start[0], "right")]
+        while path[-1] < len(block):
+            path.append(following[path[-1]])
+        taken, parts = block.iloc[path[:-1]], block.drop_duplicates("part")
+        steps_before = taken.part.searchsorted(parts.part)
+        return parts[["minute", "part", "due"]].assign(
+            open_start=np.append(block.open_start[0], taken.start)[steps_before],
+            opened=np.append(block.opened[0], taken.batches).cumsum()[steps_before],
+        )
+
+    levels, width = [steps], limit * PARTS_PER_BLOCK
+    while not levels[-1].where("block > 0").isEmpty():
+        blocks = levels[-1].withColumn("block_start", F.col("block") * width).groupBy(_BLOCK)
+        boiled = blocks.applyInPandas(boil_down, steps.schema)
+        levels.append(materialize(boiled.withColumn("block", F.expr(f"part DIV {PARTS_PER_BLOCK}")), "steps"))
+        width *= PARTS_PER_BLOCK
+
+    # A minute begins as if after a batch that has overflowed.
+    top = levels.pop().withColumns({"open_start": F.lit(-limit - 1), "opened": F.lit(0)})
+    entered = top.groupBy(_BLOCK).applyInPandas(enter_parts, _ENTERED)
+    for level in reversed(levels):
+        ways_in = entered.select("minute", F.col("part").alias("block"), "open_start", "opened")
+        entered = level.join(ways_in, _BLOCK).groupBy(_BLOCK).applyInPandas(enter_parts, _ENTERED)
+    return entered
 
 
 def later_batches(messages: DataFrame, limit: int = MAX_REQUEST_BYTES) -> DataFrame:
     """The ``batch_number`` of each ``sequence_number`` that is not in its minute's first batch."""
-    totals = {"index": F.lit(1), "offset": F.col("size")}
-    placed = with_totals_before(_crowded_sizes(messages, limit), [_MINUTE], ["sequence_number"], totals)
-    placed = materialize(placed, "offsets")
-    links = materialize(_links(placed, limit), "links")
-
-    cell = _block("offset", limit)
-    starts = _batch_starts(links, limit).where("batch_number > 1")
-    batches = starts.join(links.select(_MINUTE, "index", "next"), [_MINUTE, "index"], "left").select(
-        _MINUTE,
-        F.explode(F.array(cell, cell + 1)).alias("cell"),
-        F.col("index").alias("first"),
-        "next",
-        "batch_number",
-    )
-    return (
-        placed.withColumn("cell", cell)
-        .join(batches, [_MINUTE, "cell"])
-        .where("index >= first AND (next IS NULL OR index < next)")
-        .select("sequence_number", "batch_number")
+    steps = materialize(_message_steps(_crowded_sizes(messages, limit), limit), "steps")
+    numbered = _scan(steps, limit).selectExpr(
+        "part AS sequence_number", "CAST(opened + IF(open_start < due, 1, 0) AS INT) AS batch_number"
     )
+    return numbered.where("batch_number > 1")
 
 
 def pack_requests(messages: DataFrame, limit: int = MAX_REQUEST_BYTES) -> DataFrame:

@@ -23,6 +23,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         # Listing a local folder is quicker than starting a job to do so.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
+        # Hadoop starts a process for every local file that it creates, and jobs here are brief.
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-Djdk.lang.Process.launchMechanism=vfork -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        )
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -34,7 +34,9 @@ def greedy_batches(messages, limit: int) -> dict[tuple, list[int]]:
     [[0, 0, 1, 7, 20, 33, 49, 50, 51, 99, 100, 101, 400], [25], [51], [0, 100, 101]],
     ids=["mixed", "exact fit", "one each", "edges"],
 )
-def test_batches_are_those_of_a_walk_through_each_minute(spark, sizes):
+@pytest.mark.parametrize("parts_per_block", [3, buffering.PARTS_PER_BLOCK])
+def test_batches_are_those_of_a_walk_through_each_minute(spark, monkeypatch, sizes, parts_per_block):
+    monkeypatch.setattr(buffering, "PARTS_PER_BLOCK", parts_per_block)
     chance = random.Random(len(sizes))
     minutes = [0] * 12 + [1, 1, 2] + list(range(3, 9))
     messages = [
