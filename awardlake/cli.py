@@ -12,14 +12,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import awardlake
+from awardlake.functions.quoting import identifier
+from awardlake.operators.records import normalize_columns
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER
-from awardlake.plans import compaction, crawler, lake, loading, producer, summary_jobs
+from awardlake.plans import columnar, compaction, crawler, incremental, lake, loading, producer, summary_jobs
 from awardlake.sources import message_folder, settings, zones
 from awardlake.sources.drop_folder import read_source_files, watch_source_files
-from awardlake.streaming import buffered, delivery
+from awardlake.streaming import buffered, delivery, live_summaries, monitors
 from awardlake.streaming.producer import publish_arriving_files
 
 _SUMMARIES = {"gender": GENDER, "decade": DECADE, "country": COUNTRY}
+_LIVE_TABLES = {
+    "decades": live_summaries.live_decade_counts,
+    "awards": live_summaries.live_awards,
+    "traffic": monitors.live_traffic,
+    "new-fields": monitors.live_new_fields,
+}
 
 
 def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -76,6 +84,19 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     summary_jobs.summarize_table(spark, summary, args.database, args.table, args.output_path)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the dates not yet counted to a summary, rewriting only the partitions they touch."""
+    rows = normalize_columns(spark.table(identifier(args.database, args.table)))
+    running = incremental.RunningSummary(spark, _SUMMARIES[args.summary], args.progress)
+    running.catch_up(rows.where(rows[zones.DATE] <= args.through), args.output_path)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from the published messages."""
+    messages = message_folder.with_sequence(message_folder.stream_messages(spark, args.stream))
+    _LIVE_TABLES[args.name](messages, args.path).run(args.interval).show(truncate=False)
+
+
 def _crawl_processed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register every dataset under a folder as a table."""
     crawler.crawl_processed_zone(spark, args.root, args.database)
@@ -97,6 +118,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compaction.compact(zones.read_numbered_lines(spark, args.raw), args.output)
 
 
+def _to_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a raw folder to a registered Parquet table with every field as a typed column."""
+    lines = zones.read_numbered_lines(spark, args.raw)
+    columnar.convert_all_fields(lines, args.output, args.database, args.table)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a folder of tables, and show or write its result."""
     result = table_queries()[args.name](spark, args.data_dir)
@@ -122,18 +149,25 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "input", "lake", "database")
     command("publish", _publish, "input", "stream")
     watch = command("watch", _watch, "input", "stream", "checkpoint")
-    watch.add_argument("--interval", help="such as '10 seconds'; without it, stop when caught up")
+    live = command("live", _live, "stream", "path")
+    live.add_argument("name", choices=_LIVE_TABLES)
+    for streaming in (watch, live):
+        streaming.add_argument("--interval", help="such as '10 seconds'; without it, stop when caught up")
     deliver = command("deliver", _deliver, "stream", "raw", "errors", "checkpoint")
     deliver.add_argument("--continuous", action="store_true", help="flush at 64 MB or 60 seconds")
     crawl = command("crawl-raw", _crawl_raw, "database", "table", "profile")
     crawl.add_argument("--raw", required=True, nargs="+")
     crawl.add_argument("--since", help="the first date that has changed since the last crawl")
     summarize = command("summarize", _summarize, "database", "table", "output-path")
-    summarize.add_argument("summary", choices=_SUMMARIES)
+    refresh = command("refresh", _refresh, "database", "table", "output-path", "progress")
+    refresh.add_argument("--through", required=True, help="the last date whose records have all landed")
+    for counting in (summarize, refresh):
+        counting.add_argument("summary", choices=_SUMMARIES)
     command("crawl-processed", _crawl_processed, "root", "database")
     command("backfill", _backfill, "input", "raw")
     command("replay", _replay, "errors", "raw", "rest", "progress")
     command("compact", _compact, "raw", "output")
+    command("to-parquet", _to_parquet, "raw", "output", "database", "table")
     query = command("query", _query, "data-dir")
     query.add_argument("name", choices=table_queries(), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the whole result as Parquet")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from awardlake.functions.json_text import RECORD_TYPE
 from awardlake.functions.quoting import identifier
-from awardlake.operators.records import AS_WRITTEN, RECORD, computed_once, only_records
+from awardlake.operators.records import AS_WRITTEN, RECORD, RecordSchema, computed_once, only_records
 
 ELEMENT = "~*"
 
@@ -157,14 +157,19 @@ def path_types(profile: DataFrame) -> DataFrame:
     return paths.select("path", data_type.alias("data_type"), is_mixed.alias("is_mixed"), "filled")
 
 
-def column_types(types: DataFrame) -> dict[str, str]:
+def record_schema(types: DataFrame) -> RecordSchema:
     """The SQL type that ``path_types`` gives each top-level key, in code point order.
 
     What cannot be a struct is a variant, which loses nothing: an object without keys, with keys
-    that cannot name its fields, or below the depth at which the fields become too many.
+    that cannot name its fields, or below the depth at which the fields become too many. If even
+    the top-level keys are too many, the best filled ones get a column.
     """
+    levels = types.withColumn("depth", path_depth()).where(F.col("depth").between(1, MAX_TYPED_DEPTH))
+    paths = levels.orderBy("depth", F.desc("filled"), "path").limit(MAX_FIELDS + 1).collect()
+    cut_depth = paths.pop().depth if len(paths) > MAX_FIELDS else None
+
     children = defaultdict(dict)
-    for row in _typed_paths(types):
+    for row in [row for row in paths if row.depth == 1 or row.depth != cut_depth]:
         parent, _, step = row.path.rpartition("/")
         children[parent][step] = row
 
@@ -183,15 +188,5 @@ def column_types(types: DataFrame) -> dict[str, str]:
             return f"struct<{listed}>" if inner and len(names) == len(inner) else "variant"
         return row.data_type
 
-    return {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}
-
-
-def _typed_paths(types: DataFrame) -> list[Row]:
-    """The paths of as many whole levels as make at most ``MAX_FIELDS``."""
-    levels = types.withColumn("depth", path_depth()).where(F.col("depth").between(1, MAX_TYPED_DEPTH))
-    paths = levels.orderBy("depth").limit(MAX_FIELDS + 1).collect()
-    if len(paths) <= MAX_FIELDS:
-        return paths
-    if paths[-1].depth == 1:
-        raise ValueError(f"The records have over {MAX_FIELDS} different keys, too many for a table")
-    return [path for path in paths if path.depth < paths[-1].depth]
+    typed = {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}
+    return RecordSchema(typed, has_other_keys=cut_depth == 1)

@@ -6,6 +6,7 @@ map from key to variant, from which every field and the list of keys are then ta
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,19 @@ KNOWN_KEYS = {
 AS_WRITTEN = "as written"
 
 
+@dataclass(frozen=True)
+class RecordSchema:
+    """The SQL type of each key that gets a column, and whether other keys had to go without."""
+
+    types: Mapping[str, str] = field(default_factory=dict)
+    has_other_keys: bool = False
+
+    def with_text_keys(self, keys: Sequence[str]) -> "RecordSchema":
+        """The schema with ``keys`` in front, as text, whether or not they have been seen."""
+        as_text = dict.fromkeys(keys, AS_WRITTEN)
+        return replace(self, types={**as_text, **self.types, **as_text})
+
+
 def computed_once(rows: DataFrame, name: str, expression: Column | str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 
@@ -125,18 +139,22 @@ def column_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
     return names
 
 
-def typed_columns_sql(text: str, types: Mapping[str, str], reserved: Sequence[str]) -> list[str]:
-    """SQL for one column per key in ``types``, none of them named like a ``reserved`` one."""
+def typed_columns_sql(text: str, schema: RecordSchema, reserved: Sequence[str]) -> list[str]:
+    """SQL for one column per key of ``schema``, none of them named like a ``reserved`` one.
+
+    Keys without a column of their own are found in the map ``all_fields``.
+    """
 
     def typed(key: str, sql_type: str) -> str:
         if sql_type == AS_WRITTEN:
             return json_text.field_text(text, RECORD, literal(key))
         return f"try_cast({RECORD}[{literal(key)}] AS {sql_type})"
 
-    return [
-        f"{typed(key, sql_type)} AS {identifier(name)}"
-        for (key, sql_type), name in zip(types.items(), column_names(list(types), reserved))
-    ]
+    columns = [(key, typed(key, sql_type)) for key, sql_type in schema.types.items()]
+    if schema.has_other_keys:
+        columns.append(("all_fields", RECORD))
+    names = column_names([key for key, _ in columns], reserved)
+    return [f"{value} AS {identifier(name)}" for (_, value), name in zip(columns, names)]
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -146,18 +164,18 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     ``Birth_Country``. They become one column by the rule of ``with_normalized_fields``.
     """
     spellings: dict[str, list[StructField]] = {}
-    for field in rows.schema:
-        spellings.setdefault(normalize_name(field.name), []).append(field)
-    position = {field.name: f"column_{index}" for index, field in enumerate(rows.schema)}
+    for column in rows.schema:
+        spellings.setdefault(normalize_name(column.name), []).append(column)
+    position = {name: f"column_{index}" for index, name in enumerate(rows.columns)}
 
-    def merged(fields: list[StructField]) -> Column:
-        values = [F.col(position[name]) for name in sorted(field.name for field in fields)]
-        if len({field.dataType for field in fields}) > 1:
+    def merged(columns: list[StructField]) -> Column:
+        values = [F.col(position[name]) for name in sorted(column.name for column in columns)]
+        if len({column.dataType for column in columns}) > 1:
             values = [value.cast("string") for value in values]
         return F.coalesce(*values)
 
     numbered = rows.toDF(*position.values())
-    return numbered.select(*[merged(fields).alias(name) for name, fields in spellings.items()])
+    return numbered.select(*[merged(columns).alias(name) for name, columns in spellings.items()])
 
 
 def known_columns(table: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def convert_all_fields(lines: DataFrame, path: str, database: str, table: str) -
     The types come from all the records, not from a sample, so no value is lost to its column.
     """
     types = discovery.path_types(discovery.profile_paths(lines, integers=True))
-    columns = discovery.column_types(scratch.materialize(types, "types"))
-    typed = only_records(lines, "line").selectExpr(*ORIGIN, *typed_columns_sql("line", columns, ORIGIN))
+    schema = discovery.record_schema(types)
+    typed = only_records(lines, "line").selectExpr(*ORIGIN, *typed_columns_sql("line", schema, ORIGIN))
     with settings.preferring(lines.sparkSession, settings.WIDE_ROWS):
         return _write_by_date(typed, path, database, table)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from awardlake.functions.quoting import identifier
 from awardlake.operators import discovery
-from awardlake.operators.records import AS_WRITTEN, KNOWN_KEYS, only_records_sql, typed_columns_sql
+from awardlake.operators.records import KNOWN_KEYS, RecordSchema, only_records_sql, typed_columns_sql
 from awardlake.operators.summaries import TOTAL
 from awardlake.plans import summary_jobs
 from awardlake.sources import catalog, datasets, files, scratch, zones
@@ -94,10 +94,8 @@ class RawCrawler:
         return " UNION ALL ".join(selects) or f"SELECT '' AS line, '' AS {DATE} WHERE false"
 
     def _register_view(self, lines: str) -> None:
-        found = discovery.column_types(self._types()) if self.profile.version() else {}
-        as_text = dict.fromkeys(self.text_keys, AS_WRITTEN)
-        types = as_text | {key: found[key] for key in found if key not in as_text}
-        columns = [*typed_columns_sql("line", types, reserved=[DATE]), DATE]
+        found = discovery.record_schema(self._types()) if self.profile.version() else RecordSchema()
+        columns = [*typed_columns_sql("line", found.with_text_keys(self.text_keys), [DATE]), DATE]
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} AS "
             f"SELECT {', '.join(columns)} FROM ({only_records_sql(lines, 'line')})"

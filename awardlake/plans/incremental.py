@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from awardlake.operators.groups import join_null_safe
 from awardlake.operators.summaries import COUNTRY, GENDER, TOTAL, Summary
-from awardlake.sources import datasets, scratch
+from awardlake.sources import datasets, files, scratch
 from awardlake.sources.tables import read_table
 from awardlake.sources.upsert_table import UpsertTable
 from awardlake.sources.zones import DATE
@@ -21,7 +21,7 @@ class RunningSummary:
 
     def __init__(self, spark: SparkSession, summary: Summary, path: str):
         keys = [StructField(key, StringType()) for key in summary.keys]
-        self.summary = summary
+        self.spark, self.summary, self.path = spark, summary, path
         self.counts = UpsertTable(
             spark, path, StructType([*keys, StructField(TOTAL, LongType())]), summary.keys
         )
@@ -75,6 +75,23 @@ class RunningSummary:
         touched = join_null_safe(groups, self.touched_partitions(date), ["partition"], "semi")
         datasets.replace_partitions(touched.drop("partition"), output_path, self.summary.keys)
 
+    def catch_up(self, rows: DataFrame, output_path: str) -> list[str]:
+        """Merge the dates not yet counted and rewrite the partitions they touch; return the dates.
+
+        A run that died between the two steps is finished first.
+        """
+        self._refresh_latest(output_path)
+        dates = self.merge(rows)
+        self._refresh_latest(output_path)
+        return dates
+
+    def _refresh_latest(self, output_path: str) -> None:
+        versions = self.counts.note().get("versions", {})
+        marker = f"{self.path}/published/{self.counts.version()}"
+        if versions and not files.exists(self.spark, marker):
+            self.refresh(output_path, max(versions, key=versions.get))
+            files.create_text(self.spark, marker)
+
 
 def _newest_date(laureates: DataFrame) -> str | None:
     return laureates.agg(F.max(DATE)).first()[0]

@@ -31,6 +31,15 @@ def stream_messages(spark: SparkSession, path: str, **options) -> DataFrame:
     return _topic(spark.readStream.options(**options), path, RECORDS)
 
 
+def with_sequence(messages: DataFrame) -> DataFrame:
+    """Add the ``sequence_number`` by which live tables tell an older message from a newer one.
+
+    A folder does not number its messages as a broker does, so this is a struct that sorts them by
+    when they were published and then by their place in the input.
+    """
+    return messages.withColumn("sequence_number", F.struct("arrived_at", "file_path", "position"))
+
+
 def read_unreadable_files(spark: SparkSession, path: str) -> DataFrame:
     """The input files that published nothing because they could not be read, and why."""
     notices = _topic(spark.read, path, UNREADABLE_FILES)

@@ -52,13 +52,28 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, run):
     run("compact --raw ./backlog --output ./compacted")
     run(f"crawl-raw --raw ./raw ./compacted --database {database} --table awards --profile ./profile")
     run(f"summarize decade --database {database} --table awards --output-path ./out/laureates_by_decadal")
+    refresh = f"refresh country --database {database} --table awards --through 2999-12-31"
+    run(f"{refresh} --progress ./counts --output-path ./out/countries")
     run(f"crawl-processed --root ./out --database {database}")
+    run(f"to-parquet --raw ./raw --output ./columns --database {database} --table columns")
 
     assert decades(spark, database) == bag((*group, 2) for group in DECADES)
+    countries = spark.table(f"{database}.countries").select("birth_country", "category", "total_laureates")
+    assert bag(countries) == bag([("X", "Physics", 2), ("X", None, 2)])
+    assert bag(spark.table(f"{database}.columns").select("Year")) == bag([("1903",), ("1911",), ("N/A",)])
     lines = zones.read_lines(spark, str(tmp_path / "compacted")).collect()
     assert sorted(row.line for row in lines) == sorted(map(json.dumps, RECORDS))
 
 
+def test_a_live_table_follows_the_published_messages(tmp_path, run, capsys):
+    for sex in ("first guess", "corrected"):
+        (tmp_path / "input" / "first.json").write_text(json.dumps([{"Full Name": "A", "Sex": sex}]))
+        run("publish --input ./input --stream ./stream")
+        run("live awards --stream ./stream --path ./awards")
+        shown = capsys.readouterr().out
+        assert re.findall("first guess|corrected", shown) == [sex]
+
+
 def test_a_query_can_write_its_result(spark, tmp_path, odd_dir, run):
     run(f"query year_to_decade --data-dir {odd_dir} --output ./years")
     assert spark.read.parquet(str(tmp_path / "years")).where("year = '1919.9'").first().decade == "1910"

@@ -101,6 +101,18 @@ def test_a_day_is_merged_once_and_rewrites_only_its_partitions(spark, tmp_path):
     assert bag(stored) == bag(GENDER.count(earlier.union(new_day)))
 
 
+def test_catching_up_finishes_a_run_that_died_after_its_merge(spark, tmp_path):
+    days = [laureate(year=f"190{day}", processing_date=f"2025-03-0{day}") for day in (1, 2)]
+    running, output = incremental.RunningSummary(spark, GENDER, str(tmp_path / "counts")), tmp_path / "out"
+    running.merge(support.frame(spark, "laureates", days[:1]))
+
+    assert running.catch_up(support.frame(spark, "laureates", days), str(output)) == ["2025-03-02"]
+    written = data_files(output)
+    assert [file.parent.name for file in written] == ["year=1901", "year=1902"]
+    assert running.catch_up(support.frame(spark, "laureates", days), str(output)) == []
+    assert data_files(output) == written
+
+
 def test_upserts_survive_merging_and_a_failed_write(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert_table, "MAX_FOLDERS", 2)
     schema = StructType.fromDDL("key STRING, value INT")
@@ -140,14 +152,20 @@ def test_the_last_week_reads_only_its_partitions(spark, tmp_path):
     assert bag(recent) == bag([("2025-03-02", "Physics", 1), ("2025-03-08", "Physics", 2)])
 
 
-def test_too_many_paths_stay_in_a_variant_and_too_many_keys_are_refused(spark, monkeypatch):
-    lines = lines_of(spark, march_01=['{"a": 1, "b": {"x": {"deep": 1, "deeper": 2}}}'])
-    types = discovery.path_types(discovery.profile_paths(lines, integers=True))
+def test_fields_beyond_the_widest_table_can_still_be_read(spark, tmp_path, monkeypatch):
+    lines = lines_of(spark, march_01=['{"rare": 7, "b": {"x": {"deep": 1, "deeper": 2}}}', '{"b": {}}'])
+    lines = lines.selectExpr("*", "'file' AS file_name", "1 AS line_number")
+    database = catalog.new_database(spark)
+
     monkeypatch.setattr(discovery, "MAX_FIELDS", 4)
-    assert discovery.column_types(types) == {"a": "bigint", "b": "struct<`x`: variant>"}
+    table = columnar.convert_all_fields(lines, str(tmp_path / "deep"), database, "deep")
+    assert table.dtypes[3:] == [("b", "struct<x:variant>"), ("rare", "bigint")]
+    assert bag(table.selectExpr("variant_get(b.x, '$.deeper', 'int')")) == bag([(2,), (None,)])
+
     monkeypatch.setattr(discovery, "MAX_FIELDS", 1)
-    with pytest.raises(ValueError, match="too many"):
-        discovery.column_types(types)
+    table = columnar.convert_all_fields(lines, str(tmp_path / "wide"), database, "wide")
+    assert table.columns[3:] == ["b", "all_fields"]
+    assert bag(table.selectExpr("CAST(all_fields['rare'] AS INT)")) == bag([(7,), (None,)])
 
 
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
