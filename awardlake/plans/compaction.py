@@ -12,6 +12,7 @@ TARGET_FILE_BYTES = 32 * 1024 * 1024
 
 # With at least this many lines to a file, chance cannot make one twice its intended size.
 _LINES_PER_FILE = 128
+_FILES_PER_TASK = 16
 
 _SIZE = "octet_length(line) + 1L"
 
@@ -33,7 +34,8 @@ def compact(lines: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES)
         F.sum("size").alias("all_bytes"),
     )
     dates = scratch.materialize(dates, "date-sizes")
-    long_bytes, most_bytes = dates.agg(F.max("long_bytes"), F.max("all_bytes")).first()
+    sizes = dates.agg(F.max("long_bytes"), F.max("all_bytes"), F.sum("all_bytes")).first()
+    long_bytes, most_bytes, zone_bytes = (size or 0 for size in sizes)
 
     place = F.pmod(F.xxhash64("file_name", "line_number"), F.expr("all_bytes - long_bytes"))
     # One row per calendar day.
@@ -47,7 +49,8 @@ def compact(lines: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES)
         placed = placed.union(packed.select(DATE, "line", "offset"))
 
     # A task writes one file per date, so the files of one date must go to different tasks.
-    tasks = max((most_bytes or 0) // target_bytes + 1, spark.sparkContext.defaultParallelism)
+    files_needed = max(most_bytes, zone_bytes // _FILES_PER_TASK) // target_bytes + 1
+    tasks = max(files_needed, spark.sparkContext.defaultParallelism)
     task = F.pmod(F.expr(f"offset DIV {target_bytes}") + F.hash(DATE), F.lit(tasks)).cast("int")
     placed.repartitionById(tasks, task).drop("offset").write.partitionBy(DATE).text(path)
     return dates.select(DATE, "files_before")

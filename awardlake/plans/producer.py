@@ -1,24 +1,14 @@
 """The producer: it publishes every record of the input files, whole, keyed by its category."""
 
-import logging
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from awardlake.operators import publishing
 from awardlake.operators.records import key_count, with_fields, with_record
 from awardlake.sources import message_folder, scratch, zones
 from awardlake.sources.drop_folder import read_source_files
+from awardlake.sources.message_folder import Published
 from awardlake.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
-
-
-class Published(NamedTuple):
-    records: int
-    unreadable_files: int
-
 
 def send(messages: DataFrame, stream_path: str) -> Published:
     """Append to the message folder, counting on the way.
@@ -27,21 +17,11 @@ def send(messages: DataFrame, stream_path: str) -> Published:
     tasks as there are categories.
     """
     zones.require_batch_folder(messages.sparkSession, stream_path)
-    is_record = F.col(message_folder.TOPIC) == message_folder.RECORDS
     sent = Observation()
-    counted = messages.observe(
-        sent, F.count_if(is_record).alias("records"), F.count_if(~is_record).alias("unreadable_files")
-    )
+    counted = messages.observe(sent, *Published.measures())
     counted.write.mode("append").partitionBy(message_folder.TOPIC).parquet(stream_path)
     published = Published(**sent.get)
-    log.info("Sent %d records to %s", published.records, stream_path)
-    if published.unreadable_files:
-        log.warning(
-            "%d files could not be read; they are listed under the topic %s of %s",
-            published.unreadable_files,
-            message_folder.UNREADABLE_FILES,
-            stream_path,
-        )
+    published.report(stream_path)
     return published
 
 

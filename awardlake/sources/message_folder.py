@@ -4,9 +4,15 @@ Records and notices of unreadable input files go through the same write, so the
 once and both become visible together.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 TOPIC = "topic"
 RECORDS = "records"
 UNREADABLE_FILES = "unreadable_files"
@@ -17,6 +23,29 @@ _SCHEMA = (
 )
 
 
+class Published(NamedTuple):
+    records: int
+    unreadable_files: int
+
+    @staticmethod
+    def measures() -> list[Column]:
+        """The aggregates that count these in rows of the folder."""
+        return [F.count_if(F.col(TOPIC) == topic).alias(topic) for topic in (RECORDS, UNREADABLE_FILES)]
+
+    def report(self, path: str) -> None:
+        log.info("Sent %d records to %s", self.records, path)
+        if self.unreadable_files:
+            notices = f"{path}/{TOPIC}={UNREADABLE_FILES}"
+            log.warning("%d files could not be read; they are listed in %s", self.unreadable_files, notices)
+
+
+def count_since(spark: SparkSession, path: str, start: datetime) -> Published:
+    """What has been published since the UTC time ``start``. Older files are skipped by their footer."""
+    since = F.col("arrived_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
+    rows = spark.read.schema(_SCHEMA).parquet(path).where(since)
+    return Published(*rows.agg(*Published.measures()).first())
+
+
 def _topic(reader, path: str, topic: str) -> DataFrame:
     return reader.schema(_SCHEMA).parquet(path).where(F.col(TOPIC) == topic).drop(TOPIC)
 

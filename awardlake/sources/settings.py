@@ -17,6 +17,10 @@ LARGE_STATE = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``wanted`` that the session does not set, and then leave it as it was."""

@@ -24,11 +24,16 @@ MAX_FOLDERS = 16
 class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self._version = None
 
     def version(self) -> int:
         """The number of commits so far."""
-        names = files.child_names(self.spark, f"{self.path}/commits")
-        return int(names[-1]) if names else 0
+        # A live table commits with every batch, so its long list of commits is read only once.
+        if self._version is None:
+            self._version = max(map(int, files.child_names(self.spark, f"{self.path}/commits")), default=0)
+        while files.exists(self.spark, self._commit_path(self._version + 1)):
+            self._version += 1
+        return self._version
 
     def note(self) -> dict:
         """What the writer noted with the latest commit."""

@@ -45,11 +45,11 @@ class LiveTable:
         with runner.large_state(self.spark):
             return runner.start(writer.option("checkpointLocation", self.checkpoint), interval)
 
-    def run(self, interval: str | None = None, sync_seconds: float = 10) -> DataFrame:
-        """Catch up, or with an ``interval`` keep going, syncing on the way; return the table."""
+    def run(self, interval: str | None = None, poll_seconds: float = 1) -> DataFrame:
+        """Catch up, or with an ``interval`` keep going, storing each batch; return the table."""
         query = self.start(interval)
         try:
-            while not query.awaitTermination(sync_seconds):
+            while not query.awaitTermination(poll_seconds):
                 self.sync()
         finally:
             query.stop()

@@ -1,6 +1,6 @@
 """The producer as a running job, which publishes each file of a drop folder exactly once."""
 
-import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,6 @@ from awardlake.operators import publishing
 from awardlake.sources import message_folder, zones
 from awardlake.streaming import runner
 
-log = logging.getLogger(__name__)
-
 
 def message_writer(source_files: DataFrame, stream_path: str, checkpoint: str) -> DataStreamWriter:
     """Appends the files' records to the message folder, and a notice for each unreadable file."""
@@ -26,13 +24,13 @@ def message_writer(source_files: DataFrame, stream_path: str, checkpoint: str) -
 
 def publish_arriving_files(
     source_files: DataFrame, stream_path: str, checkpoint: str, interval: str | None = None
-) -> None:
+) -> message_folder.Published:
     """Publish the files not yet published, and with an ``interval`` keep watching for more."""
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
     runner.run(message_writer(source_files, stream_path, checkpoint), interval=interval)
-    spark = source_files.sparkSession
-    log.info(
-        "%s holds %d records", stream_path, message_folder.read_messages(spark, stream_path).count()
-    )
+    published = message_folder.count_since(source_files.sparkSession, stream_path, started)
+    published.report(stream_path)
+    return published
 
 
 def count_by_key(messages: DataFrame) -> DataFrame:

@@ -11,14 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from awardlake.sources import settings
 
+# A cluster may still be acquiring its executors when a query starts.
+_MIN_CLUSTER_STORES = 200
+
 
 def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries started in here keep their state in RocksDB, by default in one store per core.
 
     A query keeps its first number of stores for good, and adaptive execution does not merge them.
     """
-    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return settings.preferring(spark, settings.LARGE_STATE | stores)
+    cores = spark.sparkContext.defaultParallelism
+    stores = cores if settings.is_local(spark) else max(cores, _MIN_CLUSTER_STORES)
+    return settings.preferring(spark, settings.LARGE_STATE | {"spark.sql.shuffle.partitions": str(stores)})
 
 
 def start(writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery:

@@ -76,9 +76,12 @@ def test_unreadable_files_are_reported_and_stop_nothing(spark, tmp_path):
 def test_a_watched_file_is_published_once(spark, tmp_path):
     drop, stream = tmp_path / "drop", str(tmp_path / "stream")
     drop.mkdir()
-    for name in ("first", "second", "second"):
-        (drop / f"{name}.json").write_text(f"[{GOOD[0]}]")
-        publish_arriving_files(watch_source_files(spark, str(drop)), stream, str(tmp_path / "progress"))
+    array = f"[{GOOD[0]}]"
+    arrivals = [("a", array, (1, 0)), ("b", "[", (0, 1)), ("c", array, (1, 0)), ("c", array, (0, 0))]
+    for name, content, published in arrivals:
+        (drop / f"{name}.json").write_text(content)
+        watched = watch_source_files(spark, str(drop))
+        assert publish_arriving_files(watched, stream, str(tmp_path / "progress")) == published
     assert message_folder.read_messages(spark, stream).count() == 2
 
 
