@@ -41,12 +41,12 @@ def live_new_names(messages: DataFrame, laureates: DataFrame, path: str) -> Live
     """The ``first`` message of each name that ``laureates`` does not hold.
 
     Names are checked after grouping, when both sides hold each just once, so that a placeholder
-    on a third of the rows cannot skew the join.
+    on a third of the rows cannot skew the join. ``laureates`` is read once, not for every batch.
     """
     records = with_fields(only_records(messages, "payload"), "payload", AWARD)
     first = F.min(F.struct("sequence_number", "year", "category")).alias("first")
     names = records.where(is_filled("full_name")).groupBy("full_name").agg(first)
-    known = laureates.select("full_name").distinct()
+    known = scratch.materialize(laureates.select("full_name").distinct(), "known-names")
     return LiveTable(names, ["full_name"], path, lambda seen: seen.join(known, "full_name", "anti"))
 
 

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         # Listing a local folder is quicker than starting a job to do so.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
+        # Most jobs run on three sets of tables, and need compiling only for the first.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Hadoop starts a process for every local file that it creates, and jobs here are brief.
         .config(
             "spark.driver.extraJavaOptions",

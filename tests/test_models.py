@@ -1,5 +1,6 @@
 """The models against held-out data and against the conditions that define their fit."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -65,6 +66,27 @@ def test_the_trend_is_where_the_likelihood_is_flat(spark):
     assert found == {"Split": (3, 1, None, None), "Men": (1, 0, None, None)}
 
 
+def test_the_trend_uses_every_row_that_it_should(spark, folder):
+    groups = defaultdict(list)
+    for row in table_rows(folder, "laureates"):
+        year = re.fullmatch(r"\s*([+-]?\d+)(\.\d*)?\s*", row["year"] or "", re.ASCII)
+        sex = (row["sex"] or "").strip(" ").lower()
+        if row["category"] and sex in ("female", "male") and year and 1900 <= int(year[1]) <= 2025:
+            groups[row["category"]].append(((int(year[1]) - 2000) / 10, sex == "female"))
+
+    found = trend.female_share_trend(spark, folder).collect()
+    assert sorted(row.category for row in found) == sorted(groups)
+    for row in found:
+        decades, female = map(np.array, zip(*groups[row.category]))
+        assert (row.row_count, row.female_count) == (len(female), female.sum())
+        women_later = np.subtract.outer(decades[female], decades[~female])
+        if (women_later > 0).any() and (women_later < 0).any():
+            errors = female - 1 / (1 + np.exp(-row.intercept - row.slope * decades))
+            assert [errors.sum(), errors @ decades] == pytest.approx([0, 0], abs=1e-6)
+        else:
+            assert (row.intercept, row.slope) == (None, None)
+
+
 def test_every_country_is_nearest_to_the_mean_of_its_cluster(spark, folder):
     counts = defaultdict(Counter)
     for row in table_rows(folder, "laureates"):
