@@ -48,7 +48,9 @@ def decoded_records(rows: DataFrame) -> DataFrame:
 
 def check_payloads(messages: DataFrame) -> DataFrame:
     """Add the ``error_type`` of each plain ``payload``; null for a record."""
-    return computed_once(messages, "error_type", json_text.record_error("payload"))
+    json_error = F.expr(json_text.record_error("payload"))
+    error_type = F.when(~F.is_valid_utf8("payload"), transport.BAD_UTF8).otherwise(json_error)
+    return computed_once(messages, "error_type", error_type)
 
 
 def only_good(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from awardlake.operators.records import KNOWN_KEYS, RecordSchema, only_records_s
 from awardlake.operators.summaries import TOTAL
 from awardlake.plans import summary_jobs
 from awardlake.sources import catalog, datasets, files, scratch, zones
-from awardlake.sources.tables import read_table
+from awardlake.sources.tables import no_rows, read_table
 from awardlake.sources.upsert_table import UpsertTable
 from awardlake.sources.zones import DATE
 
@@ -202,7 +202,7 @@ def catalog_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     summary_jobs.write_summaries(counts, root)
 
     schema = f"table_name STRING, partition_column STRING, partition_value STRING, {TOTAL} BIGINT"
-    rows = [spark.createDataFrame([], schema)]
+    rows = [no_rows(spark, StructType.fromDDL(schema))]
     for table, (column,) in crawl_processed_zone(spark, root, database).items():
         stored = datasets.restore_partition_values(spark.table(identifier(database, table)), column)
         rows.append(stored.select(F.lit(table), F.lit(column), F.nullif(column, F.lit("")), TOTAL))

@@ -1,7 +1,9 @@
 """The six Parquet tables in which a data folder holds the stages of a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from awardlake.sources import files
 
@@ -36,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. ``createDataFrame`` would start Python workers to make one."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def file_stream(spark: SparkSession, **options) -> DataStreamReader:
     """A reader of arriving files that skips none for its age, as a copied file keeps its date."""
     return spark.readStream.options(**{"maxFileAge": "36500d", **options})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from awardlake.sources import files
+from awardlake.sources.tables import no_rows
 
 # Reading merges the folders, so an update beyond this many rewrites them as one.
 MAX_FOLDERS = 16
@@ -76,9 +77,7 @@ class UpsertTable:
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has it."""
         if not layers:
-            return self.spark.range(0).select(
-                *[F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            )
+            return no_rows(self.spark, self.schema)
         if len(layers) == 1:
             return layers[0]
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])

@@ -8,13 +8,15 @@ import json
 import threading
 import time
 from collections import Counter
+from datetime import timezone
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from awardlake.operators.publishing import messages_and_notices
 from awardlake.plans import loading, producer
-from awardlake.sources import message_folder, zones
+from awardlake.sources import broker, message_folder, zones
 from awardlake.sources.drop_folder import watch_source_files
 from awardlake.sources.tables import read_table, stream_table, table_path
 from awardlake.streaming import buffered, delivery, redeliveries
@@ -113,6 +115,25 @@ def test_tasks_that_die_and_run_again_repeat_nothing(spark, tmp_path, messages,
     assert landed(spark, into.raw) == Counter(range(200))
 
 
+def test_records_pass_through_the_columns_of_a_broker(spark, tmp_path, into):
+    files = [("good", TIMES[0], '[{"Category": "Arts", "Number": 1}]'), ("broken", TIMES[0], "[")]
+    (sent,) = broker.to_broker(messages_and_notices(support.frame(spark, "source_files", files))).collect()
+    assert sent.key == "Arts"
+
+    accepted = TIMES[1].replace(tzinfo=timezone.utc)
+    values = [sent.value.encode(), b'{"Number": "\xff"}', None]
+    stored = [(sent.key.encode(), value, partition, 0, accepted) for partition, value in enumerate(values)]
+    schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    spark.createDataFrame(stored, schema).write.parquet(str(tmp_path / "topic"))
+    received = broker.from_broker(spark.readStream.schema(schema).parquet(str(tmp_path / "topic")))
+    delivery.deliver_messages(received, into)
+
+    lines = zones.read_lines(spark, into.raw).select("processing_date", "line")
+    assert bag(lines) == bag([("2025-03-09", sent.value)])
+    errors = spark.read.parquet(into.errors).select("sequence_number", "error_type", F.hex("payload"))
+    assert bag(errors) == bag([(1, "bad_utf8", values[1].hex().upper()), (2, "bad_json", None)])
+
+
 def test_redeliveries_are_dropped_after_a_restart(spark, tmp_path, messages):
     output = str(tmp_path / "distinct")
     for numbers in ([5, 5, 9], [9, 1, 5]):
