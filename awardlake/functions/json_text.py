@@ -87,6 +87,15 @@ def field_text(text: str, record: str, key: str) -> str:
     return f"coalesce(IF(schema_of_variant({value}) NOT IN ({kept_types}), {written}, NULL), {parsed})"
 
 
+def nesting_depth(text: str) -> str:
+    """How many containers of strict JSON lie inside each other at most."""
+    all_but_brackets = literal(_STRING + r'|[^"\[\]{}]++')
+    brackets = f"split(regexp_replace({text}, {all_but_brackets}, ''), '')"
+    depth = "seen.depth + IF(bracket IN ('[', '{'), 1, -1)"
+    step = f"(seen, bracket) -> struct({depth} AS depth, greatest(seen.most, seen.depth) AS most)"
+    return f"aggregate({brackets}, struct(0 AS depth, 0 AS most), {step}, seen -> seen.most)"
+
+
 def sliced_elements(text: str) -> str:
     """The elements of a strict JSON array as written, up to the first very deeply nested one."""
     return f"regexp_extract_all({text}, {literal(_ARRAY_ELEMENT)}, 1)"

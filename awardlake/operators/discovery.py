@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from awardlake.functions.json_text import RECORD_TYPE
+from awardlake.functions.json_text import RECORD_TYPE, nesting_depth
 from awardlake.functions.quoting import identifier
 from awardlake.operators.records import AS_WRITTEN, RECORD, RecordSchema, computed_once, only_records
 
@@ -22,7 +22,8 @@ MAX_FIELDS = 10_000
 # Deeper values stay whole in a variant column.
 MAX_TYPED_DEPTH = 16
 
-_PARSER_DEPTH = 1000
+# Any object can be cast to this, and a value that cannot raises no exception on the way.
+_ANY_OBJECT = "STRUCT<any: BOOLEAN>"
 
 
 def value_kind(value: Column, integers: bool = False) -> Column:
@@ -32,8 +33,8 @@ def value_kind(value: Column, integers: bool = False) -> Column:
         kinds["BIGINT"] = "integer"
     scalar = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
     return (
-        F.when(value.try_cast("STRUCT<any: BOOLEAN>").isNotNull(), "object")
-        .when(value.try_cast("ARRAY<BOOLEAN>").isNotNull(), "array")
+        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "object")
+        .when(value.try_cast(f"ARRAY<{_ANY_OBJECT}>").isNotNull(), "array")
         .otherwise(F.coalesce(F.try_element_at(scalar, F.schema_of_variant(value)), F.lit("number")))
     )
 
@@ -69,24 +70,22 @@ def _children(node: Column) -> Column:
     )
 
 
-def _labels_within(path: Column, value: Column, integers: bool) -> Column:
+def _labels_within(key: str, container: str, integers: bool) -> Column:
     """The kind and path, run together, of every value inside a container, level by level."""
 
     def label(node: Column) -> Column:
         return F.concat(value_kind(node["value"], integers), node["path"])
 
     def descend(walk: Column, _: Column) -> Column:
-        further = F.struct(
+        return F.struct(
             F.flatten(F.transform(walk["level"], _children)).alias("level"),
             F.concat(walk["labels"], F.transform(walk["level"], label)).alias("labels"),
         )
-        return F.when(F.size(walk["level"]) > 0, further).otherwise(walk)
 
-    start = F.struct(
-        _children(_node(path, value)).alias("level"), F.array().cast("array<string>").alias("labels")
-    )
-    brackets = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_PARSER_DEPTH))
-    return F.aggregate(F.sequence(F.lit(1), brackets), start, descend, lambda walk: walk["labels"])
+    first_level = _children(_node(_step(F.col(key)), F.col(container)))
+    start = F.struct(first_level.alias("level"), F.array().cast("array<string>").alias("labels"))
+    levels = F.sequence(F.lit(1), F.expr(nesting_depth(f"to_json({container})")))
+    return F.aggregate(levels, start, descend, lambda walk: walk["labels"])
 
 
 def _top_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFrame:
@@ -102,9 +101,9 @@ def _top_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFra
 
 
 def _inner_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFrame:
-    value = F.col("value")
-    containers = records.select(*by, F.explode(RECORD)).where(value_kind(value).isin("object", "array"))
-    labelled = computed_once(containers, "labels", _labels_within(_step(F.col("key")), value, integers))
+    is_container = value_kind(F.col("value")).isin("object", "array")
+    containers = records.select(*by, F.explode(RECORD)).where(is_container)
+    labelled = computed_once(containers, "labels", _labels_within("key", "value", integers))
 
     # Array elements repeat a label, which then counts again as a value but not as a line.
     both = F.arrays_zip(F.col("labels"), F.array_distinct("labels").alias("once"))

@@ -7,6 +7,7 @@ import base64
 import json
 import random
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from awardlake.functions import json_text, times, years
 from awardlake.functions.quoting import identifier, literal
 from awardlake.functions.text import normalize_name, normalized_name
-from awardlake.operators import publishing, records, transform
+from awardlake.operators import discovery, publishing, records, transform
 from tests import support
 from tests.odd_tables import DATA, GOOD, INDENTED, NOT_RECORDS, TIMES
 from tests.support import b64, bag
@@ -104,6 +105,28 @@ def test_very_deep_and_very_long_records_stay_whole(spark):
     assert [json.loads(row.payload) for row in payloads] == list(map(json.loads, [deep, GOOD[0], long]))
 
 
+def paths_in(value, path=""):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    yield path, kinds.get(type(value), "number")
+    if isinstance(value, dict):
+        for key, inner in value.items():
+            yield from paths_in(inner, f"{path}/{key.replace('~', '~0').replace('/', '~1')}")
+    elif isinstance(value, list):
+        for inner in value:
+            yield from paths_in(inner, f"{path}/~*")
+
+
+@few_large_examples
+@given(st.lists(json_records, min_size=40))
+def test_every_value_of_any_record_is_counted_under_its_path(spark, drawn):
+    deep = json.loads('{"a": [' * 100 + '"]}]} \\" [{"' + "]}" * 100)
+    drawn = [*drawn, deep, {"Tags": [{"note": "]}", "inner": [number]} for number in range(5000)]}]
+    values = Counter(found for record in drawn for found in paths_in(record))
+    lines = Counter(found for record in drawn for found in set(paths_in(record)))
+    profile = discovery.profile_paths(texts(spark, map(json.dumps, drawn)).toDF("line"))
+    assert bag(profile) == bag((*found, count, lines[found]) for found, count in values.items())
+
+
 def test_one_line_keeps_the_value_and_the_key_order(spark):
     found = texts(spark, [INDENTED]).select(F.expr(json_text.one_line("text"))).first()[0]
     assert not {"\r", "\n"} & set(found)
