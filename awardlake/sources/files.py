@@ -60,12 +60,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing one is an error."""
     file_system, location = _locate(spark, path)
     draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f".{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -1,36 +1,51 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import functools
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from awardlake.sources import files
 from awardlake.sources.settings import is_local
 
-
-@functools.cache
-def _local_root() -> str:
-    return "file://" + tempfile.mkdtemp(prefix="awardlake-")
+# A stored table within both limits is sent to every executor instead of being shuffled.
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 << 20
 
 
 def _root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if not is_local(spark):
+    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _local_root()
+    return f"{warehouse}/scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
+    """An unused path under ``spark.checkpoint.dir``, or without that setting in the warehouse."""
     return f"{_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the working space, which also cuts their lineage."""
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, purpose))
+
+
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` the smaller side of a join, to be broadcast if it turns out small enough.
+
+    Otherwise both sides come straight from a shuffle, which is the shape in which adaptive
+    execution splits a hot key over many tasks.
+    """
+    spark, written = rows.sparkSession, Observation()
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = _store(rows.observe(written, F.count("*").alias("rows")), path)
+    is_small = written.get["rows"] <= BROADCAST_ROWS and files.total_bytes(spark, path) <= BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table
