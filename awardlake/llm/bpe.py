@@ -188,7 +188,9 @@ class BytePairCodec:
         round_trip = sliced_udf(self.spark, there_and_back, "struct<ids: binary, decoded: binary>")
         return documents.withColumn("round_trip", round_trip(whole_text(text)))
 
-    def with_edit(self, rows: DataFrame, start: str, end: str, replacement: str, ids: str = "ids") -> DataFrame:
+    def with_edit(
+        self, rows: DataFrame, start: str, end: str, replacement: str, ids: str = "ids"
+    ) -> DataFrame:
         """Bring ``ids`` up to date with one edit per row; see ``Vocabulary.edit``.
 
         A null ``start`` appends, and a null ``end`` inserts.
@@ -201,4 +203,6 @@ class BytePairCodec:
             return pa.array([shared.value.edit(*arguments) for arguments in edits], pa.binary())
 
         first = F.coalesce(start, F.lit(np.iinfo(np.int32).max))
-        return rows.withColumn(ids, edit(self._ids(ids), first, F.greatest(first, end), whole_text(replacement)))
+        return rows.withColumn(
+            ids, edit(self._ids(ids), first, F.greatest(first, end), whole_text(replacement))
+        )

@@ -10,7 +10,9 @@ FROM texts WINDOW equal AS (PARTITION BY text)
 ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
 firsts AS (SELECT *, min(page_id) OVER (PARTITION BY html) AS first FROM payloads),
-records AS (SELECT *, CASE WHEN strlen(html) >= 100 AND page_id > first THEN first END AS refers_to FROM firsts)
+records AS (
+    SELECT *, CASE WHEN strlen(html) >= 100 AND page_id > first THEN first END AS refers_to FROM firsts
+)
 SELECT page_id, strlen(html) AS payload_bytes, sha256(html) AS payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM records

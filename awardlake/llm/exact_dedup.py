@@ -89,7 +89,9 @@ def find_exact_copies(documents: DataFrame, text: str = "text", max_words: int =
     """
     digests = materialize(documents.select("doc_id", _digest(text).alias("digest")), "digests")
     unique, suspects = RepeatFilter(digests, max_words).split(digests)
-    groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = suspects.groupBy("digest").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return alone.unionByName(suspects.join(lookup_table(groups, "copies"), "digest")).select(
         "doc_id",

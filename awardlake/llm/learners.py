@@ -24,12 +24,20 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 64
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 3,
+        rate: float = 0.3,
+        bins: int = 64,
     ) -> "BoostedTrees":
         width, base = rows.shape[1], _prior_logit(labels)
         edges = np.array([_bin_edges(column, bins) for column in rows.T])
         binned = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
-        model = cls(base, np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 1 << depth)))
+        model = cls(
+            base, np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 1 << depth))
+        )
         logits = np.full(len(rows), base)
         for tree in range(trees):
             predicted, leaf = sigmoid(logits), np.zeros(len(rows), int)
@@ -37,7 +45,9 @@ class BoostedTrees:
             for level in range(depth):
                 cells = ((leaf[:, None] * width + np.arange(width)) * bins + binned).ravel()
                 gradient, hessian = (
-                    np.bincount(cells, np.repeat(slope, width), width * bins << level).reshape(-1, width, bins).cumsum(2)
+                    np.bincount(
+                        cells, np.repeat(slope, width), width * bins << level
+                    ).reshape(-1, width, bins).cumsum(2)
                     for slope in slopes
                 )
                 above = (gradient[..., -1:] - gradient) ** 2 / (hessian[..., -1:] - hessian + 1)
@@ -97,7 +107,13 @@ class Network:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 1500, rate: float = 3e-3, decay: float = 1e-3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        hidden: int = 32,
+        steps: int = 1500,
+        rate: float = 3e-3,
+        decay: float = 1e-3,
     ) -> "Network":
         """Train by Adam on batches of 128. Without both labels, the network gives their odds."""
         width, random = rows.shape[1], np.random.RandomState(0)
@@ -113,7 +129,9 @@ class Network:
             inputs, active, logits = network._forward(rows[batch])
             error = (sigmoid(logits) - labels[batch]) / len(batch)
             inner = np.outer(error, weights[2]) * (active > 0)
-            gradients = inputs.T @ inner + decay * first, inner.sum(0), active.T @ error + decay * weights[2], error.sum()
+            gradients = inputs.T @ inner + decay * first, inner.sum(
+                0
+            ), active.T @ error + decay * weights[2], error.sum()
             for index, gradient in enumerate(gradients):
                 means[index] = 0.9 * means[index] + 0.1 * gradient
                 squares[index] = 0.999 * squares[index] + 0.001 * gradient**2

@@ -80,7 +80,9 @@ def fit_tf_idf(texts: DataFrame, similarity: Similarity) -> TfIdf:
     density = rare / max(total, 1)
     candidates, _ = frequencies(lambda hashes, shares: shares >= density / 2, rare / 2)
     shared = texts.sparkSession.sparkContext.broadcast(candidates)
-    frequent, counts = frequencies(lambda hashes, shares: find(shared.value, hashes) < len(shared.value), rare)
+    frequent, counts = frequencies(
+        lambda hashes, shares: find(shared.value, hashes) < len(shared.value), rare
+    )
     return TfIdf(width, frequent, 1 + np.log(max(total, rare) / np.append(counts, rare)))
 
 
@@ -99,7 +101,9 @@ def _spanning_links(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
         if lesser != greater:
             parents[greater] = lesser
     nodes = list(parents)
-    return pa.record_batch([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "other"])
+    return pa.record_batch(
+        [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "other"]
+    )
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -118,7 +122,9 @@ class _Search:
 
     def __init__(self, texts: DataFrame, similarity: Similarity):
         self.texts, self.similarity = texts, similarity
-        self.shared = texts.sparkSession.sparkContext.broadcast((fit_tf_idf(texts, similarity), similarity.minhash))
+        self.shared = texts.sparkSession.sparkContext.broadcast(
+            (fit_tf_idf(texts, similarity), similarity.minhash)
+        )
 
     def sketches(self) -> DataFrame:
         shared = self.shared
@@ -146,18 +152,28 @@ class _Search:
         )
         hubs = lookup_table(buckets.where("size > 1").drop("size"), "hubs")
         members = materialize(entries.join(hubs, "bucket"), "members")
-        suspects = self.texts.join(lookup_table(members.select("node").distinct(), "suspects"), "node", "semi")
+        suspects = self.texts.join(
+            lookup_table(members.select("node").distinct(), "suspects"), "node", "semi"
+        )
         suspects = materialize(suspects.groupBy("node").agg(F.max("text").alias("text")), "suspect-texts")
 
         spokes = members.where("node <> hub")
         roots = _roots(self._links_to_hubs(spokes, suspects))
-        classed = spokes.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("class"))
-        mixed = classed.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("is_mixed")).where("is_mixed")
+        classed = spokes.join(roots, "node", "left").select(
+            "bucket", "node", F.coalesce("root", "node").alias("class")
+        )
+        mixed = classed.groupBy("bucket").agg(
+            (F.min("class") != F.max("class")).alias("is_mixed")
+        ).where("is_mixed")
         unsettled = materialize(classed.join(lookup_table(mixed, "mixed"), "bucket", "semi"), "unsettled")
         if unsettled.isEmpty():
             return roots
         contenders = self._contenders(unsettled, suspects)
-        return _roots(roots.select("node", F.col("root").alias("other")).union(self._links_in_tiles(contenders, suspects)))
+        return _roots(
+            roots.select("node", F.col("root").alias("other")).union(
+                self._links_in_tiles(contenders, suspects)
+            )
+        )
 
     def _links_to_hubs(self, spokes: DataFrame, suspects: DataFrame) -> DataFrame:
         shared, least = self.shared, self.similarity.least
@@ -165,12 +181,19 @@ class _Search:
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 hubs = batch["hub_text"].dictionary_encode()
-                vectors, hub_vectors = (shared.value[0].vectors(texts) for texts in (batch["text"], hubs.dictionary))
-                scores = [vector.similarity(hub_vectors[hub]) for vector, hub in zip(vectors, hubs.indices.to_numpy())]
+                vectors, hub_vectors = (
+                    shared.value[0].vectors(texts) for texts in (batch["text"], hubs.dictionary)
+                )
+                scores = [
+                    vector.similarity(hub_vectors[hub])
+                    for vector, hub in zip(vectors, hubs.indices.to_numpy())
+                ]
                 yield batch.select(["node", "other"]).filter(np.array(scores) >= least)
 
         # The ratio of two masses bounds the similarity.
-        pairs = spokes.where(F.col("hub_mass") >= least * F.col("mass")).selectExpr("node", "hub AS other").distinct()
+        pairs = spokes.where(F.col("hub_mass") >= least * F.col("mass")).selectExpr(
+            "node", "hub AS other"
+        ).distinct()
         with_texts = pairs.join(suspects, "node").join(suspects.toDF("other", "hub_text"), "other")
         return map_slices(with_texts, verify, _LINKS)
 
@@ -192,10 +215,14 @@ class _Search:
 
         texts = suspects.join(lookup_table(unsettled.select("node", "class").distinct(), "unsettled"), "node")
         terms = map_slices(texts, explode, "node long, class long, shingle long, share double")
-        crossing = terms.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("crosses")).where("crosses")
+        crossing = terms.groupBy("shingle").agg(
+            (F.min("class") != F.max("class")).alias("crosses")
+        ).where("crosses")
         reach = terms.join(lookup_table(crossing, "crossing"), "shingle", "semi").groupBy("node")
         enough = reach.agg(F.sum("share").alias("reach")).where(F.col("reach") >= self.similarity.least)
-        sizes = suspects.join(lookup_table(enough, "reach"), "node", "semi").select("node", F.octet_length("text").alias("size"))
+        sizes = suspects.join(lookup_table(enough, "reach"), "node", "semi").select(
+            "node", F.octet_length("text").alias("size")
+        )
         return materialize(unsettled.join(lookup_table(sizes, "sizes"), "node"), "contenders")
 
     def _links_in_tiles(self, contenders: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -213,15 +240,20 @@ class _Search:
             "node",
             "class",
             "is_minor",
-            "IF(is_minor, pmod(xxhash64(node), minor_blocks), minor_blocks + pmod(xxhash64(node), major_blocks)) AS block",
+            "IF(is_minor, 0, minor_blocks)"
+            " + pmod(xxhash64(node), IF(is_minor, minor_blocks, major_blocks)) AS block",
             "explode(sequence(0, minor_blocks + IF(is_minor, major_blocks, 0) - 1)) AS partner",
         )
-        tiles = blocks.withColumn("tile", F.struct(F.least("block", "partner"), F.greatest("block", "partner")))
+        tiles = blocks.withColumn(
+            "tile", F.struct(F.least("block", "partner"), F.greatest("block", "partner"))
+        )
 
         def compare(tile: pa.Table) -> pa.Table:
             vectors = shared.value[0].vectors(tile["text"].combine_chunks())
             labels, weights = tile["class"].to_numpy(), np.concatenate([vector.weights for vector in vectors])
-            hashes, columns = np.unique(np.concatenate([vector.hashes for vector in vectors]), return_inverse=True)
+            hashes, columns = np.unique(
+                np.concatenate([vector.hashes for vector in vectors]), return_inverse=True
+            )
             starts = np.cumsum([0] + [len(vector.hashes) for vector in vectors])
             masses = np.add.reduceat(weights, starts[:-1])
 
@@ -238,23 +270,35 @@ class _Search:
         return tiles.join(suspects, "node").groupBy("bucket", "tile").applyInArrow(compare, _LINKS)
 
 
-def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
+) -> DataFrame:
     """For every row: ``doc_id``, the least id of its class as ``class_id``, and ``kept`` for that one."""
     rows = documents.select(F.col("doc_id").cast("long").alias("node"), whole_text(text).alias("text"))
     search = _Search(rows.where("node IS NOT NULL"), similarity)
     sketches = search.sketches()
     equal = sketches.groupBy("fingerprint").agg(
-        F.min("node").alias("node"), F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("mass", "buckets")]
+        F.min("node").alias("node"),
+        F.count("*").alias("copies"),
+        *[F.first(name).alias(name) for name in ("mass", "buckets")],
     )
     originals = materialize(equal, "originals")
-    copied = lookup_table(originals.where("copies > 1").select("fingerprint", F.col("node").alias("original")), "copied")
-    nodes = sketches.join(copied, "fingerprint", "left").selectExpr("node AS doc_id", "coalesce(original, node) AS node")
-    classes = nodes.join(search.roots(originals), "node", "left").selectExpr("doc_id", "coalesce(root, node) AS class_id")
+    copied = lookup_table(
+        originals.where("copies > 1").select("fingerprint", F.col("node").alias("original")), "copied"
+    )
+    nodes = sketches.join(copied, "fingerprint", "left").selectExpr(
+        "node AS doc_id", "coalesce(original, node) AS node"
+    )
+    classes = nodes.join(search.roots(originals), "node", "left").selectExpr(
+        "doc_id", "coalesce(root, node) AS class_id"
+    )
     unnamed = rows.where("node IS NULL").select("node", "node")
     return classes.union(unnamed).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
+) -> DataFrame:
     """The whole rows of ``documents`` that are kept, and of rows that share an id only one."""
     classes = find_near_duplicates(documents, similarity, text).where("doc_id IS NOT NULL")
     by_id = classes.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
@@ -262,6 +306,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     rows = documents.select("doc_id", F.col(text).alias("text"), all_columns(documents).alias("row"))
     kept = rows.join(touched, "doc_id", "anti").select("row")
     if not (repeated := touched.where("kept")).isEmpty():
-        once = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.max_by("row", F.struct("text")).alias("row"))
+        once = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(
+            F.max_by("row", F.struct("text")).alias("row")
+        )
         kept = kept.union(once.select("row"))
     return kept.select("row.*")

@@ -81,7 +81,9 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = binary_parts(pc.binary_join_element_wise(encoder.value.encode(batch["text"]), end, b""))
+            data, offsets = binary_parts(
+                pc.binary_join_element_wise(encoder.value.encode(batch["text"]), end, b"")
+            )
             lengths = np.diff(offsets) // ID_TYPE.itemsize
             counts = -(-lengths // capacity)
             owners = np.repeat(np.arange(len(batch)), counts)
@@ -162,7 +164,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The pieces are stored once, and only their lengths and keys are ranked.
     """
     pieces, spark = pieces.drop("sequence_id", "offset"), pieces.sparkSession
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("key"), all_columns(pieces).alias("row")), "pieces")
+    stored = materialize(
+        pieces.select(F.monotonically_increasing_id().alias("key"), all_columns(pieces).alias("row")),
+        "pieces",
+    )
     lengths = stored.select("key", "row.doc_id", "row.piece", "row.length")
 
     runs = np.array(plan_best_fit(dict(lengths.groupBy("length").count().collect()), capacity), np.int64)

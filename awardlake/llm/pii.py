@@ -141,7 +141,8 @@ _WORDS = re.IGNORECASE | re.ASCII
 _DOT = rf"{_disguise('dot', '[.]')}|(?<=\w) dot (?=\w)"
 # "At" is too common a word to mean "@" unless a disguised dot follows.
 _AT = rf"{_disguise('at', '@')}|(?<=\w) (?:at|@) (?=[\w.-]+(?:{_DOT}))|(?<=\w) @ (?=[\w-]+\.\w)"
-_SPELLED_DIGIT = rf"\b(?:({_DIGIT_WORD})\b(?:(?:, |[ -])(?=(?:{_DIGIT_WORD})\b))?|plus (?=\d|(?:{_DIGIT_WORD})\b))"
+_NEXT_SPELLED = rf"(?=(?:{_DIGIT_WORD})\b)"
+_SPELLED_DIGIT = rf"\b(?:({_DIGIT_WORD})\b(?:(?:, |[ -]){_NEXT_SPELLED})?|plus (?:(?=\d)|{_NEXT_SPELLED}))"
 
 TRANSDUCERS = (
     Transducer(re.compile(_UNUSUAL), _plain_character),

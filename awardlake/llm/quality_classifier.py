@@ -39,7 +39,10 @@ _VALIDATION_FOLDS = 5
 
 
 def _shape(token: str) -> str:
-    kinds = ("A" if sign.isupper() else "a" if sign.isalpha() else "0" if sign.isdigit() else sign for sign in token)
+    kinds = (
+        "A" if sign.isupper() else "a" if sign.isalpha() else "0" if sign.isdigit() else sign
+        for sign in token
+    )
     return "".join(kind for kind, _ in groupby(kinds))
 
 
@@ -71,7 +74,11 @@ class RandomIndex:
         left, right = rows[:-1][adjacent].ravel(), rows[1:][adjacent].ravel()
         for side, (word, neighbour) in enumerate([(right, left), (left, right)]):
             for places, signs in zip(self.places[side], self.signs[side]):
-                np.add.at(sums.reshape(-1), word * DIMENSIONS + places[neighbour], signs[neighbour].astype(sums.dtype))
+                np.add.at(
+                    sums.reshape(-1),
+                    word * DIMENSIONS + places[neighbour],
+                    signs[neighbour].astype(sums.dtype),
+                )
 
 
 @dataclass(frozen=True)
@@ -89,12 +96,18 @@ class WordVectors:
             moments = np.zeros((3, 2 * DIMENSIONS))
             for start in range(first, end, _POOL_BLOCK):
                 stop = min(start + _POOL_BLOCK, end)
-                vectors = self.table.take(rows[start : min(stop + 1, end)], axis=0).reshape(-1, 2 * DIMENSIONS)
+                vectors = self.table.take(
+                    rows[start : min(stop + 1, end)], axis=0
+                ).reshape(-1, 2 * DIMENSIONS)
                 own = vectors[: stop - start]
-                moments += own.sum(0), np.einsum("ij,ij->j", own, own), np.einsum("ij,ij->j", vectors[1:], vectors[:-1])
+                moments += own.sum(0), np.einsum("ij,ij->j", own, own), np.einsum(
+                    "ij,ij->j", vectors[1:], vectors[:-1]
+                )
             mean, square, product = moments / max(end - first, 1)
             spread = np.sqrt(np.maximum(square - mean**2, 0))
-            features[:] = np.concatenate([mean, spread, product.reshape(2, -1).sum(1), [np.log1p(end - first)]])
+            features[:] = np.concatenate(
+                [mean, spread, product.reshape(2, -1).sum(1), [np.log1p(end - first)]]
+            )
         return pooled
 
 
@@ -132,14 +145,18 @@ class QualityModel:
         return sigmoid(self.network.logits(self.vectors.pool(texts)) / self.temperature)
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000) -> QualityModel:
+def train_quality(
+    documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000
+) -> QualityModel:
     """Learn vectors from all documents, and the network from at most ``max_rows`` labelled ones."""
     vectors = learn_word_vectors(documents)
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["key", "label"]).append_column("pooled", list_array(shared.value.pool(batch["text"])))
+            yield batch.select(["key", "label"]).append_column(
+                "pooled", list_array(shared.value.pool(batch["text"]))
+            )
 
     sample = training_sample(documents, labels, label, max_rows)
     table = map_slices(sample, describe, "key long, label int, pooled array<float>").toArrow().sort_by("key")
@@ -149,7 +166,9 @@ def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     return QualityModel(vectors, network, fit_temperature(network.logits(rows[unseen]), targets[unseen]))
 
 
-def with_quality(documents: DataFrame, model: QualityModel, name: str = "quality", text: str = "text") -> DataFrame:
+def with_quality(
+    documents: DataFrame, model: QualityModel, name: str = "quality", text: str = "text"
+) -> DataFrame:
     """Add the probability that each text is of good quality."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     score = sliced_udf(documents.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double")

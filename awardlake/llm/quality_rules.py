@@ -84,7 +84,9 @@ def measure(documents: DataFrame, stratum: str = "lang", text: str = "text") ->
 
     A document fails the base rules, whatever its stratum, if it is short or mostly repetition.
     """
-    rows = documents.select("doc_id", F.col(stratum).alias("stratum"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = documents.select(
+        "doc_id", F.col(stratum).alias("stratum"), F.coalesce(text, F.lit("")).alias("text")
+    )
     rows = computed_once(rows, "words", f"regexp_extract_all(text, {literal(_WORD)}, 0)")
     rows = computed_once(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)))
     rows = computed_once(rows, "windows", _sorted_windows())
@@ -97,7 +99,9 @@ def measure(documents: DataFrame, stratum: str = "lang", text: str = "text") ->
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
-    measured = rows.select("doc_id", "stratum", *[count.cast("long").alias(name) for name, count in counts.items()])
+    measured = rows.select(
+        "doc_id", "stratum", *[count.cast("long").alias(name) for name, count in counts.items()]
+    )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
@@ -125,8 +129,12 @@ def _holdout_cells(measured: DataFrame, labels: DataFrame, label: str, rules: tu
         return F.coalesce(*steps, F.lit(len(rule.ladder) + 1)).alias(rule.name)
 
     passed = measured.where("NOT base_failed").select("doc_id", "stratum", *map(first_step, rules)).distinct()
-    cells = passed.join(known_labels(labels, label), "doc_id").groupBy("stratum", *[rule.name for rule in rules])
-    return cells.agg(F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"))
+    cells = passed.join(known_labels(labels, label), "doc_id").groupBy(
+        "stratum", *[rule.name for rule in rules]
+    )
+    return cells.agg(
+        F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad")
+    )
 
 
 def select_cutoffs(
@@ -152,7 +160,10 @@ def select_cutoffs(
         combinations = combinations.withColumn(step, F.explode(F.sequence(F.lit(0), F.lit(len(rule.ladder)))))
     rejected = reduce(or_, [F.col(rule.name) <= F.col(step) for rule, step in zip(rules, steps)])
     outcomes = combinations.groupBy("stratum", *steps).agg(
-        *[F.sum(F.when(rejected, F.col(kind)).otherwise(0)).alias(f"{kind}_rejected") for kind in ("good", "bad")]
+        *[
+            F.sum(F.when(rejected, F.col(kind)).otherwise(0)).alias(f"{kind}_rejected")
+            for kind in ("good", "bad")
+        ]
     )
     bounds = lookup_table(strata.withColumn("tolerated", tolerated), "strata")
     proven = join_null_safe(outcomes, bounds, ["stratum"], "inner").where("good_rejected <= tolerated")
@@ -161,7 +172,8 @@ def select_cutoffs(
     ranked = F.struct(loss, sum(map(F.col, steps)), *steps, "holdout_good", "good_rejected", "bad_rejected")
     best = proven.groupBy("stratum").agg(F.min(ranked).alias("best")).select("stratum", "best.*")
     cutoffs = [
-        F.get(F.lit(list(rule.ladder)), F.col(step) - 1).alias(rule.cutoff) for rule, step in zip(rules, steps)
+        F.get(F.lit(list(rule.ladder)), F.col(step) - 1).alias(rule.cutoff)
+        for rule, step in zip(rules, steps)
     ]
     return best.select("stratum", *cutoffs, "holdout_good", "good_rejected", "bad_rejected")
 
@@ -169,7 +181,9 @@ def select_cutoffs(
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``kept``, and the names of the rules whose cutoff is exceeded as ``broken_rules``."""
     joined = join_null_safe(measured, lookup_table(cutoffs, "cutoffs"), ["stratum"], "left")
-    broken = F.array_compact(F.array(*[F.when(rule.exceeds(F.col(rule.cutoff)), rule.name) for rule in rules]))
+    broken = F.array_compact(
+        F.array(*[F.when(rule.exceeds(F.col(rule.cutoff)), rule.name) for rule in rules])
+    )
     kept = ~F.col("base_failed") & (F.size(broken) == 0)
     return joined.select(*measured.columns, kept.alias("kept"), broken.alias("broken_rules"))
 
@@ -177,4 +191,6 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, rules: tuple[Rule, ..
 def judge_quality(documents: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee) -> DataFrame:
     """Measure every document once, select cutoffs with the ``guarantee`` and apply them."""
     measured = materialize(measure(documents, stratum), "measures")
-    return apply_cutoffs(measured, select_cutoffs(measured, labels, **guarantee), guarantee.get("rules", RULES))
+    return apply_cutoffs(
+        measured, select_cutoffs(measured, labels, **guarantee), guarantee.get("rules", RULES)
+    )

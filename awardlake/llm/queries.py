@@ -68,7 +68,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the counts and a digest of its plain identifiers, and the spans of all."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -84,7 +86,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict, by ``URL_RULES`` or else by the trust and distrust of its host."""
-    return url_filters.judge_urls(read_corpus(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES))
+    return url_filters.judge_urls(
+        read_corpus(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES)
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, and its verdict under the cutoffs proven for its language."""
     judged = quality_rules.judge_quality(_documents(spark, data_dir), read_corpus(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    return judged.select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

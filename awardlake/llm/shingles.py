@@ -113,7 +113,9 @@ class WeightedMinHash:
         picks = vector.hashes.astype("<i8").view("<u2").reshape(-1, 4).T.astype(np.intp)
         log_weights = np.log(vector.weights).astype(np.float32)[:, None]
         for start in range(0, len(log_weights), block):
-            r, log_c, beta = (table[pick[start : start + block]] for table, pick in zip(self._variates, picks))
+            r, log_c, beta = (
+                table[pick[start : start + block]] for table, pick in zip(self._variates, picks)
+            )
             level = np.floor(log_weights[start : start + block] / r + beta)
             np.minimum(least, (log_c - r * (level - beta + 1)).min(axis=0), out=least)
         return least

@@ -43,6 +43,8 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 # Lexicon terms are counted at each of these strengths, and weaker ones are left out.
 _STRENGTHS = (0.2, 0.55, 0.8)
 _NEAR_WORDS = 4
+# The numbers that describe a token before its strengths do.
+_TRAITS = 7
 
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 _CORE = re.compile(r"[\w@$](?:.*\w)?")
@@ -68,11 +70,12 @@ def _terms(word: str) -> list[str]:
 class Features:
     """Dense features of texts. ``lexicon`` gives a term's strength without each fold, then with all."""
 
-    WIDTH = 2 * len(_STRENGTHS) + 13
-
     def __init__(self, insults: Iterable[str], lexicon: dict[str, list[float]]):
         self.insults, self.lexicon = frozenset(insults), lexicon
 
+    def __reduce__(self):
+        return Features, (self.insults, self.lexicon)
+
     @cached_property
     def _traits(self) -> Memo:
         def traits(token: str) -> bytes:
@@ -85,34 +88,52 @@ class Features:
 
         return Memo(traits)
 
-    def of(self, texts: pa.Array, folds: np.ndarray | None = None) -> np.ndarray:
-        """One row per text, by the lexicon that leaves out its fold if ``folds`` are given."""
+    def named(self, texts: pa.Array, folds: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Each feature of each text, by the lexicon that leaves out its fold if ``folds`` are given."""
         words = split_words(texts)
-        table = np.frombuffer(b"".join(self._traits.each(words.vocabulary)), np.float32).reshape(-1, FOLDS + 8).T.copy()
-        insult, addressed, disguised, characters, alphanumeric, capitals, marks = (row[words.codes] for row in table[:7])
-        strength = table[7:][FOLDS if folds is None else folds[words.owners], words.codes]
+        packed = b"".join(self._traits.each(words.vocabulary))
+        table = np.frombuffer(packed, np.float32).reshape(-1, _TRAITS + FOLDS + 1).T.copy()
+        insult, addressed, disguised, characters, plain, capitals, marks = table[:_TRAITS].take(
+            words.codes, 1
+        )
+        strength = table[_TRAITS:][FOLDS if folds is None else folds[words.owners], words.codes]
 
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(words.owners, values, len(texts))
-
-        length, size = np.maximum(np.diff(words.bounds), 1), np.maximum(total(characters), 1)
         hits = np.flatnonzero(np.maximum(insult, strength))
-        owners, weight = words.owners[hits], np.maximum(insult, strength)[hits]
+        owners, weight = words.owners[hits], np.maximum(insult[hits], strength[hits])
         distance = _distance_to(np.flatnonzero(addressed), hits, words)
+        strongest, nearness = np.zeros((2, len(texts)))
+        np.maximum.at(strongest, owners, weight)
+        np.maximum.at(nearness, owners, 1 / np.maximum(distance, 1))
+
+        def over_words(values: np.ndarray) -> np.ndarray:
+            return np.bincount(words.owners, values, len(texts))
 
         def over_hits(values: np.ndarray) -> np.ndarray:
             return np.bincount(owners, values, len(texts))
 
-        strongest, nearest = np.zeros((2, len(texts)))
-        np.maximum.at(strongest, owners, weight)
-        np.maximum.at(nearest, owners, 1 / np.maximum(distance, 1))
-        counts = [over_hits(insult[hits]), *(over_hits(weight >= least) for least in _STRENGTHS)]
-        densities = [count / length for count in (*counts, over_hits(weight**2))]
-        address = [nearest, over_hits(distance <= _NEAR_WORDS), total(addressed) / length]
-        style = [total(capitals) / size, 1 - total(alphanumeric) / size, total(marks) / length]
-        disguises = [total(disguised) / length, over_hits(disguised[hits])]
-        features = [*densities, *counts, strongest, *address, *style, *disguises, np.log(length)]
-        return np.column_stack(features)
+        length, size = np.maximum(np.diff(words.bounds), 1), np.maximum(over_words(characters), 1)
+        counts = {
+            "insults": over_hits(insult[hits]),
+            "weighted_hits": over_hits(weight**2),
+            **{f"hits_from_{least}": over_hits(weight >= least) for least in _STRENGTHS},
+        }
+        return {
+            **{f"{name}_density": count / length for name, count in counts.items()},
+            **counts,
+            "strongest_hit": strongest,
+            "nearness_to_you": nearness,
+            "hits_near_you": over_hits(distance <= _NEAR_WORDS),
+            "you_density": over_words(addressed) / length,
+            "capital_share": over_words(capitals) / size,
+            "punctuation_share": 1 - over_words(plain) / size,
+            "marks_per_word": over_words(marks) / length,
+            "disguise_rate": over_words(disguised) / length,
+            "disguised_hits": over_hits(disguised[hits]),
+            "log_length": np.log(length),
+        }
+
+    def of(self, texts: pa.Array, folds: np.ndarray | None = None) -> np.ndarray:
+        return np.column_stack(list(self.named(texts, folds).values()))
 
 
 def _distance_to(targets: np.ndarray, places: np.ndarray, words: Words) -> np.ndarray:
@@ -145,7 +166,9 @@ def learn_lexicon(sample: DataFrame, max_terms: int) -> dict[str, list[float]]:
             for cell, counter in enumerate(counts):
                 if counter:
                     cells = np.full(len(counter), cell)
-                    yield pa.record_batch({"term": list(counter), "cell": cells, "texts": list(counter.values())})
+                    yield pa.record_batch(
+                        {"term": list(counter), "cell": cells, "texts": list(counter.values())}
+                    )
 
     def texts_in(cells: Iterable[int]) -> Column:
         return F.sum(F.when(F.col("cell").isin(*cells), F.col("texts")).otherwise(0))
@@ -182,7 +205,9 @@ def train_toxicity(
     max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, whose features are all that is collected."""
-    sample = training_sample(documents, labels, label, max_rows).withColumn("fold", F.pmod("key", F.lit(FOLDS)))
+    sample = training_sample(documents, labels, label, max_rows).withColumn(
+        "fold", F.pmod("key", F.lit(FOLDS))
+    )
     sample = materialize(sample, "toxicity-sample")
     features = Features(insults, learn_lexicon(sample, max_terms))
     shared = documents.sparkSession.sparkContext.broadcast(features)
@@ -192,8 +217,10 @@ def train_toxicity(
             described = shared.value.of(batch["text"], batch["fold"].to_numpy())
             yield batch.select(["key", "fold", "label"]).append_column("features", list_array(described))
 
-    table = map_slices(sample, describe, "key long, fold long, label int, features array<double>").toArrow().sort_by("key")
-    rows, folds, targets = as_matrix(table["features"], Features.WIDTH), table["fold"].to_numpy(), table["label"].to_numpy()
+    described = map_slices(sample, describe, "key long, fold long, label int, features array<double>")
+    table = described.toArrow().sort_by("key")
+    rows = as_matrix(table["features"], len(features.named(pa.array([""]))))
+    folds, targets = table["fold"].to_numpy(), table["label"].to_numpy()
     ensembles, unseen = [], np.zeros(len(rows))
     for fold in range(FOLDS):
         ensembles.append(BoostedTrees.fit(rows[folds != fold], targets[folds != fold]))
@@ -201,7 +228,9 @@ def train_toxicity(
     return ToxicityModel(features, ensembles, Isotonic.fit(unseen, targets))
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxicity", text: str = "text") -> DataFrame:
+def with_toxicity(
+    documents: DataFrame, model: ToxicityModel, name: str = "toxicity", text: str = "text"
+) -> DataFrame:
     """Add the probability that each text is toxic."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     score = sliced_udf(documents.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double")

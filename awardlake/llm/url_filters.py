@@ -36,7 +36,9 @@ def _host() -> Column:
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A short list of (verdict, host, path) as the table that ``judge_urls`` takes."""
     listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
-    return spark.range(1).select(F.inline(listed.cast("array<struct<verdict:string,host:string,path:string>>")))
+    return spark.range(1).select(
+        F.inline(listed.cast("array<struct<verdict:string,host:string,path:string>>"))
+    )
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -74,7 +76,9 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _lower(F.col("target"))).where("source NOT IN ('', target)").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
     """Personalised PageRank of ``trust`` along ``links`` and of ``distrust`` against them.
 
     ``seeds`` gives each ``host`` its own ``trust`` and ``distrust``. A host's score is its own plus
@@ -94,7 +98,10 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         arrivals = edges.join(moving, ["walk", "host"]).groupBy(F.col("next").alias("host"), "walk")
         arrived = arrivals.agg((F.sum(F.col("mass") / F.col("degree")) * damping).alias("mass"))
         steps.append(materialize(arrived, "arrived"))
-    scores = [F.sum(F.when(F.col("walk") == walk, F.col("mass")).otherwise(0)).alias(walk) for walk in (TRUST, DISTRUST)]
+    scores = [
+        F.sum(F.when(F.col("walk") == walk, F.col("mass")).otherwise(0)).alias(walk)
+        for walk in (TRUST, DISTRUST)
+    ]
     return reduce(DataFrame.unionByName, steps).groupBy("host").agg(*scores)
 
 

@@ -76,7 +76,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 def _record(page: dict, date: str) -> bytes:
     payload, digest, original = page["payload"], page["digest"], page["refers_to"]
-    block = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]})
+    block = _header(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]}
+    )
     revisit = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest),
@@ -141,7 +143,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     repeated = groups.agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     is_revisit = F.col("page_id") > F.col("first")
     return rows.join(lookup_table(repeated.drop("copies"), "originals"), "digest", "left").withColumns(
-        {"refers_to": F.when(is_revisit, F.col("first")), "payload": F.when(is_revisit, b"").otherwise(F.col("payload"))}
+        {
+            "refers_to": F.when(is_revisit, F.col("first")),
+            "payload": F.when(is_revisit, b"").otherwise(F.col("payload")),
+        }
     )
 
 
