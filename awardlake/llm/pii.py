@@ -187,7 +187,8 @@ def mask(text: str) -> str:
 
 
 def _worth_reading(texts: pa.Array) -> list[str | None]:
-    return pc.if_else(pc.match_substring_regex(texts, _WORTH_READING), texts, None).to_pylist()
+    wanted = pc.match_substring_regex(texts, _WORTH_READING).to_pylist()
+    return [text.as_py() if is_wanted else None for text, is_wanted in zip(texts, wanted)]
 
 
 def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:

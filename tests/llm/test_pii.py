@@ -136,3 +136,9 @@ def test_masking_changes_only_the_identifiers(spark):
         prose(1, 300_000) + " <EMAIL>",
     ]
     assert pii.with_personal_data(table(spark, [])).collect() == []
+
+
+def test_texts_beyond_the_first_slice_of_a_batch_keep_their_offsets(spark):
+    rows = [(number, "é " * 200_000 * (number % 2) + f"user{number}@example.com") for number in range(12)]
+    masked = pii.mask_personal_data(table(spark, rows).coalesce(1))
+    assert bag(masked) == bag((number, "é " * 200_000 * (number % 2) + "<EMAIL>") for number in range(12))
