@@ -81,23 +81,31 @@ def propagate(
 ) -> DataFrame:
     """Personalised PageRank of ``trust`` along ``links`` and of ``distrust`` against them.
 
-    ``seeds`` gives each ``host`` its own ``trust`` and ``distrust``. A host's score is its own plus
-    the ``damping`` share of what its neighbours split evenly among their links. Each step passes
-    on only what arrived in the one before, until no host would pass on more than ``tolerance``.
+    ``seeds`` gives each ``host`` its own ``trust`` and ``distrust``, from 0 to 1. A host's score is
+    its own plus the ``damping`` share of what its neighbours split evenly among their links. As far
+    as a host is a seed of one kind it holds back the other, so linking to a trusted host does no
+    harm. Each step passes on only what arrived in the one before, until no host would pass on more
+    than ``tolerance``.
     """
     both_ways = f"stack(2, '{TRUST}', source, target, '{DISTRUST}', target, source) AS (walk, host, next)"
     edges = materialize(links, "links").selectExpr(both_ways)
-    degrees = lookup_table(edges.groupBy("walk", "host").agg(F.count("*").alias("degree")), "degrees")
-
-    own = seeds.select("host", TRUST, DISTRUST).unpivot("host", [TRUST, DISTRUST], "walk", "mass")
-    steps = [materialize(own.where("mass > 0"), "seeds")]
+    both_kinds = f"stack(2, '{TRUST}', trust, distrust, '{DISTRUST}', distrust, trust) AS (walk, mass, held)"
+    own = materialize(seeds.selectExpr("host", both_kinds), "seeds")
+    degrees = edges.groupBy("walk", "host").agg(F.count("*").alias("degree"))
+    passed = (damping * (1 - F.coalesce("held", F.lit(0.0)))).alias("passed")
+    outlets = degrees.join(own, ["walk", "host"], "left").select("walk", "host", "degree", passed)
+    outlets = lookup_table(outlets, "outlets")
+
+    steps = [own.where("mass > 0").drop("held")]
     while True:
-        moving = lookup_table(steps[-1].join(degrees, ["walk", "host"]), "moving")
-        if moving.where(F.col("mass") * damping > tolerance).isEmpty():
+        moving = steps[-1].join(outlets, ["walk", "host"]).withColumn("mass", F.col("mass") * F.col("passed"))
+        moving = lookup_table(moving, "moving")
+        if moving.where(F.col("mass") > tolerance).isEmpty():
             break
         arrivals = edges.join(moving, ["walk", "host"]).groupBy(F.col("next").alias("host"), "walk")
-        arrived = arrivals.agg((F.sum(F.col("mass") / F.col("degree")) * damping).alias("mass"))
-        steps.append(materialize(arrived, "arrived"))
+        steps.append(
+            materialize(arrivals.agg(F.sum(F.col("mass") / F.col("degree")).alias("mass")), "arrived")
+        )
     scores = [
         F.sum(F.when(F.col("walk") == walk, F.col("mass")).otherwise(0)).alias(walk)
         for walk in (TRUST, DISTRUST)

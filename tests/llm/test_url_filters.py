@@ -66,8 +66,8 @@ def test_scores_solve_the_pagerank_equations(spark):
     found = np.zeros((2, size))
     for host, *scores in propagate(links, seeds, damping, tolerance=2e-3).collect():
         found[:, int(host)] = scores
-    for scores, seed, edges in zip(found, own, (linked, linked.T)):
-        steps = edges / np.maximum(edges.sum(1, keepdims=True), 1)
+    for scores, seed, held, edges in zip(found, own, own[::-1], (linked, linked.T)):
+        steps = (1 - held[:, None]) * edges / np.maximum(edges.sum(1, keepdims=True), 1)
         assert scores == pytest.approx(np.linalg.solve(np.eye(size) - damping * steps.T, seed), abs=0.01)
 
 
