@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from awardlake.sources import files, scratch
 
@@ -80,7 +81,7 @@ def sliced_udf(
 class Memo(dict):
     """The results of a function. It starts over when full, so a worker's memory stays bounded."""
 
-    MAX_ENTRIES = 300_000
+    MAX_ENTRIES = 500_000
     MAX_KEY_LENGTH = 64
 
     def __init__(self, function: Callable):
@@ -94,9 +95,6 @@ class Memo(dict):
             self[key] = value
         return value
 
-    def each(self, keys: pa.Array) -> list:
-        return list(map(self.__getitem__, keys.to_numpy(zero_copy_only=False)))
-
 
 class Words(NamedTuple):
     """The words of some texts, in order: text ``i`` has ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -118,6 +116,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], owners, bounds)
 
 
+def as_objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def hash_strings(values: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, as_objects(values.cast(pa.binary()))), np.uint64, len(values))
+
+
 def list_array(matrix: np.ndarray) -> pa.Array:
     """One list for each row of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

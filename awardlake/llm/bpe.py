@@ -11,11 +11,10 @@ replaces one of the same name.
 """
 
 import base64
-from collections.abc import Iterator
+import struct
 from functools import cached_property
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -27,6 +26,7 @@ from awardlake.llm.corpus import whole_text
 from awardlake.llm.tokens import ID_TYPE, SPLIT_PATTERN, encode_by_word, safe_cuts
 
 _PIECE = regex.compile(SPLIT_PATTERN)
+_ID = struct.Struct("<I")
 
 
 class Vocabulary:
@@ -44,12 +44,14 @@ class Vocabulary:
         return cls({base64.b64decode(line[0]): int(line[1]) for line in lines if line})
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self.ranks:
-            automaton.add_word(token.decode("latin-1"), token)
-        automaton.make_automaton()
-        return automaton
+    def _suffixes(self) -> dict[bytes, tuple[tuple[int, bytes], ...]]:
+        """For each suffix of a token: the length and id of the tokens it ends in, longest first."""
+        ends = {token[start:] for token in self.ranks for start in range(len(token))}
+        table = {b"": ()}
+        for end in sorted(ends, key=len):
+            own = ((len(end), _ID.pack(self.ranks[end])),) if end in self.ranks else ()
+            table[end] = own + table[end[1:]]
+        return table
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -61,12 +63,13 @@ class Vocabulary:
         return Memo(self._merges_into)
 
     @cached_property
-    def _word_ids(self) -> Memo:
-        return Memo(self._encode_word)
+    def _prefix_ids(self) -> Memo:
+        return Memo(self._encode_prefix)
 
-    def _merges_into(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in just those tokens."""
-        left, right = pair
+    def _merges_into(self, ids: bytes) -> bool:
+        """Whether merging the bytes of one or two tokens, lowest rank first, ends in just those."""
+        *left, right = (self._tokens[rank].as_py() for (rank,) in _ID.iter_unpack(ids))
+        left = b"".join(left)
         data, rank_of = left + right, self.ranks.get
         cuts = list(range(len(data) + 1))
         ranks = [rank_of(data[start : start + 2], np.inf) for start in range(len(data) - 1)]
@@ -79,19 +82,37 @@ class Vocabulary:
                 ranks[near] = rank_of(data[cuts[near] : cuts[near + 2]], np.inf)
         return len(cuts) == 2 + bool(left)
 
-    def occurrences(self, data: bytes) -> Iterator[tuple[int, bytes]]:
-        """Every token in ``data`` with the index of its last byte, by that index."""
-        return self._automaton.iter(data.decode("latin-1"))
+    def ending_tokens(self, data: bytes) -> tuple[tuple[int, bytes], ...]:
+        """The length and id of each token in which ``data`` ends, longest first."""
+        suffixes, length = self._suffixes, 1
+        while length < len(data) and data[-length - 1 :] in suffixes:
+            length += 1
+        return suffixes[data[-length:]]
+
+    def _encode_prefix(self, prefix: bytes) -> bytes:
+        """The recurrence from the top down. Words share prefixes, so most steps are lookups."""
+        known, is_valid_pair = self._prefix_ids, self.is_valid_pair
+        for length, token in self.ending_tokens(prefix):
+            before = known[prefix[:-length]]
+            if is_valid_pair[before[-_ID.size :] + token]:
+                return before + token
+        return b""
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        # A piece that is a token is taken whole, even if no merges lead to it.
+        if piece in self.ranks:
+            return _ID.pack(self.ranks[piece])
+        return self._prefix_ids[piece] if len(piece) <= Memo.MAX_KEY_LENGTH else PrefixTable(
+            self, piece
+        ).ids()
 
     def _encode_word(self, word: bytes) -> bytes:
-        tokens = []
-        for piece in map(str.encode, _PIECE.findall(word.decode())):
-            # A piece that is a token is taken whole, even if no merges lead to it.
-            tokens += [piece] if piece in self.ranks else PrefixTable(self, piece).tokens()
-        return np.array([self.ranks[token] for token in tokens], ID_TYPE).tobytes()
+        if word.removeprefix(b" ").isalpha():
+            return self._encode_piece(word)
+        return b"".join([self._encode_piece(piece.encode()) for piece in _PIECE.findall(word.decode())])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return encode_by_word(texts, self._word_ids)
+        return encode_by_word(texts, lambda words: list(map(self._encode_word, words)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each row of ids stands for. An unknown id is an error."""
@@ -112,23 +133,23 @@ class Vocabulary:
         first, last = cuts[cuts + 1 < start].max(initial=0), cuts[cuts >= end].min(initial=len(data))
         edited = data[first:start].tobytes() + replacement.encode() + data[max(start, end) : last].tobytes()
         before, after = np.searchsorted(token_ends, [first, last]) * ID_TYPE.itemsize
-        return ids[:before] + self._word_ids[edited] + ids[after:]
+        return ids[:before] + self._encode_word(edited) + ids[after:]
 
 
 class PrefixTable:
-    """The valid last token of every prefix of one piece, from which any prefix's encoding is read."""
+    """The length and id of the valid last token of every prefix of one piece, from the bottom up."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, data, [b""]
+        self.vocabulary, self.data, self.last = vocabulary, data, [(0, b"")]
         self._fill(len(data))
 
     def _fill(self, until: int) -> None:
-        last, is_valid_pair = self.last, self.vocabulary.is_valid_pair
-        offset = max(len(last) - self.vocabulary.longest, 0)
-        for index, token in self.vocabulary.occurrences(self.data[offset:until]):
-            length = offset + index + 1
-            if length == len(last) and is_valid_pair[last[length - len(token)], token]:
-                last.append(token)
+        last, vocabulary = self.last, self.vocabulary
+        for end in range(len(last), until + 1):
+            for token in vocabulary.ending_tokens(self.data[max(end - vocabulary.longest, 0) : end]):
+                if vocabulary.is_valid_pair[last[end - token[0]][1] + token[1]]:
+                    last.append(token)
+                    break
 
     def append(self, data: bytes) -> None:
         self.data += data
@@ -145,13 +166,14 @@ class PrefixTable:
                 return
         self._fill(len(self.data))
 
-    def tokens(self, length: int | None = None) -> list[bytes]:
+    def ids(self, length: int | None = None) -> bytes:
         """The encoding of the first ``length`` bytes, by default of all."""
-        tokens, end = [], len(self.data) if length is None else length
+        ids, end = [], len(self.data) if length is None else length
         while end:
-            tokens.append(self.last[end])
-            end -= len(self.last[end])
-        return tokens[::-1]
+            size, token = self.last[end]
+            ids.append(token)
+            end -= size
+        return b"".join(reversed(ids))
 
 
 class BytePairCodec:

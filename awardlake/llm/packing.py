@@ -13,8 +13,9 @@ any other, and ties go by ``doc_id`` and ``piece``. An empty table gives no rows
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ from awardlake.sources.scratch import lookup_table, materialize
 
 CAPACITY = 1024
 
+_PARTS_PER_CALL = 256
+
 
 class _Encoder:
     """A tokenizer of the ``tokenizers`` library, which is built where it is first used."""
@@ -40,7 +43,7 @@ class _Encoder:
     def __init__(self, definition: str):
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
-        self.definition = definition
+        self.definition, self.known = definition, {}
         self.splits_at_spaces = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
@@ -50,22 +53,38 @@ class _Encoder:
         )
 
     @cached_property
-    def _ids(self) -> Memo:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # The name of a special token inside a document is ordinary text.
         tokenizer.encode_special_tokens = True
-
-        def ids(data: bytes) -> bytes:
-            return np.array(tokenizer.encode(data.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-        return Memo(ids)
+        return tokenizer
+
+    def _encode_apart(self, parts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each part. One call for many is far cheaper than one for each."""
+        for start in range(0, len(parts), _PARTS_PER_CALL):
+            texts = [part.decode() for part in parts[start : start + _PARTS_PER_CALL]]
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            ends = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * ID_TYPE.itemsize
+            yield from (ids[first:end] for first, end in pairwise(ends.tolist()))
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        if len(self.known) > Memo.MAX_ENTRIES:
+            self.known.clear()
+        ids = list(map(self.known.get, words))
+        new = [index for index, found in enumerate(ids) if found is None]
+        for index, found in zip(new, self._encode_apart([words[index] for index in new])):
+            ids[index] = found
+            if len(words[index]) <= Memo.MAX_KEY_LENGTH:
+                self.known[words[index]] = found
+        return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self.splits_at_spaces:
-            return encode_by_word(texts, self._ids)
-        return pa.array(self._ids.each(texts.cast(pa.binary())), pa.binary())
+            return encode_by_word(texts, self._encode_words)
+        return pa.array(self._encode_apart(texts.cast(pa.binary()).to_pylist()), pa.binary())
 
 
 def cut_pieces(

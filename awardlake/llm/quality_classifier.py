@@ -2,7 +2,7 @@
 
 Every word has a sparse random index vector. Its context vector is the sum of the index vectors of
 its left and right neighbours over the whole corpus, so words that keep the same company point the
-same way. A word's shape, such as ``Aa,`` or ``a#``, gets a vector likewise, which carries what is
+same way. A word's shape, its case and punctuation, gets a vector likewise, which carries what is
 known over to words never seen. Words and shapes are hashed into a table of fixed size.
 
 A document's vectors are pooled, and a two-layer network turns them into a probability, which is
@@ -13,19 +13,26 @@ without labels every score is 0.5. Rows are scored on their own and whole. An ad
 one of the same name.
 """
 
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from awardlake.llm.batches import Memo, Words, as_matrix, list_array, map_slices, sliced_udf, split_words
+from awardlake.llm.batches import (
+    Words,
+    as_matrix,
+    as_objects,
+    hash_strings,
+    list_array,
+    map_slices,
+    sliced_udf,
+    split_words,
+)
 from awardlake.llm.corpus import training_sample, whole_text
 from awardlake.llm.learners import Network, fit_temperature, sigmoid
 
@@ -38,21 +45,19 @@ _POOL_BLOCK = 4096
 _VALIDATION_FOLDS = 5
 
 
-def _shape(token: str) -> str:
-    kinds = (
-        "A" if sign.isupper() else "a" if sign.isalpha() else "0" if sign.isdigit() else sign
-        for sign in token
-    )
-    return "".join(kind for kind, _ in groupby(kinds))
-
-
-def _table_rows(token: str) -> bytes:
-    word, shape = (xxh3_64_intdigest(term.encode()) for term in (token.strip(".,;:").lower(), _shape(token)))
-    return struct.pack("<2i", word % WORD_ROWS, WORD_ROWS + shape % SHAPE_ROWS)
+def _table_rows(words: Words) -> np.ndarray:
+    """The rows of each word and of its shape."""
+    tokens = words.vocabulary
+    word = hash_strings(pc.utf8_lower(pc.utf8_trim(tokens, ".,;:")))
+    outlines = pc.replace_substring_regex(tokens, r"[\pL\pN]+", "a").dictionary_encode()
+    case = as_objects(pc.utf8_is_upper(tokens)) + np.uint64(2) * as_objects(pc.utf8_is_lower(tokens))
+    shape = hash_strings(outlines.dictionary)[outlines.indices.to_numpy()] + case
+    rows = np.column_stack([word % WORD_ROWS, WORD_ROWS + shape % SHAPE_ROWS])
+    return rows.astype(np.intp).take(words.codes, axis=0)
 
 
 class RandomIndex:
-    """The table's rows for words and shapes, and their index vectors."""
+    """The index vector of each row of the table."""
 
     def __init__(self, seed: int = 0):
         random = np.random.RandomState(seed)
@@ -60,17 +65,9 @@ class RandomIndex:
         self.places = random.randint(DIMENSIONS, size=(2, _NONZEROS, _ROWS), dtype=np.int32)
         self.signs = random.choice(np.array([-1, 1], np.int8), size=self.places.shape)
 
-    @cached_property
-    def _rows(self) -> Memo:
-        return Memo(_table_rows)
-
-    def rows(self, words: Words) -> np.ndarray:
-        """The rows of each word and of its shape."""
-        return np.frombuffer(b"".join(self._rows.each(words.vocabulary)), "<i4").reshape(-1, 2)[words.codes]
-
     def add_contexts(self, sums: np.ndarray, texts: pa.Array) -> None:
         words = split_words(texts)
-        rows, adjacent = self.rows(words), words.owners[1:] == words.owners[:-1]
+        rows, adjacent = _table_rows(words), words.owners[1:] == words.owners[:-1]
         left, right = rows[:-1][adjacent].ravel(), rows[1:][adjacent].ravel()
         for side, (word, neighbour) in enumerate([(right, left), (left, right)]):
             for places, signs in zip(self.places[side], self.signs[side]):
@@ -83,7 +80,6 @@ class RandomIndex:
 
 @dataclass(frozen=True)
 class WordVectors:
-    index: RandomIndex
     table: np.ndarray
 
     WIDTH = 4 * DIMENSIONS + 3
@@ -91,7 +87,7 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text: its vectors' mean and spread, how alike neighbours are, and its length."""
         words = split_words(texts)
-        rows, pooled = self.index.rows(words), np.zeros((len(texts), self.WIDTH), np.float32)
+        rows, pooled = _table_rows(words), np.zeros((len(texts), self.WIDTH), np.float32)
         for features, (first, end) in zip(pooled, pairwise(words.bounds.tolist())):
             moments = np.zeros((3, 2 * DIMENSIONS))
             for start in range(first, end, _POOL_BLOCK):
@@ -113,8 +109,7 @@ class WordVectors:
 
 def learn_word_vectors(documents: DataFrame, text: str = "text", seed: int = 0) -> WordVectors:
     """Unit context vectors from all documents. Each task sums its own before the shuffle."""
-    index = RandomIndex(seed)
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    shared = documents.sparkSession.sparkContext.broadcast(RandomIndex(seed))
     names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +127,7 @@ def learn_word_vectors(documents: DataFrame, text: str = "text", seed: int = 0)
     # The root keeps the most frequent neighbours from drowning out the others.
     table = np.sign(table) * np.sqrt(np.abs(table))
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
-    return WordVectors(index, table.astype(np.float32))
+    return WordVectors(table.astype(np.float32))
 
 
 @dataclass(frozen=True)

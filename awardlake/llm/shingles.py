@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from awardlake.llm.batches import split_words
+from awardlake.llm.batches import hash_strings, split_words
 
 # A shingle's hash leaves room in 64 bits for the number of its text within a slice.
 _HASH_BITS = 48
@@ -37,8 +37,7 @@ class Shingles(NamedTuple):
 def shingle(texts: pa.Array, width: int) -> Shingles:
     """The runs of ``width`` lower-cased words. A text with fewer words has them as one shingle."""
     words = split_words(texts)
-    lowered = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, lowered), np.uint64, len(lowered))
+    word_hashes = hash_strings(pc.utf8_lower(words.vocabulary))
 
     # Padding after each text keeps a short one's shingle from reaching into the next.
     places = np.arange(len(words.codes)) + (width - 1) * words.owners

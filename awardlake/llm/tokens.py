@@ -5,18 +5,20 @@ training jobs read them.
 """
 
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from awardlake.llm.batches import Memo, binary_array, binary_parts
+from awardlake.llm.batches import as_objects, binary_array, binary_parts
 
 ID_TYPE = np.dtype("<u4")
 
 # The pieces within which GPT-2 and its relatives merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # With the bytes that open a white space character beyond ASCII.
 _MAY_OPEN_SPACE = _IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -37,12 +39,16 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return low[_IS_SPACE[data[low]] & ~_MAY_OPEN_SPACE[data[low + 1]]]
 
 
-def encode_by_word(texts: pa.Array, ids_of: Memo) -> pa.Array:
-    """The ids of each text, where ``ids_of`` encodes the bytes between two ``safe_cuts``."""
+def encode_by_word(texts: pa.Array, encode: Callable[[Sequence[bytes]], list[bytes]]) -> pa.Array:
+    """The ids of each text, where ``encode`` gives those of the distinct words.
+
+    Words end at ``safe_cuts`` and before a comma or stop that follows an ASCII letter.
+    """
     data, offsets = binary_parts(texts)
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[safe_cuts(data)] = is_cut[offsets] = True
+    is_cut[safe_cuts(data)] = is_cut[stops[_IS_LETTER[data[stops]]] + 1] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_array(data, cuts).dictionary_encode()
-    ids, ends = binary_parts(pa.array(ids_of.each(words.dictionary), pa.binary()).take(words.indices))
+    ids, ends = binary_parts(pa.array(encode(as_objects(words.dictionary)), pa.binary()).take(words.indices))
     return binary_array(ids, ends[np.searchsorted(cuts, offsets)])

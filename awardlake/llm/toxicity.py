@@ -13,17 +13,26 @@ score is 0. Rows are scored on their own and whole. An added column replaces one
 
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlake.llm.batches import Memo, Words, as_matrix, list_array, map_slices, sliced_udf, split_words
+from awardlake.llm.batches import (
+    Words,
+    as_matrix,
+    as_objects,
+    list_array,
+    map_slices,
+    sliced_udf,
+    split_words,
+)
 from awardlake.llm.corpus import all_columns, training_sample, whole_text
 from awardlake.llm.learners import BoostedTrees, Isotonic
 from awardlake.sources.scratch import materialize
@@ -37,66 +46,72 @@ SECOND_PERSON = (
     "you your yours yourself youre u ur du dich dir dein deine ihr euch tu toi te ton ta vous votre "
     "tú ti usted ustedes vosotros"
 ).split()
+_SECOND_PERSON = pa.array(SECOND_PERSON)
 
 FOLDS = 5
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Lexicon terms are counted at each of these strengths, and weaker ones are left out.
 _STRENGTHS = (0.2, 0.55, 0.8)
 _NEAR_WORDS = 4
-# The numbers that describe a token before its strengths do.
-_TRAITS = 7
 
+_EDGE_PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»“”„‘’¡¿…"
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
-_CORE = re.compile(r"[\w@$](?:.*\w)?")
 _NOT_LETTER = re.compile(r"[\W\d_]+")
 _STRETCHED = re.compile(r"(.)\1{2,}")
+_MAY_BE_DISGUISED = "|".join([r"[^a-zß-öø-ÿ]", *(letter * 3 for letter in ascii_lowercase)])
 
 
-def _spelling(token: str) -> tuple[str, bool]:
-    """The word that a token spells, and whether it was disguised, as in ``1d!ot`` or ``fooool``."""
-    found = _CORE.search(unicodedata.normalize("NFKC", token).casefold())
-    core = found[0].replace("'", "") if found else ""
+@lru_cache(maxsize=100_000)
+def _respelled(core: str) -> tuple[str, bool]:
+    """The word that is meant, and whether it was disguised, as in ``1d!ot`` or ``fooool``."""
+    core = re.sub("['’-]", "", unicodedata.normalize("NFKC", core))
     if not any(map(str.isalpha, core)):
         return "", False
     word = _STRETCHED.sub(r"\1", _NOT_LETTER.sub("", core.translate(_STAND_INS)))
-    return word, word != core.replace("-", "")
+    return word, word != core
 
 
-def _terms(word: str) -> list[str]:
-    """The lexicon entries that a word matches: itself, and its stems with a star."""
-    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if len(word) >= length)] if word else []
+def _spell(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``_respelled`` for each token, in lower case and without the punctuation around it."""
+    cores = pc.utf8_trim(pc.utf8_lower(tokens), _EDGE_PUNCTUATION)
+    is_odd = pc.match_substring_regex(cores, _MAY_BE_DISGUISED)
+    respelled = list(map(_respelled, as_objects(cores.filter(is_odd))))
+    disguised = np.zeros(len(tokens), bool)
+    disguised[as_objects(is_odd)] = [is_disguised for _, is_disguised in respelled]
+    return pc.replace_with_mask(
+        cores, is_odd, pa.array([word for word, _ in respelled], cores.type)
+    ), disguised
+
+
+def _terms(spelled: pa.Array) -> Iterator[pa.Array]:
+    """The lexicon entries that each word can match: itself, and a stem of each length after that."""
+    yield spelled
+    for length in _STEM_LENGTHS:
+        yield pc.binary_replace_slice(pc.utf8_slice_codeunits(spelled, 0, length), 0, 0, str(length))
 
 
 class Features:
     """Dense features of texts. ``lexicon`` gives a term's strength without each fold, then with all."""
 
     def __init__(self, insults: Iterable[str], lexicon: dict[str, list[float]]):
-        self.insults, self.lexicon = frozenset(insults), lexicon
-
-    def __reduce__(self):
-        return Features, (self.insults, self.lexicon)
-
-    @cached_property
-    def _traits(self) -> Memo:
-        def traits(token: str) -> bytes:
-            word, is_disguised = _spelling(token)
-            listed = [self.lexicon[term] for term in _terms(word) if term in self.lexicon]
-            counts = [sum(map(test, token)) for test in (str.isalnum, str.isupper, "!?".__contains__)]
-            flags = word in self.insults, word in SECOND_PERSON, is_disguised
-            strengths = map(max, zip(*listed)) if listed else [0] * (FOLDS + 1)
-            return np.array([*flags, len(token), *counts, *strengths], np.float32).tobytes()
-
-        return Memo(traits)
+        self.insults, self.terms = pa.array(insults, pa.string()), pa.array(lexicon, pa.string())
+        self.strengths = np.array([*lexicon.values(), [0] * (FOLDS + 1)], np.float32)
 
     def named(self, texts: pa.Array, folds: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """Each feature of each text, by the lexicon that leaves out its fold if ``folds`` are given."""
         words = split_words(texts)
-        packed = b"".join(self._traits.each(words.vocabulary))
-        table = np.frombuffer(packed, np.float32).reshape(-1, _TRAITS + FOLDS + 1).T.copy()
-        insult, addressed, disguised, characters, plain, capitals, marks = table[:_TRAITS].take(
-            words.codes, 1
+        tokens, (spelled, disguised) = words.vocabulary, _spell(words.vocabulary)
+
+        def each_word(values: pa.Array) -> np.ndarray:
+            return as_objects(values)[words.codes]
+
+        entries = [pc.index_in(terms, self.terms).fill_null(-1).to_numpy() for terms in _terms(spelled)]
+        strengths = self.strengths[entries].max(axis=0)
+        strength = strengths[words.codes, FOLDS if folds is None else folds[words.owners]]
+        insult, addressed = (
+            each_word(pc.is_in(spelled, listed)) for listed in (self.insults, _SECOND_PERSON)
         )
-        strength = table[_TRAITS:][FOLDS if folds is None else folds[words.owners], words.codes]
+        disguised, characters = disguised[words.codes], each_word(pc.utf8_length(tokens))
 
         hits = np.flatnonzero(np.maximum(insult, strength))
         owners, weight = words.owners[hits], np.maximum(insult[hits], strength[hits])
@@ -124,9 +139,9 @@ class Features:
             "nearness_to_you": nearness,
             "hits_near_you": over_hits(distance <= _NEAR_WORDS),
             "you_density": over_words(addressed) / length,
-            "capital_share": over_words(capitals) / size,
-            "punctuation_share": 1 - over_words(plain) / size,
-            "marks_per_word": over_words(marks) / length,
+            "capital_word_rate": over_words(each_word(pc.utf8_is_upper(tokens))) / length,
+            "punctuation_share": over_words(characters - each_word(pc.utf8_length(spelled))) / size,
+            "exclamation_rate": over_words(each_word(pc.count_substring(tokens, "!"))) / length,
             "disguise_rate": over_words(disguised) / length,
             "disguised_hits": over_hits(disguised[hits]),
             "log_length": np.log(length),
@@ -155,31 +170,27 @@ def _strength(toxic: Column, documents: Column, base_rate: float) -> Column:
 
 def learn_lexicon(sample: DataFrame, max_terms: int) -> dict[str, list[float]]:
     """The ``max_terms`` words and stems that are most typical of toxic texts, with their strengths."""
+    names = [f"{label}_in_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms_of = Memo(lambda token: _terms(_spelling(token)[0]))
         for batch in batches:
-            counts = [Counter() for _ in range(2 * FOLDS)]
-            for row in batch.to_pylist():
-                terms = {term for token in set(row["text"].split()) for term in terms_of[token]}
-                counts[2 * row["fold"] + row["label"]].update(terms)
-            for cell, counter in enumerate(counts):
-                if counter:
-                    cells = np.full(len(counter), cell)
-                    yield pa.record_batch(
-                        {"term": list(counter), "cell": cells, "texts": list(counter.values())}
-                    )
-
-    def texts_in(cells: Iterable[int]) -> Column:
-        return F.sum(F.when(F.col("cell").isin(*cells), F.col("texts")).otherwise(0))
+            words = split_words(batch["text"])
+            cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+            for terms in map(pc.dictionary_encode, _terms(_spell(words.vocabulary)[0])):
+                size = len(terms.dictionary)
+                pairs = np.sort(words.owners * size + terms.indices.to_numpy()[words.codes])
+                owners, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
+                counts = np.bincount(cells[owners] * size + term, minlength=len(names) * size)
+                yield pa.record_batch([terms.dictionary, *counts.reshape(len(names), size)], ["term", *names])
 
     def without(left_out: int) -> Column:
-        cells = [cell for cell in range(2 * FOLDS) if cell // 2 != left_out]
-        strength = _strength(texts_in(cells[1::2]), texts_in(cells), base_rate)
+        kept = [F.sum(name) for cell, name in enumerate(names) if cell // 2 != left_out]
+        strength = _strength(sum(kept[1::2]), sum(kept), base_rate)
         return F.when(strength >= _STRENGTHS[0], strength).otherwise(0.0)
 
     base_rate = sample.agg((F.sum("label") + 0.5) / (F.count("*") + 1)).first()[0] or 0.5
-    counted = map_slices(sample, count, "term string, cell long, texts long").groupBy("term")
+    schema = ", ".join(["term string", *(f"{name} long" for name in names)])
+    counted = map_slices(sample, count, schema).where(F.col("term").rlike(r"\p{L}")).groupBy("term")
     terms = counted.agg(F.array(*map(without, range(FOLDS + 1))).alias("strengths"))
     strongest = F.array_max("strengths")
     return dict(terms.where(strongest > 0).orderBy(strongest.desc(), "term").limit(max_terms).collect())
@@ -201,7 +212,7 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     insults: Iterable[str] = INSULTS,
-    max_rows: int = 30_000,
+    max_rows: int = 20_000,
     max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, whose features are all that is collected."""

@@ -17,7 +17,7 @@ RANKS = tokenizer_file(queries.MULTILINGUAL_RANKS)
 VOCABULARY = Vocabulary.load(RANKS)
 LIBRARY = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=VOCABULARY.ranks, special_tokens={})
 
-PARTS = [*" \n\t\r\v\x1c\x85\xa0\u2003\u3000'sdtae.!0é語🙂", "  ", "the", "ing", "'ll", "aaaa", "ს"]
+PARTS = [*" \n\t\r\v\x1c\x85\xa0\u2003\u3000'sdtae.,!0é語🙂", "  ", "the", "ing", "'ll", "aaaa", "ს"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(max_codepoint=0x5FF), max_size=30).map("".join)
 
 
@@ -58,7 +58,7 @@ def test_a_prefix_table_follows_appends_and_edits(seed, start, removed, inserted
     prefixes = PrefixTable(VOCABULARY, data[:start])
     prefixes.append(data[start:])
     assert prefixes.last == PrefixTable(VOCABULARY, data).last
-    assert prefixes.tokens(start) == PrefixTable(VOCABULARY, data[:start]).tokens()
+    assert prefixes.ids(start) == expected_ids(data[:start].decode())
     prefixes.replace(start, start + removed, inserted.encode())
     assert prefixes.last == PrefixTable(
         VOCABULARY, data[:start] + inserted.encode() + data[start + removed :]

@@ -7,7 +7,13 @@ from math import comb
 from pyspark.sql import functions as F
 
 from awardlake.llm import queries
-from awardlake.llm.quality_rules import apply_cutoffs, judge_quality, measure, select_cutoffs, tolerated_rejections
+from awardlake.llm.quality_rules import (
+    apply_cutoffs,
+    judge_quality,
+    measure,
+    select_cutoffs,
+    tolerated_rejections,
+)
 from tests.llm.support import AWKWARD_TEXTS, bag, plan_of, prose, table
 
 SCHEMA = "doc_id long, text string, lang string"

@@ -76,7 +76,7 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
 
 def test_a_task_that_fails_midway_leaves_no_record_twice(spark, tmp_path):
     @F.udf("string")
-    def url_or_failure(number: int) -> str:
+    def url_or_failure(number):
         if number == 24_000 and TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor is gone")
         return f"http://example.org/{number}"
