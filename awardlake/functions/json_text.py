@@ -6,7 +6,8 @@ returns SQL. That way one definition serves a DataFrame, a lambda over an array
 in the catalog.
 
 *Strict* JSON is exactly one RFC 8259 value, with no key twice in any object. Spark's parser adds
-its own limits: 1,000 levels of nesting and 128 MiB for one value.
+its own limits: 1,000 levels of nesting, 128 MiB for one value, 20 million characters for a string,
+50,000 for a key and 1,000 for a number.
 """
 
 from awardlake.functions.quoting import literal
@@ -16,19 +17,15 @@ NOT_OBJECT = "not_object"
 
 RECORD_TYPE = "MAP<STRING, VARIANT>"
 
-# Values nested deeper than this are still read whole, but in the parser's spelling.
-_SLICE_DEPTH = 32
+# One pattern cuts values nested up to this deep. A slower walk cuts the others, to the same bytes.
+_PATTERN_DEPTH = 32
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_WORD = r"[-+.\w]++"
+_TOKEN = _STRING + r'|[^"\[\]{},:]++|.'
+_CONTAINER = (r'|[\[{](?:[^"\[\]{}]++|' + _STRING) * _PATTERN_DEPTH + r")*+[\]}]" * _PATTERN_DEPTH
 
-
-def _container_pattern(depth: int) -> str:
-    inner = "|" + _container_pattern(depth - 1) if depth > 1 else ""
-    return r'[\[{](?:[^"\[\]{}]++|' + _STRING + inner + r")*+[\]}]"
-
-
-_VALUE = f"({_STRING}|{_container_pattern(_SLICE_DEPTH)}|{_BARE_WORD})"
+_VALUE = f"({_STRING}|{_BARE_WORD}{_CONTAINER})"
 _ARRAY_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
 _MEMBER_VALUE = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
 
@@ -83,7 +80,8 @@ def field_text(text: str, record: str, key: str) -> str:
     parsed = f"CAST({value} AS STRING)"
     kept_types = f"'STRING', 'VOID', 'BOOLEAN', IF({parsed} = '0', '', 'BIGINT')"
     position = f"CAST(array_position(json_object_keys({text}), {key}) AS INT) - 1"
-    written = f"get(regexp_extract_all({text}, {literal(_MEMBER_VALUE)}, 1), {position})"
+    sliced = f"get(regexp_extract_all({text}, {literal(_MEMBER_VALUE)}, 1), {position})"
+    written = f"coalesce({sliced}, get({walked_parts(text)}, 2 * ({position}) + 1))"
     return f"coalesce(IF(schema_of_variant({value}) NOT IN ({kept_types}), {written}, NULL), {parsed})"
 
 
@@ -101,6 +99,14 @@ def sliced_elements(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_ARRAY_ELEMENT)}, 1)"
 
 
-def respelled_elements(text: str) -> str:
-    """Every element of a strict JSON array, its objects as JSON in the parser's spelling."""
-    return f"from_json({text}, 'ARRAY<STRING>')"
+def walked_parts(text: str) -> str:
+    """A strict container's elements, or its keys and values in turn, as written and at any depth."""
+    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
+    depth = "walk.depth + CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    is_cut = f"walk.depth + {depth} = 1 OR walk.depth = 1 AND token IN (',', ':')"
+    cuts = f"IF({is_cut}, array_append(walk.cuts, walk.size + 1), walk.cuts)"
+    step = f"struct(walk.bytes, {depth} AS depth, walk.size + octet_length(token) AS size, {cuts} AS cuts)"
+    start = f"struct(binary({text}) AS bytes, 0 AS depth, 0 AS size, CAST(array() AS ARRAY<INT>) AS cuts)"
+    part = r"btrim(string(substring(walk.bytes, cut + 1, walk.cuts[i + 1] - cut - 1)), ' \t\r\n')"
+    parts = f"transform(slice(walk.cuts, 1, size(walk.cuts) - 1), (cut, i) -> {part})"
+    return f"aggregate({tokens}, {start}, (walk, token) -> {step}, walk -> {parts})"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from awardlake.functions import transport
 from awardlake.functions.times import minute_start
 from awardlake.operators.groups import with_totals_before
-from awardlake.sources.scratch import materialize
+from awardlake.sources.scratch import lookup_table, materialize
 
 MAX_REQUEST_BYTES = 1024 * 1024
 
@@ -39,8 +39,7 @@ def _crowded_sizes(messages: DataFrame, limit: int) -> DataFrame:
     sizes = messages.select(minute.alias("minute"), "sequence_number", size.alias("size"))
     sizes = materialize(sizes.distinct(), "sizes")
     minutes = sizes.groupBy("minute").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
-    # At most one row for each minute of the calendar.
-    return sizes.join(F.broadcast(minutes), "minute", "semi")
+    return sizes.join(lookup_table(minutes, "crowded-minutes"), "minute", "semi")
 
 
 def _message_steps(sizes: DataFrame, limit: int) -> DataFrame:

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from awardlake.functions.json_text import RECORD_TYPE, nesting_depth
 from awardlake.functions.quoting import identifier
-from awardlake.operators.records import AS_WRITTEN, RECORD, RecordSchema, computed_once, only_records
+from awardlake.operators.records import AS_WRITTEN, RECORD, computed_once, only_records
 
 ELEMENT = "~*"
 
-# A table wider than this is of no use, and its schema would strain the catalog.
-MAX_FIELDS = 10_000
-# Deeper values stay whole in a variant column.
-MAX_TYPED_DEPTH = 16
+# Spark's schemas are recursive, so below this level a value stays whole in a variant field.
+MAX_TYPED_DEPTH = 64
 
 # Any object can be cast to this, and a value that cannot raises no exception on the way.
 _ANY_OBJECT = "STRUCT<any: BOOLEAN>"
@@ -88,22 +86,18 @@ def _labels_within(key: str, container: str, integers: bool) -> Column:
     return F.aggregate(levels, start, descend, lambda walk: walk["labels"])
 
 
-def _top_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFrame:
-    kind = value_kind(F.col("value"), integers).alias("kind")
-    counted = members(records, *by).groupBy(*by, "key", kind).count()
-    return counted.select(
-        *by,
-        F.coalesce(_step(F.col("key")), F.lit("")).alias("path"),
-        "kind",
-        F.col("count").alias("value_count"),
-        F.col("count").alias("line_count"),
-    )
-
+def profile_paths(lines: DataFrame, by: Sequence[str] = (), integers: bool = False) -> DataFrame:
+    """``value_count`` and ``line_count`` per ``path`` and ``kind`` of the records, at any depth.
 
-def _inner_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataFrame:
-    is_container = value_kind(F.col("value")).isin("object", "array")
-    containers = records.select(*by, F.explode(RECORD)).where(is_container)
-    labelled = computed_once(containers, "labels", _labels_within("key", "value", integers))
+    Each record is read and parsed once and walked where it is, so only counts are shuffled.
+    """
+    kind, key = F.col("kind"), F.col("key")
+    values = members(only_records(lines, "line"), *by)
+    values = computed_once(values, "kind", value_kind(F.col("value"), integers))
+    nests = key.isNotNull() & kind.isin("object", "array")
+    within = F.when(nests, _labels_within("key", "value", integers)).otherwise(F.array())
+    own = F.concat(kind, F.coalesce(_step(key), F.lit("")))
+    labelled = computed_once(values, "labels", F.array_append(within, own))
 
     # Array elements repeat a label, which then counts again as a value but not as a line.
     both = F.arrays_zip(F.col("labels"), F.array_distinct("labels").alias("once"))
@@ -119,17 +113,6 @@ def _inner_paths(records: DataFrame, by: Sequence[str], integers: bool) -> DataF
     return counted.select(*by, path.alias("path"), kind.alias("kind"), "value_count", "line_count")
 
 
-def profile_paths(lines: DataFrame, by: Sequence[str] = (), integers: bool = False) -> DataFrame:
-    """``value_count`` and ``line_count`` per ``path`` and ``kind`` of the records, at any depth.
-
-    Each record is walked where it is read, so only counts are shuffled. Walking to any depth
-    cannot use generated code, so it is kept to the lines that have an inner bracket.
-    """
-    may_nest = F.col("line").contains("[") | (F.locate("{", "line", 2) > 0)
-    top = _top_paths(only_records(lines, "line"), by, integers)
-    return top.union(_inner_paths(only_records(lines.where(may_nest), "line"), by, integers))
-
-
 def path_depth(path: str = "path") -> Column:
     return F.regexp_count(path, F.lit("/"))
 
@@ -156,19 +139,14 @@ def path_types(profile: DataFrame) -> DataFrame:
     return paths.select("path", data_type.alias("data_type"), is_mixed.alias("is_mixed"), "filled")
 
 
-def record_schema(types: DataFrame) -> RecordSchema:
+def record_schema(types: DataFrame) -> dict[str, str]:
     """The SQL type that ``path_types`` gives each top-level key, in code point order.
 
-    What cannot be a struct is a variant, which loses nothing: an object without keys, with keys
-    that cannot name its fields, or below the depth at which the fields become too many. If even
-    the top-level keys are too many, the best filled ones get a column.
+    Every key gets a column or field. What cannot be a struct is a variant, which loses nothing: an
+    object without keys, with keys that cannot name its fields, or below ``MAX_TYPED_DEPTH``.
     """
-    levels = types.withColumn("depth", path_depth()).where(F.col("depth").between(1, MAX_TYPED_DEPTH))
-    paths = levels.orderBy("depth", F.desc("filled"), "path").limit(MAX_FIELDS + 1).collect()
-    cut_depth = paths.pop().depth if len(paths) > MAX_FIELDS else None
-
     children = defaultdict(dict)
-    for row in [row for row in paths if row.depth == 1 or row.depth != cut_depth]:
+    for row in types.where(path_depth().between(1, MAX_TYPED_DEPTH)).collect():
         parent, _, step = row.path.rpartition("/")
         children[parent][step] = row
 
@@ -187,5 +165,4 @@ def record_schema(types: DataFrame) -> RecordSchema:
             return f"struct<{listed}>" if inner and len(names) == len(inner) else "variant"
         return row.data_type
 
-    typed = {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}
-    return RecordSchema(typed, has_other_keys=cut_depth == 1)
+    return {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}

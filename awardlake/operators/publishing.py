@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from awardlake.functions import json_text
 from awardlake.functions.times import utc_now
-from awardlake.operators.groups import with_group_value
+from awardlake.operators.groups import with_group_value, with_totals_before
 from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, with_fields
 from awardlake.sources import message_folder
+from awardlake.sources.scratch import lookup_table
 
 # What the producer shows for a key that a record does not have.
 DEFAULTS = {"year": "N/A", "category": "Unknown", "full_name": "Unknown"}
@@ -36,14 +37,13 @@ def with_file_records(source_files: DataFrame) -> DataFrame:
 def _elements(source_files: DataFrame) -> DataFrame:
     """One row per element of a file, and one without a ``position`` for a file that has none."""
     sliced = f"IF(problem IS NULL, {json_text.sliced_elements('content')}, NULL)"
-    texts = F.expr(
-        f"IF(size(sliced) < size(records), {json_text.respelled_elements('content')}, sliced)"
-    )
+    texts = F.expr(f"IF(size(sliced) < size(records), {json_text.walked_parts('content')}, sliced)")
     paired = F.arrays_zip(F.col("records").alias(RECORD), texts.alias("payload"))
+    origin = [name for name in source_files.columns if name != "content"]
     listed = computed_once(with_file_records(source_files), "sliced", sliced).select(
-        "file_path", "modified_at", "problem", F.posexplode_outer(paired).alias("position", "element")
+        *origin, "problem", F.posexplode_outer(paired).alias("position", "element")
     )
-    return listed.select("file_path", "modified_at", "problem", "position", "element.*")
+    return listed.select(*origin, "problem", "position", "element.*")
 
 
 def source_records(source_files: DataFrame) -> DataFrame:
@@ -56,20 +56,39 @@ def as_messages(records: DataFrame) -> DataFrame:
     return _message_rows(records, routing_key(), F.lit(message_folder.RECORDS))
 
 
-def messages_and_notices(source_files: DataFrame) -> DataFrame:
-    """A message for every record and a notice for every unreadable file, batch or stream."""
+def messages_and_notices(source_files: DataFrame, at_file_time: bool = False) -> DataFrame:
+    """A message for every record and a notice for every unreadable file, batch or stream.
+
+    Messages arrive now, or ``at_file_time`` when their file was last modified.
+    """
     unreadable = F.col("problem").isNotNull()
     wanted = _elements(source_files).where(F.isnotnull(RECORD) | unreadable)
     wanted = with_fields(wanted, "payload", ["category"])
     topic = F.when(unreadable, message_folder.UNREADABLE_FILES).otherwise(message_folder.RECORDS)
-    return _message_rows(wanted, F.coalesce("problem", routing_key()), topic)
+    return _message_rows(wanted, F.coalesce("problem", routing_key()), topic, at_file_time)
+
+
+def with_first_numbers(source_files: DataFrame, start: int) -> DataFrame:
+    """Add the ``first_number`` of each file's messages, from ``start`` on and in the order of arrival.
+
+    A file has more bytes than records, so its size can reserve its numbers without parsing it.
+    """
+    sizes = source_files.select(
+        F.lit(0).alias("stream"), "modified_at", "file_path", F.octet_length("content").alias("size")
+    )
+    placed = with_totals_before(sizes, ["stream"], ["modified_at", "file_path"], {"before": F.col("size")})
+    numbers = placed.select("file_path", (F.col("before") + start).alias("first_number"))
+    return source_files.join(lookup_table(numbers, "first-numbers"), "file_path")
 
 
-def _message_rows(rows: DataFrame, key: Column, topic: Column) -> DataFrame:
+def _message_rows(rows: DataFrame, key: Column, topic: Column, at_file_time: bool = False) -> DataFrame:
+    first_number = F.col("first_number") if "first_number" in rows.columns else F.lit(None).cast("long")
     return rows.select(
+        (first_number + F.col("position")).alias("sequence_number"),
         key.alias("partition_key"),
         "payload",
-        utc_now().alias("arrived_at"),
+        (F.col("modified_at") if at_file_time else utc_now()).alias("arrived_at"),
+        utc_now().alias("published_at"),
         "file_path",
         "position",
         topic.alias(message_folder.TOPIC),
@@ -95,7 +114,7 @@ def new_awards(records: DataFrame, laureates: DataFrame) -> DataFrame:
     """
     offer = F.struct("modified_at", "file_path", "position", "payload").alias("offer")
     offered = with_fields(records, "payload", AWARD).select(*AWARD, offer)
-    held = laureates.select(*AWARD)
+    held = laureates.select(*AWARD).distinct()
     awards = offered.unionByName(held, allowMissingColumns=True).groupBy(*AWARD)
     firsts = awards.agg(F.min("offer").alias("first"), F.max(F.isnull("offer")).alias("held"))
     return firsts.where(~F.col("held")).select(*AWARD, "first.*")

@@ -6,7 +6,6 @@ map from key to variant, from which every field and the list of keys are then ta
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +32,6 @@ KNOWN_KEYS = {
 AS_WRITTEN = "as written"
 
 
-@dataclass(frozen=True)
-class RecordSchema:
-    """The SQL type of each key that gets a column, and whether other keys had to go without."""
-
-    types: Mapping[str, str] = field(default_factory=dict)
-    has_other_keys: bool = False
-
-    def with_text_keys(self, keys: Sequence[str]) -> "RecordSchema":
-        """The schema with ``keys`` in front, as text, whether or not they have been seen."""
-        as_text = dict.fromkeys(keys, AS_WRITTEN)
-        return replace(self, types={**as_text, **self.types, **as_text})
-
-
 def computed_once(rows: DataFrame, name: str, expression: Column | str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 
@@ -139,22 +125,16 @@ def column_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
     return names
 
 
-def typed_columns_sql(text: str, schema: RecordSchema, reserved: Sequence[str]) -> list[str]:
-    """SQL for one column per key of ``schema``, none of them named like a ``reserved`` one.
-
-    Keys without a column of their own are found in the map ``all_fields``.
-    """
+def typed_columns_sql(text: str, schema: Mapping[str, str], reserved: Sequence[str]) -> list[str]:
+    """SQL for one column per key of ``schema``, none of them named like a ``reserved`` one."""
 
     def typed(key: str, sql_type: str) -> str:
         if sql_type == AS_WRITTEN:
             return json_text.field_text(text, RECORD, literal(key))
         return f"try_cast({RECORD}[{literal(key)}] AS {sql_type})"
 
-    columns = [(key, typed(key, sql_type)) for key, sql_type in schema.types.items()]
-    if schema.has_other_keys:
-        columns.append(("all_fields", RECORD))
-    names = column_names([key for key, _ in columns], reserved)
-    return [f"{value} AS {identifier(name)}" for (_, value), name in zip(columns, names)]
+    names = column_names(list(schema), reserved)
+    return [f"{typed(*entry)} AS {identifier(name)}" for entry, name in zip(schema.items(), names)]
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -176,8 +156,3 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
     numbered = rows.toDF(*position.values())
     return numbered.select(*[merged(columns).alias(name) for name, columns in spellings.items()])
-
-
-def known_columns(table: DataFrame) -> DataFrame:
-    """The known fields of a crawled table, from their exact keys alone."""
-    return table.select(*[F.col(identifier(key)).alias(name) for name, key in KNOWN_KEYS.items()])

@@ -5,7 +5,7 @@ Every step works on a table and on a stream alike, and none shuffles.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlake.functions import json_text, transport
@@ -57,10 +57,10 @@ def only_good(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("error_type").isNull()).drop("error_type")
 
 
-def as_lines(records: DataFrame, clock: str) -> DataFrame:
+def as_lines(records: DataFrame, clock: str, *kept: Column) -> DataFrame:
     """Records as lines of the raw zone, dated by the UTC time in ``clock``."""
     return records.select(
-        F.expr(json_text.one_line("payload")).alias("line"), utc_date(clock).alias(DATE)
+        *kept, F.expr(json_text.one_line("payload")).alias("line"), utc_date(clock).alias(DATE)
     )
 
 

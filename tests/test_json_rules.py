@@ -96,13 +96,17 @@ def test_any_file_is_cut_into_its_objects(spark, arrays):
     assert bag(found.select("file_path", "position", "payload")) == bag(expected)
 
 
-def test_very_deep_and_very_long_records_stay_whole(spark):
-    deep = '{"Category": "Deep", "Inner": ' + "[" * 200 + "1" + "]" * 200 + "}"
+@pytest.mark.parametrize("depth", [40, 990])
+def test_very_deep_and_very_long_records_stay_as_written(spark, depth):
+    nested = "[" * depth + "1.50" + "]" * depth
+    deep = f'{{"Inner": {nested}, "Year": 1e3, "Category": {nested}}}'
+    numbers = '{"Year":1e400,"Category":0.12345678901234567890123,"Sex":1.50}'
     long = json.dumps({"Category": "Long", "Motivation": 'a "quote", [and] more ' * 100_000})
-    files = [("deep", TIMES[0], f'["{{}}", {deep}, {GOOD[0]}]'), ("long", TIMES[0], f"[{long}]")]
+    files = [("deep", TIMES[0], f'["{{}}", {deep}, {numbers}]'), ("long", TIMES[0], f"[{long}]")]
     found = publishing.source_records(support.frame(spark, "source_files", files))
-    payloads = found.orderBy("file_path", "position").select("payload").collect()
-    assert [json.loads(row.payload) for row in payloads] == list(map(json.loads, [deep, GOOD[0], long]))
+    fields = records.with_fields(found, "payload").select("payload", "year", "category")
+    expected = [(deep, "1e3", nested), (numbers, "1e400", "0.12345678901234567890123"), (long, None, "Long")]
+    assert bag(fields) == bag(expected)
 
 
 def paths_in(value, path=""):
