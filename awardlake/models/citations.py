@@ -2,49 +2,61 @@
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlake.functions.text import is_filled
-from awardlake.models.categories import list_categories
 from awardlake.sources import scratch
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
 
 log = logging.getLogger(__name__)
 
-# Words are hashed, so the model's size does not depend on the vocabulary.
-_FEATURES = 2**15
+_SMOOTHING = 0.1
 _HELD_OUT_DATES = 7
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _words() -> Column:
     """Which words occur. Counting them instead would let one rambling citation sway a category."""
-    words = RegexTokenizer(inputCol="motivation", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(words.transform(rows))
+    return F.array_distinct(F.regexp_extract_all(F.lower("motivation"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def predict(training: DataFrame, citations: DataFrame) -> DataFrame:
     """Add to ``citations`` what naive Bayes learns from ``motivation`` and ``category``.
 
-    Training is one pass that sums word counts per category before its shuffle.
+    The model is a table of the words that each category has, so it holds any number of both. A
+    citation is weighed between the categories that share a word with it, and without one it gets
+    the most frequent category.
     """
-    categories = list_categories(training)
-    if not categories:
-        return citations.withColumns(
-            {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        )
-    names = F.lit(categories)
-    labelled = training.select("motivation", (F.array_position(names, F.col("category")) - 1).alias("label"))
-    model = NaiveBayes(smoothing=0.1).fit(_with_features(labelled))
-    return model.transform(_with_features(citations)).select(
+    # The null word counts a category's citations.
+    occurrences = training.select("category", F.explode(F.array_append(_words(), None)).alias("word"))
+    counts = scratch.materialize(occurrences.groupBy("category", "word").count(), "word-counts")
+    totals = counts.groupBy("category").agg(
+        F.sum(F.when(F.isnull("word"), F.col("count"))).alias("citations"),
+        F.sum(F.when(F.isnotnull("word"), F.col("count")).otherwise(0)).alias("words"),
+    )
+    totals = scratch.lookup_table(totals, "categories")
+    vocabulary = counts.agg(F.count_distinct("word")).first()[0]
+    usual = totals.agg(
+        F.max(F.struct("citations", "category")).category, F.max("citations") / F.sum("citations")
+    ).first()
+
+    texts = citations.select(F.sha2("motivation", 256).alias("text"), _words().alias("listed")).distinct()
+    seen = texts.select("text", F.size("listed").alias("length"), F.explode("listed").alias("word"))
+    evidence = seen.join(scratch.lookup_table(counts, "model"), "word").groupBy("text", "length", "category")
+    evidence = evidence.agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence"))
+    score = F.log("citations") + F.col("evidence") - F.col("length") * F.log(
+        F.col("words") + _SMOOTHING * vocabulary
+    )
+    scores = evidence.join(totals, "category").withColumn("score", score)
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("text")))
+    best = scores.withColumn("odds", odds).groupBy("text").agg(
+        F.max(F.struct("score", "category")).category.alias("best"), (1 / F.sum("odds")).alias("share")
+    )
+    return citations.join(best, F.sha2("motivation", 256) == F.col("text"), "left").select(
         *citations.columns,
-        F.get(names, F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.coalesce("best", F.lit(usual[0])).alias("predicted_category"),
+        F.coalesce("share", F.lit(usual[1])).alias("confidence"),
     )
 
 

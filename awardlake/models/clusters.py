@@ -1,12 +1,13 @@
 """Grouping birth countries by the mix of categories that their laureates win in."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from awardlake.functions.text import is_filled
-from awardlake.models.categories import list_categories
+from awardlake.operators.groups import with_totals_before
 from awardlake.operators.summaries import TOTAL, count_by_country
 from awardlake.sources import scratch
 from awardlake.sources.tables import read_table
@@ -14,28 +15,46 @@ from awardlake.sources.tables import read_table
 _MAX_STARTS = 20
 
 
-def _profiles(laureates: DataFrame, min_rows: int) -> DataFrame:
-    """Each country's ``row_count`` and, as ``profile``, its share of rows in every category."""
+def _shares(laureates: DataFrame, min_rows: int) -> DataFrame:
+    """Each country's ``row_count``, and its ``share`` of rows in each category that it has."""
     counts = count_by_country(laureates.where(is_filled("category")))
     counts = counts.withColumn("row_count", F.sum(TOTAL).over(Window.partitionBy("birth_country")))
-    counts = scratch.materialize(counts.where(F.col("row_count") >= min_rows), "country-counts")
-    categories = F.lit(list_categories(counts)).cast("array<string>")
+    shares = counts.where(F.col("row_count") >= min_rows).withColumn(
+        "share", F.col(TOTAL) / F.col("row_count")
+    )
+    return scratch.materialize(shares, "country-shares")
+
 
-    shares = F.map_from_entries(F.collect_list(F.struct("category", F.col(TOTAL) / F.col("row_count"))))
-    countries = counts.groupBy("birth_country", "row_count").agg(shares.alias("shares"))
-    profile = F.transform(categories, lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)))
-    return scratch.materialize(countries.withColumn("profile", profile).drop("shares"), "profiles")
+def _points(shares: DataFrame) -> DataFrame:
+    """Each country's shares as sparse ``features``, which hold only its own categories."""
+    spark, categories = shares.sparkSession, shares.select(F.lit(0).alias("all"), "category").distinct()
+    indexed = with_totals_before(categories, ["all"], ["category"], {"index": F.lit(1)})
+    entries = F.sort_array(
+        F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "share"))
+    ).alias("entries")
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(categories.count()).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
+    countries = shares.join(scratch.lookup_table(indexed, "categories"), "category").groupBy("birth_country")
+    # SQL cannot make a sparse vector, but Parquet stores one as this struct.
+    path = scratch.new_folder(spark, "points")
+    countries.agg(entries).select("birth_country", vector.alias("features")).write.parquet(path)
+    return spark.read.schema(
+        StructType().add("birth_country", "string").add("features", VectorUDT())
+    ).parquet(path)
 
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each country's ``cluster`` and ``centre``, running k-means until no centre moves."""
-    points = profiles.withColumn("features", array_to_vector("profile"))
+def _assign(points: DataFrame, clusters: int) -> DataFrame:
+    """Each country's ``cluster``, by running k-means until no centre moves."""
     # Starting from distinct profiles gives distinct centres; the weights keep the means the same.
     distinct = points.groupBy("features").agg(F.count("*").cast("double").alias("countries"))
     distinct = scratch.materialize(distinct, "distinct-profiles")
     clusters = min(clusters, distinct.count())
     if clusters < 2:
-        return profiles.withColumns({"cluster": F.lit(0), "centre": F.col("profile")})
+        return points.select("birth_country", F.lit(0).alias("cluster"))
 
     for seed in range(_MAX_STARTS):
         model = KMeans(
@@ -43,9 +62,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         ).fit(distinct)
         # A run can leave a cluster empty, which another start rarely repeats.
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            centres = F.array(*[F.lit(centre.tolist()) for centre in model.clusterCenters()])
-            assigned = model.transform(points).withColumnRenamed("prediction", "cluster")
-            return assigned.withColumn("centre", F.get(centres, "cluster"))
+            return model.transform(points).select("birth_country", F.col("prediction").alias("cluster"))
     raise RuntimeError(f"k-means left a cluster empty in {_MAX_STARTS} starts")
 
 
@@ -55,16 +72,25 @@ def cluster_by_categories(laureates: DataFrame, clusters: int = 4, min_rows: int
     Clusters are numbered in the order of their first country, so the numbers mean the same from
     one run to the next.
     """
-    assigned = _assign(_profiles(laureates, min_rows), clusters)
-    firsts = assigned.groupBy("cluster").agg(F.min("birth_country").alias("first")).collect()
+    shares = _shares(laureates, min_rows)
+    assigned = scratch.lookup_table(_assign(_points(shares), clusters), "clusters")
+    firsts = assigned.groupBy("cluster").agg(
+        F.min("birth_country").alias("first"), F.count("*").alias("size")
+    ).collect()
     order = F.lit([row.cluster for row in sorted(firsts, key=lambda row: row.first)])
-    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
-    return assigned.select(
-        "birth_country",
-        "row_count",
-        (F.array_position(order.cast("array<int>"), F.col("cluster")) - 1).cast("int").alias("cluster_id"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
+    sizes = F.lit([row.size for row in sorted(firsts)]).cast("array<long>")
+
+    members = shares.join(assigned, "birth_country")
+    centres = members.groupBy("cluster", "category").agg(
+        (F.sum("share") / F.get(sizes, "cluster")).alias("mean")
     )
+    centres = centres.withColumn("norm", F.sum(F.col("mean") ** 2).over(Window.partitionBy("cluster")))
+    # In a category that a country lacks, it is off by the centre's whole mean.
+    absent = F.greatest(F.first("norm") - F.sum(F.col("mean") ** 2), F.lit(0.0))
+    distance = F.sqrt(F.sum((F.col("share") - F.col("mean")) ** 2) + absent).alias("distance")
+    cluster_id = (F.array_position(order.cast("array<int>"), F.col("cluster")) - 1).cast("int")
+    compared = members.join(scratch.lookup_table(centres, "centres"), ["cluster", "category"])
+    return compared.groupBy("birth_country", "row_count", cluster_id.alias("cluster_id")).agg(distance)
 
 
 def cluster_countries(spark: SparkSession, data_dir: str) -> DataFrame:

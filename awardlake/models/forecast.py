@@ -2,13 +2,14 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlake.sources import scratch
 from awardlake.sources.tables import read_table
 
-_WEEKS_LEARNED = 5
+# A week counts this much less than the one after it, down to a millionth of the latest.
+_WEEKLY_DECAY = 0.85
 
 
 def daily_volume(messages: DataFrame) -> DataFrame:
@@ -20,27 +21,28 @@ def daily_volume(messages: DataFrame) -> DataFrame:
 def forecast_week(volume: DataFrame, first_day: datetime.date) -> DataFrame:
     """``forecast_messages`` for the seven days from ``first_day``, from the days before it only.
 
-    A day's forecast is the median of the same weekday in recent weeks, each carried forward by
-    the median week-on-week growth. Medians keep a one-off bulk load out of both. A weekday that
-    has no history yet gets the median of all days.
+    A day's forecast is the median of the same weekday in all earlier weeks, each carried forward by
+    the median week-on-week growth. Medians keep a one-off bulk load out of both, and weigh recent
+    weeks most. A weekday that has no history yet gets the median of all days.
     """
     spark, start = volume.sparkSession, F.lit(first_day)
     history = volume.where(F.col("day") < start)
-    days_back = spark.range(1, 7 * _WEEKS_LEARNED + 1, numPartitions=1)
-    calendar = days_back.select(F.date_sub(start, F.col("id").cast("int")).alias("day"))
     # Quiet days count as 0, but days before the stream began are not history.
-    days = calendar.where(F.col("day") >= history.agg(F.min("day")).scalar())
-    days = days.join(history, "day", "left").fillna(0, "messages").withColumn("weekday", F.weekday("day"))
+    calendar = history.agg(F.sequence(F.min("day"), F.date_sub(start, 1)).alias("days"))
+    days = calendar.select(F.explode("days").alias("day")).join(history, "day", "left").fillna(0, "messages")
+    days = days.withColumns({"weekday": F.weekday("day"), "weeks": F.ceil(F.datediff(start, "day") / 7)})
+
+    def median(value: str) -> Column:
+        return F.percentile(value, 0.5, F.ceil(1e6 * F.pow(_WEEKLY_DECAY, F.least("weeks", F.lit(1000)))))
 
     week_before = F.lag("messages").over(Window.partitionBy("weekday").orderBy("day"))
-    ratios = days.select(F.try_divide("messages", week_before).alias("ratio"))
-    growth = F.coalesce(ratios.agg(F.median("ratio")).scalar(), F.lit(1.0))
-    carried = F.col("messages") * F.pow(growth, F.ceil(F.datediff(start, "day") / 7))
-    days = days.withColumn("carried", carried)
-    weekdays = days.groupBy("weekday").agg(F.median("carried").alias("typical"))
+    ratios = days.withColumn("ratio", F.try_divide("messages", week_before))
+    growth = F.coalesce(ratios.agg(median("ratio")).scalar(), F.lit(1.0))
+    days = days.withColumn("carried", F.col("messages") * F.pow(growth, "weeks"))
+    weekdays = days.groupBy("weekday").agg(median("carried").alias("typical"))
 
     ahead = spark.range(7, numPartitions=1).select(F.date_add(start, F.col("id").cast("int")).alias("day"))
-    forecast = F.coalesce("typical", days.agg(F.median("messages")).scalar(), F.lit(0.0))
+    forecast = F.coalesce("typical", days.agg(median("messages")).scalar(), F.lit(0.0))
     return (
         ahead.withColumn("weekday", F.weekday("day"))
         .join(weekdays, "weekday", "left")

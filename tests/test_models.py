@@ -138,3 +138,26 @@ def test_the_forecast_ignores_bulk_loads_redeliveries_and_its_own_week(spark):
     assert week_after(history + [3, 0, 0, 0, 0, 0, 1]) == list(zip([3, 0, 0, 0, 0, 0, 1], rhythm))
     assert week_after([4]) == [(0, 0)] * 6 + [(4, 0)]
     assert week_after([]) == []
+
+
+def test_the_forecast_learns_from_more_than_five_weeks(spark):
+    start = at("2025-01-06").date()
+    volume = [(start + timedelta(day), 700 if day < 70 else 100) for day in range(105)]
+    volume = [(day, count if day.weekday() == 0 else 100) for day, count in volume]
+    history = spark.createDataFrame(volume, "day DATE, messages BIGINT")
+    with_all = forecast.forecast_week(history, start + timedelta(91)).orderBy("day").first()
+    recent = forecast.forecast_week(
+        history.where(history.day >= start + timedelta(56)), start + timedelta(91)
+    )
+    assert (with_all.forecast_messages, recent.orderBy("day").first().forecast_messages) == (700, 100)
+
+
+def test_the_models_take_any_number_of_categories(spark):
+    rows = [
+        laureate(category=f"c{number}", motivation=f"for word{number}", birth_country=f"land{number % 5}")
+        for number in range(2001)
+    ]
+    laureates = support.frame(spark, "laureates", rows)
+    predictions = citations.predict(laureates, laureates.select("motivation", "category").limit(20))
+    assert citations.accuracy(predictions) == 1
+    assert {row.cluster_id for row in clusters.cluster_by_categories(laureates).collect()} == {0, 1, 2, 3}
