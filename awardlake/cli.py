@@ -8,17 +8,27 @@ import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 import awardlake
-from awardlake.functions.quoting import identifier
-from awardlake.operators.records import normalize_columns
+from awardlake import models, plans, reports, streaming
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER
-from awardlake.plans import columnar, compaction, crawler, incremental, lake, loading, producer, summary_jobs
-from awardlake.sources import message_folder, settings, zones
+from awardlake.plans import (
+    columnar,
+    compaction,
+    crawler,
+    incremental,
+    lake,
+    loading,
+    producer,
+    retention,
+    summary_jobs,
+)
+from awardlake.sources import datasets, message_folder, settings, zones
 from awardlake.sources.drop_folder import read_source_files, watch_source_files
-from awardlake.streaming import buffered, delivery, live_summaries, monitors
+from awardlake.streaming import buffered, delivery, live_summaries, monitors, redeliveries
 from awardlake.streaming.producer import publish_arriving_files
 
 _SUMMARIES = {"gender": GENDER, "decade": DECADE, "country": COUNTRY}
@@ -31,11 +41,10 @@ _LIVE_TABLES = {
 
 
 def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the library that takes just a session and a data folder."""
-    found = {}
-    for module in pkgutil.walk_packages(awardlake.__path__, "awardlake."):
-        if module.name.endswith("__main__"):
-            continue
+    """Every public function of the lake's jobs that takes just a session and a data folder."""
+    found, packages = {}, (models, plans, reports, streaming)
+    listings = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages)
+    for module in chain.from_iterable(listings):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             takes = list(inspect.signature(function).parameters)
             if takes == ["spark", "data_dir"] and not name.startswith("_"):
@@ -50,7 +59,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every record of the input files as a keyed message."""
-    producer.publish(spark, args.input, args.stream, args.packed)
+    if args.numbered:
+        producer.publish_numbered(read_source_files(spark, args.input, args.packed), args.stream)
+    else:
+        producer.publish(spark, args.input, args.stream, args.packed)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,7 +75,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land published messages in the raw zone, and bad ones in the error zone."""
     messages = message_folder.stream_messages(spark, args.stream)
     into = delivery.Zones(args.raw, args.errors, args.checkpoint)
-    job = buffered.BufferedDelivery(messages, args.stream, into)
+    job = buffered.BufferedDelivery(messages, into)
     if args.continuous:
         stop = threading.Event()
         signal.signal(signal.SIGTERM, lambda *_: stop.set())
@@ -72,6 +84,16 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
         job.flush()
 
 
+def _deliver_numbered(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land numbered messages once each, through requests of at most 1 MiB."""
+    redeliveries.deliver_numbered(message_folder.stream_messages(spark, args.stream), args.root)
+
+
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a raw folder's latest dates in a partitioned table, and archive the earlier ones."""
+    retention.RawTable(spark, args.raw, args.database, args.table).update(args.days, args.archive)
+
+
 def _crawl_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register the raw zone's columns and partitions as a table."""
     raw = crawler.RawCrawler(spark, args.raw, args.database, args.table, args.profile)
@@ -81,12 +103,12 @@ def _crawl_raw(spark: SparkSession, args: argparse.Namespace) -> None:
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a catalog table into one of the three summaries."""
     summary = _SUMMARIES[args.summary]
-    summary_jobs.summarize_table(spark, summary, args.database, args.table, args.output_path)
+    summary_jobs.summarize_table(spark, summary, args.database, args.table, args.output_path, args.mode)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the dates not yet counted to a summary, rewriting only the partitions they touch."""
-    rows = normalize_columns(spark.table(identifier(args.database, args.table)))
+    rows = summary_jobs.read_records(spark, args.database, args.table)
     running = incremental.RunningSummary(spark, _SUMMARIES[args.summary], args.progress)
     running.catch_up(rows.where(rows[zones.DATE] <= args.through), args.output_path)
 
@@ -104,7 +126,7 @@ def _crawl_processed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a backlog of input files straight into a raw folder."""
-    loading.backfill(read_source_files(spark, args.input, args.packed), args.raw)
+    loading.backfill(read_source_files(spark, args.input, args.packed), args.raw, args.progress)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,12 +137,12 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a raw folder into few large files per date."""
-    compaction.compact(zones.read_numbered_lines(spark, args.raw), args.output)
+    compaction.compact(zones.read_placed_lines(spark, args.raw), args.output)
 
 
 def _to_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a raw folder to a registered Parquet table with every field as a typed column."""
-    lines = zones.read_numbered_lines(spark, args.raw)
+    lines = columnar.read_numbered_lines(spark, args.raw)
     columnar.convert_all_fields(lines, args.output, args.database, args.table)
 
 
@@ -147,24 +169,32 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("run", _run, "input", "lake", "database")
-    command("publish", _publish, "input", "stream")
+    publish = command("publish", _publish, "input", "stream")
+    publish.add_argument("--numbered", action="store_true", help="number the messages in file order")
+    command("deliver-numbered", _deliver_numbered, "stream", "root")
+    command("retain", _retain, "raw", "archive", "database", "table").add_argument(
+        "--days", type=int, default=30
+    )
     watch = command("watch", _watch, "input", "stream", "checkpoint")
     live = command("live", _live, "stream", "path")
     live.add_argument("name", choices=_LIVE_TABLES)
-    for streaming in (watch, live):
-        streaming.add_argument("--interval", help="such as '10 seconds'; without it, stop when caught up")
+    for running in (watch, live):
+        running.add_argument("--interval", help="such as '10 seconds'; without it, stop when caught up")
     deliver = command("deliver", _deliver, "stream", "raw", "errors", "checkpoint")
     deliver.add_argument("--continuous", action="store_true", help="flush at 64 MB or 60 seconds")
     crawl = command("crawl-raw", _crawl_raw, "database", "table", "profile")
     crawl.add_argument("--raw", required=True, nargs="+")
     crawl.add_argument("--since", help="the first date that has changed since the last crawl")
     summarize = command("summarize", _summarize, "database", "table", "output-path")
+    summarize.add_argument(
+        "--mode", choices=[datasets.OVERWRITE, datasets.APPEND], default=datasets.OVERWRITE
+    )
     refresh = command("refresh", _refresh, "database", "table", "output-path", "progress")
     refresh.add_argument("--through", required=True, help="the last date whose records have all landed")
     for counting in (summarize, refresh):
         counting.add_argument("summary", choices=_SUMMARIES)
     command("crawl-processed", _crawl_processed, "root", "database")
-    command("backfill", _backfill, "input", "raw")
+    command("backfill", _backfill, "input", "raw", "progress")
     command("replay", _replay, "errors", "raw", "rest", "progress")
     command("compact", _compact, "raw", "output")
     command("to-parquet", _to_parquet, "raw", "output", "database", "table")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from awardlake.functions.quoting import identifier
 from awardlake.functions.times import date_span
 from awardlake.operators import discovery
+from awardlake.operators.groups import with_totals_before
 from awardlake.operators.records import (
     KNOWN_KEYS,
     only_records,
@@ -13,7 +14,7 @@ from awardlake.operators.records import (
     with_normalized_fields,
     with_record,
 )
-from awardlake.sources import catalog, datasets, scratch, settings
+from awardlake.sources import catalog, datasets, scratch, settings, zones
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
 
@@ -27,6 +28,13 @@ def _write_by_date(rows: DataFrame, path: str, database: str, table: str) -> Dat
     return spark.table(name).select(*map(identifier, rows.columns))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a raw folder with their origin, however large its files."""
+    lines = zones.read_placed_lines(spark, path)
+    counted = with_totals_before(lines, ["file_name"], ["block", "line_number"], {"before": F.lit(1)})
+    return counted.select("file_name", (F.col("before") + 1).cast("int").alias("line_number"), DATE, "line")
+
+
 def convert_known_fields(
     lines: DataFrame, path: str, rejects_path: str, database: str, table: str
 ) -> DataFrame:

@@ -33,13 +33,12 @@ def compact(lines: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES)
         F.sum(F.when(is_long, F.col("size")).otherwise(0)).alias("long_bytes"),
         F.sum("size").alias("all_bytes"),
     )
-    dates = scratch.materialize(dates, "date-sizes")
+    dates = scratch.lookup_table(dates, "date-sizes")
     sizes = dates.agg(F.max("long_bytes"), F.max("all_bytes"), F.sum("all_bytes")).first()
     long_bytes, most_bytes, zone_bytes = (size or 0 for size in sizes)
 
     place = F.pmod(F.xxhash64("file_name", "line_number"), F.expr("all_bytes - long_bytes"))
-    # One row per calendar day.
-    placed = sized.where(~is_long).join(F.broadcast(dates), DATE)
+    placed = sized.where(~is_long).join(dates, DATE)
     placed = placed.select(DATE, "line", (F.col("long_bytes") + place).alias("offset"))
     if long_bytes:
         # Longest first, so that a line beyond the target shares its file with no other.

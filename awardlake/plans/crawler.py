@@ -1,6 +1,7 @@
 """Crawlers: they discover what the raw and processed zones hold and register it in the catalog."""
 
 import datetime
+import json
 import logging
 from collections.abc import Sequence
 from functools import reduce
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from awardlake.functions.quoting import identifier
+from awardlake.functions.quoting import identifier, literal
 from awardlake.operators import discovery
-from awardlake.operators.records import KNOWN_KEYS, RecordSchema, only_records_sql, typed_columns_sql
+from awardlake.operators.records import only_records, only_records_sql, typed_columns_sql, with_fields
 from awardlake.operators.summaries import TOTAL
 from awardlake.plans import summary_jobs
 from awardlake.sources import catalog, datasets, files, scratch, zones
@@ -31,22 +32,15 @@ class RawCrawler:
     a view that parses them. A plain JSON table would not do: Spark's reader makes rows of lines
     with trailing junk, repeated keys or arrays. Filters on the date still prune partitions.
 
-    The fields that the jobs rely on always exist and are always text, so that a stray value
-    cannot change how the others are spelled. What a crawl finds is kept per date under
-    ``profile_path``, which lets the next one skip the dates that have not changed.
+    Each path is one writer's folder, or a zone whose writers are looked up at every crawl. What a
+    crawl finds is kept per date under ``profile_path``, which lets the next one skip the dates that
+    have not changed.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        raw_paths: Sequence[str],
-        database: str,
-        table: str,
-        profile_path: str,
-        text_keys: Sequence[str] = tuple(KNOWN_KEYS.values()),
+        self, spark: SparkSession, raw_paths: Sequence[str], database: str, table: str, profile_path: str
     ):
         self.spark, self.raw_paths, self.database, self.table = spark, raw_paths, database, table
-        self.text_keys = text_keys
         self.profile = UpsertTable(
             spark, profile_path, StructType.fromDDL(_PROFILE_SCHEMA), [DATE, "path", "kind"]
         )
@@ -59,50 +53,56 @@ class RawCrawler:
         """Register new partitions under the columns found so far, without reading any line."""
         self._register_view(self._register_folders())
 
-    def crawl(self, since: str | None = None) -> DataFrame:
-        """Register partitions and columns, reading the dates from ``since`` on or else all.
+    def crawl(self, since: str | None = None, dates: Sequence[str] | None = None) -> DataFrame:
+        """Register partitions and columns, reading the dates from ``since`` on, ``dates``, or all.
 
-        Returns ``column_name``, ``data_type``, ``is_partition`` and ``filled_rows`` as found.
+        Returns each key as ``column_name``, with its ``data_type``, ``is_partition`` and ``filled_rows``.
+        Of keys that differ only by case, all but the first have a suffix in the table.
         """
-        lines = self._register_folders()
-        found = discovery.profile_paths(self.spark.sql(lines), by=[DATE], integers=True)
-        if since and self.profile.version():
-            self.profile.upsert(found.where(F.col(DATE) >= since), {})
+        tables = self._register_folders()
+        lines = self.spark.sql(catalog.lines_sql(tables))
+        if self.profile.version() and (since or dates is not None):
+            changed = lines.where(F.col(DATE) >= since if since else F.col(DATE).isin(*dates))
+            self.profile.upsert(discovery.profile_paths(changed, by=[DATE], integers=True), {})
         else:
-            self.profile.replace(found, {})
-        self._register_view(lines)
+            self.profile.replace(discovery.profile_paths(lines, by=[DATE], integers=True), {})
+        self._register_view(tables)
         return _describe(self._types())
 
-    def newest_date(self) -> str | None:
-        """The last date that a crawl has read, which may have grown since."""
-        return self.profile.read().agg(F.max(DATE)).first()[0] if self.profile.version() else None
-
     def _types(self) -> DataFrame:
         # The folder's date takes the place of any key with the same name.
         own = ~F.concat("path", F.lit("/")).startswith(f"/{DATE}/")
         return discovery.path_types(self.profile.read().where(own))
 
-    def _register_folders(self) -> str:
-        """Register each folder's table of lines; return the SQL that reads them all."""
-        schema, selects = StructType.fromDDL(zones.LINES_SCHEMA), []
-        for number, path in enumerate(self.raw_paths, 1):
+    def _register_folders(self) -> list[str]:
+        """Register each folder's table of lines; return the names of those that can be read."""
+        schema, tables = StructType.fromDDL(zones.LINES_SCHEMA), []
+        folders = [folder for path in self.raw_paths for folder in zones.writer_folders(self.spark, path)]
+        for number, path in enumerate(folders, 1):
             table = f"{self.table}_lines" + (f"_{number}" if number > 1 else "")
             name = catalog.register_table(self.spark, self.database, table, path, "text", schema, [DATE])
             # Spark cannot read a stream's folder as a partitioned table before it has a file.
             if not zones.is_stream_written(self.spark, path) or zones.has_lines(self.spark, path):
-                selects.append(f"SELECT line, {DATE} FROM {name}")
-        return " UNION ALL ".join(selects) or f"SELECT '' AS line, '' AS {DATE} WHERE false"
+                tables.append(name)
+        return tables
 
-    def _register_view(self, lines: str) -> None:
-        found = discovery.record_schema(self._types()) if self.profile.version() else RecordSchema()
-        columns = [*typed_columns_sql("line", found.with_text_keys(self.text_keys), [DATE]), DATE]
+    def _register_view(self, tables: list[str]) -> None:
+        found = discovery.record_schema(self._types()) if self.profile.version() else {}
+        columns = [*typed_columns_sql("line", found, [DATE]), DATE]
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS "
-            f"SELECT {', '.join(columns)} FROM ({only_records_sql(lines, 'line')})"
+            f"CREATE OR REPLACE VIEW {self.name} "
+            f"TBLPROPERTIES ({literal(catalog.LINE_TABLES)} = {literal(json.dumps(tables))}) AS "
+            f"SELECT {', '.join(columns)} FROM ({only_records_sql(catalog.lines_sql(tables), 'line')})"
         )
         log.info("Registered %s with %d columns", self.name, len(columns))
 
 
+def known_fields(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The records of a crawled table with their date, and their known keys' values as written."""
+    lines = spark.sql(catalog.lines_sql(catalog.line_tables(spark, database, table)))
+    return with_fields(only_records(lines, "line"), "line")
+
+
 def _describe(types: DataFrame) -> DataFrame:
     keys = types.where(discovery.path_depth() == 1).select(
         discovery.key_of(F.col("path")).alias("column_name"),
@@ -134,18 +134,26 @@ def crawl_processed_zone(spark: SparkSession, root: str, database: str) -> dict[
     """Register each Parquet dataset under ``root`` by its folder's name.
 
     Returns every table's partition columns. They are text, as only text keeps ``+1920`` apart
-    from ``1920``.
+    from ``1920``. Where a folder name could not hold every value, the view ``<table>_restored``
+    shows the rows with their original ones.
     """
     registered = {}
     for table in files.child_names(spark, root):
-        path = f"{root}/{table}"
-        if not files.child_names(spark, path):
+        path, name = datasets.current_folder(spark, f"{root}/{table}"), identifier(database, table)
+        partition_by = datasets.partition_columns(spark, path)
+        if partition_by or any(child.endswith(".parquet") for child in files.child_names(spark, path)):
+            stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
+            schema = StructType([*stored.schema, *[StructField(key, StringType()) for key in partition_by]])
+        elif spark.catalog.tableExists(name):
+            # A rerun has left no rows, from which the columns could be learnt.
+            schema = spark.table(name).schema
+            partition_by = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+        else:
             log.warning("%s holds no data and is not registered", path)
             continue
-        partition_by = datasets.partition_columns(spark, path)
-        stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
-        schema = StructType([*stored.schema, *[StructField(name, StringType()) for name in partition_by]])
         catalog.register_table(spark, database, table, path, "parquet", schema, partition_by)
+        if partition_by and (restored := datasets.restoring_sql(name, schema.names, partition_by[0])):
+            spark.sql(f"CREATE OR REPLACE VIEW {identifier(database, f'{table}_restored')} AS {restored}")
         registered[table] = partition_by
     return registered
 
@@ -155,29 +163,29 @@ def count_recent_landings(spark: SparkSession, database: str, table: str, days:
 
     The catalog knows the newest date, and the constant bound keeps the scan to those partitions.
     """
-    partitions = spark.sql(f"SHOW PARTITIONS {identifier(database, f'{table}_lines')}")
-    newest = partitions.agg(F.max(F.substring_index("partition", "=", -1))).first()[0]
+    listings = [catalog.partition_values(spark, name) for name in catalog.line_tables(spark, database, table)]
+    newest = max([listed.agg(F.max("partition_value")).first()[0] or "" for listed in listings], default="")
     first = datetime.date.fromisoformat(newest) - datetime.timedelta(days - 1) if newest else ""
-    recent = spark.table(identifier(database, table)).where(F.col(DATE) >= str(first))
-    return recent.groupBy(DATE, F.col("Category").alias("category")).agg(F.count("*").alias(TOTAL))
+    recent = known_fields(spark, database, table).where(F.col(DATE) >= str(first))
+    return recent.groupBy(DATE, "category").agg(F.count("*").alias(TOTAL))
 
 
-def _crawler(spark: SparkSession, **options) -> RawCrawler:
+def _crawler(spark: SparkSession) -> RawCrawler:
     root = scratch.new_folder(spark, "lake")
     database = catalog.new_database(spark)
-    return RawCrawler(spark, [f"{root}/raw"], database, "laureates", f"{root}/profile", **options)
+    return RawCrawler(spark, [f"{root}/raw"], database, "laureates", f"{root}/profile")
 
 
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a crawl registers for ``raw_lines``, laid out as files in date folders."""
-    crawler = _crawler(spark, text_keys=())
+    crawler = _crawler(spark)
     zones.append_lines(read_table(spark, data_dir, "raw_lines"), crawler.raw_paths[0])
     return crawler.crawl()
 
 
 def recrawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the registered columns change when the last seven dates of ``raw_lines`` land."""
-    lines, crawler = read_table(spark, data_dir, "raw_lines"), _crawler(spark, text_keys=())
+    lines, crawler = read_table(spark, data_dir, "raw_lines"), _crawler(spark)
     new_week = lines.select(DATE).distinct().orderBy(F.desc(DATE)).limit(7)
     since = new_week.agg(F.min(DATE)).first()[0] or ""
 

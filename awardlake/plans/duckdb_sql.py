@@ -228,3 +228,44 @@ FROM (VALUES ('laureates_by_gender'), ('laureates_by_decadal'), ('laureates_by_c
      AS stages (table_name)
 LEFT JOIN {sql.summaries(sql.FILE_RECORDS)} USING (table_name) GROUP BY table_name
 """
+
+ALL_LOADERS_GENDER_SUMMARY = f"""
+WITH landed AS (
+    SELECT doc FROM {sql.MESSAGES}
+    UNION ALL
+    SELECT doc FROM {sql.FILE_RECORDS}
+    WHERE file_path IN (SELECT min(file_path) FROM source_files GROUP BY content)
+    UNION ALL
+    SELECT doc FROM {sql.decoded(_LATEST_FAILURES)} WHERE problem IS NULL
+    UNION ALL
+    (SELECT doc FROM {sql.CHECKED_ELEMENTS} WHERE problem IS NULL
+     QUALIFY record_id IS NULL
+          OR row_number() OVER (PARTITION BY record_id ORDER BY invoked_at, invocation_id, position) = 1))
+SELECT year, category, sex, count(*) AS total_laureates FROM {sql.with_fields("landed")} GROUP BY ALL
+"""
+
+RETAINED_DATES = f"""
+WITH dates AS (
+    SELECT processing_date, count(*) AS records, count(full_name) AS named,
+           CAST(max(processing_date) OVER () AS DATE) - CAST(processing_date AS DATE) AS age
+    FROM {sql.with_fields(sql.LINES)} GROUP BY processing_date)
+SELECT processing_date, age > 0 AS listed_before, age < 30 AS listed_after,
+       if(age < 30, records, 0) AS table_rows, if(age < 30, named, 0) AS named_rows,
+       if(age < 30, 0, records) AS archived_records
+FROM dates
+"""
+
+_DATED_LAUREATES = f"(SELECT * FROM laureates WHERE {sql.year_number()} IS NOT NULL)"
+
+CORRECTED_PARTITIONS = f"""
+WITH corrected AS MATERIALIZED {sql.summaries(_DATED_LAUREATES)},
+stored AS (
+    SELECT 'overwrite' AS save_mode, * FROM corrected
+    UNION ALL SELECT 'append', * FROM corrected
+    UNION ALL SELECT 'append', * FROM {sql.summaries("laureates")})
+SELECT save_mode, table_name,
+       CASE WHEN strlen(group_value) BETWEEN 1 AND 240 AND group_value <> '__HIVE_DEFAULT_PARTITION__'
+             AND NOT contains(group_value, chr(0)) THEN group_value END AS partition_value,
+       count(*) AS row_count, CAST(sum(total_laureates) AS BIGINT) AS total_laureates
+FROM stored GROUP BY ALL
+"""

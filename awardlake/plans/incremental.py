@@ -66,7 +66,7 @@ class RunningSummary:
 
     def publish(self, output_path: str) -> None:
         """Write the whole summary as its partitioned dataset."""
-        datasets.replace_dataset(self.counts.read(), output_path, self.summary.keys)
+        datasets.write_run(self.counts.read(), output_path, self.summary.keys)
 
     def refresh(self, output_path: str, date: str | None) -> None:
         """Rewrite only the partitions that ``date`` touches. Doing so twice is harmless."""

@@ -4,19 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from awardlake.functions.quoting import identifier
 from awardlake.operators import publishing, summaries
-from awardlake.operators.records import known_columns, with_fields
-from awardlake.operators.summaries import SUMMARIES, TOTAL
-from awardlake.plans import crawler, summary_jobs
-from awardlake.sources import catalog, datasets, message_folder, scratch
+from awardlake.operators.records import with_fields
+from awardlake.operators.summaries import GENDER, SUMMARIES, TOTAL, Summary
+from awardlake.plans import crawler, loading, summary_jobs
+from awardlake.sources import catalog, files, message_folder, scratch, zones
 from awardlake.sources.drop_folder import watch_source_files
-from awardlake.sources.tables import read_table, table_path
+from awardlake.sources.tables import no_rows, read_table, stream_table, table_path
+from awardlake.sources.upsert_table import UpsertTable
+from awardlake.sources.zones import DATE
 from awardlake.streaming import delivery, producer
 
 RAW_TABLE = "laureates"
 
+_FIELDS = ["year", "category", "sex", "birth_country"]
+_COUNTS = ", ".join([*(f"{name} STRING" for name in [DATE, *_FIELDS]), f"{TOTAL} BIGINT"])
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -32,43 +38,85 @@ class Lake:
     def processed(self) -> str:
         return f"{self.root}/processed"
 
+    @property
+    def raw(self) -> str:
+        return f"{self.root}/raw/{RAW_TABLE}"
+
+    def loader(self, name: str) -> tuple[str, str]:
+        """The folder that a loader writes in the raw zone, and the one for its progress."""
+        return f"{self.raw}/{name}", self.progress(name)
+
     @property
     def zones(self) -> delivery.Zones:
-        return delivery.Zones(
-            raw=f"{self.root}/raw/{RAW_TABLE}",
-            errors=f"{self.root}/errors",
-            checkpoint=self.progress("delivery"),
-        )
+        raw, checkpoint = self.loader("delivery")
+        return delivery.Zones(raw, f"{self.root}/errors", checkpoint)
 
     def progress(self, job: str) -> str:
         return f"{self.root}/progress/{job}"
 
 
-def run_lake(
-    spark: SparkSession, input_path: str, lake: Lake, database: str, packed: bool = False
-) -> list[summary_jobs.WrittenSummary]:
-    """Publish, land, catalog, summarise and catalog again.
+def refresh_summaries(spark: SparkSession, lake: Lake, database: str) -> list[str]:
+    """Bring the raw table and the summaries up to date with all loaders; return the changed dates.
 
-    A stage starts when the one before has finished, and an error ends the run. Running again
-    takes up only the new files and replaces the summaries, so it never counts a record twice.
+    Counts are kept per date, with the bytes that the date had. Only dates whose bytes differ are
+    read again, and if there are none, no summary is rewritten.
+    """
+    counts = UpsertTable(spark, lake.progress("counts"), StructType.fromDDL(_COUNTS), [DATE, *_FIELDS])
+    sizes, counted = zones.bytes_per_date(spark, lake.raw), counts.note()
+    changed = sorted(date for date in sizes.keys() | counted.keys() if sizes.get(date) != counted.get(date))
+
+    raw = crawler.RawCrawler(spark, [lake.raw], database, RAW_TABLE, lake.progress("crawler"))
+    if changed:
+        raw.crawl(dates=changed)
+        is_changed = F.col(DATE).isin(changed)
+        records = crawler.known_fields(spark, database, RAW_TABLE).where(is_changed)
+        counts.replace(
+            counts.read().where(~is_changed).union(summaries.count_by(records, DATE, *_FIELDS)), sizes
+        )
+    else:
+        raw.register()
+
+    published = f"{lake.progress('counts')}/published/{counts.version()}"
+    if not files.exists(spark, published):
+        summary_jobs.write_summaries(counts.read(), lake.processed)
+        files.create_text(spark, published)
+    crawler.crawl_processed_zone(spark, lake.processed, database)
+    return changed
+
+
+def run_lake(
+    spark: SparkSession,
+    input_path: str,
+    lake: Lake,
+    database: str,
+    packed: bool = False,
+    at_file_time: bool = False,
+) -> list[str]:
+    """Publish, land, catalog, summarise and catalog again; return the dates that gained records.
+
+    A stage starts when the one before has finished, and an error ends the run. Running again takes
+    up only the new files, so it never counts a record twice. Records land under today's date, or
+    ``at_file_time`` under that of their file.
     """
     source_files = watch_source_files(spark, input_path, packed)
-    producer.publish_arriving_files(source_files, lake.stream, lake.progress("producer"))
+    producer.publish_arriving_files(
+        source_files, lake.stream, lake.progress("producer"), at_file_time=at_file_time
+    )
     delivery.deliver_messages(message_folder.stream_messages(spark, lake.stream), lake.zones)
+    return refresh_summaries(spark, lake, database)
 
-    raw = crawler.RawCrawler(spark, [lake.zones.raw], database, RAW_TABLE, lake.progress("crawler"))
-    # Records land under the day they are published, so earlier dates cannot have changed.
-    raw.crawl(since=raw.newest_date())
-    counts = summary_jobs.count_once(known_columns(spark.table(raw.name)))
-    written = summary_jobs.write_summaries(counts, lake.processed)
-    crawler.crawl_processed_zone(spark, lake.processed, database)
-    return written
+
+def read_summary(spark: SparkSession, database: str, summary: Summary) -> DataFrame:
+    """A summary by its name in the catalog, where one that never had rows has no entry."""
+    name = identifier(database, f"{summary.table}_restored")
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return summary.count(no_rows(spark, StructType.fromDDL(_COUNTS)), weight=TOTAL)
 
 
 def count_stages(source_files: DataFrame) -> DataFrame:
     """The records that a run would publish, and the rows that each summary would have."""
-    fields = ["year", "category", "sex", "birth_country"]
-    records = with_fields(publishing.source_records(source_files), "payload", fields)
+    records = with_fields(publishing.source_records(source_files), "payload", _FIELDS)
     counts = summary_jobs.count_once(records)
     stages = counts.agg(
         F.lit("published").alias("stage"), F.coalesce(F.sum(TOTAL), F.lit(0)).alias("row_count")
@@ -81,15 +129,22 @@ def count_stages(source_files: DataFrame) -> DataFrame:
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three summaries, read through the catalog after a whole run on ``source_files``."""
     lake, database = Lake(scratch.new_folder(spark, "lake")), catalog.new_database(spark)
-    written = run_lake(spark, table_path(data_dir, "source_files"), lake, database, packed=True)
+    run_lake(spark, table_path(data_dir, "source_files"), lake, database, packed=True)
+    return summaries.stack({summary: read_summary(spark, database, summary) for summary in SUMMARIES})
 
-    def registered(output: summary_jobs.WrittenSummary) -> DataFrame:
-        if not output.row_count:
-            return output.read(spark)
-        stored = spark.table(identifier(database, output.summary.table))
-        return datasets.restore_partition_values(stored, output.summary.partition_column)
 
-    return summaries.stack({output.summary: registered(output) for output in written})
+def lake_from_all_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender summary of one raw zone that four loaders have filled, each of them run twice."""
+    lake, database = Lake(scratch.new_folder(spark, "lake")), catalog.new_database(spark)
+    for attempt in (1, 2):
+        delivery.deliver_messages(stream_table(spark, data_dir, "stream_messages"), lake.zones)
+        loading.backfill(read_table(spark, data_dir, "source_files"), *lake.loader("backfill"))
+        replayed, progress = lake.loader("replay")
+        failures = read_table(spark, data_dir, "failed_records")
+        loading.replay(failures, replayed, f"{lake.root}/unrecovered/{attempt}", progress)
+        loading.land_once(read_table(spark, data_dir, "transform_requests"), *lake.loader("retried-calls"))
+    refresh_summaries(spark, lake, database)
+    return read_summary(spark, database, GENDER).select(*GENDER.keys, TOTAL)
 
 
 def stage_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Ways into the raw zone besides delivery: a bulk load, retried calls and the error zone."""
+"""Ways into the raw zone besides delivery: a bulk load, retried calls and the error zone.
 
-from pyspark.sql import DataFrame, SparkSession
+Each needs a folder of its own in the zone, and one for its progress; see ``lake.Lake``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlake.functions import transport
@@ -8,31 +11,51 @@ from awardlake.functions.times import utc_date
 from awardlake.operators import publishing, transform
 from awardlake.operators.records import with_fields, with_record
 from awardlake.sources import files, scratch, zones
-from awardlake.sources.tables import read_table
+from awardlake.sources.tables import file_stream, read_table
 from awardlake.sources.zones import DATE
 from awardlake.streaming import delivery, runner
 
 RECOVERED = "recovered"
 
-_LEDGER_SCHEMA = "record_id STRING, failed_at TIMESTAMP_NTZ, payload STRING"
+_LEDGER_SCHEMA = f"key STRING, {zones.LINES_SCHEMA}"
+
+
+def _land_new(records: DataFrame, key: Column, clock: str, raw_path: str, progress_path: str) -> None:
+    """Land the records whose ``key`` no earlier run has landed.
 
+    They are entered in a ledger under ``progress_path``, from which a stream lands them. So a run
+    that is repeated, or started again after a crash, lands nothing twice.
+    """
+    spark = records.sparkSession
+    ledger_path, checkpoint = f"{progress_path}/ledger", f"{progress_path}/checkpoint"
+    zones.claim_stream_folder(spark, raw_path, checkpoint)
+    entries = transform.as_lines(records, clock, key.alias("key"))
+    if files.exists(spark, ledger_path):
+        entries = entries.join(
+            spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_path).select("key"), "key", "anti"
+        )
+    entries.write.mode("append").parquet(ledger_path)
+    lines = file_stream(spark).schema(_LEDGER_SCHEMA).parquet(ledger_path).drop("key")
+    runner.run(delivery.raw_writer(lines, raw_path, checkpoint))
 
-def backfill(source_files: DataFrame, raw_path: str) -> None:
-    """Land the records of a backlog under the date of their file, loading re-uploads once."""
-    digests = source_files.select("file_path", "modified_at", publishing.content_digest())
-    marked = publishing.with_copy_of(scratch.materialize(digests, "digests"))
-    uploads_again = marked.where("copy_of IS NOT NULL").select("file_path")
-    # Once its size is known, a short list is broadcast and the files' content is not shuffled.
-    uploads_again = scratch.materialize(uploads_again, "copies")
-    records = publishing.source_records(source_files.join(uploads_again, "file_path", "anti"))
-    zones.append_lines(transform.as_lines(records, "modified_at"), raw_path)
 
+def backfill(source_files: DataFrame, raw_path: str, progress_path: str) -> None:
+    """Land the records of a backlog under the date of their file, loading equal files once."""
+    digested = source_files.select("*", publishing.content_digest())
+    marked = publishing.with_copy_of(scratch.materialize(digested.drop("content"), "digests"))
+    uploads_again = scratch.lookup_table(marked.where("copy_of IS NOT NULL").select("file_path"), "copies")
+    records = publishing.source_records(digested.join(uploads_again, "file_path", "anti"))
+    _land_new(records, F.concat_ws("#", F.hex("digest"), "position"), "modified_at", raw_path, progress_path)
 
-def land_once(requests: DataFrame, raw_path: str) -> DataFrame:
-    """Land the first good delivery of each record, and return what landed."""
+
+def land_once(requests: DataFrame, raw_path: str, progress_path: str) -> DataFrame:
+    """Land the first good delivery of each record, and return those deliveries."""
     good = transform.only_good(transform.check_data(transform.request_records(requests)))
     firsts = scratch.materialize(transform.first_deliveries(good), "first-deliveries")
-    zones.append_lines(transform.as_lines(firsts, "invoked_at"), raw_path)
+    place = F.concat_ws("#", F.lit("at"), "position", "invocation_id")
+    _land_new(
+        firsts, F.coalesce(F.concat(F.lit("id#"), "record_id"), place), "invoked_at", raw_path, progress_path
+    )
     return firsts.select(
         "invocation_id", "position", "record_id", utc_date("invoked_at").alias(DATE), "copies"
     )
@@ -55,26 +78,16 @@ def read_failures(spark: SparkSession, errors_path: str) -> DataFrame:
 def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_path: str) -> DataFrame:
     """Put each record's latest failure through the transform again; return the verdicts.
 
-    What still fails is written to the new folder ``rest_path``, by status. What recovers is
-    entered in a ledger under ``progress_path``, from which a stream lands it. So a replay that is
-    repeated, or run again after a crash, lands nothing twice.
+    What still fails is written to the new folder ``rest_path``, by status. What recovers lands once,
+    however often the replay is repeated.
     """
-    spark, ledger_path = failed_records.sparkSession, f"{progress_path}/recovered"
     checked = transform.check_data(transform.latest_failures(failed_records))
     verdicts = checked.withColumn("status", F.coalesce("error_type", F.lit(RECOVERED)))
     verdicts = scratch.materialize(verdicts.drop("error_type"), "verdicts")
     recovered = F.col("status") == RECOVERED
 
     verdicts.where(~recovered).drop("payload").write.partitionBy("status").parquet(rest_path)
-
-    entries = verdicts.where(recovered).select("record_id", "failed_at", "payload")
-    if files.exists(spark, ledger_path):
-        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_path)
-        entries = entries.join(ledger.select("record_id"), "record_id", "anti")
-    by_date = entries.withColumn(DATE, utc_date("failed_at")).hint("rebalance", DATE)
-    by_date.drop(DATE).write.mode("append").parquet(ledger_path)
-    lines = transform.as_lines(spark.readStream.schema(_LEDGER_SCHEMA).parquet(ledger_path), "failed_at")
-    runner.run(delivery.raw_writer(lines, raw_path, f"{progress_path}/checkpoint"))
+    _land_new(verdicts.where(recovered), F.col("record_id"), "failed_at", raw_path, progress_path)
 
     return with_fields(with_record(verdicts, "payload"), "payload", ["full_name"]).select(
         "record_id",
@@ -88,7 +101,7 @@ def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_pa
 def backfill_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per date and category in a raw zone that ``source_files`` was loaded into."""
     raw_path = scratch.new_folder(spark, "raw")
-    backfill(read_table(spark, data_dir, "source_files"), raw_path)
+    backfill(read_table(spark, data_dir, "source_files"), raw_path, scratch.new_folder(spark, "backfill"))
     landed = with_fields(with_record(zones.read_lines(spark, raw_path), "line"), "line", ["category"])
     return landed.groupBy(DATE, "category").agg(F.count("*").alias("record_count"))
 
@@ -96,7 +109,7 @@ def backfill_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_retried_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of ``transform_requests`` that land when retries are taken out."""
     requests = read_table(spark, data_dir, "transform_requests")
-    return land_once(requests, scratch.new_folder(spark, "raw"))
+    return land_once(requests, scratch.new_folder(spark, "raw"), scratch.new_folder(spark, "landing"))
 
 
 def replay_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:

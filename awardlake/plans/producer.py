@@ -1,14 +1,19 @@
 """The producer: it publishes every record of the input files, whole, keyed by its category."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from awardlake.functions.json_text import BAD_JSON
+from awardlake.functions.times import utc_now
 from awardlake.operators import publishing
 from awardlake.operators.records import key_count, with_fields, with_record
-from awardlake.sources import message_folder, scratch, zones
+from awardlake.sources import files, message_folder, scratch, zones
 from awardlake.sources.drop_folder import read_source_files
-from awardlake.sources.message_folder import Published
+from awardlake.sources.message_folder import TOPIC, Published
 from awardlake.sources.tables import read_table, table_path
 
+HIDDEN_NAME = "hidden_name"
+
 
 def send(messages: DataFrame, stream_path: str) -> Published:
     """Append to the message folder, counting on the way.
@@ -19,7 +24,7 @@ def send(messages: DataFrame, stream_path: str) -> Published:
     zones.require_batch_folder(messages.sparkSession, stream_path)
     sent = Observation()
     counted = messages.observe(sent, *Published.measures())
-    counted.write.mode("append").partitionBy(message_folder.TOPIC).parquet(stream_path)
+    counted.write.mode("append").partitionBy(TOPIC).parquet(stream_path)
     published = Published(**sent.get)
     published.report(stream_path)
     return published
@@ -27,8 +32,28 @@ def send(messages: DataFrame, stream_path: str) -> Published:
 
 def publish(spark: SparkSession, input_path: str, stream_path: str, packed: bool = False) -> Published:
     """Publish the JSON array files under ``input_path`` to the message folder ``stream_path``."""
-    source_files = read_source_files(spark, input_path, packed)
-    return send(publishing.messages_and_notices(source_files), stream_path)
+    messages = publishing.messages_and_notices(read_source_files(spark, input_path, packed))
+    if skipped := [] if packed else list(files.skipped_files(spark, input_path)):
+        reasons = [(path, BAD_JSON if is_empty else HIDDEN_NAME) for path, is_empty in skipped]
+        notices = spark.createDataFrame(reasons, "file_path STRING, partition_key STRING").withColumns(
+            {
+                "arrived_at": utc_now(),
+                "published_at": utc_now(),
+                TOPIC: F.lit(message_folder.UNREADABLE_FILES),
+            }
+        )
+        messages = messages.unionByName(notices, allowMissingColumns=True)
+    return send(messages, stream_path)
+
+
+def publish_numbered(source_files: DataFrame, stream_path: str) -> Published:
+    """Publish with a ``sequence_number`` that rises with file time, path and position, run after run.
+
+    Messages arrive at their file's time. There must be one numbering producer at a time.
+    """
+    start = message_folder.next_number(source_files.sparkSession, stream_path)
+    numbered = publishing.with_first_numbers(source_files, start)
+    return send(publishing.messages_and_notices(numbered, at_file_time=True), stream_path)
 
 
 def publish_new_awards(source_files: DataFrame, laureates: DataFrame, stream_path: str) -> Published:

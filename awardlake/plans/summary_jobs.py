@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql.types import StructType
 
 from awardlake.functions.quoting import identifier
 from awardlake.functions.text import is_filled
+from awardlake.functions.years import decade
 from awardlake.operators import summaries
+from awardlake.operators.groups import join_null_safe
 from awardlake.operators.records import normalize_columns, only_records, with_normalized_fields
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER, SUMMARIES, TOTAL, Summary
 from awardlake.sources import catalog, datasets, scratch
+from awardlake.sources.datasets import APPEND, OVERWRITE
 from awardlake.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -37,31 +41,55 @@ class WrittenSummary:
     def read(self, spark: SparkSession) -> DataFrame:
         return datasets.read_dataset(spark, self.path, self.schema, self.summary.partition_column)
 
+    def register(self, spark: SparkSession, database: str) -> str:
+        """Point the summary's table at the dataset as it now is, and return the table's name."""
+        column, folder = self.summary.partition_column, datasets.current_folder(spark, self.path)
+        schema = datasets.stored_schema(self.schema, column)
+        return catalog.register_table(
+            spark, database, self.summary.table, folder, "parquet", schema, [column]
+        )
 
-def write_summary(summary: Summary, groups: DataFrame, output_path: str) -> WrittenSummary:
-    """Publish a summary's groups in place of those of an earlier run."""
-    row_count = datasets.replace_dataset(groups, output_path, summary.keys)
+
+def write_summary(
+    summary: Summary, groups: DataFrame, output_path: str, mode: str = OVERWRITE, run: str | None = None
+) -> WrittenSummary:
+    """Publish a summary's groups in place of those of earlier runs, or ``append`` them to those."""
+    row_count = datasets.write_run(groups, output_path, summary.keys, mode, run)
     log.info("Wrote %d rows of %s to %s", row_count, summary.table, output_path)
     return WrittenSummary(summary, output_path, groups.schema, row_count)
 
 
+def read_records(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A catalog table under normalised column names.
+
+    A crawled table's known fields are read as text from its lines. Its columns could not keep the
+    spelling of a number, nor the names of two keys that differ only by case.
+    """
+    if (tables := catalog.line_tables(spark, database, table)) is None:
+        return normalize_columns(spark.table(identifier(database, table)))
+    return with_normalized_fields(only_records(spark.sql(catalog.lines_sql(tables)), "line"), "line")
+
+
 def summarize_table(
-    spark: SparkSession, summary: Summary, database: str, table: str, output_path: str
+    spark: SparkSession, summary: Summary, database: str, table: str, output_path: str, mode: str = OVERWRITE
 ) -> WrittenSummary:
     """One summary job on a catalog table, however that table spells its column names."""
-    rows = normalize_columns(spark.table(identifier(database, table)))
-    return write_summary(summary, summary.count(rows), output_path)
+    return write_summary(summary, summary.count(read_records(spark, database, table)), output_path, mode)
 
 
 def write_summaries(
-    counts: DataFrame, root: str, jobs: Sequence[Summary] = SUMMARIES
+    counts: DataFrame, root: str, jobs: Sequence[Summary] = SUMMARIES, mode: str = OVERWRITE
 ) -> list[WrittenSummary]:
-    """Add up ``counts`` into one dataset under ``root`` per job, in order, halting at a failure."""
+    """Add up ``counts`` into one dataset under ``root`` per job, in order, halting at a failure.
+
+    None of the datasets is complete from the start of this run until its own job has ended.
+    """
+    runs = [datasets.begin_run(counts.sparkSession, f"{root}/{summary.table}") for summary in jobs]
     written = []
-    for summary in jobs:
+    for summary, run in zip(jobs, runs):
         try:
             groups = summary.count(counts, weight=TOTAL)
-            written.append(write_summary(summary, groups, f"{root}/{summary.table}"))
+            written.append(write_summary(summary, groups, f"{root}/{summary.table}", mode, run))
         except Exception as error:
             raise SummaryFailed(summary.table) from error
     return written
@@ -79,7 +107,7 @@ def summarize_raw_lines(lines: DataFrame, root: str) -> list[WrittenSummary]:
     return write_summaries(count_once(rows), root)
 
 
-def reconcile(laureates: DataFrame, gender: DataFrame, decade: DataFrame, country: DataFrame) -> DataFrame:
+def reconcile(laureates: DataFrame, gender: DataFrame, decades: DataFrame, country: DataFrame) -> DataFrame:
     """Per category: the table's rows beside what each summary makes of them."""
     no_country = ~F.coalesce(is_filled("birth_country"), F.lit(False))
     tallies = [
@@ -88,7 +116,7 @@ def reconcile(laureates: DataFrame, gender: DataFrame, decade: DataFrame, countr
         ),
         gender.select("category", F.col(TOTAL).alias("gender_total")),
         country.select("category", F.col(TOTAL).alias("country_total")),
-        decade.select(
+        decades.select(
             "category",
             F.col(TOTAL).alias("decade_total"),
             F.when(F.isnull("decade"), F.col(TOTAL)).alias("no_decade"),
@@ -152,3 +180,27 @@ def reconcile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     laureates = read_table(spark, data_dir, "laureates")
     written = write_summaries(count_once(laureates), scratch.new_folder(spark, "processed"))
     return reconcile(laureates, *[output.read(spark) for output in written])
+
+
+def rerun_summaries_after_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's partitions after a rerun without the rows that lack a numeric year, in each mode."""
+    counts, listings = count_once(read_table(spark, data_dir, "laureates")), []
+    for mode in (OVERWRITE, APPEND):
+        root, database = scratch.new_folder(spark, "processed"), catalog.new_database(spark)
+        for output in write_summaries(counts, root):
+            output.register(spark, database)
+        for output in write_summaries(counts.where(decade("year").isNotNull()), root, mode=mode):
+            name = output.register(spark, database)
+            stored = spark.table(name).groupBy(
+                F.col(output.summary.partition_column).alias("partition_value")
+            )
+            totals = stored.agg(F.count("*").alias("row_count"), F.sum(TOTAL).alias(TOTAL))
+            listed = join_null_safe(
+                catalog.partition_values(spark, name), totals, ["partition_value"], "left"
+            )
+            listings.append(
+                listed.select(
+                    F.lit(mode).alias("save_mode"), F.lit(output.summary.table).alias("table_name"), "*"
+                )
+            )
+    return reduce(DataFrame.union, listings)

@@ -1,13 +1,21 @@
 """Registering folders as external tables, so that jobs can read them by name."""
 
+import hashlib
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from awardlake.functions.quoting import identifier, literal
 from awardlake.sources import files, scratch, zones
+from awardlake.sources.datasets import NULL_FOLDER
+
+# Table properties: a digest of an entry's definition, and the tables behind a crawled one.
+_STAMP = "awardlake.definition"
+LINE_TABLES = "awardlake.lines"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -22,12 +30,13 @@ def new_database(spark: SparkSession) -> str:
     return database
 
 
-def _unregister(spark: SparkSession, name: str) -> None:
+def _registered(spark: SparkSession, name: str) -> dict | None:
     if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return None
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    if entry["type"] != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table, so it is left as it is")
-    spark.sql(f"DROP TABLE {name}")
+    return entry
 
 
 def register_table(
@@ -39,23 +48,55 @@ def register_table(
     schema: StructType,
     partition_by: Sequence[str] = (),
 ) -> str:
-    """Register ``path`` with all its partitions, in place of an earlier entry; return its name."""
-    name = identifier(database, table)
-    location = files.qualified(spark, path)
+    """Register ``path`` with all its partitions, in place of an earlier entry; return its name.
+
+    An entry that still fits only gains partitions. Another is replaced when its successor is ready.
+    """
+    name, location = identifier(database, table), files.qualified(spark, path)
     create_database(spark, database)
-    _unregister(spark, name)
+    partitioning = ", ".join(map(identifier, partition_by))
+    definition = f"({schema.toDDL()}) USING {file_format}"
+    definition += f" PARTITIONED BY ({partitioning})" if partition_by else ""
+    streamed = zones.is_stream_written(spark, location)
+    stamp = hashlib.sha256(f"{definition} {location} {streamed}".encode()).hexdigest()
 
+    earlier = _registered(spark, name)
+    if earlier and earlier.get("table_properties", {}).get(_STAMP) == stamp:
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+        return name
+
+    new = identifier(database, f"{table}_{uuid.uuid4().hex}") if earlier else name
     # Created on a stream's folder, the table would lose its partition columns; moved there, not.
-    streamed = zones.is_stream_written(spark, location)
     first_location = f"{location}/_unplaced" if streamed else location
-    partitioning = ", ".join(map(identifier, partition_by))
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} "
-        + (f"PARTITIONED BY ({partitioning}) " if partition_by else "")
-        + f"LOCATION {literal(first_location)}"
-    )
+    properties = f"TBLPROPERTIES ({literal(_STAMP)} = {literal(stamp)})"
+    spark.sql(f"CREATE TABLE {new} {definition} LOCATION {literal(first_location)} {properties}")
     if streamed:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+        spark.sql(f"ALTER TABLE {new} SET LOCATION {literal(location)}")
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(new)
+    if earlier:
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
     return name
+
+
+def partition_values(spark: SparkSession, name: str) -> DataFrame:
+    """The ``partition_value`` of each partition that the catalog lists for a table with one column."""
+    escaped = F.expr("substr(partition, instr(partition, '=') + 1)")
+    value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return spark.sql(f"SHOW PARTITIONS {name}").select(
+        F.nullif(value, F.lit(NULL_FOLDER)).alias("partition_value")
+    )
+
+
+def line_tables(spark: SparkSession, database: str, table: str) -> list[str] | None:
+    """The tables of JSON lines behind a crawled table, or None for any other table."""
+    listed = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(database, table)}").collect()).get(LINE_TABLES)
+    return None if listed is None else json.loads(listed)
+
+
+def lines_sql(tables: Sequence[str]) -> str:
+    selects = [f"SELECT line, {zones.DATE} FROM {name}" for name in tables]
+    return " UNION ALL ".join(selects) or f"SELECT '' AS line, '' AS {zones.DATE} WHERE false"

@@ -3,6 +3,10 @@
 A folder name cannot hold every value: the empty string shares the null folder, and very long
 text is refused by the file system. Such values go to the null folder and are kept in a column
 named ``<partition column>_verbatim``, from which ``restore_partition_values`` puts them back.
+
+A dataset that is written run after run keeps each run's rows in a folder of their own, and notes
+under ``_runs`` when a run began and which folder it left current. So a rerun replaces all
+partitions at once, a failed one leaves the earlier rows readable, and nothing is deleted.
 """
 
 from collections.abc import Sequence
@@ -12,16 +16,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from awardlake.functions.quoting import identifier
 from awardlake.sources import files
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FOLDER_NAME_BYTES = 255
 # The characters that Spark writes as three in a folder name.
 _ESCAPED = r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]"
 
-
-class StalePartitionsError(RuntimeError):
-    """A rewritten dataset still has folders for values that no longer occur."""
+OVERWRITE, APPEND = "overwrite", "append"
+_BEGUN, _DONE = "begun", "done"
 
 
 def _verbatim(column: str) -> str:
@@ -34,7 +38,7 @@ def folder_value(column: str) -> Column:
     room = _MAX_FOLDER_NAME_BYTES - len(f"{column}=")
     size = F.octet_length(text)
     fits = (size * 3 <= room) | (size + 2 * F.regexp_count(text, F.lit(_ESCAPED)) <= room)
-    return F.when(fits & ~text.isin("", _NULL_FOLDER) & ~text.contains("\x00"), F.col(column))
+    return F.when(fits & ~text.isin("", NULL_FOLDER) & ~text.contains("\x00"), F.col(column))
 
 
 def _for_storage(rows: DataFrame, column: str) -> DataFrame:
@@ -53,47 +57,63 @@ def write_rows(rows: DataFrame, path: str, column: str) -> None:
     _writer(_for_storage(rows, column).hint("rebalance", column), column).parquet(path)
 
 
-def replace_partitions(groups: DataFrame, path: str, keys: Sequence[str]) -> tuple[int, set[str]]:
-    """Write aggregated rows as one sorted file per value of ``keys[0]``.
-
-    Only the partitions that have rows are replaced, and only once every task has succeeded.
-    Returns the number of rows and the partitions' values.
-    """
-    spark, column = groups.sparkSession, keys[0]
-    partition = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_FOLDER))
-    written = Observation()
+def _sorted_files(groups: DataFrame, keys: Sequence[str], written: Observation):
+    """A writer of aggregated rows as one sorted file per value of ``keys[0]``."""
+    column = keys[0]
     ordered = (
         _for_storage(groups, column)
-        .repartition(spark.sparkContext.defaultParallelism, column)
-        .observe(written, F.count("*").alias("rows"), F.collect_set(partition).alias("partitions"))
+        .repartition(groups.sparkSession.sparkContext.defaultParallelism, column)
+        .observe(written, F.count("*").alias("rows"))
         .sortWithinPartitions(column, _verbatim(column), *keys[1:])
     )
-    _writer(ordered, column).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
-    return written.get["rows"], set(written.get["partitions"])
+    return _writer(ordered, column)
+
+
+def replace_partitions(groups: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace the dataset's partitions in which ``groups`` has rows, once every task has succeeded."""
+    writer = _sorted_files(groups, keys, Observation()).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(current_folder(groups.sparkSession, path), OVERWRITE)
+
+
+def _runs(spark: SparkSession, path: str) -> list[str]:
+    return files.child_names(spark, f"{path}/_runs")
 
 
-def replace_dataset(groups: DataFrame, path: str, keys: Sequence[str]) -> int:
-    """Make aggregated rows the content of the dataset at ``path``; return their number.
+def begin_run(spark: SparkSession, path: str) -> str:
+    """Note that the dataset is no longer complete; return the name of the run that will see to it."""
+    run = f"{max([int(name.partition('-')[0]) for name in _runs(spark, path)], default=0) + 1:06d}"
+    files.create_text(spark, f"{path}/_runs/{run}-{_BEGUN}")
+    return run
 
-    ``path`` itself is never cleared. If it holds anything else, that is reported, not removed.
-    """
-    spark, prefix = groups.sparkSession, f"{keys[0]}="
-    rows, partitions = replace_partitions(groups, path, keys)
-    stale = [
-        name
-        for name in files.child_names(spark, path)
-        if not name.startswith(prefix) or unquote(name.removeprefix(prefix)) not in partitions
-    ]
-    if stale:
-        raise StalePartitionsError(f"{path} also holds {stale}; remove them and run again")
-    if not is_complete(spark, path):
-        files.create_text(spark, f"{path}/_SUCCESS")
-    return rows
+
+def write_run(
+    groups: DataFrame, path: str, keys: Sequence[str], mode: str = OVERWRITE, run: str | None = None
+) -> int:
+    """Put aggregated rows in place of the dataset's, or ``append`` them; return their number."""
+    if mode not in (OVERWRITE, APPEND):
+        raise ValueError(f"The save mode is {OVERWRITE} or {APPEND}, not {mode}")
+    spark, written = groups.sparkSession, Observation()
+    run = run or begin_run(spark, path)
+    folder = mode == APPEND and _current_name(spark, path) or f"run-{run}"
+    _sorted_files(groups, keys, written).parquet(f"{path}/{folder}", APPEND)
+    files.create_text(spark, f"{path}/_runs/{run}-{_DONE}", folder)
+    return written.get["rows"]
+
+
+def _current_name(spark: SparkSession, path: str) -> str | None:
+    done = [name for name in _runs(spark, path) if name.endswith(_DONE)]
+    return files.read_text(spark, f"{path}/_runs/{done[-1]}") if done else None
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where a dataset's partitions lie: with its last finished run, or else at ``path`` itself."""
+    name = _current_name(spark, path)
+    return f"{path}/{name}" if name else path
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has run to its end."""
-    return files.exists(spark, f"{path}/_SUCCESS")
+    """Whether the last run that began on ``path`` has come to its end."""
+    return any(name.endswith(_DONE) for name in _runs(spark, path)[-1:])
 
 
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
@@ -111,11 +131,20 @@ def restore_partition_values(stored: DataFrame, column: str) -> DataFrame:
     return stored.withColumn(column, F.coalesce(column, verbatim)).drop(_verbatim(column))
 
 
+def restoring_sql(table: str, names: Sequence[str], column: str) -> str | None:
+    """``restore_partition_values`` as a query on a table with these columns, if it applies to it."""
+    if _verbatim(column) not in names:
+        return None
+    restored = f"coalesce({identifier(column)}, {identifier(_verbatim(column))}) AS {identifier(column)}"
+    others = [identifier(name) for name in names if name not in (column, _verbatim(column))]
+    return f"SELECT {', '.join([restored, *others])} FROM {table}"
+
+
 def stored_schema(schema: StructType, column: str) -> StructType:
     return StructType([*schema, StructField(_verbatim(column), StringType())])
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame:
     """The rows written with ``schema``. Inferring it would turn ``+1920`` into a number."""
-    stored = spark.read.schema(stored_schema(schema, column)).parquet(path)
+    stored = spark.read.schema(stored_schema(schema, column)).parquet(current_folder(spark, path))
     return restore_partition_values(stored, column).select(*schema.names)

@@ -1,6 +1,7 @@
 """Small listings and marker files, on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,40 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
+def skipped_files(spark: SparkSession, path: str) -> Iterator[tuple[str, bool]]:
+    """The files under ``path`` that Spark's readers pass over, and whether that is for being empty.
+
+    Drafts, whose name starts with a dot, and the marker of a finished write are not meant to be read.
+    """
+    file_system, location = _locate(spark, path)
+    root = qualified(spark, path)
+    pending = list(file_system.globStatus(location) or [])
+    while pending:
+        status = pending.pop()
+        found = status.getPath().toString()
+        names = found.removeprefix(root).split("/")[1:]
+        if any(name.startswith(".") or name == "_SUCCESS" for name in names):
+            continue
+        if status.isDirectory():
+            pending += file_system.listStatus(status.getPath())
+        elif (is_empty := not status.getLen()) or any(map(_is_hidden, names)):
+            yield found, is_empty
+
+
+def move_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder to ``target``, or its files into it if it exists. Nothing is overwritten."""
+    file_system, location = _locate(spark, folder)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination):
+        for name in child_names(spark, folder):
+            if exists(spark, f"{target}/{name}"):
+                raise FileExistsError(f"{target}/{name}")
+            move_files(spark, f"{folder}/{name}", f"{target}/{name}")
+    elif not file_system.rename(location, destination):
+        raise OSError(f"{folder} could not be moved to {target}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder; 0 if there is nothing."""
     file_system, location = _locate(spark, path)

@@ -11,6 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from awardlake.sources import files
+from awardlake.sources.tables import file_stream
+
 log = logging.getLogger(__name__)
 
 TOPIC = "topic"
@@ -18,8 +21,8 @@ RECORDS = "records"
 UNREADABLE_FILES = "unreadable_files"
 
 _SCHEMA = (
-    "partition_key STRING, payload STRING, arrived_at TIMESTAMP_NTZ, "
-    f"file_path STRING, position INT, {TOPIC} STRING"
+    "sequence_number BIGINT, partition_key STRING, payload STRING, arrived_at TIMESTAMP_NTZ, "
+    f"published_at TIMESTAMP_NTZ, file_path STRING, position INT, {TOPIC} STRING"
 )
 
 
@@ -41,7 +44,7 @@ class Published(NamedTuple):
 
 def count_since(spark: SparkSession, path: str, start: datetime) -> Published:
     """What has been published since the UTC time ``start``. Older files are skipped by their footer."""
-    since = F.col("arrived_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
+    since = F.col("published_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
     rows = spark.read.schema(_SCHEMA).parquet(path).where(since)
     return Published(*rows.agg(*Published.measures()).first())
 
@@ -57,14 +60,22 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, path: str, **options) -> DataFrame:
     """The published records as a stream. ``options`` go to Spark's file source."""
-    return _topic(spark.readStream.options(**options), path, RECORDS)
+    return _topic(file_stream(spark, **options), path, RECORDS)
+
+
+def next_number(spark: SparkSession, path: str) -> int:
+    """A ``sequence_number`` beyond all that have been published."""
+    last = read_messages(spark, path).agg(
+        F.max("sequence_number")
+    ).first()[0] if files.exists(spark, path) else None
+    return (last or 0) + 1
 
 
 def with_sequence(messages: DataFrame) -> DataFrame:
     """Add the ``sequence_number`` by which live tables tell an older message from a newer one.
 
-    A folder does not number its messages as a broker does, so this is a struct that sorts them by
-    when they were published and then by their place in the input.
+    Only a numbering producer gives its messages one, so this is a struct that sorts them by when
+    they arrived and then by their place in the input.
     """
     return messages.withColumn("sequence_number", F.struct("arrived_at", "file_path", "position"))
 

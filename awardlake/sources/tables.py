@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from awardlake.sources import files
 
+BATCH_BYTES_PER_CORE = 512 << 20
+
 SCHEMAS = {
     "source_files": "file_path STRING, modified_at TIMESTAMP_NTZ, content STRING",
     "stream_messages": (
@@ -44,7 +46,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, **options) -> DataStreamReader:
-    """A reader of arriving files that skips none for its age, as a copied file keeps its date."""
+    """A reader of arriving files that skips none for its age, as a copied file keeps its date.
+
+    Unless ``options`` limit them otherwise, a backlog is taken in batches that give each core a few
+    full tasks, so that a failure repeats only one of them.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return spark.readStream.options(**{"maxFileAge": "36500d", **options})
 
 

@@ -2,9 +2,12 @@
 
 A stream that writes a folder keeps a log of the files it committed, and Spark's readers then see
 only those. That hides the leftovers of lost executors, but would also hide whatever a batch job
-added. So each folder has one kind of writer, and a catalog table may span several folders.
+added. So each writer has a folder of its own under the zone's root,
+and the catalog table spans them.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,9 +27,38 @@ def require_batch_folder(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is written by a stream, so readers would skip these rows")
 
 
-def require_stream_folder(spark: SparkSession, path: str) -> None:
-    if not is_stream_written(spark, path) and files.child_names(spark, path):
+def claim_stream_folder(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Reserve ``path`` for the query that keeps its progress in ``checkpoint``.
+
+    Any other query would find its batch numbers in the folder's log, and silently write nothing.
+    """
+    marker, owner = f"{path}/_checkpoint", files.qualified(spark, checkpoint)
+    if files.exists(spark, marker):
+        if (found := files.read_text(spark, marker)) != owner:
+            raise ValueError(f"{path} is written by the stream with the checkpoint {found}")
+        return
+    if is_stream_written(spark, path):
+        if not files.exists(spark, f"{checkpoint}/offsets"):
+            raise ValueError(f"{path} is written by the stream of another checkpoint")
+    elif files.child_names(spark, path):
         raise ValueError(f"{path} already holds files, which a stream's log would hide")
+    files.create_text(spark, marker, owner)
+
+
+def writer_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders of a zone that hold date folders: those of its writers, and its root if it does."""
+    names = files.child_names(spark, root)
+    writers = [f"{root}/{name}" for name in names if "=" not in name]
+    return writers if writers and len(writers) == len(names) else [root, *writers]
+
+
+def bytes_per_date(spark: SparkSession, root: str) -> dict[str, int]:
+    """What each date holds across a zone's writers, from the listing alone."""
+    sizes = Counter()
+    for folder in writer_folders(spark, root):
+        if DATE in (listed := spark.read.format("binaryFile").load(folder)).columns:
+            sizes.update(dict(listed.groupBy(F.col(DATE).cast("string")).agg(F.sum("length")).collect()))
+    return dict(sizes)
 
 
 def append_lines(lines: DataFrame, path: str) -> None:
@@ -55,14 +87,19 @@ def has_lines(spark: SparkSession, path: str) -> bool:
     return DATE in spark.read.text(path).columns
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines`` with each line's ``line_number``. A file is then read by a single task."""
-    whole = read_lines(spark, path, wholetext=True).where(F.col("line") != "")
-    lines = F.split(F.regexp_replace("line", r"\r?\n\z", ""), r"\r?\n")
-    # Spark's writers give the same name to their files in different folders.
-    name = F.concat_ws("/", DATE, "file_name").alias("file_name")
-    return whole.select(name, DATE, F.posexplode(lines).alias("index", "line")).select(
-        "file_name", (F.col("index") + 1).alias("line_number"), DATE, "line"
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with a ``line_number`` that is merely unique, and the ``block`` of the file.
+
+    A large file is read by many tasks, a block each, and numbers rise within a block.
+    """
+    text = spark.read.schema(f"value STRING, {DATE} STRING").text(path)
+    return text.select(
+        # Spark's writers give the same name to their files in different folders.
+        F.concat_ws("/", DATE, "_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_number"),
+        DATE,
+        F.col("value").alias("line"),
     )
 
 

@@ -1,8 +1,9 @@
 """Delivery that keeps running, flushes by size or by time, and outlasts a failing raw zone.
 
 Spark's triggers know time only: a size limit caps a batch but never starts one early, and would
-drain a backlog at one buffer per interval. So here each flush is a catch-up run of the delivery
-queries, started when enough bytes are waiting or when they have waited long enough.
+drain a backlog at one buffer per interval. So each flush is a catch-up run of the delivery queries.
+The next is due after the interval, or sooner if at the rate just seen the buffer is full by then.
+Nothing is listed or read in between.
 """
 
 import logging
@@ -13,77 +14,95 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlake.operators import transform
 from awardlake.sources import files, scratch, zones
-from awardlake.sources.tables import stream_table, table_path
 from awardlake.streaming import delivery, runner
 
 log = logging.getLogger(__name__)
 
 DELIVERY_FAILED = "delivery_failed"
+SIZE, TIME, SHUTDOWN = "size", "time", "shutdown"
 
 
 @dataclass(frozen=True)
 class Buffering:
-    """When to flush, and how long to retry a flush that fails."""
+    """When to flush, in payload bytes and in time, and how long to retry a flush that fails."""
 
     size_bytes: int = 64 * 1024 * 1024
     interval_seconds: float = 60
     retry_seconds: float = 300
-    poll_seconds: float = 1
+    first_pause_seconds: float = 1
+
+
+def _plain_path(uri: str) -> Column:
+    """Spark writes the same local file as ``file:/x`` and as ``file:///x``."""
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))
 
 
 class BufferedDelivery:
-    """Delivers ``messages``, a stream of the files under ``source_path``.
+    """Delivers ``messages``, a stream of files.
 
-    When the raw zone has refused a flush for the whole retry time, the waiting records go to the
-    error zone as ``delivery_failed``. Their files are on record there, so the raw zone skips them
-    once it is back. If the error zone fails too, the job ends and loses nothing.
+    When the raw zone has refused a flush for the whole retry time, the records that it has not
+    committed go to the error zone as ``delivery_failed``. Their files are on record there, so the
+    raw zone skips them once it is back. If the error zone fails too, the job ends and loses nothing.
     """
 
     def __init__(
         self,
         messages: DataFrame,
-        source_path: str,
         into: delivery.Zones,
         buffering: Buffering = Buffering(),
+        sleep: Callable[[float], None] = time.sleep,
     ):
-        self.spark, self.source_path = messages.sparkSession, source_path
-        self.into, self.buffering = into, buffering
+        self.spark, self.into, self.buffering, self.sleep = messages.sparkSession, into, buffering, sleep
         self.checked = transform.check_payloads(
             messages.withColumn("source_file", F.col("_metadata.file_path"))
         )
 
-    def run(self, stop: threading.Event, clock: Callable[[], float] = time.monotonic) -> int:
-        """Deliver until ``stop`` is set, then flush what is left. Returns the number of flushes."""
-        flushed_bytes, waiting_since, flushes = 0, None, 0
-        while not stop.is_set():
-            arrived = files.total_bytes(self.spark, self.source_path)
-            if arrived != flushed_bytes:
-                waiting_since = clock() if waiting_since is None else waiting_since
-                is_full = arrived - flushed_bytes >= self.buffering.size_bytes
-                if is_full or clock() - waiting_since >= self.buffering.interval_seconds:
-                    self.flush()
-                    flushed_bytes, waiting_since, flushes = arrived, None, flushes + 1
-            stop.wait(self.buffering.poll_seconds)
+    def run(self, stop: threading.Event, clock: Callable[[], float] = time.monotonic) -> list[str]:
+        """Deliver until ``stop`` is set, then flush what is left. Returns what caused each flush."""
+        interval, causes = self.buffering.interval_seconds, []
+        last, pause = clock(), interval
+        while not stop.wait(max(last + pause - clock(), 0)):
+            causes.append(SIZE if pause < interval else TIME)
+            started, flushed = clock(), self.flush()
+            until_full = (started - last) * self.buffering.size_bytes / flushed if flushed else interval
+            last, pause = started, min(until_full, interval)
         self.flush()
-        return flushes + 1
+        return [*causes, SHUTDOWN]
 
-    def flush(self) -> None:
-        """Deliver everything that has arrived."""
-        if self._land():
-            runner.run(delivery.bad_writer(self.checked, self.into))
-        else:
+    def flush(self) -> int:
+        """Deliver everything that has arrived, and return the bytes of its payloads."""
+        checked = self.checked
+        if not self._land():
             log.error("The raw zone is still failing; the waiting records go to the error zone")
-            error_type = F.coalesce("error_type", F.lit(DELIVERY_FAILED))
-            runner.run(delivery.bad_writer(self.checked.withColumn("error_type", error_type), self.into))
+            failed = F.when(F.isnull("landed_file"), DELIVERY_FAILED)
+            marked = checked.join(
+                self._landed_files(), _plain_path("source_file") == F.col("landed_file"), "left"
+            )
+            checked = marked.withColumn(
+                "error_type", F.coalesce("error_type", failed)
+            ).select(*checked.columns)
+        measured = checked.observe("payloads", F.sum(F.octet_length("payload")).alias("bytes"))
+        (query,) = runner.run(delivery.bad_writer(measured, self.into))
+        batches = [progress.observedMetrics.get("payloads") for progress in query.recentProgress]
+        return sum(batch["bytes"] or 0 for batch in batches if batch)
+
+    def _landed_files(self) -> DataFrame:
+        """The source files of the batches that the raw zone's query has committed."""
+        progress = f"{self.into.checkpoint}/raw"
+        committed = max(map(int, files.child_names(self.spark, f"{progress}/commits")), default=-1)
+        logs = [f"{progress}/sources/0"] if committed >= 0 else []
+        entries = self.spark.read.schema("path STRING, batchId BIGINT").json(logs)
+        landed = entries.where(F.col("batchId") <= committed).select(_plain_path("path").alias("landed_file"))
+        return scratch.lookup_table(landed.distinct(), "landed-files")
 
     def _land(self) -> bool:
         """Write the good records, pausing ever longer between tries; false once time is up."""
-        pause, deadline = self.buffering.poll_seconds, None
+        pause, deadline = self.buffering.first_pause_seconds, None
         while True:
             try:
                 runner.run(delivery.good_writer(self._not_diverted(), "arrived_at", self.into))
@@ -94,7 +113,7 @@ class BufferedDelivery:
                 if left <= 0:
                     return False
                 log.warning("Writing to the raw zone failed and will be tried again: %s", error)
-                time.sleep(min(pause, left))
+                self.sleep(min(pause, left))
                 pause *= 2
 
     def _not_diverted(self) -> DataFrame:
@@ -102,15 +121,4 @@ class BufferedDelivery:
             return self.checked
         failed = zones.read_errors(self.spark, self.into.errors, "error_type STRING, source_file STRING")
         diverted = failed.where(F.col("error_type") == DELIVERY_FAILED).select("source_file").distinct()
-        # Once its size is known, a short list is broadcast and the stream is not shuffled.
-        return self.checked.join(scratch.materialize(diverted, "diverted"), "source_file", "anti")
-
-
-def continuous_buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both zones, per folder, after the running delivery is shut down on ``stream_messages``."""
-    into = delivery.Zones.under(scratch.new_folder(spark, "delivery"))
-    messages = stream_table(spark, data_dir, "stream_messages")
-    shut_down = threading.Event()
-    shut_down.set()
-    BufferedDelivery(messages, table_path(data_dir, "stream_messages"), into).run(shut_down)
-    return delivery.zone_contents(spark, into)
+        return self.checked.join(scratch.lookup_table(diverted, "diverted"), "source_file", "anti")

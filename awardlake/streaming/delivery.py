@@ -1,7 +1,8 @@
 """Delivery: records from a stream land in the raw zone, and the rest in the error zone.
 
-Each zone is written by its own stateless query, without a shuffle. A file sink commits a batch
-once, so a restart or a lost executor neither loses nor repeats a record.
+Each zone is written by its own stateless query. A file sink commits a batch once, so a restart or a
+lost executor neither loses nor repeats a record. Each batch is rebalanced, so a folder gains files
+by its bytes and not by the number of tasks, and a busy date is written by many.
 """
 
 from dataclasses import dataclass
@@ -32,8 +33,8 @@ class Zones:
 
 
 def _file_writer(rows: DataFrame, file_format: str, folder_column: str, path: str, checkpoint: str):
-    zones.require_stream_folder(rows.sparkSession, path)
-    writer = rows.writeStream.format(file_format).partitionBy(folder_column)
+    zones.claim_stream_folder(rows.sparkSession, path, checkpoint)
+    writer = rows.hint("rebalance", folder_column).writeStream.format(file_format).partitionBy(folder_column)
     return writer.options(path=path, checkpointLocation=checkpoint)
 
 
@@ -68,10 +69,12 @@ def deliver_messages(messages: DataFrame, into: Zones, interval: str | None = No
     runner.run(*message_writers(messages, into), interval=interval)
 
 
-def deliver_requests(requests: DataFrame, into: Zones, interval: str | None = None) -> None:
-    """Deliver the base64 records of transform requests, under the date of their call."""
+def deliver_requests(
+    requests: DataFrame, into: Zones, interval: str | None = None, clock: str = "invoked_at"
+) -> None:
+    """Deliver the base64 records of transform requests, by default under the date of their call."""
     checked = transform.check_data(transform.request_records(requests))
-    writers = good_writer(checked, "invoked_at", into), bad_writer(checked.drop("payload"), into)
+    writers = good_writer(checked, clock, into), bad_writer(checked.drop("payload"), into)
     runner.run(*writers, interval=interval)
 
 

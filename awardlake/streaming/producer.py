@@ -11,11 +11,13 @@ from awardlake.sources import message_folder, zones
 from awardlake.streaming import runner
 
 
-def message_writer(source_files: DataFrame, stream_path: str, checkpoint: str) -> DataStreamWriter:
+def message_writer(
+    source_files: DataFrame, stream_path: str, checkpoint: str, at_file_time: bool = False
+) -> DataStreamWriter:
     """Appends the files' records to the message folder, and a notice for each unreadable file."""
-    zones.require_stream_folder(source_files.sparkSession, stream_path)
+    zones.claim_stream_folder(source_files.sparkSession, stream_path, checkpoint)
     return (
-        publishing.messages_and_notices(source_files)
+        publishing.messages_and_notices(source_files, at_file_time)
         .writeStream.format("parquet")
         .partitionBy(message_folder.TOPIC)
         .options(path=stream_path, checkpointLocation=checkpoint)
@@ -23,11 +25,15 @@ def message_writer(source_files: DataFrame, stream_path: str, checkpoint: str) -
 
 
 def publish_arriving_files(
-    source_files: DataFrame, stream_path: str, checkpoint: str, interval: str | None = None
+    source_files: DataFrame,
+    stream_path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    at_file_time: bool = False,
 ) -> message_folder.Published:
     """Publish the files not yet published, and with an ``interval`` keep watching for more."""
     started = datetime.now(timezone.utc).replace(tzinfo=None)
-    runner.run(message_writer(source_files, stream_path, checkpoint), interval=interval)
+    runner.run(message_writer(source_files, stream_path, checkpoint, at_file_time), interval=interval)
     published = message_folder.count_since(source_files.sparkSession, stream_path, started)
     published.report(stream_path)
     return published

@@ -1,40 +1,63 @@
 """Taking redelivered messages out of the stream before they land and count twice."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from awardlake.sources import scratch, zones
-from awardlake.sources.tables import stream_table
-from awardlake.streaming import runner
+from awardlake.operators import buffering
+from awardlake.sources import files, scratch, zones
+from awardlake.sources.tables import file_stream, stream_table
+from awardlake.streaming import delivery, runner
+
+# The most tasks over which the copies of one message are spread.
+_SALTS = 256
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
     """Each ``sequence_number`` once, however late its copies come.
 
-    That rules out a watermark, so the state holds one number per message. Spark's streaming
-    deduplication does nothing before its shuffle, and a message stuck in a resend loop would
-    swamp one task; copies within an Arrow batch are therefore dropped first.
+    That rules out a watermark, so the state holds every number. Spark's streaming deduplication
+    does nothing before its shuffle, and a message stuck in a resend loop would swamp one task. So
+    copies are first thinned under a salt, which leaves a few of them for the second step.
     """
-
-    def drop_nearby_copies(batches):
-        for batch in batches:
-            numbers = batch.column("sequence_number").to_numpy()
-            _, firsts = np.unique(numbers, return_index=True)
-            yield batch.take(np.sort(firsts))
-
-    thinned = messages.mapInArrow(drop_nearby_copies, messages.schema)
-    return thinned.dropDuplicates(["sequence_number"])
+    salted = messages.withColumn("salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates(["sequence_number", "salt"]).drop("salt").dropDuplicates(["sequence_number"])
 
 
 def forward_once(messages: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> None:
     """Append the first delivery of every message to ``path``, from which delivery can read."""
     spark = messages.sparkSession
-    zones.require_stream_folder(spark, path)
+    zones.claim_stream_folder(spark, path, checkpoint)
     writer = without_redeliveries(messages).writeStream.format("parquet")
     with runner.large_state(spark):
         runner.run(writer.options(path=path, checkpointLocation=checkpoint), interval=interval)
 
 
+def deliver_numbered(messages: DataFrame, root: str) -> DataFrame:
+    """Drop redeliveries, pack the new messages into requests, transform them and land them.
+
+    The zones and all progress are kept under ``root``. Returns every message sent so far, with the
+    ``batch_number`` of its request within its minute and run.
+    """
+    spark, distinct_path, requests_path = messages.sparkSession, f"{root}/distinct", f"{root}/requests"
+    forward_once(messages, distinct_path, f"{root}/checkpoint/distinct")
+    distinct = spark.read.schema(messages.schema).parquet(distinct_path)
+
+    def requested() -> DataFrame:
+        listed = spark.read.parquet(requests_path).select(
+            "batch_number", F.explode("records.record_id").alias("id")
+        )
+        return listed.select(F.col("id").cast("long").alias("sequence_number"), "batch_number")
+
+    has_requests = files.child_names(spark, requests_path)
+    requests = buffering.pack_requests(
+        distinct.join(requested(), "sequence_number", "anti") if has_requests else distinct
+    )
+    requests.write.mode("append").parquet(requests_path)
+    waiting = file_stream(spark).schema(requests.schema).parquet(requests_path)
+    delivery.deliver_requests(waiting, delivery.Zones.under(root), clock="arrived_at")
+    return distinct.join(requested(), "sequence_number")
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """``stream_messages`` with every message exactly once."""
     root = scratch.new_folder(spark, "distinct-messages")

@@ -31,7 +31,7 @@ def start(writer: DataStreamWriter, interval: str | None = None) -> StreamingQue
     return writer.trigger(**trigger).start()
 
 
-def run(*writers: DataStreamWriter, interval: str | None = None) -> None:
+def run(*writers: DataStreamWriter, interval: str | None = None) -> list[StreamingQuery]:
     """Run queries side by side to their end. If one fails, stop the others and raise its error."""
     queries = []
     try:
@@ -43,3 +43,4 @@ def run(*writers: DataStreamWriter, interval: str | None = None) -> None:
     finally:
         for query in queries:
             query.stop()
+    return queries

@@ -10,12 +10,13 @@ from awardlake.plans import (
     loading,
     producer,
     requests,
+    retention,
     summary_jobs,
 )
 from awardlake.plans import duckdb_sql as plans_sql
 from awardlake.reports import awards, identity, quality, raw_zone, traffic
 from awardlake.reports import duckdb_sql as reports_sql
-from awardlake.streaming import buffered, delivery, live_summaries, monitors, redeliveries
+from awardlake.streaming import delivery, live_summaries, monitors, redeliveries
 from awardlake.streaming import duckdb_sql as streaming_sql
 from tests.support import assert_matches_sql
 
@@ -44,9 +45,11 @@ CASES = {
     incremental.refresh_touched_year_partitions: plans_sql.REFRESHED_YEARS,
     columnar.export_laureates_by_country: plans_sql.COUNTRY_PARTITIONS,
     lake.lake_end_to_end: plans_sql.FILE_SUMMARIES,
+    lake.lake_from_all_loaders: plans_sql.ALL_LOADERS_GENDER_SUMMARY,
+    retention.maintain_raw_table_partitions: plans_sql.RETAINED_DATES,
+    summary_jobs.rerun_summaries_after_correction: plans_sql.CORRECTED_PARTITIONS,
     lake.stage_record_counts: plans_sql.STAGE_COUNTS,
     delivery.deliver_stream_to_raw_zone: streaming_sql.DELIVERED_MESSAGES,
-    buffered.continuous_buffered_delivery: streaming_sql.ZONE_CONTENTS,
     delivery.quarantine_failed_records: streaming_sql.QUARANTINED_RECORDS,
     live_summaries.stream_decade_counts: streaming_sql.DECADE_COUNTS,
     live_summaries.stream_current_awards: streaming_sql.CURRENT_AWARDS,

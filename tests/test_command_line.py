@@ -2,13 +2,14 @@
 
 import json
 import re
+import uuid
 from pathlib import Path
 
 import pytest
 
 from awardlake import cli
 from awardlake.sources import catalog, zones
-from tests.support import bag
+from tests.support import bag, data_files
 
 RECORDS = [
     {"Year": 1903, "Category": "Physics", "Sex": "Female", "Birth Country": "X", "New": [1]},
@@ -48,7 +49,7 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, run):
     database = catalog.new_database(spark)
     run("publish --input ./input --stream ./stream")
     run("deliver --stream ./stream --raw ./raw --errors ./errors --checkpoint ./progress")
-    run("backfill --input ./input --raw ./backlog")
+    run("backfill --input ./input --raw ./backlog --progress ./backfill")
     run("compact --raw ./backlog --output ./compacted")
     run(f"crawl-raw --raw ./raw ./compacted --database {database} --table awards --profile ./profile")
     run(f"summarize decade --database {database} --table awards --output-path ./out/laureates_by_decadal")
@@ -74,6 +75,16 @@ def test_a_live_table_follows_the_published_messages(tmp_path, run, capsys):
         assert re.findall("first guess|corrected", shown) == [sex]
 
 
+def test_numbered_messages_land_once_however_often_they_are_sent(spark, tmp_path, run):
+    run("publish --numbered --input ./input --stream ./stream")
+    for _ in range(2):
+        run("deliver-numbered --stream ./stream --root ./lake")
+        (sent,) = [file for file in data_files(tmp_path / "stream") if not file.name.startswith("again")]
+        sent.with_name(f"again-{uuid.uuid4()}.parquet").write_bytes(sent.read_bytes())
+    lines = zones.read_lines(spark, str(tmp_path / "lake" / "raw")).collect()
+    assert sorted(row.line for row in lines) == sorted(map(json.dumps, RECORDS))
+
+
 def test_a_query_can_write_its_result(spark, tmp_path, odd_dir, run):
     run(f"query year_to_decade --data-dir {odd_dir} --output ./years")
     assert spark.read.parquet(str(tmp_path / "years")).where("year = '1919.9'").first().decade == "1910"

@@ -6,7 +6,6 @@ The corrupted records here are made up for the tests.
 import itertools
 import json
 import threading
-import time
 from collections import Counter
 from datetime import timezone
 
@@ -15,16 +14,20 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from awardlake.operators.publishing import messages_and_notices
+from awardlake.operators.summaries import GENDER
 from awardlake.plans import loading, producer
-from awardlake.sources import broker, message_folder, zones
+from awardlake.plans.lake import Lake, read_summary, run_lake
+from awardlake.sources import broker, catalog, message_folder, tables, zones
 from awardlake.sources.drop_folder import watch_source_files
-from awardlake.sources.tables import read_table, stream_table, table_path
-from awardlake.streaming import buffered, delivery, redeliveries
+from awardlake.sources.tables import read_table, stream_table
+from awardlake.streaming import buffered, delivery, redeliveries, runner
 from awardlake.streaming.producer import publish_arriving_files
 from tests import support
 from tests.odd_tables import GOOD, TIMES
 from tests.support import add_file, b64, bag
 
+FAILURE = ("id", "transform-failed", 1, TIMES[1], TIMES[1], "timed out", b64('{"Year": 1904}'))
+
 
 def message(number: int, payload: str | None = None) -> tuple:
     return number, "key", TIMES[number % 2], payload or json.dumps({"Number": number})
@@ -50,9 +53,9 @@ def messages(spark, tmp_path):
     return stream_table(spark, str(tmp_path), "stream_messages")
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-def test_every_record_is_published_whole(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("fixture", ["data_dir", "odd_dir", "empty_dir"])
+def test_every_record_is_published_whole(spark, request, fixture):
+    folder = request.getfixturevalue(fixture)
     expected = []
     for file in support.table_rows(folder, "source_files"):
         for position, text in support.file_records(file["content"]):
@@ -68,11 +71,14 @@ def test_unreadable_files_are_reported_and_stop_nothing(spark, tmp_path):
     (drop / "nested" / "good.json").write_text(f"[{GOOD[0]}, 1, {GOOD[7]}]", encoding="utf-8")
     (drop / "object.json").write_text(GOOD[0])
     (drop / "latin.json").write_bytes('[{"Full Name": "é"}]'.encode("latin-1"))
+    (drop / "nested" / "empty.json").touch()
+    (drop / "_hidden.json").write_text(f"[{GOOD[0]}]")
 
-    assert producer.publish(spark, str(drop), stream) == (2, 2)
+    assert producer.publish(spark, str(drop), stream) == (2, 4)
     unreadable = message_folder.read_unreadable_files(spark, stream)
     names = unreadable.select(F.substring_index("file_path", "/", -1), "status")
-    assert bag(names) == bag([("object.json", "not_array"), ("latin.json", "bad_json")])
+    skipped = [("empty.json", "bad_json"), ("_hidden.json", "hidden_name")]
+    assert bag(names) == bag([("object.json", "not_array"), ("latin.json", "bad_json"), *skipped])
 
 
 def test_a_watched_file_is_published_once(spark, tmp_path):
@@ -153,6 +159,46 @@ def test_a_folder_has_one_kind_of_writer(spark, tmp_path, messages, into):
     with pytest.raises(ValueError, match="already holds files"):
         delivery.deliver_messages(messages, other)
 
+    failures = support.frame(spark, "failed_records", [FAILURE])
+    with pytest.raises(ValueError, match="stream with the checkpoint"):
+        loading.replay(failures, into.raw, str(tmp_path / "rest"), str(tmp_path / "replay"))
+
+
+def test_all_loaders_add_to_one_lake_and_only_changed_dates_are_read(spark, tmp_path):
+    def refreshed_total() -> tuple[list[str], int]:
+        changed = run_lake(spark, str(tmp_path / "input"), lake, database, at_file_time=True)
+        return changed, read_summary(spark, database, GENDER).agg(F.sum("total_laureates")).first()[0]
+
+    lake, database = Lake(str(tmp_path / "lake")), catalog.new_database(spark)
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input" / "first.json").write_text('[{"Year": 1901}, {"Year": 1902}]')
+    assert refreshed_total()[1] == 2
+
+    # Were the delivered date read again, these bytes would count as no record.
+    (delivered,) = support.data_files(tmp_path / "lake" / "raw")
+    delivered.write_bytes(b"x" * delivered.stat().st_size)
+    backlog = support.frame(spark, "source_files", [("old", TIMES[0], '[{"Year": 1903}]')])
+    replayed, progress = lake.loader("replay")
+    for run, changed in (("first", ["2025-03-08", "2025-03-09"]), ("second", [])):
+        loading.backfill(backlog, *lake.loader("backfill"))
+        loading.replay(
+            support.frame(spark, "failed_records", [FAILURE]), replayed, str(tmp_path / run), progress
+        )
+        assert refreshed_total() == (changed, 4)
+
+
+def test_a_backlog_drains_in_batches_and_files_follow_bytes(spark, tmp_path, into, monkeypatch):
+    for start in range(0, 800, 100):
+        add_file(tmp_path, "stream_messages", map(message, range(start, start + 100)))
+    delivery.deliver_messages(stream_table(spark, str(tmp_path), "stream_messages"), into)
+    assert len(support.data_files(tmp_path / "lake" / "raw")) == 2
+
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    bounded = delivery.Zones.under(str(tmp_path / "bounded"))
+    delivery.deliver_messages(stream_table(spark, str(tmp_path), "stream_messages"), bounded)
+    assert len(list((tmp_path / "bounded" / "checkpoint" / "raw" / "commits").glob("[0-9]"))) == 8
+    assert landed(spark, bounded.raw) == landed(spark, into.raw) == Counter(range(800))
+
 
 def test_good_and_quarantined_records_add_up(spark, odd_dir, into):
     delivery.deliver_requests(stream_table(spark, odd_dir, "transform_requests"), into)
@@ -161,51 +207,58 @@ def test_good_and_quarantined_records_add_up(spark, odd_dir, into):
     assert good and bad and good + bad == elements.count()
 
 
-class Polls(threading.Event):
-    """A stop signal that comes after some polls, each of which takes 25 seconds on its clock."""
+class Waits(threading.Event):
+    """A stop signal that comes at the third wait. Waits pass at once, on a clock of their own."""
 
-    def __init__(self, count: int):
+    def __init__(self):
         super().__init__()
-        self.count, self.done = count, 0
+        self.seconds = []
 
     def clock(self) -> float:
-        return 25.0 * self.done
+        return sum(self.seconds)
 
     def wait(self, timeout=None):
-        self.done += 1
-        if self.done == self.count:
-            self.set()
+        self.seconds.append(timeout)
+        return len(self.seconds) == 3
 
 
-@pytest.mark.parametrize(
-    ("size_bytes", "polls", "flushes"),
-    [(10**6, 3, 0), (10**6, 9, 1), (100, 1, 1)],
-    ids=["neither limit", "time limit", "size limit"],
-)
-def test_the_buffer_is_flushed_by_size_or_time(spark, tmp_path, messages, into, size_bytes, polls, flushes):
-    add_file(tmp_path, "stream_messages", [message(1)])
-    source, stop = table_path(str(tmp_path), "stream_messages"), Polls(polls)
-    job = buffered.BufferedDelivery(messages, source, into, buffered.Buffering(size_bytes=size_bytes))
-    at_shutdown = 1
-    assert job.run(stop, stop.clock) == flushes + at_shutdown
+@pytest.mark.parametrize(("size_bytes", "cause", "seconds"), [(10**6, "time", 60), (50, "size", 30)])
+def test_the_buffer_is_flushed_by_size_or_time(spark, tmp_path, messages, into, size_bytes, cause, seconds):
+    add_file(tmp_path, "stream_messages", [message(1, '{"Number": 1}'.ljust(100))])
+    stop, job = Waits(), buffered.BufferedDelivery(messages, into, buffered.Buffering(size_bytes=size_bytes))
+    assert job.run(stop, stop.clock) == ["time", cause, "shutdown"]
+    assert stop.seconds == [60, seconds, 60]
     assert landed(spark, into.raw) == {1: 1}
 
 
-def test_a_short_outage_is_outlasted(spark, tmp_path, messages, into, monkeypatch):
+def test_a_short_outage_is_outlasted(spark, tmp_path, messages, into):
     blocker, pauses = tmp_path / "lake" / "raw", itertools.count(1)
     blocker.parent.mkdir()
     blocker.touch()
-    monkeypatch.setattr(time, "sleep", lambda _: next(pauses) == 2 and blocker.unlink())
     add_file(tmp_path, "stream_messages", [message(1)])
-    buffered.BufferedDelivery(messages, str(tmp_path), into).flush()
+    buffered.BufferedDelivery(messages, into, sleep=lambda _: next(pauses) == 2 and blocker.unlink()).flush()
     assert (landed(spark, into.raw), failed(spark, into.errors)) == ({1: 1}, {})
 
 
+def test_what_landed_just_before_a_stop_is_not_diverted_by_an_outage(spark, tmp_path, messages, into):
+    job = buffered.BufferedDelivery(messages, into, buffered.Buffering(retry_seconds=0))
+    add_file(tmp_path, "stream_messages", [message(1)])
+    runner.run(delivery.good_writer(job.checked, "arrived_at", into))
+    blocker = tmp_path / "lake" / "raw" / "processing_date=2025-03-08"
+    blocker.touch()
+    add_file(tmp_path, "stream_messages", [message(2)])
+    job.flush()
+    blocker.unlink()
+    job.flush()
+    assert landed(spark, into.raw) == {1: 1}
+    assert failed(spark, into.errors) == bag([("delivery_failed", message(2)[3])])
+
+
 def test_a_long_outage_diverts_records_and_a_replay_lands_them_once(spark, tmp_path, messages, into):
     blocker = tmp_path / "lake" / "raw"
     blocker.parent.mkdir()
     blocker.touch()
-    job = buffered.BufferedDelivery(messages, str(tmp_path), into, buffered.Buffering(retry_seconds=0))
+    job = buffered.BufferedDelivery(messages, into, buffered.Buffering(retry_seconds=0))
     add_file(tmp_path, "stream_messages", [message(1), message(2, "{bad")])
     job.flush()
     blocker.unlink()
@@ -233,5 +286,7 @@ def test_a_retried_record_lands_once_under_its_first_date(spark, tmp_path):
         ("later", TIMES[1], [element("a", 1), element(None, 2)]),
         ("sooner", TIMES[0], [element("a", 3), element(None, 2)]),
     ]
-    loading.land_once(support.frame(spark, "transform_requests", calls), str(tmp_path / "raw"))
+    loading.land_once(
+        support.frame(spark, "transform_requests", calls), str(tmp_path / "raw"), str(tmp_path / "progress")
+    )
     assert landed(spark, str(tmp_path / "raw")) == {3: 1, 2: 2}

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from awardlake.operators import discovery
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER, SUMMARIES, Summary
-from awardlake.plans import columnar, compaction, crawler, incremental, summary_jobs
+from awardlake.plans import columnar, compaction, crawler, incremental, retention, summary_jobs
 from awardlake.reports import quality
 from awardlake.sources import catalog, datasets, scratch, settings, upsert_table, zones
 from awardlake.sources.tables import read_table
@@ -52,7 +52,9 @@ def test_a_summary_job_reads_any_spelling_and_writes_sorted_snappy(spark, tmp_pa
             summary_jobs.summarize_table(spark, summary, database, "awards", str(tmp_path / summary.table))
 
     assert "Wrote 3 rows of laureates_by_country" in caplog.text
-    for folder in ("laureates_by_country/birth_country=X", "laureates_by_decadal/decade=1900"):
+    for folder in (
+        "laureates_by_country/run-000001/birth_country=X", "laureates_by_decadal/run-000001/decade=1900"
+    ):
         (file,) = map(pq.ParquetFile, data_files(tmp_path / folder))
         assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
         written = file.read(["category", "total_laureates"]).to_pydict()
@@ -76,12 +78,26 @@ def test_summaries_halt_at_a_failure_and_a_rerun_doubles_nothing(spark, tmp_path
     assert [output.read(spark).agg(F.sum("total_laureates")).first()[0] for output in written] == [2, 2, 2]
 
 
-def test_other_files_in_an_output_folder_are_reported_and_kept(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
-    groups = COUNTRY.count(support.frame(spark, "laureates", [laureate(birth_country="X")]))
-    with pytest.raises(datasets.StalePartitionsError, match="notes.txt"):
-        datasets.replace_dataset(groups, str(tmp_path), COUNTRY.keys)
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+def test_a_rerun_replaces_all_partitions_and_a_failed_one_none(spark, tmp_path):
+    def rerun(*countries: str, mode: str = "overwrite", check: str = "true") -> list[str]:
+        rows = support.frame(spark, "laureates", [laureate(birth_country=name) for name in countries])
+        summary_jobs.write_summary(COUNTRY, COUNTRY.count(rows).where(check), path, mode)
+        return registered()
+
+    def registered() -> list[str]:
+        crawler.crawl_processed_zone(spark, str(tmp_path), database)
+        return sorted(row.birth_country for row in spark.table(f"{database}.countries_restored").collect())
+
+    path, database, long_name = str(tmp_path / "countries"), catalog.new_database(spark), "é" * 150
+    assert rerun("X", long_name) == ["X", long_name]
+    (tmp_path / "countries" / "notes.txt").write_text("mine")
+    assert rerun("X") == ["X"]
+    with pytest.raises(Exception, match="disk full"):
+        rerun("Z", check="IF(total_laureates > 0, raise_error('disk full'), true)")
+    assert (datasets.is_complete(spark, path), registered()) == (False, ["X"])
+    assert rerun("X", "Y", mode="append") == ["X", "X", "Y"]
+    assert (rerun(), datasets.is_complete(spark, path)) == ([], True)
+    assert (tmp_path / "countries" / "notes.txt").read_text() == "mine"
 
 
 def test_a_day_is_merged_once_and_rewrites_only_its_partitions(spark, tmp_path):
@@ -138,8 +154,28 @@ def test_a_recrawl_adds_partitions_and_keeps_old_rows_readable(spark, tmp_path):
     zones.append_lines(lines_of(spark, march_02=['{"Size": "big", "Place": {"Floor": [1]}}']), raw)
     crawl.crawl(since="2025-03-02")
     table = spark.sql(f"SELECT Year, Size, Place.Floor[0], processing_date FROM {database}.laureates")
-    assert bag(table) == bag([("1e3", "1", None, "2025-03-01"), (None, "big", 1, "2025-03-02")])
+    assert bag(table) == bag([(1000.0, "1", None, "2025-03-01"), (None, "big", 1, "2025-03-02")])
     assert spark.sql(f"SHOW PARTITIONS {database}.laureates_lines").count() == 2
+    assert bag(crawler.known_fields(spark, database, "laureates").select("year")) == bag([("1e3",), (None,)])
+
+
+def test_a_crawled_table_agrees_with_its_report_and_with_its_lines(spark, tmp_path):
+    written = [
+        '{"Year": 1903, "Birth Country": "X", "Category": "A"}', '{"birth country": "Y", "category": "B"}'
+    ]
+    raw, database, lines = str(tmp_path / "raw"), catalog.new_database(spark), lines_of(
+        spark, march_01=written
+    )
+    zones.append_lines(lines, raw)
+    crawl = crawler.RawCrawler(spark, [raw], database, "laureates", str(tmp_path / "profile"))
+    reported = crawl.crawl().orderBy("is_partition", "column_name").select(
+        "column_name", "data_type"
+    ).collect()
+    assert [(name.removesuffix("_2"), kind) for name, kind in spark.table(crawl.name).dtypes] == reported
+
+    from_table = summary_jobs.summarize_table(spark, COUNTRY, database, "laureates", str(tmp_path / "out"))
+    from_lines = summary_jobs.summarize_raw_lines(lines, str(tmp_path / "direct"))[2]
+    assert bag(from_table.read(spark)) == bag(from_lines.read(spark)) == bag([("X", "A", 1), ("Y", "B", 1)])
 
 
 def test_the_last_week_reads_only_its_partitions(spark, tmp_path):
@@ -152,20 +188,40 @@ def test_the_last_week_reads_only_its_partitions(spark, tmp_path):
     assert bag(recent) == bag([("2025-03-02", "Physics", 1), ("2025-03-08", "Physics", 2)])
 
 
-def test_fields_beyond_the_widest_table_can_still_be_read(spark, tmp_path, monkeypatch):
-    lines = lines_of(spark, march_01=['{"rare": 7, "b": {"x": {"deep": 1, "deeper": 2}}}', '{"b": {}}'])
-    lines = lines.selectExpr("*", "'file' AS file_name", "1 AS line_number")
-    database = catalog.new_database(spark)
-
-    monkeypatch.setattr(discovery, "MAX_FIELDS", 4)
-    table = columnar.convert_all_fields(lines, str(tmp_path / "deep"), database, "deep")
-    assert table.dtypes[3:] == [("b", "struct<x:variant>"), ("rare", "bigint")]
-    assert bag(table.selectExpr("variant_get(b.x, '$.deeper', 'int')")) == bag([(2,), (None,)])
-
-    monkeypatch.setattr(discovery, "MAX_FIELDS", 1)
-    table = columnar.convert_all_fields(lines, str(tmp_path / "wide"), database, "wide")
-    assert table.columns[3:] == ["b", "all_fields"]
-    assert bag(table.selectExpr("CAST(all_fields['rare'] AS INT)")) == bag([(7,), (None,)])
+def test_every_key_and_level_gets_a_type(spark):
+    deep = '{"a": ' * 20 + "1" + "}" * 20
+    wide = json.dumps({f"key{number}": number for number in range(10_001)})
+    profile = discovery.profile_paths(lines_of(spark, march_01=[deep, wide]), integers=True)
+    schema = discovery.record_schema(discovery.path_types(profile))
+    assert schema.pop("a") == "struct<`a`: " * 19 + "bigint" + ">" * 19
+    assert schema == dict.fromkeys(json.loads(wide), "bigint")
+    assert support.plan_of(profile, "simple").count("Scan") == 1
+
+
+def test_a_large_raw_file_is_read_by_several_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    folder = tmp_path / "raw" / "processing_date=2025-03-01"
+    folder.mkdir(parents=True)
+    (folder / "large.json").write_text("".join(f'{{"Number": {number}}}\n' for number in range(1, 5001)))
+    with settings.preferring(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert zones.read_placed_lines(spark, str(folder.parent)).select("block").distinct().count() > 5
+        lines = columnar.read_numbered_lines(spark, str(folder.parent)).collect()
+    assert sorted((row.line_number, json.loads(row.line)["Number"]) for row in lines) == [
+        (n, n) for n in range(1, 5001)
+    ]
+
+
+def test_expired_dates_move_to_the_archive_and_the_rest_stay_in_place(spark, tmp_path):
+    table = retention.RawTable(spark, str(tmp_path / "raw"), catalog.new_database(spark), "laureates")
+    zones.append_lines(lines_of(spark, march_01=GOOD[:2], march_02=GOOD[:1]), table.path)
+    table.register()
+    expired, retained = ((file, file.read_bytes()) for file in data_files(tmp_path / "raw"))
+    zones.append_lines(lines_of(spark, march_03=['{"Brand New": 1}']), table.path)
+    for _ in range(2):
+        table.update(2, str(tmp_path / "archive"))
+        assert table.dates() == ["2025-03-02", "2025-03-03"]
+        assert [file.read_bytes() for file in data_files(tmp_path / "archive")] == [expired[1]]
+        assert (expired[0].exists(), retained[0].read_bytes()) == (False, retained[1])
+        assert bag(spark.table(table.name).select("Brand New")) == bag([(None,), ("1",)])
 
 
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
