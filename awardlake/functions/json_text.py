@@ -5,9 +5,8 @@ and the spelling of numbers survive. Every function here takes the SQL of an exp
 returns SQL. That way one definition serves a DataFrame, a lambda over an array and a view stored
 in the catalog.
 
-*Strict* JSON is exactly one RFC 8259 value, with no key twice in any object. Spark's parser adds
-its own limits: 1,000 levels of nesting, 128 MiB for one value, 20 million characters for a string,
-50,000 for a key and 1,000 for a number.
+*Strict* JSON is exactly one RFC 8259 value, with no key twice in any object. The checks here
+also refuse what is too deep or too long for Spark's parser; ``oversized_json`` takes that up.
 """
 
 from awardlake.functions.quoting import literal
@@ -79,7 +78,9 @@ def field_text(text: str, record: str, key: str) -> str:
     value = f"{record}[{key}]"
     parsed = f"CAST({value} AS STRING)"
     kept_types = f"'STRING', 'VOID', 'BOOLEAN', IF({parsed} = '0', '', 'BIGINT')"
-    position = f"CAST(array_position(json_object_keys({text}), {key}) AS INT) - 1"
+    # A record whose keys the parser cannot list was read member by member, in written order.
+    keys = f"coalesce(json_object_keys({text}), map_keys({record}))"
+    position = f"CAST(array_position({keys}, {key}) AS INT) - 1"
     sliced = f"get(regexp_extract_all({text}, {literal(_MEMBER_VALUE)}, 1), {position})"
     written = f"coalesce({sliced}, get({walked_parts(text)}, 2 * ({position}) + 1))"
     return f"coalesce(IF(schema_of_variant({value}) NOT IN ({kept_types}), {written}, NULL), {parsed})"
@@ -99,9 +100,13 @@ def sliced_elements(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_ARRAY_ELEMENT)}, 1)"
 
 
+def tokens(text: str) -> str:
+    """All of ``text`` as strings, brackets, commas, colons and what lies between them."""
+    return f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
+
+
 def walked_parts(text: str) -> str:
     """A strict container's elements, or its keys and values in turn, as written and at any depth."""
-    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
     depth = "walk.depth + CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
     is_cut = f"walk.depth + {depth} = 1 OR walk.depth = 1 AND token IN (',', ':')"
     cuts = f"IF({is_cut}, array_append(walk.cuts, walk.size + 1), walk.cuts)"
@@ -109,4 +114,4 @@ def walked_parts(text: str) -> str:
     start = f"struct(binary({text}) AS bytes, 0 AS depth, 0 AS size, CAST(array() AS ARRAY<INT>) AS cuts)"
     part = r"btrim(string(substring(walk.bytes, cut + 1, walk.cuts[i + 1] - cut - 1)), ' \t\r\n')"
     parts = f"transform(slice(walk.cuts, 1, size(walk.cuts) - 1), (cut, i) -> {part})"
-    return f"aggregate({tokens}, {start}, (walk, token) -> {step}, walk -> {parts})"
+    return f"aggregate({tokens(text)}, {start}, (walk, token) -> {step}, walk -> {parts})"

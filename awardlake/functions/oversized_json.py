@@ -1,0 +1,138 @@
+"""JSON that is valid but more than Spark's parser takes.
+
+The parser refuses 1,000 levels of nesting, 20 million characters in a string, 50,000 in a key, 1,000
+in a number and 128 MiB in all. A refused text that comes near one of these gets a second look. It is
+restated within the limits, so the parser still decides whether it is strict, and is then read member
+by member. A member that is itself too much stays text: a string unquoted, the rest as written.
+
+As in ``json_text``, every function takes and returns SQL.
+"""
+
+from awardlake.functions import json_text
+from awardlake.functions.quoting import literal
+
+# All below the parser's limits. They choose how a text is checked, never what comes of it.
+_LEVELS = 500
+_TOKEN_BYTES = 1_000
+_STRING_BYTES = 50_000
+_TEXT_BYTES = 16 << 20
+
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _opens_with(text: str, bracket: str) -> str:
+    return rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{bracket}')"
+
+
+def _unquoted(string: str) -> str:
+    options = f"map('maxStringLen', '{2**31 - 1}')"
+    return f"get(from_json(concat('[', {string}, ']'), 'ARRAY<STRING>', {options}), 0)"
+
+
+def _may_be_oversized(text: str) -> str:
+    is_long = f"octet_length(token) > IF(startswith(token, '\"'), {_STRING_BYTES}, {_TOKEN_BYTES})"
+    return (
+        f"coalesce(octet_length({text}), 0) > {_TOKEN_BYTES} AND (octet_length({text}) > {_TEXT_BYTES} "
+        f"OR exists({json_text.tokens(text)}, token -> {is_long}) "
+        f"OR {json_text.nesting_depth(text)} > {_LEVELS})"
+    )
+
+
+def _short_tokens(text: str) -> str:
+    """The tokens, with a digest for each long string and two digits for each run in a long number."""
+    digest = f"IF(length(meant) <= {_TOKEN_BYTES}, token, concat('\"', sha2(meant, 256), '\"'))"
+    short = (
+        f"CASE WHEN octet_length(token) <= {_TOKEN_BYTES} THEN token "
+        f"WHEN startswith(token, '\"') THEN coalesce({_let('meant', _unquoted('token'), digest)}, '?') "
+        f"ELSE regexp_replace(token, {literal('([0-9]{2})[0-9]++')}, '$1') END"
+    )
+    return f"transform({json_text.tokens(text)}, token -> {short})"
+
+
+def _is_strict(text: str) -> str:
+    """Whether ``text`` is strict JSON, by parsing a shallow list that is strict exactly if it is.
+
+    Each container at a multiple of ``_LEVELS`` moves to the end of the list and leaves a 0 behind.
+    """
+
+    def cut(tier: str, start: str, lead: str) -> str:
+        return f"named_struct('tier', CAST({tier} AS INT), 'start', {start}, 'lead', '{lead}')"
+
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    entered = cut(f"(walk.depth + 1) DIV {_LEVELS}", "walk.next", ",")
+    left = cut(f"walk.depth DIV {_LEVELS} - 1", "walk.next + 1", " 0 ")
+    cuts = (
+        f"CASE WHEN {opens} AND (walk.depth + 1) % {_LEVELS} = 0 THEN array_append(walk.cuts, {entered}) "
+        f"WHEN {closes} AND walk.depth % {_LEVELS} = 0 THEN array_append(walk.cuts, {left}) "
+        "ELSE walk.cuts END"
+    )
+    depth = f"walk.depth + CASE WHEN {opens} THEN 1 WHEN {closes} THEN -1 ELSE 0 END"
+    start = f"struct(0 AS depth, 0 AS lowest, 1 AS next, array({cut('0', '1', '')}) AS cuts)"
+    lowest = "least(walk.lowest, walk.depth)"
+    step = f"struct({depth} AS depth, {lowest} AS lowest, walk.next + 1 AS next, {cuts} AS cuts)"
+
+    length = "coalesce(get(walk.cuts, i + 1).start, walk.next) - cut.start"
+    stretch = f"concat(cut.lead, array_join(slice(short, cut.start, {length}), ''))"
+    stretches = f"transform(walk.cuts, (cut, i) -> struct(cut.tier, cut.start, {stretch} AS text))"
+    listed = f"array_join(array_append(array_prepend(sort_array({stretches}).text, '['), ']'), '')"
+    found = f"array_size(try_cast(try_parse_json({listed}) AS ARRAY<BOOLEAN>))"
+    finish = f"walk.depth = 0 AND walk.lowest = 0 AND {found} <=> (size(walk.cuts) + 1) DIV 2"
+    walked = f"aggregate(short, {start}, (walk, token) -> {step}, walk -> {finish})"
+    return _let("short", _short_tokens(text), walked)
+
+
+def _record(text: str) -> str:
+    """The members of strict JSON in their written order, or null if it is no object."""
+    meant = f"IF(startswith(member, '\"'), {_unquoted('member')}, member)"
+    value = f"coalesce(try_parse_json(member), try_cast({meant} AS VARIANT))"
+    keys = f"transform(filter(members, (member, i) -> i % 2 = 0), member -> {_unquoted('member')})"
+    found = f"transform(filter(members, (member, i) -> i % 2 = 1), member -> {value})"
+    record = _let("members", json_text.walked_parts(text), f"map_from_arrays({keys}, {found})")
+    return f"IF({_opens_with(text, '{')}, {record}, NULL)"
+
+
+def _records(text: str) -> str:
+    """A list of an array's records, which are parsed one by one; null if it is not strict."""
+
+    def make_up_all(elements: str) -> str:
+        rejoined = f"concat('[', array_join({elements}, ','), ']')"
+        return rf"translate({rejoined}, ' \t\r\n', '') = translate({text}, ' \t\r\n', '')"
+
+    walked = f"IF({make_up_all('sliced')}, sliced, {json_text.walked_parts(text)})"
+    elements = _let("sliced", json_text.sliced_elements(text), walked)
+    is_plain = "try_parse_json(element) IS NOT NULL AND json_array_length(concat('[', element, ']')) <=> 1"
+    are_strict = f"forall(elements, element -> {is_plain} OR {_is_strict('element')})"
+    record = f"coalesce(try_cast(try_parse_json(element) AS {json_text.RECORD_TYPE}), {_record('element')})"
+    records = f"array(transform(elements, element -> {record}))"
+    return _let("elements", elements, f"IF({make_up_all('elements')} AND {are_strict}, {records}, NULL)")
+
+
+def record_values(text: str) -> str:
+    """``json_text.values`` of a record of any size."""
+    is_strict = f"{_may_be_oversized(text)} AND {_is_strict(text)}"
+    return f"coalesce({json_text.values(text)}, IF({is_strict}, array({_record(text)}), NULL))"
+
+
+def file_values(text: str) -> str:
+    """``json_text.values`` of an array of records, all of any size."""
+    read = f"IF({_opens_with(text, '[')}, {_records(text)}, IF({_is_strict(text)}, array(NULL), NULL))"
+    parsed = json_text.values(text, f"ARRAY<{json_text.RECORD_TYPE}>")
+    return f"coalesce({parsed}, IF({_may_be_oversized(text)}, {read}, NULL))"
+
+
+def record_error(text: str) -> str:
+    """Why ``text`` is not a strict JSON object, or null if it is one. Reads no field."""
+    parses = json_text.is_single(json_text.values(text, "BOOLEAN"))
+    return (
+        f"CASE WHEN NOT ({parses} OR {_may_be_oversized(text)} AND {_is_strict(text)}) "
+        f"THEN '{json_text.BAD_JSON}' "
+        f"WHEN NOT (startswith({text}, '{{') OR {_opens_with(text, '{')}) THEN '{json_text.NOT_OBJECT}' END"
+    )
+
+
+def revised_error(text: str, error: str) -> str:
+    """``record_error``, where the column ``error`` already holds that of ``json_text``."""
+    is_strict = f"{error} = '{json_text.BAD_JSON}' AND {_may_be_oversized(text)} AND {_is_strict(text)}"
+    return f"IF({is_strict}, IF({_opens_with(text, '{')}, NULL, '{json_text.NOT_OBJECT}'), {error})"

@@ -3,7 +3,7 @@
 Like ``json_text``, these functions take and return SQL.
 """
 
-from awardlake.functions import json_text
+from awardlake.functions import json_text, oversized_json
 
 BAD_BASE64 = "bad_base64"
 BAD_UTF8 = "bad_utf8"
@@ -38,7 +38,7 @@ def decoding_error(base64: str, text: str) -> str:
 
 def data_error(base64: str, text: str) -> str:
     """The first reason why ``base64``, decoded as ``text``, is not a record; null if it is one."""
-    return f"coalesce({decoding_error(base64, text)}, {json_text.record_error(text)})"
+    return f"coalesce({decoding_error(base64, text)}, {oversized_json.record_error(text)})"
 
 
 def encoded(text: str) -> str:

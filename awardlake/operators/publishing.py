@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlake.functions import json_text
+from awardlake.functions import json_text, oversized_json
 from awardlake.functions.times import utc_now
 from awardlake.operators.groups import with_group_value, with_totals_before
 from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, with_fields
@@ -25,7 +25,7 @@ def routing_key(category: str = "category") -> Column:
 
 def with_file_records(source_files: DataFrame) -> DataFrame:
     """Add each file's ``problem``, or else its parsed ``records``: null for what is no object."""
-    array = json_text.values("content", f"ARRAY<{json_text.RECORD_TYPE}>")
+    array = oversized_json.file_values("content")
     parsed = computed_once(source_files, "parsed", f"IF(is_valid_utf8(content), {array}, NULL)")
     records = F.expr(json_text.single_value("parsed"))
     problem = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(

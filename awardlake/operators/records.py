@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from awardlake.functions import json_text
+from awardlake.functions import json_text, oversized_json
 from awardlake.functions.quoting import identifier, literal
 from awardlake.functions.text import lower_case, normalize_name, normalized_name
 
@@ -48,7 +48,7 @@ def with_record(rows: DataFrame, text: str) -> DataFrame:
     error_type = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
         record.isNull(), json_text.NOT_OBJECT
     )
-    parsed = computed_once(rows, "parsed", json_text.values(text))
+    parsed = computed_once(rows, "parsed", oversized_json.record_values(text))
     return parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed")
 
 
@@ -59,7 +59,7 @@ def only_records(rows: DataFrame, text: str) -> DataFrame:
 
 def only_records_sql(source: str, text: str) -> str:
     """``only_records`` of a query, for a view that the catalog stores."""
-    parsed = f"SELECT *, explode(array({json_text.values(text)})) AS parsed FROM ({source})"
+    parsed = f"SELECT *, explode(array({oversized_json.record_values(text)})) AS parsed FROM ({source})"
     records = f"SELECT *, {json_text.single_value('parsed')} AS {RECORD} FROM ({parsed})"
     return f"SELECT * FROM ({records}) WHERE {RECORD} IS NOT NULL"
 

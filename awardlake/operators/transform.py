@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlake.functions import json_text, transport
+from awardlake.functions import json_text, oversized_json, transport
 from awardlake.functions.times import utc_date
 from awardlake.operators.records import computed_once, only_records
 from awardlake.sources.zones import DATE
@@ -50,7 +50,9 @@ def check_payloads(messages: DataFrame) -> DataFrame:
     """Add the ``error_type`` of each plain ``payload``; null for a record."""
     json_error = F.expr(json_text.record_error("payload"))
     error_type = F.when(~F.is_valid_utf8("payload"), transport.BAD_UTF8).otherwise(json_error)
-    return computed_once(messages, "error_type", error_type)
+    # The second look is a step of its own, which leaves the first in whole-stage compiled code.
+    checked = computed_once(messages, "error_type", error_type)
+    return checked.withColumn("error_type", F.expr(oversized_json.revised_error("payload", "error_type")))
 
 
 def only_good(checked: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from awardlake.functions import json_text
+from awardlake.functions import oversized_json
 from awardlake.functions.quoting import identifier, literal
 from awardlake.operators.records import KNOWN_KEYS, column_names
 from awardlake.sources import catalog, files, scratch, zones
@@ -74,7 +74,8 @@ def maintain_raw_table_partitions(spark: SparkSession, data_dir: str) -> DataFra
     table, archive = RawTable(
         spark, f"{root}/raw", catalog.new_database(spark), "laureates"
     ), f"{root}/archive"
-    records = read_table(spark, data_dir, "raw_lines").where(F.expr(json_text.record_error("line")).isNull())
+    is_record = F.expr(oversized_json.record_error("line")).isNull()
+    records = read_table(spark, data_dir, "raw_lines").where(is_record)
     newest = records.agg(F.max(DATE)).first()[0] or ""
 
     zones.append_lines(records.where(F.col(DATE) < newest), table.path)

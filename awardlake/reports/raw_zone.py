@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from awardlake.functions import json_text
+from awardlake.functions import oversized_json
 from awardlake.functions.text import normalized_name
 from awardlake.functions.times import date_span
 from awardlake.operators import discovery
@@ -17,7 +17,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     """Files, lines, readable records and bytes per date."""
     per_file = lines.groupBy(DATE, "file_name").agg(
         F.count("*").alias("lines"),
-        F.count_if(F.expr(json_text.record_error("line")).isNull()).alias("records"),
+        F.count_if(F.expr(oversized_json.record_error("line")).isNull()).alias("records"),
         F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
     return per_file.groupBy(DATE).agg(
