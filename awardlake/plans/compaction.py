@@ -1,6 +1,6 @@
 """Rewriting the raw zone's many small files as few large ones per date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlake.operators.groups import with_totals_before
@@ -51,10 +51,18 @@ def compact(lines: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES)
     files_needed = max(most_bytes, zone_bytes // _FILES_PER_TASK) // target_bytes + 1
     tasks = max(files_needed, spark.sparkContext.defaultParallelism)
     task = F.pmod(F.expr(f"offset DIV {target_bytes}") + F.hash(DATE), F.lit(tasks)).cast("int")
-    placed.repartitionById(tasks, task).drop("offset").write.partitionBy(DATE).text(path)
+    dealt = placed.select(DATE, "line", task.alias("task")).repartitionById(tasks, "task")
+    dealt.select(DATE, _stored_line().alias("line")).write.partitionBy(DATE).text(path)
     return dates.select(DATE, "files_before")
 
 
+def _stored_line() -> Column:
+    """A file that has to begin with a line's byte-order mark gets one more, for readers to drop."""
+    is_marked = zones.starts_with_mark()
+    is_first = F.row_number().over(Window.partitionBy(DATE, "task").orderBy(is_marked)) == 1
+    return F.when(is_first & is_marked, F.concat(F.lit(zones.BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+
+
 def measure_zone(lines: DataFrame) -> DataFrame:
     """Files, lines, distinct lines and bytes per date."""
     narrow = lines.select(

@@ -5,6 +5,8 @@ files. They can lie loose in a drop folder, or packed as rows of Parquet, which
 listing of millions of small objects.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from awardlake.functions.times import as_utc
 from awardlake.sources import files
 from awardlake.sources.tables import SCHEMAS, file_stream
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -35,5 +39,11 @@ def read_source_files(spark: SparkSession, path: str, packed: bool = False) -> D
 def watch_source_files(
     spark: SparkSession, path: str, packed: bool = False, **options
 ) -> DataFrame:
-    """The same rows as a stream. ``options`` go to Spark's file source."""
+    """The same rows as a stream. ``options`` go to Spark's file source.
+
+    The stream never sees a loose file that is empty or has a hidden name. Those that lie there now
+    are logged instead.
+    """
+    for skipped, is_empty in [] if packed else files.skipped_files(spark, path):
+        log.warning("%s is not published, as %s", skipped, "it is empty" if is_empty else "its name is hidden")
     return _load(file_stream(spark, **options), files.stream_source(spark, path), packed)

@@ -8,7 +8,7 @@ and the catalog table spans them.
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,13 @@ from awardlake.sources import files
 DATE = "processing_date"
 LINES_SCHEMA = f"line STRING, {DATE} STRING"
 
+# Spark's text reader drops one of these from the very start of a file.
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def starts_with_mark() -> Column:
+    return F.col("line").startswith(BYTE_ORDER_MARK)
+
 
 def is_stream_written(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_spark_metadata")
@@ -64,11 +71,12 @@ def bytes_per_date(spark: SparkSession, root: str) -> dict[str, int]:
 def append_lines(lines: DataFrame, path: str) -> None:
     """Append ``line`` to the folder of its ``processing_date``.
 
-    Rebalancing gathers each date into few files and splits a busy one over many tasks.
+    Rebalancing gathers each date into few files and splits a busy one over many tasks. Lines
+    that start with a byte-order mark come last in their file, where readers leave it to them.
     """
     require_batch_folder(lines.sparkSession, path)
     balanced = lines.select("line", DATE).hint("rebalance", DATE)
-    balanced.write.mode("append").partitionBy(DATE).text(path)
+    balanced.sortWithinPartitions(DATE, starts_with_mark()).write.mode("append").partitionBy(DATE).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
