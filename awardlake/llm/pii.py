@@ -5,7 +5,8 @@ characters, spelled digits and disguises of "@" and ".", each noting where its o
 The same detectors run on the result, and their spans are mapped back to the source characters.
 
 Offsets count code points, and ends are exclusive. A null or empty text has no spans. Every row is
-handled on its own, whole and in linear time. An added column replaces one of the same name.
+handled on its own and whole, and a search takes linear time. An added column replaces one of the
+same name.
 """
 
 import re
@@ -176,16 +177,26 @@ def find_spans(text: str) -> list[Span]:
     return ordered
 
 
-def mask(text: str) -> str:
-    """``text`` with each identifier replaced by its kind, as ``<EMAIL>``. Overlapping ones merge."""
+def _replace(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for kind, start, end, _ in find_spans(text):
+    for kind, start, end, _ in spans:
         if start >= done:
             parts += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)
     return "".join(parts) + text[done:]
 
 
+def mask(text: str) -> str:
+    """``text`` with each identifier replaced by its kind, as ``<EMAIL>``. Overlapping ones merge.
+
+    A card number that runs into the digits of an address fails its check until that address is
+    masked. So the result is searched again, until it holds no identifier.
+    """
+    while spans := find_spans(text):
+        text = _replace(text, spans)
+    return text
+
+
 def _worth_reading(texts: pa.Array) -> list[str | None]:
     wanted = pc.match_substring_regex(texts, _WORTH_READING).to_pylist()
     return [text.as_py() if is_wanted else None for text, is_wanted in zip(texts, wanted)]

@@ -142,3 +142,10 @@ def test_texts_beyond_the_first_slice_of_a_batch_keep_their_offsets(spark):
     rows = [(number, "é " * 200_000 * (number % 2) + f"user{number}@example.com") for number in range(12)]
     masked = pii.mask_personal_data(table(spark, rows).coalesce(1))
     assert bag(masked) == bag((number, "é " * 200_000 * (number % 2) + "<EMAIL>") for number in range(12))
+
+
+def test_masking_finds_an_identifier_that_its_neighbour_had_hidden():
+    # Made up for the test: a card number whose digits run into those of an address.
+    text = "paid 4111 1111 1111 1111 10.0.0.1 today"
+    assert [span.kind for span in pii.find_spans(text)] == ["ip"]
+    assert pii.mask(text) == "paid <CARD> <IP> today"
