@@ -117,6 +117,12 @@ def _roots(links: DataFrame) -> DataFrame:
     return lookup_table(component_roots(merged), "roots")
 
 
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose rows are not all of one ``class``."""
+    differs = (F.min("class") != F.max("class")).alias("differs")
+    return rows.groupBy(key).agg(differs).where("differs").select(key)
+
+
 class _Search:
     """The steps of one search, which share the corpus's weights."""
 
@@ -162,18 +168,13 @@ class _Search:
         classed = spokes.join(roots, "node", "left").select(
             "bucket", "node", F.coalesce("root", "node").alias("class")
         )
-        mixed = classed.groupBy("bucket").agg(
-            (F.min("class") != F.max("class")).alias("is_mixed")
-        ).where("is_mixed")
+        mixed = _in_several_classes(classed, "bucket")
         unsettled = materialize(classed.join(lookup_table(mixed, "mixed"), "bucket", "semi"), "unsettled")
         if unsettled.isEmpty():
             return roots
         contenders = self._contenders(unsettled, suspects)
-        return _roots(
-            roots.select("node", F.col("root").alias("other")).union(
-                self._links_in_tiles(contenders, suspects)
-            )
-        )
+        settled = roots.select("node", F.col("root").alias("other"))
+        return _roots(settled.union(self._links_in_tiles(contenders, suspects)))
 
     def _links_to_hubs(self, spokes: DataFrame, suspects: DataFrame) -> DataFrame:
         shared, least = self.shared, self.similarity.least
@@ -191,9 +192,8 @@ class _Search:
                 yield batch.select(["node", "other"]).filter(np.array(scores) >= least)
 
         # The ratio of two masses bounds the similarity.
-        pairs = spokes.where(F.col("hub_mass") >= least * F.col("mass")).selectExpr(
-            "node", "hub AS other"
-        ).distinct()
+        close = spokes.where(F.col("hub_mass") >= least * F.col("mass"))
+        pairs = close.selectExpr("node", "hub AS other").distinct()
         with_texts = pairs.join(suspects, "node").join(suspects.toDF("other", "hub_text"), "other")
         return map_slices(with_texts, verify, _LINKS)
 
@@ -215,9 +215,7 @@ class _Search:
 
         texts = suspects.join(lookup_table(unsettled.select("node", "class").distinct(), "unsettled"), "node")
         terms = map_slices(texts, explode, "node long, class long, shingle long, share double")
-        crossing = terms.groupBy("shingle").agg(
-            (F.min("class") != F.max("class")).alias("crosses")
-        ).where("crosses")
+        crossing = _in_several_classes(terms, "shingle")
         reach = terms.join(lookup_table(crossing, "crossing"), "shingle", "semi").groupBy("node")
         enough = reach.agg(F.sum("share").alias("reach")).where(F.col("reach") >= self.similarity.least)
         sizes = suspects.join(lookup_table(enough, "reach"), "node", "semi").select(

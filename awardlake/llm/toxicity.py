@@ -78,9 +78,8 @@ def _spell(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     respelled = list(map(_respelled, as_objects(cores.filter(is_odd))))
     disguised = np.zeros(len(tokens), bool)
     disguised[as_objects(is_odd)] = [is_disguised for _, is_disguised in respelled]
-    return pc.replace_with_mask(
-        cores, is_odd, pa.array([word for word, _ in respelled], cores.type)
-    ), disguised
+    meant = pa.array([word for word, _ in respelled], cores.type)
+    return pc.replace_with_mask(cores, is_odd, meant), disguised
 
 
 def _terms(spelled: pa.Array) -> Iterator[pa.Array]:
@@ -216,10 +215,8 @@ def train_toxicity(
     max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, whose features are all that is collected."""
-    sample = training_sample(documents, labels, label, max_rows).withColumn(
-        "fold", F.pmod("key", F.lit(FOLDS))
-    )
-    sample = materialize(sample, "toxicity-sample")
+    sample = training_sample(documents, labels, label, max_rows)
+    sample = materialize(sample.withColumn("fold", F.pmod("key", F.lit(FOLDS))), "toxicity-sample")
     features = Features(insults, learn_lexicon(sample, max_terms))
     shared = documents.sparkSession.sparkContext.broadcast(features)
 
