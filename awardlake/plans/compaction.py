@@ -60,7 +60,8 @@ def _stored_line() -> Column:
     """A file that has to begin with a line's byte-order mark gets one more, for readers to drop."""
     is_marked = zones.starts_with_mark()
     is_first = F.row_number().over(Window.partitionBy(DATE, "task").orderBy(is_marked)) == 1
-    return F.when(is_first & is_marked, F.concat(F.lit(zones.BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    marked_twice = F.concat(F.lit(zones.BYTE_ORDER_MARK), "line")
+    return F.when(is_first & is_marked, marked_twice).otherwise(F.col("line"))
 
 
 def measure_zone(lines: DataFrame) -> DataFrame:

@@ -45,5 +45,6 @@ def watch_source_files(
     are logged instead.
     """
     for skipped, is_empty in [] if packed else files.skipped_files(spark, path):
-        log.warning("%s is not published, as %s", skipped, "it is empty" if is_empty else "its name is hidden")
+        reason = "it is empty" if is_empty else "its name is hidden"
+        log.warning("%s is not published, as %s", skipped, reason)
     return _load(file_stream(spark, **options), files.stream_source(spark, path), packed)

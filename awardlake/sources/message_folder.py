@@ -65,9 +65,9 @@ def stream_messages(spark: SparkSession, path: str, **options) -> DataFrame:
 
 def next_number(spark: SparkSession, path: str) -> int:
     """A ``sequence_number`` beyond all that have been published."""
-    last = read_messages(spark, path).agg(
-        F.max("sequence_number")
-    ).first()[0] if files.exists(spark, path) else None
+    if not files.exists(spark, path):
+        return 1
+    (last,) = read_messages(spark, path).agg(F.max("sequence_number")).first()
     return (last or 0) + 1
 
 

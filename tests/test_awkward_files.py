@@ -5,7 +5,7 @@ from awardlake.sources import zones
 from awardlake.sources.drop_folder import watch_source_files
 from tests.support import bag
 
-MARKED = '﻿{"Year": 1901}'
+MARKED = '\ufeff{"Year": 1901}'
 
 
 def raw_lines(spark, dated_lines):
@@ -14,7 +14,8 @@ def raw_lines(spark, dated_lines):
 
 
 def test_compaction_keeps_the_byte_order_mark_of_every_line(spark, tmp_path):
-    lines = [("2025-03-01", MARKED)] * 2 + [("2025-03-02", MARKED), ("2025-03-02", "{}"), ("2025-03-03", "{}")]
+    days = {"2025-03-01": [MARKED, MARKED], "2025-03-02": [MARKED, "{}"], "2025-03-03": ["{}"]}
+    lines = [(date, line) for date, held in days.items() for line in held]
     compaction.compact(raw_lines(spark, lines), str(tmp_path / "zone"))
     assert bag(zones.read_lines(spark, str(tmp_path / "zone")).drop("file_name")) == bag(lines)
 

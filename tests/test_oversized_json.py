@@ -33,7 +33,8 @@ OVERSIZED = {
 
 
 def source_files(spark, contents):
-    return support.frame(spark, "source_files", [(str(at), TIMES[0], text) for at, text in enumerate(contents)])
+    files = [(str(number), TIMES[0], content) for number, content in enumerate(contents)]
+    return support.frame(spark, "source_files", files)
 
 
 def test_an_oversized_record_and_its_neighbours_are_published_as_written(spark):
