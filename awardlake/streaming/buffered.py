@@ -10,6 +10,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -92,14 +93,27 @@ class BufferedDelivery:
         return sum(batch["bytes"] or 0 for batch in batches if batch)
 
     def _landed_files(self) -> DataFrame:
-        """The source files of the batches that the raw zone's query has committed."""
-        progress = f"{self.into.checkpoint}/raw"
-        committed = max(map(int, files.child_names(self.spark, f"{progress}/commits")), default=-1)
-        logs = [f"{progress}/sources/0"] if committed >= 0 else []
+        """The source files of the batches that the raw zone holds, or may hold."""
+        committed = self._last_landed_batch()
+        logs = [f"{self.into.checkpoint}/raw/sources/0"] if committed >= 0 else []
         entries = self.spark.read.schema("path STRING, batchId BIGINT").json(logs)
         landed = entries.where(F.col("batchId") <= committed).select(_plain_path("path").alias("landed_file"))
         return scratch.lookup_table(landed.distinct(), "landed-files")
 
+    def _last_landed_batch(self) -> int:
+        """The raw zone's own log decides, since a crash can come between its commit and the query's.
+
+        While that log is out of reach, a batch in doubt is left to the query, which lands it once.
+        """
+        with suppress(Py4JJavaError):
+            if zones.is_stream_written(self.spark, self.into.raw):
+                return self._last_batch(f"{self.into.raw}/_spark_metadata")
+        return self._last_batch(f"{self.into.checkpoint}/raw/offsets")
+
+    def _last_batch(self, log_folder: str) -> int:
+        names = files.child_names(self.spark, log_folder)
+        return max((int(name.removesuffix(".compact")) for name in names), default=-1)
+
     def _land(self) -> bool:
         """Write the good records, pausing ever longer between tries; false once time is up."""
         pause, deadline = self.buffering.first_pause_seconds, None

@@ -254,6 +254,24 @@ def test_what_landed_just_before_a_stop_is_not_diverted_by_an_outage(spark, tmp_
     assert failed(spark, into.errors) == bag([("delivery_failed", message(2)[3])])
 
 
+def test_a_batch_in_doubt_after_a_crash_is_not_diverted_by_an_outage(spark, tmp_path, messages, into):
+    job = buffered.BufferedDelivery(messages, into, buffered.Buffering(retry_seconds=0))
+    add_file(tmp_path, "stream_messages", [message(1)])
+    runner.run(delivery.good_writer(job.checked, "arrived_at", into))
+    for commit in (tmp_path / "lake" / "checkpoint").glob("raw/commits/*0*"):
+        commit.unlink()
+    raw = tmp_path / "lake" / "raw"
+    out_of_reach = raw.rename(tmp_path / "out-of-reach")
+    raw.touch()
+    add_file(tmp_path, "stream_messages", [message(2)])
+    job.flush()
+    raw.unlink()
+    out_of_reach.rename(raw)
+    job.flush()
+    assert landed(spark, into.raw) == {1: 1}
+    assert failed(spark, into.errors) == bag([("delivery_failed", message(2)[3])])
+
+
 def test_a_long_outage_diverts_records_and_a_replay_lands_them_once(spark, tmp_path, messages, into):
     blocker = tmp_path / "lake" / "raw"
     blocker.parent.mkdir()
