@@ -8,7 +8,7 @@ from awardlake.sources.tables import table_path
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -1,5 +1,7 @@
 """The results of ``queries`` that SQL can state, a second time and for DuckDB."""
 
+import string
+
 EXACT_COPIES = """
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
@@ -17,3 +19,28 @@ SELECT page_id, strlen(html) AS payload_bytes, sha256(html) AS payload_digest,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM records
 """
+
+
+def _terms(table: str, id_column: str) -> str:
+    lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    term = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    return f"(SELECT {id_column}, unnest(regexp_extract_all({lowered}, '{term}')) AS term FROM {table})"
+
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS (SELECT doc_id, term, count(*) AS tf FROM {_terms("documents", "doc_id")} GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+strata AS (SELECT doc_id, 10 + (90 * n * count(*) OVER ()) // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT * FROM {_terms("benchmark", "item_id")})
+    JOIN weights USING (term) JOIN postings USING (term) JOIN strata USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

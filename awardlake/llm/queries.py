@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from awardlake.llm import (
     exact_dedup,
+    hard_negatives,
+    lexical_search,
     near_dedup,
+    neighbours,
     packing,
     pii,
     quality_classifier,
@@ -38,6 +41,10 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The rows whose id is a multiple of these are the anchors of triplets, and the queries for neighbours.
+ANCHOR_EVERY = 50
+QUERY_EVERY = 20
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents")
@@ -145,3 +152,20 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("round_trip.ids", 256).alias("ids_sha256"),
         F.sha2("round_trip.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Up to three hard negatives for each of the five best positives of every anchor."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every query among the embeddings, the 20 others found to have the greatest inner product."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(_documents(spark, data_dir))
+    return index.search(read_corpus(spark, data_dir, "benchmark"))

@@ -3,12 +3,14 @@
 import random
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 PAGES = "page_id long, url string, html string"
 
 _SYLLABLES = "ka lo mi ren sto vu pel dra ni sha tor be".split()
@@ -27,6 +29,9 @@ AWKWARD_TEXTS = [
     "same line\nsame line\n\n \nsame line\r\nother",
 ]
 
+# Vectors that no search may use.
+BROKEN_VECTORS = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("inf")], [float("-inf"), 0.0]]
+
 
 def prose(seed: int, words: int) -> str:
     chooser = random.Random(seed)
@@ -41,6 +46,13 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def clustered(seed: int, count: int, width: int, clusters: int, spread: float) -> np.ndarray:
+    """Vectors around random centres, with the precision of a float column."""
+    chance = np.random.default_rng(seed)
+    centres = chance.normal(size=(clusters, width))[chance.integers(clusters, size=count)]
+    return (centres + spread * chance.normal(size=(count, width))).astype(np.float32).astype(float)
+
+
 def table(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> DataFrame:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
