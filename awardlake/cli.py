@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import awardlake
 from awardlake import models, plans, reports, streaming
+from awardlake.operators import answers
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER
 from awardlake.plans import (
     columnar,
     compaction,
     crawler,
+    erasure,
     incremental,
     lake,
     loading,
@@ -26,9 +28,9 @@ from awardlake.plans import (
     retention,
     summary_jobs,
 )
-from awardlake.sources import datasets, message_folder, settings, zones
-from awardlake.sources.drop_folder import read_source_files, watch_source_files
-from awardlake.streaming import buffered, delivery, live_summaries, monitors, redeliveries
+from awardlake.sources import message_folder, reruns, settings, zones
+from awardlake.sources.drop_folder import ARRAYS, LINES, PACKED, read_source_files, watch_source_files
+from awardlake.streaming import buffered, delivery, live_summaries, monitors, redeliveries, routed_delivery
 from awardlake.streaming.producer import publish_arriving_files
 
 _SUMMARIES = {"gender": GENDER, "decade": DECADE, "country": COUNTRY}
@@ -54,28 +56,36 @@ def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish, land, catalog and summarise the input files not yet in the lake."""
-    lake.run_lake(spark, args.input, lake.Lake(args.lake), args.database, args.packed)
+    lake.run_lake(spark, args.input, lake.Lake(args.lake), args.database, args.layout)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish every record of the input files as a keyed message."""
-    if args.numbered:
-        producer.publish_numbered(read_source_files(spark, args.input, args.packed), args.stream)
+    """Publish every record of the input files as a keyed, numbered message."""
+    if args.in_order and args.layout == LINES:
+        raise SystemExit("--in-order takes JSON arrays, not lines")
+    if args.in_order:
+        producer.publish_in_order(read_source_files(spark, args.input, args.layout), args.stream)
     else:
-        producer.publish(spark, args.input, args.stream, args.packed)
+        producer.publish(spark, args.input, args.stream, args.layout)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each input file once, as it arrives."""
-    source_files = watch_source_files(spark, args.input, args.packed)
+    source_files = watch_source_files(spark, args.input, args.layout)
     publish_arriving_files(source_files, args.stream, args.checkpoint, args.interval)
 
 
+def _zones(args: argparse.Namespace) -> delivery.Zones:
+    return delivery.Zones(args.raw, args.errors, args.checkpoint)
+
+
+def _crawler(spark: SparkSession, args: argparse.Namespace) -> crawler.RawCrawler:
+    return crawler.RawCrawler(spark, args.raw, args.database, args.table, args.profile)
+
+
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land published messages in the raw zone, and bad ones in the error zone."""
-    messages = message_folder.stream_messages(spark, args.stream)
-    into = delivery.Zones(args.raw, args.errors, args.checkpoint)
-    job = buffered.BufferedDelivery(messages, into)
+    job = buffered.BufferedDelivery(message_folder.stream_messages(spark, args.stream), _zones(args))
     if args.continuous:
         stop = threading.Event()
         signal.signal(signal.SIGTERM, lambda *_: stop.set())
@@ -85,19 +95,48 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _deliver_numbered(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land numbered messages once each, through requests of at most 1 MiB."""
-    redeliveries.deliver_numbered(message_folder.stream_messages(spark, args.stream), args.root)
+    """Land each published message once, however often it is redelivered."""
+    messages = message_folder.stream_messages(spark, args.stream)
+    redeliveries.deliver_numbered(messages, _zones(args), args.requests, args.interval)
+
+
+def _deliver_routed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land what a transform of your own returns, in the folders that it chooses."""
+    own = pkgutil.resolve_name(args.transform or args.handler)
+    transform = own if args.transform else answers.from_handler(own)
+    messages = message_folder.stream_messages(spark, args.stream)
+    routed_delivery.deliver_transformed(messages, transform, args.partition_keys, _zones(args), args.interval)
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a raw folder's latest dates in a partitioned table, and archive the earlier ones."""
-    retention.RawTable(spark, args.raw, args.database, args.table).update(args.days, args.archive)
+    """Keep a raw table's latest dates, and archive the earlier ones."""
+    retention.expire(_crawler(spark, args), args.archive, args.days, args.through)
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact a lake's raw zone, archive its expired dates and update its summaries."""
+    lake.keep_up(spark, lake.Lake(args.lake), args.database, args.days, args.through)
+    lake.refresh_summaries(spark, lake.Lake(args.lake), args.database)
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace some dates of a lake by those of a corrected raw folder, and update its tables."""
+    into = lake.Lake(args.lake)
+    compaction.correct_dates(zones.read_lines(spark, args.corrected), into.raw, into.retired)
+    lake.refresh_summaries(spark, into, args.database)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the people in a Parquet table of ids out of a lake's zones and summaries."""
+    ids = spark.read.parquet(args.ids)
+    erasure.erase_people(lake.Lake(args.lake), args.database, ids, args.set_aside).show(100, truncate=False)
 
 
 def _crawl_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register the raw zone's columns and partitions as a table."""
-    raw = crawler.RawCrawler(spark, args.raw, args.database, args.table, args.profile)
-    raw.crawl(args.since).orderBy("column_name").show(100, truncate=False)
+    raw = _crawler(spark, args)
+    raw.crawl(args.since)
+    raw.columns().orderBy("column_name").show(100, truncate=False)
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,18 +165,18 @@ def _crawl_processed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a backlog of input files straight into a raw folder."""
-    loading.backfill(read_source_files(spark, args.input, args.packed), args.raw, args.progress)
+    loading.backfill(read_source_files(spark, args.input, args.layout), args.raw)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land what can be recovered from an error zone."""
     failures = loading.read_failures(spark, args.errors)
-    loading.replay(failures, args.raw, args.rest, args.progress).groupBy("status").count().show()
+    loading.replay(failures, args.raw, args.rest).groupBy("status").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a raw folder into few large files per date."""
-    compaction.compact(zones.read_placed_lines(spark, args.raw), args.output)
+    """Merge a raw zone's small files into few large ones per date."""
+    compaction.compact_zone(spark, args.raw, args.retired)
 
 
 def _to_parquet(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,38 +204,52 @@ def _parser() -> argparse.ArgumentParser:
         for option in required:
             sub.add_argument(f"--{option}", required=True)
         if "input" in required:
-            sub.add_argument("--packed", action="store_true", help="the files are rows of Parquet")
+            layouts = sub.add_mutually_exclusive_group()
+            flag = {"dest": "layout", "action": "store_const", "default": ARRAYS}
+            layouts.add_argument("--packed", const=PACKED, help="the files are rows of Parquet", **flag)
+            if job is not _backfill:
+                layouts.add_argument("--lines", const=LINES, help="the files are JSON lines", **flag)
         return sub
 
     command("run", _run, "input", "lake", "database")
     publish = command("publish", _publish, "input", "stream")
-    publish.add_argument("--numbered", action="store_true", help="number the messages in file order")
-    command("deliver-numbered", _deliver_numbered, "stream", "root")
-    command("retain", _retain, "raw", "archive", "database", "table").add_argument(
-        "--days", type=int, default=30
-    )
+    publish.add_argument("--in-order", action="store_true", help="number the messages by file time and path")
+    into = "stream", "raw", "errors", "checkpoint"
+    deliver = command("deliver", _deliver, *into)
+    deliver.add_argument("--continuous", action="store_true", help="flush at 64 MB or 60 seconds")
+    numbered = command("deliver-numbered", _deliver_numbered, *into)
+    numbered.add_argument("--requests", help="pack the messages into requests of 1 MiB, kept in this folder")
+    routed = command("deliver-routed", _deliver_routed, *into)
+    routed.add_argument("--partition-keys", required=True, nargs="+")
+    own = routed.add_mutually_exclusive_group(required=True)
+    own.add_argument("--transform", help="module:function, from a DataFrame of records to one of answers")
+    own.add_argument("--handler", help="module:function, from a request and a context to a response")
     watch = command("watch", _watch, "input", "stream", "checkpoint")
     live = command("live", _live, "stream", "path")
     live.add_argument("name", choices=_LIVE_TABLES)
-    for running in (watch, live):
+    for running in (watch, live, numbered, routed):
         running.add_argument("--interval", help="such as '10 seconds'; without it, stop when caught up")
-    deliver = command("deliver", _deliver, "stream", "raw", "errors", "checkpoint")
-    deliver.add_argument("--continuous", action="store_true", help="flush at 64 MB or 60 seconds")
-    crawl = command("crawl-raw", _crawl_raw, "database", "table", "profile")
-    crawl.add_argument("--raw", required=True, nargs="+")
-    crawl.add_argument("--since", help="the first date that has changed since the last crawl")
+    raw_table = "raw", "database", "table", "profile"
+    crawl = command("crawl-raw", _crawl_raw, *raw_table)
+    crawl.add_argument("--since", help="the first date on which files were changed past the loaders")
+    retain, upkeep = command("retain", _retain, *raw_table, "archive"), command("upkeep", _upkeep, "lake", "database")
+    for expiring in (retain, upkeep):
+        expiring.add_argument("--days", type=int, default=retention.RETAINED_DAYS)
+        expiring.add_argument("--through", help="the last of these days; without it, the newest date")
+    command("correct", _correct, "lake", "database", "corrected")
+    command("erase", _erase, "lake", "database", "ids", "set-aside")
     summarize = command("summarize", _summarize, "database", "table", "output-path")
     summarize.add_argument(
-        "--mode", choices=[datasets.OVERWRITE, datasets.APPEND], default=datasets.OVERWRITE
+        "--mode", choices=[reruns.OVERWRITE, reruns.APPEND], default=reruns.OVERWRITE
     )
     refresh = command("refresh", _refresh, "database", "table", "output-path", "progress")
     refresh.add_argument("--through", required=True, help="the last date whose records have all landed")
     for counting in (summarize, refresh):
         counting.add_argument("summary", choices=_SUMMARIES)
     command("crawl-processed", _crawl_processed, "root", "database")
-    command("backfill", _backfill, "input", "raw", "progress")
-    command("replay", _replay, "errors", "raw", "rest", "progress")
-    command("compact", _compact, "raw", "output")
+    command("backfill", _backfill, "input", "raw")
+    command("replay", _replay, "errors", "raw", "rest")
+    command("compact", _compact, "raw", "retired")
     command("to-parquet", _to_parquet, "raw", "output", "database", "table")
     query = command("query", _query, "data-dir")
     query.add_argument("name", choices=table_queries(), metavar="name", help="%(choices)s")

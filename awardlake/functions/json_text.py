@@ -2,32 +2,63 @@
 
 Records travel through the lake as the text their producer wrote, so unknown fields, key order
 and the spelling of numbers survive. Every function here takes the SQL of an expression and
-returns SQL. That way one definition serves a DataFrame, a lambda over an array and a view stored
-in the catalog.
+returns SQL. That way one definition serves both a DataFrame and a lambda over an array.
 
-*Strict* JSON is exactly one RFC 8259 value, with no key twice in any object. The checks here
-also refuse what is too deep or too long for Spark's parser; ``oversized_json`` takes that up.
+*Strict* JSON is exactly one RFC 8259 value, with no key twice in any object. The functions here
+are exact for any text that is not ``is_unusual``; ``unusual_json`` reads the others.
 """
 
+from collections.abc import Mapping
+
 from awardlake.functions.quoting import literal
 
 BAD_JSON = "bad_json"
 NOT_OBJECT = "not_object"
+NOT_ARRAY = "not_array"
 
 RECORD_TYPE = "MAP<STRING, VARIANT>"
 
-# One pattern cuts values nested up to this deep. A slower walk cuts the others, to the same bytes.
-_PATTERN_DEPTH = 32
+# These choose which code reads a text, and both give the same result. Spark's parser refuses 1,000
+# levels, 1,000 characters in a number, 50,000 in a key and 20 million in a string.
+PATTERN_DEPTH = 32
+SHORT_BYTES = 1_000
+SHORT_KEY = 10_000
+_SHORT_DIGITS = 300
+_LARGE_BYTES = 16 << 20
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_WORD = r"[-+.\w]++"
-_TOKEN = _STRING + r'|[^"\[\]{},:]++|.'
-_CONTAINER = (r'|[\[{](?:[^"\[\]{}]++|' + _STRING) * _PATTERN_DEPTH + r")*+[\]}]" * _PATTERN_DEPTH
+_CONTAINER = (r'|[\[{](?:[^"\[\]{}]++|' + _STRING) * PATTERN_DEPTH + r")*+[\]}]" * PATTERN_DEPTH
 
 _VALUE = f"({_STRING}|{_BARE_WORD}{_CONTAINER})"
 _ARRAY_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
 _MEMBER_VALUE = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
 
+# Text that is neither deep nor has a long key or number. It may be broken or cut off all the same.
+_SHORT_OR_VALUE = (
+    rf'"(?:[^"\\]{{0,{SHORT_KEY}}}+"|(?:[^"\\]|\\.){{0,{SHORT_KEY}}}+"|(?:[^"\\]++|\\.?)*+"?+(?!\s*+:))'
+)
+_FLAT = rf'{_SHORT_OR_VALUE}|[^"\[\]{{}}0-9]++|[0-9]{{1,{_SHORT_DIGITS}}}+(?![0-9])'
+# The pattern ends up in generated code, which Spark cannot print if braces do not balance.
+_BEGIN, _END = r"[\[\x7b]", r"(?:[\]\x7d]|\z)"
+_PLAIN = r"(?s)\A" + f"(?:{_FLAT}|{_BEGIN}" * PATTERN_DEPTH + f"(?:{_FLAT})*+" + f"{_END})*+" * PATTERN_DEPTH + _END
+
+
+def _is_beyond_spark(text: str) -> str:
+    is_refused = f"octet_length({text}) > {_LARGE_BYTES} AND try_parse_json({text}) IS NULL"
+    return f"(NOT rlike({text}, r'{_PLAIN}') OR {is_refused}) AND is_valid_utf8({text})"
+
+
+def is_oversized(text: str, sized_by: str | None = None) -> str:
+    """Whether the parser may refuse ``text`` although it is strict. ``sized_by`` is at least as long."""
+    return f"(octet_length({sized_by or text}) > {SHORT_BYTES} AND {_is_beyond_spark(text)})"
+
+
+def is_unusual(text: str) -> str:
+    """Whether ``text`` is oversized or too deep to be cut by a pattern. Most fail a cheap test first."""
+    many = [f"substring_index({text}, '{bracket}', {PATTERN_DEPTH // 2 + 1}) <> {text}" for bracket in "{["]
+    return f"((octet_length({text}) > {SHORT_BYTES} OR {' OR '.join(many)}) AND {_is_beyond_spark(text)})"
+
 
 def values(text: str, value_type: str = RECORD_TYPE) -> str:
     """``text`` parsed into an array, which has exactly one element if the text is strict JSON.
@@ -78,40 +109,28 @@ def field_text(text: str, record: str, key: str) -> str:
     value = f"{record}[{key}]"
     parsed = f"CAST({value} AS STRING)"
     kept_types = f"'STRING', 'VOID', 'BOOLEAN', IF({parsed} = '0', '', 'BIGINT')"
-    # A record whose keys the parser cannot list was read member by member, in written order.
-    keys = f"coalesce(json_object_keys({text}), map_keys({record}))"
-    position = f"CAST(array_position({keys}, {key}) AS INT) - 1"
-    sliced = f"get(regexp_extract_all({text}, {literal(_MEMBER_VALUE)}, 1), {position})"
-    written = f"coalesce({sliced}, get({walked_parts(text)}, 2 * ({position}) + 1))"
+    position = f"CAST(array_position(json_object_keys({text}), {key}) AS INT) - 1"
+    written = f"get({_sliced_members(text)}, {position})"
     return f"coalesce(IF(schema_of_variant({value}) NOT IN ({kept_types}), {written}, NULL), {parsed})"
 
 
-def nesting_depth(text: str) -> str:
-    """How many containers of strict JSON lie inside each other at most."""
-    all_but_brackets = literal(_STRING + r'|[^"\[\]{}]++')
-    brackets = f"split(regexp_replace({text}, {all_but_brackets}, ''), '')"
-    depth = "seen.depth + IF(bracket IN ('[', '{'), 1, -1)"
-    step = f"(seen, bracket) -> struct({depth} AS depth, greatest(seen.most, seen.depth) AS most)"
-    return f"aggregate({brackets}, struct(0 AS depth, 0 AS most), {step}, seen -> seen.most)"
+def _sliced_members(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_MEMBER_VALUE}', 1)"
 
 
 def sliced_elements(text: str) -> str:
-    """The elements of a strict JSON array as written, up to the first very deeply nested one."""
-    return f"regexp_extract_all({text}, {literal(_ARRAY_ELEMENT)}, 1)"
-
+    """The elements of a strict JSON array as written."""
+    return f"regexp_extract_all({text}, r'{_ARRAY_ELEMENT}', 1)"
 
-def tokens(text: str) -> str:
-    """All of ``text`` as strings, brackets, commas, colons and what lies between them."""
-    return f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
 
-
-def walked_parts(text: str) -> str:
-    """A strict container's elements, or its keys and values in turn, as written and at any depth."""
-    depth = "walk.depth + CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
-    is_cut = f"walk.depth + {depth} = 1 OR walk.depth = 1 AND token IN (',', ':')"
-    cuts = f"IF({is_cut}, array_append(walk.cuts, walk.size + 1), walk.cuts)"
-    step = f"struct(walk.bytes, {depth} AS depth, walk.size + octet_length(token) AS size, {cuts} AS cuts)"
-    start = f"struct(binary({text}) AS bytes, 0 AS depth, 0 AS size, CAST(array() AS ARRAY<INT>) AS cuts)"
-    part = r"btrim(string(substring(walk.bytes, cut + 1, walk.cuts[i + 1] - cut - 1)), ' \t\r\n')"
-    parts = f"transform(slice(walk.cuts, 1, size(walk.cuts) - 1), (cut, i) -> {part})"
-    return f"aggregate({tokens(text)}, {start}, (walk, token) -> {step}, walk -> {parts})"
+def with_keys_renamed(text: str, names: Mapping[str, str | None]) -> str:
+    """A strict object with new ``names`` for some keys, and without those whose name is None."""
+    if not names:
+        return text
+    cases = " ".join(
+        f"WHEN {literal(key)} THEN {'NULL' if name is None else literal(name)}" for key, name in names.items()
+    )
+    member = f"concat(to_json(CAST(CASE key {cases} ELSE key END AS VARIANT)), ':', value)"
+    members = f"zip_with(json_object_keys({text}), {_sliced_members(text)}, (key, value) -> {member})"
+    has_any = f"arrays_overlap(json_object_keys({text}), array({', '.join(map(literal, names))}))"
+    return f"IF({has_any}, concat('{{', array_join({members}, ','), '}}'), {text})"

@@ -5,44 +5,56 @@ A path has one step per level: ``/`` and the key for an object, with ``~`` writt
 itself has the empty path.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from awardlake.functions.json_text import RECORD_TYPE, nesting_depth
+from awardlake.functions.json_text import PATTERN_DEPTH, RECORD_TYPE, SHORT_KEY
 from awardlake.functions.quoting import identifier
-from awardlake.operators.records import AS_WRITTEN, RECORD, computed_once, only_records
+from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, field, parse_apart
+from awardlake.operators.second_look import LOOK
+
+log = logging.getLogger(__name__)
 
 ELEMENT = "~*"
 
-# Spark's schemas are recursive, so below this level a value stays whole in a variant field.
-MAX_TYPED_DEPTH = 64
+# The kind, at the empty path, of a line that is no record.
+UNREADABLE = "unreadable"
+
+# In place of a SQL type: a column of text that spells numbers and containers as they were written.
+AS_WRITTEN = "as written"
 
-# Any object can be cast to this, and a value that cannot raises no exception on the way.
-_ANY_OBJECT = "STRUCT<any: BOOLEAN>"
+# The kinds of value other than numbers, by the first letters of their type in ``schema_of_variant``.
+_KINDS = {"STR": "string", "VOI": "null", "BOO": "boolean", "OBJ": "object", "ARR": "array"}
 
 
 def value_kind(value: Column, integers: bool = False) -> Column:
     """The JSON type of a variant; with ``integers``, 64-bit whole numbers are a kind apart."""
-    kinds = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean"}
-    if integers:
-        kinds["BIGINT"] = "integer"
-    scalar = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return (
-        F.when(value.try_cast(_ANY_OBJECT).isNotNull(), "object")
-        .when(value.try_cast(f"ARRAY<{_ANY_OBJECT}>").isNotNull(), "array")
-        .otherwise(F.coalesce(F.try_element_at(scalar, F.schema_of_variant(value)), F.lit("number")))
-    )
+    kinds = _KINDS | {"BIG": "integer"} if integers else _KINDS
+    by_type = F.expr("map(" + ", ".join(f"'{letters}', '{kind}'" for letters, kind in kinds.items()) + ")")
+    return F.coalesce(by_type[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
 
 
-def members(records: DataFrame, *kept: str) -> DataFrame:
+def _members(records: DataFrame, *kept: str) -> DataFrame:
     """One row per top-level ``key`` and variant ``value``, and one with a null key per record."""
     itself = F.expr("struct(CAST(NULL AS STRING) AS key, parse_json('{}') AS value)")
     return records.select(*kept, F.inline(F.concat(F.array(itself), F.map_entries(RECORD))))
 
 
+def top_level_values(lines: DataFrame, *kept: str) -> DataFrame:
+    """Each member's ``key``, ``kind`` and whether it ``is_empty`` text, and a null key for each record."""
+    ordinary, unusual = (part.where(F.isnotnull(RECORD)) for part in parse_apart(lines, "line"))
+    typed = computed_once(_members(ordinary, *kept), "kind", value_kind(F.col("value")))
+    itself = "named_struct('key', CAST(NULL AS STRING), 'kind', 'object', 'text', '')"
+    listed = unusual.selectExpr(*kept, f"inline(array_append({LOOK}.members, {itself})) AS (key, kind, value)")
+    columns = *kept, "key", "kind", "IF(kind = 'string', CAST(value AS STRING) = '', false) AS is_empty"
+    return typed.selectExpr(*columns).union(listed.selectExpr(*columns))
+
+
 def _step(key: Column) -> Column:
     escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
     return F.concat(F.lit("/"), escaped)
@@ -68,8 +80,8 @@ def _children(node: Column) -> Column:
     )
 
 
-def _labels_within(key: str, container: str, integers: bool) -> Column:
-    """The kind and path, run together, of every value inside a container, level by level."""
+def _nested_labels(integers: bool) -> Column:
+    """The kind and path, run together, of every value inside the members of a record, level by level."""
 
     def label(node: Column) -> Column:
         return F.concat(value_kind(node["value"], integers), node["path"])
@@ -80,37 +92,57 @@ def _labels_within(key: str, container: str, integers: bool) -> Column:
             F.concat(walk["labels"], F.transform(walk["level"], label)).alias("labels"),
         )
 
-    first_level = _children(_node(_step(F.col(key)), F.col(container)))
+    members = F.transform(F.map_entries(RECORD), lambda entry: _node(_step(entry.key), entry.value))
+    first_level = F.flatten(F.transform(members, _children))
     start = F.struct(first_level.alias("level"), F.array().cast("array<string>").alias("labels"))
-    levels = F.sequence(F.lit(1), F.expr(nesting_depth(f"to_json({container})")))
-    return F.aggregate(levels, start, descend, lambda walk: walk["labels"])
+    # Each level needs a bracket of its own, and most records have none but their first.
+    levels = F.least(F.regexp_count("line", F.lit(r"[\[{]")) - 1, F.lit(PATTERN_DEPTH))
+    may_nest = F.col("line").contains("[") | (F.substring_index("line", "{", 2) != F.col("line"))
+    return F.when(may_nest, F.aggregate(F.sequence(F.lit(1), levels), start, descend, lambda walk: walk["labels"]))
 
 
-def profile_paths(lines: DataFrame, by: Sequence[str] = (), integers: bool = False) -> DataFrame:
+def profile_paths(
+    lines: DataFrame, by: Sequence[str] = (), integers: bool = False, fields: Sequence[str] = ()
+) -> DataFrame:
     """``value_count`` and ``line_count`` per ``path`` and ``kind`` of the records, at any depth.
 
-    Each record is read and parsed once and walked where it is, so only counts are shuffled.
+    Each record is parsed once and walked where it is, so only counts are shuffled. From the same
+    parse, the records themselves are counted by the known ``fields``, which are null at other paths.
     """
-    kind, key = F.col("kind"), F.col("key")
-    values = members(only_records(lines, "line"), *by)
-    values = computed_once(values, "kind", value_kind(F.col("value"), integers))
-    nests = key.isNotNull() & kind.isin("object", "array")
-    within = F.when(nests, _labels_within("key", "value", integers)).otherwise(F.array())
-    own = F.concat(kind, F.coalesce(_step(key), F.lit("")))
-    labelled = computed_once(values, "labels", F.array_append(within, own))
-
-    # Array elements repeat a label, which then counts again as a value but not as a line.
-    both = F.arrays_zip(F.col("labels"), F.array_distinct("labels").alias("once"))
-    counted = (
-        labelled.select(*by, F.inline(both))
-        .select(*by, F.expr("stack(2, labels, 1, 0, once, 0, 1) AS (label, values, lines)"))
-        .where(F.col("label").isNotNull())
-        .groupBy(*by, "label")
-        .agg(F.sum("values").alias("value_count"), F.sum("lines").alias("line_count"))
+    ordinary, unusual = parse_apart(lines.select(*by, "line"), "line", with_labels=True)
+    own_kind = F.when(F.isnull("error_type"), "object").otherwise(UNREADABLE).alias("kind")
+    tally = F.struct(own_kind, *[field("line", KNOWN_KEYS[name]).alias(name) for name in fields]).alias("tally")
+    aside = F.col(f"{LOOK}.labels")
+    if not integers:
+        aside = F.transform(aside, lambda label: F.regexp_replace(label, "^integer", "number"))
+    labelled = ordinary.select(*by, tally, RECORD, _nested_labels(integers).alias("labels")).unionByName(
+        unusual.select(*by, tally, aside.alias("labels")), allowMissingColumns=True
+    )
+
+    # One row for the line, then one per member, one per label and, since array elements repeat a label
+    # that counts for the line only once, one per distinct label.
+    labels, nothing = F.coalesce("labels", F.array()), F.array(F.lit(None))
+    keys = F.concat(nothing, F.coalesce(F.map_keys(RECORD), F.array()))
+    names, values = F.concat(keys, labels, F.array_distinct(labels)), F.concat(nothing, F.map_values(RECORD))
+    paired = F.arrays_zip(names.alias("name"), F.coalesce(values, F.array()).alias("value"))
+    sized = labelled.select(*by, "tally", (F.size(keys) + F.size(labels)).alias("values"), paired.alias("paired"))
+    listed = sized.select(*by, "tally", "values", F.posexplode("paired").alias("place", "found"))
+
+    is_line, is_value = F.col("place") == 0, F.col("place") < F.col("values")
+    member_kind = F.when(F.isnotnull("found.value"), value_kind(F.col("found.value"), integers))
+    counted = listed.groupBy(
+        *by,
+        *[F.when(is_line, F.col("tally")[name]).alias(name) for name in fields],
+        F.when(is_line, F.col("tally.kind")).otherwise(member_kind).alias("kind"),
+        F.col("found.name").alias("name"),
+    ).agg(F.count_if(is_value).alias("value_count"), F.count_if(~is_value).alias("line_count"))
+
+    label = F.nvl2("kind", F.concat_ws("", "kind", _step(F.col("name"))), "name")
+    kind = F.substring_index(label, "/", 1)
+    path, line_count = F.substr(label, F.length(kind) + 1), F.nvl2("kind", "value_count", "line_count")
+    return counted.select(
+        *by, *fields, path.alias("path"), kind.alias("kind"), "value_count", line_count.alias("line_count")
     )
-    kind = F.substring_index("label", "/", 1)
-    path = F.substr("label", F.length(kind) + 1)
-    return counted.select(*by, path.alias("path"), kind.alias("kind"), "value_count", "line_count")
 
 
 def path_depth(path: str = "path") -> Column:
@@ -122,7 +154,7 @@ def path_types(profile: DataFrame) -> DataFrame:
 
     Nulls have no say. Whole numbers widen to doubles, and any other mix is text and ``is_mixed``.
     """
-    filled = F.col("kind") != "null"
+    filled = ~F.col("kind").isin("null", UNREADABLE)
     paths = profile.groupBy("path").agg(
         F.array_join(F.sort_array(F.collect_set(F.when(filled, F.col("kind")))), ",").alias("kinds"),
         F.sum(F.when(filled, F.col("value_count")).otherwise(0)).alias("filled"),
@@ -139,14 +171,49 @@ def path_types(profile: DataFrame) -> DataFrame:
     return paths.select("path", data_type.alias("data_type"), is_mixed.alias("is_mixed"), "filled")
 
 
-def record_schema(types: DataFrame) -> dict[str, str]:
+@dataclass(frozen=True)
+class Typing:
+    """How far records are typed. No value is lost beyond these, and each path affected is logged.
+
+    Spark's schemas are recursive, so a container at ``max_depth`` stays JSON text. An object with over
+    ``max_fields`` keys, which are then likely to be ids, is a map of text. A schema that still has over
+    ``max_paths`` paths is an error, raised before they are gathered.
+    """
+
+    max_depth: int = 64
+    max_fields: int = 1_000
+    max_paths: int = 200_000
+
+
+def _typed_paths(types: DataFrame, typing: Typing) -> list[Row]:
+    """The rows of ``types`` that a schema spells out, with the type ``map`` for very wide objects."""
+    shallow = types.where(path_depth().between(1, typing.max_depth))
+    if len(few := shallow.limit(typing.max_fields + 1).collect()) <= typing.max_fields:
+        return few
+    parents = shallow.groupBy(_ancestor(path_depth()).alias("wide"))
+    wide = parents.count().where((F.col("count") > typing.max_fields) & (F.col("wide") != "")).select("wide")
+    ancestors = F.explode(F.transform(F.sequence(F.lit(1), path_depth()), _ancestor)).alias("wide")
+    inside = shallow.select("path", ancestors).join(wide, "wide", "semi")
+    kept = shallow.join(inside, "path", "anti").join(wide, F.col("path") == F.col("wide"), "left")
+    rows = kept.withColumn("data_type", F.nvl2("wide", F.lit("map"), "data_type")).limit(typing.max_paths + 1).collect()
+    if len(rows) > typing.max_paths:
+        raise ValueError(f"The records have over {typing.max_paths} paths, which is more than a table can have")
+    return rows
+
+
+def _ancestor(level: Column) -> Column:
+    """The path of the container in which a value lies at ``level``."""
+    return F.call_function("substring_index", F.col("path"), F.lit("/"), level)
+
+
+def record_schema(types: DataFrame, typing: Typing = Typing()) -> dict[str, str]:
     """The SQL type that ``path_types`` gives each top-level key, in code point order.
 
-    Every key gets a column or field. What cannot be a struct is a variant, which loses nothing: an
-    object without keys, with keys that cannot name its fields, or below ``MAX_TYPED_DEPTH``.
+    An object without keys, or with keys that cannot name the fields of a struct, is a variant. If it
+    is too deep for that or has a very long key, it is JSON text.
     """
-    children = defaultdict(dict)
-    for row in types.where(path_depth().between(1, MAX_TYPED_DEPTH)).collect():
+    children, too_much = defaultdict(dict), []
+    for row in _typed_paths(types, typing):
         parent, _, step = row.path.rpartition("/")
         children[parent][step] = row
 
@@ -154,15 +221,28 @@ def record_schema(types: DataFrame) -> dict[str, str]:
         steps = children[path].items()
         return dict(sorted((step.replace("~1", "/").replace("~0", "~"), row) for step, row in steps))
 
+    def as_text(row: Row, sql_type: str, reason: str) -> str:
+        log.warning("%.300s is typed as %s, since %s", row.path, sql_type, reason)
+        too_much.append(row.path)
+        return sql_type
+
     def sql_type(row: Row) -> str:
+        if row.data_type == "map":
+            return as_text(row, "map<string, string>", f"it has over {typing.max_fields} keys")
+        if row.data_type in ("array", "struct") and row.path.count("/") == typing.max_depth:
+            return as_text(row, "string", f"it lies {typing.max_depth} levels deep")
         if row.data_type == "array":
             element = children[row.path].get(ELEMENT)
             return f"array<{sql_type(element) if element else 'variant'}>"
-        if row.data_type == "struct":
-            inner = fields(row.path)
-            names = {key.lower() for key in inner if key and "${" not in key}
-            listed = ", ".join(f"{identifier(key)}: {sql_type(field)}" for key, field in inner.items())
-            return f"struct<{listed}>" if inner and len(names) == len(inner) else "variant"
-        return row.data_type
+        if row.data_type != "struct":
+            return row.data_type
+        inner, before = fields(row.path), len(too_much)
+        if any(len(key) > SHORT_KEY for key in inner):
+            return as_text(row, "string", "it has a very long key")
+        names = {key.lower() for key in inner if key and "${" not in key}
+        listed = ", ".join(f"{identifier(key)}: {sql_type(member)}" for key, member in inner.items())
+        if inner and len(names) == len(inner):
+            return f"struct<{listed}>"
+        return "variant" if len(too_much) == before else as_text(row, "string", "no struct can hold it")
 
     return {key: AS_WRITTEN if row.is_mixed else sql_type(row) for key, row in fields("").items()}

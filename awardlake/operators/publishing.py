@@ -3,47 +3,65 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlake.functions import json_text, oversized_json
+from awardlake.functions import json_text, unusual_json
 from awardlake.functions.times import utc_now
-from awardlake.operators.groups import with_group_value, with_totals_before
-from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, with_fields
+from awardlake.operators.groups import with_group_value
+from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, record_of, with_fields, with_record
+from awardlake.operators.second_look import LOOK, split_off
 from awardlake.sources import message_folder
-from awardlake.sources.scratch import lookup_table
 
 # What the producer shows for a key that a record does not have.
 DEFAULTS = {"year": "N/A", "category": "Unknown", "full_name": "Unknown"}
 
 AWARD = ("year", "category", "full_name")
 
-NOT_ARRAY = "not_array"
-
 
 def routing_key(category: str = "category") -> Column:
     """A message's key. Unlike the defaults, this also covers a category that is null."""
     return F.coalesce(category, F.lit(DEFAULTS["category"]))
 
 
-def with_file_records(source_files: DataFrame) -> DataFrame:
-    """Add each file's ``problem``, or else its parsed ``records``: null for what is no object."""
-    array = oversized_json.file_values("content")
-    parsed = computed_once(source_files, "parsed", f"IF(is_valid_utf8(content), {array}, NULL)")
+def _parse_apart(source_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ordinary and the unusual files, with their ``problem`` or their ``records`` and ``texts``."""
+    ordinary, unusual = split_off(
+        source_files, json_text.is_unusual("content"), "content", unusual_json.read_file, unusual_json.FILE_TYPE
+    )
+    array = json_text.values("content", f"ARRAY<{json_text.RECORD_TYPE}>")
+    parsed = computed_once(ordinary, "parsed", f"IF(is_valid_utf8(content), {array}, NULL)")
     records = F.expr(json_text.single_value("parsed"))
     problem = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
-        records.isNull(), NOT_ARRAY
+        records.isNull(), json_text.NOT_ARRAY
+    )
+    texts = F.when(records.isNotNull(), F.expr(json_text.sliced_elements("content")))
+
+    plain_record = f"try_cast(try_parse_json(element.text) AS {json_text.RECORD_TYPE})"
+    cut = {
+        "records": F.expr(
+            f"transform({LOOK}.elements, element -> coalesce({record_of('element.members')}, {plain_record}))"
+        ),
+        "texts": F.col(f"{LOOK}.elements.text"),
+        "problem": F.col(f"{LOOK}.problem"),
+    }
+    return (
+        parsed.withColumns({"records": records, "texts": texts, "problem": problem}).drop("parsed"),
+        unusual.withColumns(cut).drop(LOOK),
     )
-    return parsed.withColumns({"records": records, "problem": problem}).drop("parsed")
+
+
+def with_file_records(source_files: DataFrame) -> DataFrame:
+    """Add each file's ``problem``, or else its parsed ``records``: null for what is no object."""
+    return DataFrame.unionByName(*_parse_apart(source_files)).drop("texts")
 
 
 def _elements(source_files: DataFrame) -> DataFrame:
     """One row per element of a file, and one without a ``position`` for a file that has none."""
-    sliced = f"IF(problem IS NULL, {json_text.sliced_elements('content')}, NULL)"
-    texts = F.expr(f"IF(size(sliced) < size(records), {json_text.walked_parts('content')}, sliced)")
-    paired = F.arrays_zip(F.col("records").alias(RECORD), texts.alias("payload"))
+    paired = F.arrays_zip(F.col("records").alias(RECORD), F.col("texts").alias("payload"))
     origin = [name for name in source_files.columns if name != "content"]
-    listed = computed_once(with_file_records(source_files), "sliced", sliced).select(
-        *origin, "problem", F.posexplode_outer(paired).alias("position", "element")
+    ordinary, unusual = (
+        part.select(*origin, "problem", F.posexplode_outer(paired).alias("position", "element"))
+        for part in _parse_apart(source_files)
     )
-    return listed.select(*origin, "problem", "position", "element.*")
+    return ordinary.unionByName(unusual).select(*origin, "problem", "position", "element.*")
 
 
 def source_records(source_files: DataFrame) -> DataFrame:
@@ -68,23 +86,22 @@ def messages_and_notices(source_files: DataFrame, at_file_time: bool = False) ->
     return _message_rows(wanted, F.coalesce("problem", routing_key()), topic, at_file_time)
 
 
-def with_first_numbers(source_files: DataFrame, start: int) -> DataFrame:
-    """Add the ``first_number`` of each file's messages, from ``start`` on and in the order of arrival.
+def line_messages_and_notices(lines: DataFrame, at_file_time: bool = False) -> DataFrame:
+    """The same from JSON lines. The notice of a line that is no record carries that line."""
+    parsed = with_fields(with_record(lines.withColumnRenamed("line", "payload"), "payload"), "payload", ["category"])
+    topic = F.when(F.isnull("error_type"), message_folder.RECORDS).otherwise(message_folder.UNREADABLE_FILES)
+    # A file is read in parts, none of which knows how many lines came before it.
+    placed = parsed.withColumn("position", F.lit(None).cast("int"))
+    return _message_rows(placed, F.coalesce("error_type", routing_key()), topic, at_file_time)
 
-    A file has more bytes than records, so its size can reserve its numbers without parsing it.
-    """
-    sizes = source_files.select(
-        F.lit(0).alias("stream"), "modified_at", "file_path", F.octet_length("content").alias("size")
-    )
-    placed = with_totals_before(sizes, ["stream"], ["modified_at", "file_path"], {"before": F.col("size")})
-    numbers = placed.select("file_path", (F.col("before") + start).alias("first_number"))
-    return source_files.join(lookup_table(numbers, "first-numbers"), "file_path")
+
+def input_messages(rows: DataFrame, at_file_time: bool = False) -> DataFrame:
+    """The messages and notices of whole files or of lines, whichever ``rows`` are."""
+    return (line_messages_and_notices if "line" in rows.columns else messages_and_notices)(rows, at_file_time)
 
 
 def _message_rows(rows: DataFrame, key: Column, topic: Column, at_file_time: bool = False) -> DataFrame:
-    first_number = F.col("first_number") if "first_number" in rows.columns else F.lit(None).cast("long")
     return rows.select(
-        (first_number + F.col("position")).alias("sequence_number"),
         key.alias("partition_key"),
         "payload",
         (F.col("modified_at") if at_file_time else utc_now()).alias("arrived_at"),

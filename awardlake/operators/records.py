@@ -1,19 +1,23 @@
 """Reading the fields of records that are held as JSON text.
 
 Parsing is the dearest step of most jobs, so it happens once. It yields the column ``record``, a
-map from key to variant, from which every field and the list of keys are then taken.
+map from key to variant, from which every field and the list of keys are then taken. The rare record
+that is too deep or too long for Spark is read aside, and its map holds each value as text.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from awardlake.functions import json_text, oversized_json
-from awardlake.functions.quoting import identifier, literal
+from awardlake.functions import json_text, unusual_json
+from awardlake.functions.quoting import literal
 from awardlake.functions.text import lower_case, normalize_name, normalized_name
+from awardlake.operators.second_look import LOOK, split_off
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +32,6 @@ KNOWN_KEYS = {
     "birth_country": "Birth Country",
 }
 
-# In place of a SQL type: a column of text that spells numbers and containers as they were written.
-AS_WRITTEN = "as written"
-
 
 def computed_once(rows: DataFrame, name: str, expression: Column | str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
@@ -42,14 +43,31 @@ def computed_once(rows: DataFrame, name: str, expression: Column | str) -> DataF
     return rows.select("*", F.explode(F.array(column)).alias(name))
 
 
-def with_record(rows: DataFrame, text: str) -> DataFrame:
-    """Add the ``record`` that ``text`` holds, or else the ``error_type`` that says why not."""
+def record_of(members: str) -> str:
+    """SQL for the ``record`` with the members that ``unusual_json`` has read."""
+    value = "coalesce(CAST(member.text AS VARIANT), parse_json('null'))"
+    return f"map_from_entries(transform({members}, member -> struct(member.key, {value})))"
+
+
+def parse_apart(rows: DataFrame, text: str, with_labels: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``with_record`` of the ordinary rows, and of the unusual ones, which also keep their ``LOOK``."""
+    read = partial(unusual_json.read_record, with_labels=with_labels)
+    ordinary, unusual = split_off(rows, json_text.is_unusual(text), text, read, unusual_json.RECORD_TYPE)
     record = F.expr(json_text.single_value("parsed"))
     error_type = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
         record.isNull(), json_text.NOT_OBJECT
     )
-    parsed = computed_once(rows, "parsed", oversized_json.record_values(text))
-    return parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed")
+    parsed = computed_once(ordinary, "parsed", f"IF(is_valid_utf8({text}), {json_text.values(text)}, NULL)")
+    return (
+        parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed"),
+        unusual.withColumns({RECORD: F.expr(record_of(f"{LOOK}.members")), "error_type": F.col(LOOK).error_type}),
+    )
+
+
+def with_record(rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``record`` that ``text`` holds, or else the ``error_type`` that says why not."""
+    ordinary, unusual = parse_apart(rows, text)
+    return ordinary.unionByName(unusual.drop(LOOK))
 
 
 def only_records(rows: DataFrame, text: str) -> DataFrame:
@@ -57,11 +75,20 @@ def only_records(rows: DataFrame, text: str) -> DataFrame:
     return with_record(rows, text).where(F.isnotnull(RECORD)).drop("error_type")
 
 
-def only_records_sql(source: str, text: str) -> str:
-    """``only_records`` of a query, for a view that the catalog stores."""
-    parsed = f"SELECT *, explode(array({oversized_json.record_values(text)})) AS parsed FROM ({source})"
-    records = f"SELECT *, {json_text.single_value('parsed')} AS {RECORD} FROM ({parsed})"
-    return f"SELECT * FROM ({records}) WHERE {RECORD} IS NOT NULL"
+def with_error_type(rows: DataFrame, text: str, earlier: str = "NULL", sized_by: str | None = None) -> DataFrame:
+    """Add only the ``error_type`` of ``text``, unless the SQL ``earlier`` has one. Reads no field."""
+    is_oversized = json_text.is_oversized(text, sized_by)
+    ordinary, oversized = split_off(rows, is_oversized, text, unusual_json.record_error, "STRING")
+    checked = computed_once(ordinary, "error_type", f"coalesce({earlier}, {json_text.record_error(text)})")
+    return checked.unionByName(oversized.withColumn("error_type", F.coalesce(F.expr(earlier), LOOK)).drop(LOOK))
+
+
+def without_keys(records: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Take some top-level keys out of ``text``, which must be a record. The other values stay as written."""
+    shorten = partial(unusual_json.without_keys, keys=keys)
+    ordinary, unusual = split_off(records, json_text.is_unusual(text), text, shorten, "STRING")
+    shortened = ordinary.withColumn(text, F.expr(json_text.with_keys_renamed(text, dict.fromkeys(keys))))
+    return shortened.unionByName(unusual.withColumn(text, F.col(LOOK)).drop(LOOK))
 
 
 def key_count() -> Column:
@@ -77,9 +104,14 @@ def _field(text: str, key: str) -> Column:
     return F.expr(json_text.field_text(text, RECORD, key))
 
 
+def field(text: str, key: str) -> Column:
+    """The value under any exact top-level key, as ``with_fields`` reads it."""
+    return _field(text, literal(key))
+
+
 def with_fields(records: DataFrame, text: str, columns: Sequence[str] = tuple(KNOWN_KEYS)) -> DataFrame:
     """Add known fields under their exact keys, as text: strings unquoted, the rest as written."""
-    return records.withColumns({column: _field(text, literal(KNOWN_KEYS[column])) for column in columns})
+    return records.withColumns({column: field(text, KNOWN_KEYS[column]) for column in columns})
 
 
 def with_normalized_fields(
@@ -108,33 +140,30 @@ def with_normalized_fields(
     return keyed.withColumns({column: _field(text, column) for column in columns})
 
 
-def column_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
-    """The keys as column names. Spark ignores case, so of ``Sex`` and ``sex`` one gets a suffix."""
-    taken, names = {"", *reserved}, []
-    for key in keys:
-        # Spark SQL would take "${" for the start of a variable.
-        base = name = key.replace("${", "$_{")
-        suffix = 1
-        while name.lower() in taken:
-            suffix += 1
-            name = f"{base}_{suffix}"
-        if name != key:
-            log.warning("The key %r becomes the column %r", key, name)
-        taken.add(name.lower())
-        names.append(name)
-    return names
-
+def _without_case(name: str) -> str:
+    """What is left of a name when case is ignored letter by letter, as Spark does."""
+    return "".join((letter.upper() if len(letter.upper()) == 1 else letter).lower()[0] for letter in name)
 
-def typed_columns_sql(text: str, schema: Mapping[str, str], reserved: Sequence[str]) -> list[str]:
-    """SQL for one column per key of ``schema``, none of them named like a ``reserved`` one."""
 
-    def typed(key: str, sql_type: str) -> str:
-        if sql_type == AS_WRITTEN:
-            return json_text.field_text(text, RECORD, literal(key))
-        return f"try_cast({RECORD}[{literal(key)}] AS {sql_type})"
+def column_names(keys: Sequence[str], reserved: Sequence[str], given: Mapping[str, str] = {}) -> dict[str, str]:
+    """A column name for each key, beside those ``given`` earlier, which never change.
 
-    names = column_names(list(schema), reserved)
-    return [f"{typed(*entry)} AS {identifier(name)}" for entry, name in zip(schema.items(), names)]
+    A key is its own name, unless it is very long or differs only by case from a name that is taken.
+    """
+    names, renamed = dict(given), []
+    taken = set(map(_without_case, [*reserved, *given.values()]))
+    for key in (key for key in keys if key not in given):
+        if len(key) > json_text.SHORT_KEY or _without_case(key) in taken:
+            renamed.append(key)
+        else:
+            names[key] = key
+            taken.add(_without_case(key))
+    for key in renamed:
+        numbered = (f"{key[:100]}_{suffix}" for suffix in count(2))
+        names[key] = next(name for name in numbered if _without_case(name) not in taken)
+        taken.add(_without_case(names[key]))
+        log.warning("The key %.100r becomes the column %r", key, names[key])
+    return names
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from awardlake.operators.groups import with_totals_before
 
 TOTAL = "total_laureates"
 
+# Every field that a summary uses.
+FIELDS = ("year", "category", "sex", "birth_country")
+
 
 def count_by(rows: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
     return rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias(TOTAL))
@@ -63,8 +66,8 @@ SUMMARIES = (GENDER, DECADE, COUNTRY)
 
 
 def shared_counts(rows: DataFrame) -> DataFrame:
-    """Counts over every field that a summary uses, from which all three can be added up."""
-    return count_by(rows, "year", "category", "sex", "birth_country")
+    """Counts over all ``FIELDS``, from which the three summaries can be added up."""
+    return count_by(rows, *FIELDS)
 
 
 def stack(groups: Mapping[Summary, DataFrame]) -> DataFrame:

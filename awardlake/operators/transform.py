@@ -1,16 +1,15 @@
 """The record transform: decode a record, check it, frame it and choose its processing date.
 
-Every step works on a table and on a stream alike, and none shuffles.
+Every step works on a table and on a stream alike, and none shuffles an ordinary record.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from awardlake.functions import json_text, oversized_json, transport
+from awardlake.functions import json_text, transport, unusual_json
 from awardlake.functions.times import utc_date
-from awardlake.operators.records import computed_once, only_records
+from awardlake.operators.records import computed_once, only_records, with_error_type
+from awardlake.operators.second_look import LOOK, split_off
 from awardlake.sources.zones import DATE
 
 OK = "Ok"
@@ -25,34 +24,30 @@ def request_records(requests: DataFrame) -> DataFrame:
     )
 
 
-def _decode(rows: DataFrame, error_sql: Callable[[str, str], str]) -> DataFrame:
-    decoded = (
-        rows.drop("error_type")
-        .withColumn("base64", F.expr(transport.unwrapped("data")))
-        .withColumn("payload", F.expr(transport.decoded("base64")))
-    )
-    checked = computed_once(decoded, "error_type", error_sql("base64", "payload"))
-    good = F.col("error_type").isNull()
-    return checked.withColumn("payload", F.when(good, F.col("payload"))).drop("base64")
+def _decode(rows: DataFrame) -> DataFrame:
+    unwrapped = rows.drop("error_type").withColumn("base64", F.expr(transport.unwrapped("data")))
+    return unwrapped.withColumn("payload", F.expr(transport.decoded("base64")))
+
+
+def _only_good_payloads(checked: DataFrame) -> DataFrame:
+    return checked.withColumn("payload", F.when(F.isnull("error_type"), F.col("payload"))).drop("base64")
 
 
 def check_data(rows: DataFrame) -> DataFrame:
     """Decode the base64 in ``data``, adding either its JSON as ``payload`` or an ``error_type``."""
-    return _decode(rows, transport.data_error)
+    decoding_error = transport.decoding_error("base64", "payload")
+    return _only_good_payloads(with_error_type(_decode(rows), "payload", decoding_error, sized_by="data"))
 
 
 def decoded_records(rows: DataFrame) -> DataFrame:
     """The rows with good ``data``, each with its ``payload`` and its parsed ``record``."""
-    return only_records(_decode(rows, transport.decoding_error), "payload")
+    checked = computed_once(_decode(rows), "error_type", transport.decoding_error("base64", "payload"))
+    return only_records(_only_good_payloads(checked), "payload")
 
 
 def check_payloads(messages: DataFrame) -> DataFrame:
     """Add the ``error_type`` of each plain ``payload``; null for a record."""
-    json_error = F.expr(json_text.record_error("payload"))
-    error_type = F.when(~F.is_valid_utf8("payload"), transport.BAD_UTF8).otherwise(json_error)
-    # The second look is a step of its own, which leaves the first in whole-stage compiled code.
-    checked = computed_once(messages, "error_type", error_type)
-    return checked.withColumn("error_type", F.expr(oversized_json.revised_error("payload", "error_type")))
+    return with_error_type(messages, "payload", f"IF(NOT is_valid_utf8(payload), '{transport.BAD_UTF8}', NULL)")
 
 
 def only_good(checked: DataFrame) -> DataFrame:
@@ -66,6 +61,21 @@ def as_lines(records: DataFrame, clock: str, *kept: Column) -> DataFrame:
     )
 
 
+def _with_second_look(requests: DataFrame) -> DataFrame:
+    """Add, for each oversized element of ``records``, whether it is a record."""
+
+    def are_records(texts: list[str | None]) -> list[bool | None]:
+        return [text and not unusual_json.record_error(text) for text in texts]
+
+    payload = transport.decoded(transport.unwrapped("r.data"))
+    is_oversized = json_text.is_oversized(payload, sized_by="r.data")
+    texts = f"transform(records, r -> IF({is_oversized}, {payload}, NULL))"
+    ordinary, unusual = split_off(
+        requests, f"exists(records, r -> {is_oversized})", texts, are_records, "ARRAY<BOOLEAN>"
+    )
+    return ordinary.unionByName(unusual, allowMissingColumns=True)
+
+
 def _checked_records() -> str:
     """SQL for ``check_data`` on each element of ``records``, keeping the list and its order."""
     unwrapped = f"transform(records, r -> struct(r, {transport.unwrapped('r.data')} AS base64))"
@@ -73,9 +83,13 @@ def _checked_records() -> str:
         f"transform({unwrapped}, u -> "
         f"struct(u.r AS r, u.base64 AS base64, {transport.decoded('u.base64')} AS payload))"
     )
+    good = (
+        f"{transport.decoding_error('d.base64', 'd.payload')} IS NULL "
+        f"AND coalesce(get({LOOK}, place), {json_text.record_error('d.payload')} IS NULL)"
+    )
     return (
-        f"transform({decoded}, d -> struct(d.r.record_id AS record_id, d.r.data AS data, "
-        f"d.payload AS payload, {transport.data_error('d.base64', 'd.payload')} IS NULL AS good))"
+        f"transform({decoded}, (d, place) -> struct(d.r.record_id AS record_id, d.r.data AS data, "
+        f"d.payload AS payload, {good} AS good))"
     )
 
 
@@ -90,14 +104,14 @@ def respond(requests: DataFrame) -> DataFrame:
         IF(c.good, '{OK}', '{FAILED}') AS result,
         IF(c.good, {transport.framed("c.payload")}, c.data) AS data,
         IF(c.good, struct(map('{DATE}', {DATE}) AS partition_keys), NULL) AS metadata)"""
-    dated = requests.withColumn(DATE, utc_date("invoked_at"))
+    dated = _with_second_look(requests).withColumn(DATE, utc_date("invoked_at"))
     answered = computed_once(dated, "answers", f"transform({_checked_records()}, c -> {answer})")
     return answered.select("invocation_id", F.col("answers").alias("records"))
 
 
 def call_outcomes(requests: DataFrame) -> DataFrame:
     """What becomes of each call under the rule that one bad record fails all of them."""
-    judged = computed_once(requests, "good", f"{_checked_records()}.good")
+    judged = computed_once(_with_second_look(requests), "good", f"{_checked_records()}.good")
     counted = judged.select(
         "invocation_id",
         F.size("good").cast("bigint").alias("record_count"),

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from awardlake.functions.quoting import identifier
 from awardlake.functions.times import date_span
-from awardlake.operators import discovery
+from awardlake.operators import discovery, typed
 from awardlake.operators.groups import with_totals_before
-from awardlake.operators.records import (
-    KNOWN_KEYS,
-    only_records,
-    typed_columns_sql,
-    with_normalized_fields,
-    with_record,
-)
+from awardlake.operators.records import KNOWN_KEYS, column_names, with_normalized_fields, with_record
 from awardlake.sources import catalog, datasets, scratch, settings, zones
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
@@ -53,16 +47,18 @@ def convert_known_fields(
     return _write_by_date(kept.where(~rejected).select(*ORIGIN, *KNOWN_KEYS), path, database, table)
 
 
-def convert_all_fields(lines: DataFrame, path: str, database: str, table: str) -> DataFrame:
+def convert_all_fields(
+    lines: DataFrame, path: str, database: str, table: str, typing: discovery.Typing = discovery.Typing()
+) -> DataFrame:
     """Register every key that any record has as a typed, possibly nested, Parquet column.
 
     The types come from all the records, not from a sample, so no value is lost to its column.
     """
     types = discovery.path_types(discovery.profile_paths(lines, integers=True))
-    schema = discovery.record_schema(types)
-    typed = only_records(lines, "line").selectExpr(*ORIGIN, *typed_columns_sql("line", schema, ORIGIN))
+    schema = discovery.record_schema(types, typing)
+    rows = typed.typed_records(lines, schema, column_names(list(schema), ["", *ORIGIN]), ORIGIN)
     with settings.preferring(lines.sparkSession, settings.WIDE_ROWS):
-        return _write_by_date(typed, path, database, table)
+        return _write_by_date(rows, path, database, table)
 
 
 def export_by_country(laureates: DataFrame, path: str) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Rewriting the raw zone's many small files as few large ones per date."""
+"""Rewriting the raw zone's many small files as few large ones per date, and correcting whole dates.
+
+Loaders can go on while either runs, but there must be one job at a time that takes files out of a
+zone. New files move in just before the old ones move out, and a reader can briefly see both.
+"""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlake.operators.groups import with_totals_before
-from awardlake.sources import scratch, zones
+from awardlake.sources import manifests, scratch, zones
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
 
@@ -56,6 +62,35 @@ def compact(lines: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES)
     return dates.select(DATE, "files_before")
 
 
+def compact_zone(
+    spark: SparkSession, path: str, retired_path: str, target_bytes: int = TARGET_FILE_BYTES
+) -> list[str]:
+    """Merge, within the zone at ``path``, each date's files of under half the target; return those dates.
+
+    Larger files are not read. The merged ones are kept under ``retired_path``. No line changes, so the
+    crawler has nothing to count again.
+    """
+    manifests.positions(spark, path)
+    if DATE not in (listed := spark.read.format("binaryFile").load(path)).columns:
+        return []
+    small = listed.where(F.col("length") < target_bytes // 2).select(DATE, zones.relative_name().alias("name"))
+    crowded = small.groupBy(DATE).count().where("count > 1")
+    if names := sorted(row.name for row in small.join(crowded, DATE, "semi").collect()):
+        compact(zones.read_placed_lines(spark, path, names), staged := manifests.staging_folder(path), target_bytes)
+        retired = f"{retired_path}/{uuid.uuid4().hex}"
+        manifests.Manifest(spark, path, "compaction").take(staged, names, retired, same_rows=True)
+    return sorted(set(map(zones.date_of, names)))
+
+
+def correct_dates(lines: DataFrame, path: str, retired_path: str) -> list[str]:
+    """Put ``lines`` in place of all that the zone at ``path`` holds on their dates; return those dates."""
+    spark, staged = lines.sparkSession, zones.stage_lines(lines, path)
+    manifests.positions(spark, path)
+    dates, retired = zones.dates(spark, staged), f"{retired_path}/{uuid.uuid4().hex}"
+    manifests.Manifest(spark, path, "correction").take(staged, zones.files_of(spark, path, dates), retired)
+    return dates
+
+
 def _stored_line() -> Column:
     """A file that has to begin with a line's byte-order mark gets one more, for readers to drop."""
     is_marked = zones.starts_with_mark()

@@ -3,6 +3,7 @@
 import datetime
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,109 +11,203 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from awardlake.functions.quoting import identifier, literal
-from awardlake.operators import discovery
-from awardlake.operators.records import only_records, only_records_sql, typed_columns_sql, with_fields
-from awardlake.operators.summaries import TOTAL
+from awardlake.functions.json_text import SHORT_KEY
+from awardlake.functions.quoting import identifier
+from awardlake.operators import discovery, typed
+from awardlake.operators.records import KNOWN_KEYS, column_names, only_records, with_fields
+from awardlake.operators.summaries import FIELDS, TOTAL
 from awardlake.plans import summary_jobs
-from awardlake.sources import catalog, datasets, files, scratch, zones
+from awardlake.sources import catalog, datasets, files, manifests, scratch, settings, zones
+from awardlake.sources.reruns import Dataset
 from awardlake.sources.tables import no_rows, read_table
 from awardlake.sources.upsert_table import UpsertTable
 from awardlake.sources.zones import DATE
 
 log = logging.getLogger(__name__)
 
-_PROFILE_SCHEMA = f"{DATE} STRING, path STRING, kind STRING, value_count BIGINT"
+_PROFILE_KEYS = [DATE, *FIELDS, "path", "kind"]
+_PROFILE_SCHEMA = ", ".join([*(f"{key} STRING" for key in _PROFILE_KEYS), "value_count BIGINT"])
 
 
 class RawCrawler:
-    """Keeps a table of typed columns registered over the JSON lines in ``raw_paths``.
+    """Keeps the raw zone at ``path`` registered as one JSON table of typed columns, partitioned by date.
 
-    Each folder is registered as a partitioned table of lines, ``<table>_lines``, and ``table`` is
-    a view that parses them. A plain JSON table would not do: Spark's reader makes rows of lines
-    with trailing junk, repeated keys or arrays. Filters on the date still prune partitions.
+    A crawl learns from the loaders' manifests which files are new, and parses only those, once. It
+    keeps a profile of each date under ``state_path``: its paths, and its records counted by the fields
+    of the summaries. A date is read whole only after a job has taken records out of it.
 
-    Each path is one writer's folder, or a zone whose writers are looked up at every crawl. What a
-    crawl finds is kept per date under ``profile_path``, which lets the next one skip the dates that
-    have not changed.
+    A partition normally is its date's folder. But Spark's JSON reader makes rows of some lines that
+    are no records, and cannot give a column another name than its key. So a date with such lines, or
+    with a key that needs another name, is registered at a conformed copy under ``state_path``. The
+    zone itself is never changed.
     """
 
     def __init__(
-        self, spark: SparkSession, raw_paths: Sequence[str], database: str, table: str, profile_path: str
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str,
+        table: str,
+        state_path: str,
+        typing: discovery.Typing = discovery.Typing(),
     ):
-        self.spark, self.raw_paths, self.database, self.table = spark, raw_paths, database, table
-        self.profile = UpsertTable(
-            spark, profile_path, StructType.fromDDL(_PROFILE_SCHEMA), [DATE, "path", "kind"]
-        )
-
-    @property
-    def name(self) -> str:
-        return identifier(self.database, self.table)
-
-    def register(self) -> None:
-        """Register new partitions under the columns found so far, without reading any line."""
-        self._register_view(self._register_folders())
+        self.spark, self.database, self.table, self.typing = spark, database, table, typing
+        self.path, self.state_path = files.qualified(spark, path), files.qualified(spark, state_path)
+        self.name = identifier(database, table)
+        self.profile = UpsertTable(spark, state_path, StructType.fromDDL(_PROFILE_SCHEMA), _PROFILE_KEYS)
 
-    def crawl(self, since: str | None = None, dates: Sequence[str] | None = None) -> DataFrame:
-        """Register partitions and columns, reading the dates from ``since`` on, ``dates``, or all.
+    def crawl(self, since: str | None = None) -> list[str]:
+        """Bring the table up to date, and return the dates that have changed.
 
-        Returns each key as ``column_name``, with its ``data_type``, ``is_partition`` and ``filled_rows``.
-        Of keys that differ only by case, all but the first have a suffix in the table.
+        The first crawl reads the whole zone. After that, files that are written or edited past the
+        loaders are noticed only on the dates from ``since`` on.
         """
-        tables = self._register_folders()
-        lines = self.spark.sql(catalog.lines_sql(tables))
-        if self.profile.version() and (since or dates is not None):
-            changed = lines.where(F.col(DATE) >= since if since else F.col(DATE).isin(*dates))
-            self.profile.upsert(discovery.profile_paths(changed, by=[DATE], integers=True), {})
-        else:
-            self.profile.replace(discovery.profile_paths(lines, by=[DATE], integers=True), {})
-        self._register_view(tables)
-        return _describe(self._types())
+        changed = self._update_profile(since if self.profile.version() else "")
+        self._register()
+        return changed
+
+    def revision(self) -> int:
+        """A number that rises with every crawl that finds a change."""
+        return self.profile.note().get("revision", 0)
+
+    def dates(self) -> list[str]:
+        """The partitions that the catalog lists."""
+        return [date for (date,) in catalog.listed_partitions(self.spark, self.name)]
+
+    def counts(self) -> DataFrame:
+        """The records per date and ``summaries.FIELDS``."""
+        records = self.profile.read().where("path = '' AND kind = 'object'")
+        return records.select(DATE, *FIELDS, F.col("value_count").alias(TOTAL))
+
+    def column_of(self, key: str) -> str | None:
+        layout = self._layout(self.revision())
+        return layout["names"][key] if key in layout["schema"] else None
+
+    def columns(self) -> DataFrame:
+        """Each key as ``column_name``, with ``data_type``, ``is_partition``, ``filled_rows``, ``registered_name``."""
+        types, key = self._types(), discovery.key_of(F.col("path"))
+        names = self._layout(self.revision())["names"]
+        renamed = [F.when(key == found, name) for found, name in names.items() if name != found]
+        keys = types.where(discovery.path_depth() == 1).select(
+            key.alias("column_name"),
+            "data_type",
+            F.lit(False).alias("is_partition"),
+            F.col("filled").alias("filled_rows"),
+            F.coalesce(*renamed, key).alias("registered_name"),
+        )
+        records = F.coalesce(F.sum("filled"), F.lit(0))
+        return keys.union(types.where("path = ''").agg(F.lit(DATE), F.lit("string"), F.lit(True), records, F.lit(DATE)))
+
+    def retire_copies(self, retired_path: str) -> None:
+        """Move the conformed copies that the table no longer uses to ``retired_path``."""
+        folder, used = f"{self.state_path}/conformed", set(self._layout(self.revision())["locations"].values())
+        copies = [
+            f"{crawl}/{date}"
+            for crawl in files.child_names(self.spark, folder)
+            for date in files.child_names(self.spark, f"{folder}/{crawl}")
+        ]
+        unused = [name for name in copies if f"{folder}/{name}" not in used]
+        files.move_all(self.spark, [(f"{folder}/{name}", f"{retired_path}/{name}") for name in unused])
+
+    def _update_profile(self, since: str | None) -> list[str]:
+        zone = self.spark, self.path
+        note = {"positions": {}, "revisions": {}, "revision": 1} | self.profile.note()
+        positions = manifests.positions(*zone)
+        if since is None and positions == note["positions"]:
+            return []
+        new_files, stale = _sort_out(manifests.changes_between(*zone, note["positions"], positions))
+        stored = zones.dates(*zone) if stale or since is not None else []
+        if since is not None:
+            stale |= {date for date in [*stored, *note["revisions"]] if date >= since}
+        new_files = [name for name in new_files if zones.date_of(name) not in stale]
+        lines = zones.read_lines(*zone, [zones.date_folder(date) for date in stored if date in stale] + new_files)
+        # What a loader has added to these folders meanwhile is left to the next crawl.
+        if meanwhile := manifests.changes_between(*zone, positions, manifests.positions(*zone)):
+            lines = lines.where(~F.col("file_name").isin(_sort_out(meanwhile)[0]))
+
+        rows = discovery.profile_paths(lines, [DATE], integers=True, fields=FIELDS).drop("line_count")
+        if self.profile.version():
+            both = rows.unionByName(self.profile.read().where(~F.col(DATE).isin(list(stale))))
+            rows = both.groupBy(*_PROFILE_KEYS).agg(F.sum("value_count").alias("value_count"))
+        changed = sorted(stale.union(map(zones.date_of, new_files)))
+        revision = self.profile.version() + 1 if changed else note["revision"]
+        revisions = note["revisions"] | dict.fromkeys(changed, revision)
+        self.profile.replace(rows, {"positions": positions, "revisions": revisions, "revision": revision})
+        return changed
 
     def _types(self) -> DataFrame:
         # The folder's date takes the place of any key with the same name.
         own = ~F.concat("path", F.lit("/")).startswith(f"/{DATE}/")
         return discovery.path_types(self.profile.read().where(own))
 
-    def _register_folders(self) -> list[str]:
-        """Register each folder's table of lines; return the names of those that can be read."""
-        schema, tables = StructType.fromDDL(zones.LINES_SCHEMA), []
-        folders = [folder for path in self.raw_paths for folder in zones.writer_folders(self.spark, path)]
-        for number, path in enumerate(folders, 1):
-            table = f"{self.table}_lines" + (f"_{number}" if number > 1 else "")
-            name = catalog.register_table(self.spark, self.database, table, path, "text", schema, [DATE])
-            # Spark cannot read a stream's folder as a partitioned table before it has a file.
-            if not zones.is_stream_written(self.spark, path) or zones.has_lines(self.spark, path):
-                tables.append(name)
-        return tables
-
-    def _register_view(self, tables: list[str]) -> None:
-        found = discovery.record_schema(self._types()) if self.profile.version() else {}
-        columns = [*typed_columns_sql("line", found, [DATE]), DATE]
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} "
-            f"TBLPROPERTIES ({literal(catalog.LINE_TABLES)} = {literal(json.dumps(tables))}) AS "
-            f"SELECT {', '.join(columns)} FROM ({only_records_sql(catalog.lines_sql(tables), 'line')})"
-        )
-        log.info("Registered %s with %d columns", self.name, len(columns))
-
-
-def known_fields(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """The records of a crawled table with their date, and their known keys' values as written."""
-    lines = spark.sql(catalog.lines_sql(catalog.line_tables(spark, database, table)))
-    return with_fields(only_records(lines, "line"), "line")
-
-
-def _describe(types: DataFrame) -> DataFrame:
-    keys = types.where(discovery.path_depth() == 1).select(
-        discovery.key_of(F.col("path")).alias("column_name"),
-        "data_type",
-        F.lit(False).alias("is_partition"),
-        F.col("filled").alias("filled_rows"),
-    )
-    records = F.coalesce(F.sum("filled"), F.lit(0))
-    date = types.where("path = ''").agg(F.lit(DATE), F.lit("string"), F.lit(True), records)
-    return keys.union(date)
+    def _layout(self, revision: int) -> dict:
+        """The table at a revision: each key's type in ``schema`` and column in ``names``, each date's location."""
+        if not revision:
+            return {"schema": {}, "names": {}, "locations": {}}
+        path = f"{self.state_path}/layouts/{revision}"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, json.dumps(self._new_layout()))
+        return json.loads(files.read_text(self.spark, path))
+
+    def _new_layout(self) -> dict:
+        last = max(map(int, files.child_names(self.spark, f"{self.state_path}/layouts")), default=0)
+        earlier, revisions = self._layout(last), self.profile.note()["revisions"]
+        schema = discovery.record_schema(self._types(), self.typing)
+        names = column_names(list(schema), [DATE], earlier["names"])
+
+        renamed = discovery.key_of(F.col("path")).isin([key for key in schema if names[key] != key])
+        misleads = (F.col("kind") == discovery.UNREADABLE) | (F.length("path") > SHORT_KEY) | renamed
+        copy, locations, to_copy = f"{self.state_path}/conformed/{uuid.uuid4().hex}", {}, []
+        for date, needs_copy in self.profile.read().groupBy(DATE).agg(F.max(misleads)).collect():
+            folder = zones.date_folder(date)
+            if revisions[date] <= last:
+                locations[date] = earlier["locations"][date]
+            elif needs_copy:
+                locations[date] = f"{copy}/{folder}"
+                to_copy.append(folder)
+            else:
+                locations[date] = f"{self.path}/{folder}"
+        if to_copy:
+            lines = zones.read_lines(self.spark, self.path, to_copy).drop("file_name")
+            typed.conformed_lines(lines, schema, names).write.partitionBy(DATE).text(copy)
+        return {"schema": schema, "names": names, "locations": locations}
+
+    def _register(self) -> None:
+        state, _, shown = catalog.table_properties(self.spark, self.name).get(catalog.CRAWL, "").rpartition("#")
+        shown, revision = int(shown) if state == self.state_path else 0, self.revision()
+        if shown == revision:
+            return self.spark.catalog.refreshTable(self.name)
+        layout, before = self._layout(revision), self._layout(shown if shown < revision else 0)["locations"]
+        # A table needs a column besides the date, even before any record has a key.
+        placeholder = StructType().add(KNOWN_KEYS["year"], "string")
+        columns = (typed.column_types(layout["schema"], layout["names"]) or placeholder).add(DATE, "string")
+        partitions = {(date,): location for date, location in layout["locations"].items()}
+        moved = [(date,) for date, location in layout["locations"].items() if before.get(date) != location]
+        place = self.database, self.table, self.path
+        catalog.register_table(self.spark, *place, "json", columns, [DATE], typed.READER_OPTIONS, partitions, moved)
+        catalog.set_properties(self.spark, self.name, {catalog.CRAWL: f"{self.state_path}#{revision}"})
+        log.info("Registered %s with %d columns and %d dates", self.name, len(columns), len(partitions))
+
+
+def _sort_out(changes: Sequence[manifests.Change]) -> tuple[list[str], set[str]]:
+    """The files with new lines, and the dates that have to be read whole."""
+    new = {name for change in changes if not change.same_rows for name in change.added.values() if zones.date_of(name)}
+    gone = [name for change in changes for name in change.removed if not change.same_rows or name in new]
+    return sorted(new), set(map(zones.date_of, gone))
+
+
+def known_fields(
+    spark: SparkSession, database: str, table: str, columns: Sequence[str] = tuple(KNOWN_KEYS)
+) -> DataFrame:
+    """The date and some known fields of a crawled table's records, as text and as written.
+
+    A column of numbers has lost their spelling, so such a field is read from the table's lines.
+    """
+    rows = spark.table(name := identifier(database, table))
+    if all((KNOWN_KEYS[column], "string") in rows.dtypes for column in columns):
+        return rows.select(DATE, *[F.col(KNOWN_KEYS[column]).alias(column) for column in columns])
+    lines = zones.read_lines(spark, catalog.crawled_zone(spark, name)).drop("file_name")
+    return with_fields(only_records(lines, "line"), "line", columns).select(DATE, *columns)
 
 
 def schema_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -134,15 +229,15 @@ def crawl_processed_zone(spark: SparkSession, root: str, database: str) -> dict[
     """Register each Parquet dataset under ``root`` by its folder's name.
 
     Returns every table's partition columns. They are text, as only text keeps ``+1920`` apart
-    from ``1920``. Where a folder name could not hold every value, the view ``<table>_restored``
-    shows the rows with their original ones.
+    from ``1920``. Tables that are already registered gain and lose partitions where they stand.
     """
     registered = {}
     for table in files.child_names(spark, root):
-        path, name = datasets.current_folder(spark, f"{root}/{table}"), identifier(database, table)
+        path, name = f"{root}/{table}", identifier(database, table)
         partition_by = datasets.partition_columns(spark, path)
         if partition_by or any(child.endswith(".parquet") for child in files.child_names(spark, path)):
-            stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
+            with settings.quick_listing(spark, path):
+                stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
             schema = StructType([*stored.schema, *[StructField(key, StringType()) for key in partition_by]])
         elif spark.catalog.tableExists(name):
             # A rerun has left no rows, from which the columns could be learnt.
@@ -151,9 +246,7 @@ def crawl_processed_zone(spark: SparkSession, root: str, database: str) -> dict[
         else:
             log.warning("%s holds no data and is not registered", path)
             continue
-        catalog.register_table(spark, database, table, path, "parquet", schema, partition_by)
-        if partition_by and (restored := datasets.restoring_sql(name, schema.names, partition_by[0])):
-            spark.sql(f"CREATE OR REPLACE VIEW {identifier(database, f'{table}_restored')} AS {restored}")
+        Dataset(spark, path).register(database, table, schema, partition_by)
         registered[table] = partition_by
     return registered
 
@@ -163,43 +256,45 @@ def count_recent_landings(spark: SparkSession, database: str, table: str, days:
 
     The catalog knows the newest date, and the constant bound keeps the scan to those partitions.
     """
-    listings = [catalog.partition_values(spark, name) for name in catalog.line_tables(spark, database, table)]
-    newest = max([listed.agg(F.max("partition_value")).first()[0] or "" for listed in listings], default="")
+    (newest,) = max(catalog.listed_partitions(spark, identifier(database, table)), default=[""])
     first = datetime.date.fromisoformat(newest) - datetime.timedelta(days - 1) if newest else ""
-    recent = known_fields(spark, database, table).where(F.col(DATE) >= str(first))
+    recent = known_fields(spark, database, table, ["category"]).where(F.col(DATE) >= str(first))
     return recent.groupBy(DATE, "category").agg(F.count("*").alias(TOTAL))
 
 
-def _crawler(spark: SparkSession) -> RawCrawler:
+def scratch_crawler(spark: SparkSession) -> RawCrawler:
+    """The crawler of a new, empty zone in the working space."""
     root = scratch.new_folder(spark, "lake")
-    database = catalog.new_database(spark)
-    return RawCrawler(spark, [f"{root}/raw"], database, "laureates", f"{root}/profile")
+    return RawCrawler(spark, f"{root}/raw", catalog.new_database(spark), "laureates", f"{root}/crawler")
 
 
 def catalog_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a crawl registers for ``raw_lines``, laid out as files in date folders."""
-    crawler = _crawler(spark)
-    zones.append_lines(read_table(spark, data_dir, "raw_lines"), crawler.raw_paths[0])
-    return crawler.crawl()
+    crawler = scratch_crawler(spark)
+    zones.append_lines(read_table(spark, data_dir, "raw_lines"), crawler.path)
+    crawler.crawl()
+    return crawler.columns()
 
 
 def recrawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the registered columns change when the last seven dates of ``raw_lines`` land."""
-    lines, crawler = read_table(spark, data_dir, "raw_lines"), _crawler(spark)
+    lines, crawler = read_table(spark, data_dir, "raw_lines"), scratch_crawler(spark)
     new_week = lines.select(DATE).distinct().orderBy(F.desc(DATE)).limit(7)
     since = new_week.agg(F.min(DATE)).first()[0] or ""
 
-    zones.append_lines(lines.where(F.col(DATE) < since), crawler.raw_paths[0])
-    before = crawler.crawl()
-    zones.append_lines(lines.where(F.col(DATE) >= since), crawler.raw_paths[0])
-    return schema_changes(before, crawler.crawl(since))
+    zones.append_lines(lines.where(F.col(DATE) < since), crawler.path)
+    crawler.crawl()
+    before = crawler.columns()
+    zones.append_lines(lines.where(F.col(DATE) >= since), crawler.path)
+    crawler.crawl()
+    return schema_changes(before, crawler.columns())
 
 
 def recent_landings_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week of ``raw_lines`` per date and category, queried by table name."""
-    crawler = _crawler(spark)
-    zones.append_lines(read_table(spark, data_dir, "raw_lines"), crawler.raw_paths[0])
-    crawler.register()
+    crawler = scratch_crawler(spark)
+    zones.append_lines(read_table(spark, data_dir, "raw_lines"), crawler.path)
+    crawler.crawl()
     return count_recent_landings(spark, crawler.database, crawler.table)
 
 

@@ -160,9 +160,12 @@ def _key_types(members: str) -> str:
 
 
 RAW_COLUMNS = f"""
-SELECT column_name, data_type, false AS is_partition, filled_rows FROM {_key_types(sql.MEMBERS)}
-UNION ALL
-SELECT 'processing_date', 'string', true, count(doc) FROM {sql.LINES}
+WITH found AS (
+    SELECT column_name, data_type, false AS is_partition, filled_rows FROM {_key_types(sql.MEMBERS)}
+    UNION ALL
+    SELECT 'processing_date', 'string', true, count(doc) FROM {sql.LINES})
+SELECT *, column_name || coalesce('_' || nullif(row_number() OVER alike, 1), '') AS registered_name
+FROM found WINDOW alike AS (PARTITION BY lower(column_name) ORDER BY NOT is_partition, column_name)
 """
 
 _EARLIER_MEMBERS = f"""(
@@ -263,9 +266,19 @@ stored AS (
     SELECT 'overwrite' AS save_mode, * FROM corrected
     UNION ALL SELECT 'append', * FROM corrected
     UNION ALL SELECT 'append', * FROM {sql.summaries("laureates")})
-SELECT save_mode, table_name,
-       CASE WHEN strlen(group_value) BETWEEN 1 AND 240 AND group_value <> '__HIVE_DEFAULT_PARTITION__'
-             AND NOT contains(group_value, chr(0)) THEN group_value END AS partition_value,
+SELECT save_mode, table_name, nullif(group_value, '') AS partition_value,
        count(*) AS row_count, CAST(sum(total_laureates) AS BIGINT) AS total_laureates
 FROM stored GROUP BY ALL
 """
+
+ERASED_ROWS = f"""
+WITH stored AS (
+    SELECT 'raw' AS zone, processing_date AS folder, doc FROM {sql.LINES}
+    UNION ALL SELECT 'errors', error_type, doc FROM {sql.decoded("failed_records")}),
+people AS (
+    SELECT DISTINCT CAST(laureate_id AS VARCHAR) AS person FROM laureates
+    WHERE coalesce(full_name, '') IN ('', 'Anonymous'))
+SELECT zone, folder, count(person) AS erased_rows, count(DISTINCT person) AS erased_people,
+       count(*) - count(person) AS kept_rows, count(*) - count(doc) AS unreadable_rows
+FROM stored LEFT JOIN people ON person = {sql.field("Laureate ID")} GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from awardlake.operators.groups import join_null_safe
 from awardlake.operators.summaries import COUNTRY, GENDER, TOTAL, Summary
 from awardlake.sources import datasets, files, scratch
+from awardlake.sources.reruns import Dataset
 from awardlake.sources.tables import read_table
 from awardlake.sources.upsert_table import UpsertTable
 from awardlake.sources.zones import DATE
@@ -66,14 +67,14 @@ class RunningSummary:
 
     def publish(self, output_path: str) -> None:
         """Write the whole summary as its partitioned dataset."""
-        datasets.write_run(self.counts.read(), output_path, self.summary.keys)
+        Dataset(self.spark, output_path).write(self.counts.read(), self.summary.keys)
 
     def refresh(self, output_path: str, date: str | None) -> None:
         """Rewrite only the partitions that ``date`` touches. Doing so twice is harmless."""
         partition = datasets.folder_value(self.summary.partition_column)
         groups = self.counts.read().withColumn("partition", partition)
         touched = join_null_safe(groups, self.touched_partitions(date), ["partition"], "semi")
-        datasets.replace_partitions(touched.drop("partition"), output_path, self.summary.keys)
+        Dataset(self.spark, output_path).replace_partitions(touched.drop("partition"), self.summary.keys)
 
     def catch_up(self, rows: DataFrame, output_path: str) -> list[str]:
         """Merge the dates not yet counted and rewrite the partitions they touch; return the dates.

@@ -4,25 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from awardlake.functions.quoting import identifier
 from awardlake.operators import publishing, summaries
 from awardlake.operators.records import with_fields
-from awardlake.operators.summaries import GENDER, SUMMARIES, TOTAL, Summary
-from awardlake.plans import crawler, loading, summary_jobs
-from awardlake.sources import catalog, files, message_folder, scratch, zones
-from awardlake.sources.drop_folder import watch_source_files
-from awardlake.sources.tables import no_rows, read_table, stream_table, table_path
-from awardlake.sources.upsert_table import UpsertTable
-from awardlake.sources.zones import DATE
+from awardlake.operators.summaries import FIELDS, GENDER, SUMMARIES, TOTAL, Summary
+from awardlake.plans import compaction, loading, retention, summary_jobs
+from awardlake.plans.crawler import RawCrawler
+from awardlake.sources import catalog, files, message_folder, scratch
+from awardlake.sources.drop_folder import ARRAYS, PACKED, watch_source_files
+from awardlake.sources.tables import read_table, stream_table, table_path
 from awardlake.streaming import delivery, producer
 
 RAW_TABLE = "laureates"
 
-_FIELDS = ["year", "category", "sex", "birth_country"]
-_COUNTS = ", ".join([*(f"{name} STRING" for name in [DATE, *_FIELDS]), f"{TOTAL} BIGINT"])
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -42,45 +37,47 @@ class Lake:
     def raw(self) -> str:
         return f"{self.root}/raw/{RAW_TABLE}"
 
-    def loader(self, name: str) -> tuple[str, str]:
-        """The folder that a loader writes in the raw zone, and the one for its progress."""
-        return f"{self.raw}/{name}", self.progress(name)
+    @property
+    def errors(self) -> str:
+        return f"{self.root}/errors"
+
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive/{RAW_TABLE}"
+
+    @property
+    def retired(self) -> str:
+        """Where raw files are kept once compaction or a correction has replaced them."""
+        return f"{self.root}/retired"
 
     @property
     def zones(self) -> delivery.Zones:
-        raw, checkpoint = self.loader("delivery")
-        return delivery.Zones(raw, f"{self.root}/errors", checkpoint)
+        return delivery.Zones(self.raw, self.errors, self.progress("delivery"))
 
     def progress(self, job: str) -> str:
         return f"{self.root}/progress/{job}"
 
+    def crawler(self, spark: SparkSession, database: str) -> RawCrawler:
+        return RawCrawler(spark, self.raw, database, RAW_TABLE, self.progress("crawler"))
 
-def refresh_summaries(spark: SparkSession, lake: Lake, database: str) -> list[str]:
-    """Bring the raw table and the summaries up to date with all loaders; return the changed dates.
 
-    Counts are kept per date, with the bytes that the date had. Only dates whose bytes differ are
-    read again, and if there are none, no summary is rewritten.
+def refresh_summaries(spark: SparkSession, lake: Lake, database: str, since: str | None = None) -> list[str]:
+    """Bring the raw table and the summaries up to date with all loaders; return the dates found changed.
+
+    The summaries are added up from the crawler's counts, so no record is read for them. With nothing
+    new, no raw file is even listed and no summary is rewritten. ``since`` is as for a crawl.
     """
-    counts = UpsertTable(spark, lake.progress("counts"), StructType.fromDDL(_COUNTS), [DATE, *_FIELDS])
-    sizes, counted = zones.bytes_per_date(spark, lake.raw), counts.note()
-    changed = sorted(date for date in sizes.keys() | counted.keys() if sizes.get(date) != counted.get(date))
-
-    raw = crawler.RawCrawler(spark, [lake.raw], database, RAW_TABLE, lake.progress("crawler"))
-    if changed:
-        raw.crawl(dates=changed)
-        is_changed = F.col(DATE).isin(changed)
-        records = crawler.known_fields(spark, database, RAW_TABLE).where(is_changed)
-        counts.replace(
-            counts.read().where(~is_changed).union(summaries.count_by(records, DATE, *_FIELDS)), sizes
-        )
-    else:
-        raw.register()
-
-    published = f"{lake.progress('counts')}/published/{counts.version()}"
-    if not files.exists(spark, published):
-        summary_jobs.write_summaries(counts.read(), lake.processed)
-        files.create_text(spark, published)
-    crawler.crawl_processed_zone(spark, lake.processed, database)
+    raw = lake.crawler(spark, database)
+    changed = raw.crawl(since)
+    if not files.exists(spark, published := f"{lake.progress('summaries')}/{raw.revision()}"):
+        summary_jobs.write_summaries(raw.counts(), lake.processed)
+        files.make_folders(spark, published)
+    for summary in SUMMARIES:
+        path, name = files.qualified(spark, f"{lake.processed}/{summary.table}"), identifier(database, summary.table)
+        is_registered = catalog.table_properties(spark, name).get(catalog.FOLDER) == path
+        if not (is_registered and spark.catalog.tableExists(_restored(database, summary))):
+            schema = summary.count(raw.counts(), weight=TOTAL).schema
+            summary_jobs.WrittenSummary(summary, path, schema).register(spark, database)
     return changed
 
 
@@ -89,7 +86,7 @@ def run_lake(
     input_path: str,
     lake: Lake,
     database: str,
-    packed: bool = False,
+    layout: str = ARRAYS,
     at_file_time: bool = False,
 ) -> list[str]:
     """Publish, land, catalog, summarise and catalog again; return the dates that gained records.
@@ -98,7 +95,7 @@ def run_lake(
     up only the new files, so it never counts a record twice. Records land under today's date, or
     ``at_file_time`` under that of their file.
     """
-    source_files = watch_source_files(spark, input_path, packed)
+    source_files = watch_source_files(spark, input_path, layout)
     producer.publish_arriving_files(
         source_files, lake.stream, lake.progress("producer"), at_file_time=at_file_time
     )
@@ -106,17 +103,29 @@ def run_lake(
     return refresh_summaries(spark, lake, database)
 
 
+def keep_up(
+    spark: SparkSession, lake: Lake, database: str, days: int = retention.RETAINED_DAYS, through: str | None = None
+) -> None:
+    """Compact the raw zone and archive its expired dates. The summaries follow with the next run."""
+    raw = lake.crawler(spark, database)
+    # Counted before they are merged with others, new files do not make their whole date be read.
+    raw.crawl()
+    compaction.compact_zone(spark, lake.raw, lake.retired)
+    retention.expire(raw, lake.archive, days, through)
+
+
+def _restored(database: str, summary: Summary) -> str:
+    return identifier(database, f"{summary.table}_restored")
+
+
 def read_summary(spark: SparkSession, database: str, summary: Summary) -> DataFrame:
-    """A summary by its name in the catalog, where one that never had rows has no entry."""
-    name = identifier(database, f"{summary.table}_restored")
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return summary.count(no_rows(spark, StructType.fromDDL(_COUNTS)), weight=TOTAL)
+    """A summary by its name in the catalog, with its original partition values."""
+    return spark.table(_restored(database, summary))
 
 
 def count_stages(source_files: DataFrame) -> DataFrame:
     """The records that a run would publish, and the rows that each summary would have."""
-    records = with_fields(publishing.source_records(source_files), "payload", _FIELDS)
+    records = with_fields(publishing.source_records(source_files), "payload", FIELDS)
     counts = summary_jobs.count_once(records)
     stages = counts.agg(
         F.lit("published").alias("stage"), F.coalesce(F.sum(TOTAL), F.lit(0)).alias("row_count")
@@ -129,7 +138,7 @@ def count_stages(source_files: DataFrame) -> DataFrame:
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three summaries, read through the catalog after a whole run on ``source_files``."""
     lake, database = Lake(scratch.new_folder(spark, "lake")), catalog.new_database(spark)
-    run_lake(spark, table_path(data_dir, "source_files"), lake, database, packed=True)
+    run_lake(spark, table_path(data_dir, "source_files"), lake, database, PACKED)
     return summaries.stack({summary: read_summary(spark, database, summary) for summary in SUMMARIES})
 
 
@@ -138,11 +147,10 @@ def lake_from_all_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, database = Lake(scratch.new_folder(spark, "lake")), catalog.new_database(spark)
     for attempt in (1, 2):
         delivery.deliver_messages(stream_table(spark, data_dir, "stream_messages"), lake.zones)
-        loading.backfill(read_table(spark, data_dir, "source_files"), *lake.loader("backfill"))
-        replayed, progress = lake.loader("replay")
+        loading.backfill(read_table(spark, data_dir, "source_files"), lake.raw)
         failures = read_table(spark, data_dir, "failed_records")
-        loading.replay(failures, replayed, f"{lake.root}/unrecovered/{attempt}", progress)
-        loading.land_once(read_table(spark, data_dir, "transform_requests"), *lake.loader("retried-calls"))
+        loading.replay(failures, lake.raw, f"{lake.root}/unrecovered/{attempt}")
+        loading.land_once(read_table(spark, data_dir, "transform_requests"), lake.raw)
     refresh_summaries(spark, lake, database)
     return read_summary(spark, database, GENDER).select(*GENDER.keys, TOTAL)
 

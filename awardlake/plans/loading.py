@@ -1,6 +1,6 @@
 """Ways into the raw zone besides delivery: a bulk load, retried calls and the error zone.
 
-Each needs a folder of its own in the zone, and one for its progress; see ``lake.Lake``.
+Each keeps a ledger of what it has landed inside the zone, so running it again adds nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,50 +11,48 @@ from awardlake.functions.times import utc_date
 from awardlake.operators import publishing, transform
 from awardlake.operators.records import with_fields, with_record
 from awardlake.sources import files, scratch, zones
-from awardlake.sources.tables import file_stream, read_table
+from awardlake.sources.manifests import Manifest
+from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
-from awardlake.streaming import delivery, runner
 
 RECOVERED = "recovered"
 
-_LEDGER_SCHEMA = f"key STRING, {zones.LINES_SCHEMA}"
 
+def _land_new(records: DataFrame, key: Column, clock: str, raw_path: str, loader: str) -> None:
+    """Land the records whose ``key`` no earlier run of the ``loader`` has landed.
 
-def _land_new(records: DataFrame, key: Column, clock: str, raw_path: str, progress_path: str) -> None:
-    """Land the records whose ``key`` no earlier run has landed.
-
-    They are entered in a ledger under ``progress_path``, from which a stream lands them. So a run
-    that is repeated, or started again after a crash, lands nothing twice.
+    The lines and their keys enter the zone in one change. So a run that is repeated, or started again
+    after a crash, lands nothing twice, nor does it bring back what has since been archived or erased.
     """
-    spark = records.sparkSession
-    ledger_path, checkpoint = f"{progress_path}/ledger", f"{progress_path}/checkpoint"
-    zones.claim_stream_folder(spark, raw_path, checkpoint)
+    spark, ledger = records.sparkSession, f"_ledgers/{loader}"
+    manifest = Manifest(spark, raw_path, loader)
+    manifest.finish()
     entries = transform.as_lines(records, clock, key.alias("key"))
-    if files.exists(spark, ledger_path):
-        entries = entries.join(
-            spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_path).select("key"), "key", "anti"
-        )
-    entries.write.mode("append").parquet(ledger_path)
-    lines = file_stream(spark).schema(_LEDGER_SCHEMA).parquet(ledger_path).drop("key")
-    runner.run(delivery.raw_writer(lines, raw_path, checkpoint))
+    if files.exists(spark, f"{raw_path}/{ledger}"):
+        entries = entries.join(spark.read.schema("key STRING").parquet(f"{raw_path}/{ledger}"), "key", "anti")
+    entries = scratch.materialize(entries, "new-lines")
+    staged = zones.stage_lines(entries, raw_path)
+    if files.child_names(spark, staged):
+        entries.select("key").write.parquet(f"{staged}/{ledger}")
+        manifest.take(staged)
 
 
-def backfill(source_files: DataFrame, raw_path: str, progress_path: str) -> None:
+def backfill(source_files: DataFrame, raw_path: str) -> None:
     """Land the records of a backlog under the date of their file, loading equal files once."""
     digested = source_files.select("*", publishing.content_digest())
     marked = publishing.with_copy_of(scratch.materialize(digested.drop("content"), "digests"))
     uploads_again = scratch.lookup_table(marked.where("copy_of IS NOT NULL").select("file_path"), "copies")
     records = publishing.source_records(digested.join(uploads_again, "file_path", "anti"))
-    _land_new(records, F.concat_ws("#", F.hex("digest"), "position"), "modified_at", raw_path, progress_path)
+    _land_new(records, F.concat_ws("#", F.hex("digest"), "position"), "modified_at", raw_path, "backfill")
 
 
-def land_once(requests: DataFrame, raw_path: str, progress_path: str) -> DataFrame:
+def land_once(requests: DataFrame, raw_path: str) -> DataFrame:
     """Land the first good delivery of each record, and return those deliveries."""
     good = transform.only_good(transform.check_data(transform.request_records(requests)))
     firsts = scratch.materialize(transform.first_deliveries(good), "first-deliveries")
     place = F.concat_ws("#", F.lit("at"), "position", "invocation_id")
     _land_new(
-        firsts, F.coalesce(F.concat(F.lit("id#"), "record_id"), place), "invoked_at", raw_path, progress_path
+        firsts, F.coalesce(F.concat(F.lit("id#"), "record_id"), place), "invoked_at", raw_path, "retried-calls"
     )
     return firsts.select(
         "invocation_id", "position", "record_id", utc_date("invoked_at").alias(DATE), "copies"
@@ -75,7 +73,7 @@ def read_failures(spark: SparkSession, errors_path: str) -> DataFrame:
     return failed.select(*columns).toDF("record_id", "failed_at", "data")
 
 
-def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_path: str) -> DataFrame:
+def replay(failed_records: DataFrame, raw_path: str, rest_path: str) -> DataFrame:
     """Put each record's latest failure through the transform again; return the verdicts.
 
     What still fails is written to the new folder ``rest_path``, by status. What recovers lands once,
@@ -87,7 +85,7 @@ def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_pa
     recovered = F.col("status") == RECOVERED
 
     verdicts.where(~recovered).drop("payload").write.partitionBy("status").parquet(rest_path)
-    _land_new(verdicts.where(recovered), F.col("record_id"), "failed_at", raw_path, progress_path)
+    _land_new(verdicts.where(recovered), F.col("record_id"), "failed_at", raw_path, "replay")
 
     return with_fields(with_record(verdicts, "payload"), "payload", ["full_name"]).select(
         "record_id",
@@ -101,7 +99,7 @@ def replay(failed_records: DataFrame, raw_path: str, rest_path: str, progress_pa
 def backfill_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per date and category in a raw zone that ``source_files`` was loaded into."""
     raw_path = scratch.new_folder(spark, "raw")
-    backfill(read_table(spark, data_dir, "source_files"), raw_path, scratch.new_folder(spark, "backfill"))
+    backfill(read_table(spark, data_dir, "source_files"), raw_path)
     landed = with_fields(with_record(zones.read_lines(spark, raw_path), "line"), "line", ["category"])
     return landed.groupBy(DATE, "category").agg(F.count("*").alias("record_count"))
 
@@ -109,11 +107,11 @@ def backfill_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_retried_records_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of ``transform_requests`` that land when retries are taken out."""
     requests = read_table(spark, data_dir, "transform_requests")
-    return land_once(requests, scratch.new_folder(spark, "raw"), scratch.new_folder(spark, "landing"))
+    return land_once(requests, scratch.new_folder(spark, "raw"))
 
 
 def replay_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a replay makes of each record in ``failed_records``."""
     root = scratch.new_folder(spark, "replay")
     failed_records = read_table(spark, data_dir, "failed_records")
-    return replay(failed_records, f"{root}/raw", f"{root}/errors", f"{root}/progress")
+    return replay(failed_records, f"{root}/raw", f"{root}/errors")

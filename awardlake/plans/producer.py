@@ -1,59 +1,47 @@
 """The producer: it publishes every record of the input files, whole, keyed by its category."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlake.functions.json_text import BAD_JSON
 from awardlake.functions.times import utc_now
 from awardlake.operators import publishing
 from awardlake.operators.records import key_count, with_fields, with_record
-from awardlake.sources import files, message_folder, scratch, zones
-from awardlake.sources.drop_folder import read_source_files
+from awardlake.sources import files, manifests, message_folder, scratch, zones
+from awardlake.sources.drop_folder import ARRAYS, PACKED, read_source_files, skipped_files
 from awardlake.sources.message_folder import TOPIC, Published
 from awardlake.sources.tables import read_table, table_path
 
-HIDDEN_NAME = "hidden_name"
-
 
 def send(messages: DataFrame, stream_path: str) -> Published:
-    """Append to the message folder, counting on the way.
+    """Append to the message folder, which numbers the messages that have no ``sequence_number``.
 
     Messages stay in the task that read them. Shuffling on the key would leave the work to as many
     tasks as there are categories.
     """
-    zones.require_batch_folder(messages.sparkSession, stream_path)
-    sent = Observation()
-    counted = messages.observe(sent, *Published.measures())
-    counted.write.mode("append").partitionBy(TOPIC).parquet(stream_path)
-    published = Published(**sent.get)
-    published.report(stream_path)
-    return published
-
-
-def publish(spark: SparkSession, input_path: str, stream_path: str, packed: bool = False) -> Published:
-    """Publish the JSON array files under ``input_path`` to the message folder ``stream_path``."""
-    messages = publishing.messages_and_notices(read_source_files(spark, input_path, packed))
-    if skipped := [] if packed else list(files.skipped_files(spark, input_path)):
-        reasons = [(path, BAD_JSON if is_empty else HIDDEN_NAME) for path, is_empty in skipped]
-        notices = spark.createDataFrame(reasons, "file_path STRING, partition_key STRING").withColumns(
-            {
-                "arrived_at": utc_now(),
-                "published_at": utc_now(),
-                TOPIC: F.lit(message_folder.UNREADABLE_FILES),
-            }
-        )
-        messages = messages.unionByName(notices, allowMissingColumns=True)
+    spark = messages.sparkSession
+    zones.require_plain_folder(spark, stream_path)
+    staged = files.qualified(spark, manifests.staging_folder(stream_path))
+    messages.write.partitionBy(TOPIC).parquet(staged)
+    return message_folder.hand_over(spark, stream_path, staged, lambda: files.written_files(spark, staged))
+
+
+def publish(spark: SparkSession, input_path: str, stream_path: str, layout: str = ARRAYS) -> Published:
+    """Publish the files under ``input_path`` to the message folder ``stream_path``."""
+    messages = publishing.input_messages(read_source_files(spark, input_path, layout))
+    if layout != PACKED:
+        notice = {"arrived_at": utc_now(), "published_at": utc_now(), TOPIC: F.lit(message_folder.UNREADABLE_FILES)}
+        skipped = skipped_files(spark, input_path, layout).withColumnRenamed("problem", "partition_key")
+        messages = messages.unionByName(skipped.withColumns(notice), allowMissingColumns=True)
     return send(messages, stream_path)
 
 
-def publish_numbered(source_files: DataFrame, stream_path: str) -> Published:
-    """Publish with a ``sequence_number`` that rises with file time, path and position, run after run.
+def publish_in_order(source_files: DataFrame, stream_path: str) -> Published:
+    """Publish whole files as of their own time, with numbers that rise with that time, path and position.
 
-    Messages arrive at their file's time. There must be one numbering producer at a time.
+    That takes a sort of the messages. They are stored first, so that sampling for it parses no file again.
     """
-    start = message_folder.next_number(source_files.sparkSession, stream_path)
-    numbered = publishing.with_first_numbers(source_files, start)
-    return send(publishing.messages_and_notices(numbered, at_file_time=True), stream_path)
+    messages = scratch.materialize(publishing.messages_and_notices(source_files, at_file_time=True), "messages")
+    return send(messages.orderBy(TOPIC, "arrived_at", "file_path", "position"), stream_path)
 
 
 def publish_new_awards(source_files: DataFrame, laureates: DataFrame, stream_path: str) -> Published:
@@ -65,7 +53,7 @@ def publish_new_awards(source_files: DataFrame, laureates: DataFrame, stream_pat
 def publish_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a consumer finds once ``source_files`` has been published."""
     stream_path = scratch.new_folder(spark, "stream")
-    publish(spark, table_path(data_dir, "source_files"), stream_path, packed=True)
+    publish(spark, table_path(data_dir, "source_files"), stream_path, PACKED)
     messages = with_record(message_folder.read_messages(spark, stream_path), "payload")
     return messages.select("file_path", "position", "partition_key", key_count(), "payload")
 

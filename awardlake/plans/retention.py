@@ -1,98 +1,65 @@
-"""A raw table that is partitioned under its own name and keeps only its latest dates.
-
-It is a plain JSON table, so its folder must hold nothing but records, as all loaders see to.
-"""
+"""Keeping only the latest dates in the raw table, and the others in an archive."""
 
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from awardlake.functions import oversized_json
-from awardlake.functions.quoting import identifier, literal
-from awardlake.operators.records import KNOWN_KEYS, column_names
+from awardlake.functions.quoting import identifier
+from awardlake.operators.records import KNOWN_KEYS, with_error_type
+from awardlake.plans.crawler import RawCrawler, scratch_crawler
 from awardlake.sources import catalog, files, scratch, zones
+from awardlake.sources.manifests import Manifest
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
 
 RETAINED_DAYS = 30
 
 
-class RawTable:
-    """The date folders under ``path`` as a table with one text column for each key."""
-
-    def __init__(self, spark: SparkSession, path: str, database: str, table: str):
-        # A stream's log would go on listing the files that are archived.
-        zones.require_batch_folder(spark, path)
-        self.spark, self.path, self.database, self.table = spark, path, database, table
-        self.name = identifier(database, table)
-
-    def dates(self) -> list[str]:
-        """The partitions that the catalog lists."""
-        return sorted(row[0] for row in catalog.partition_values(self.spark, self.name).collect())
+def expire(raw: RawCrawler, archive_path: str, days: int = RETAINED_DAYS, through: str | None = None) -> list[str]:
+    """Archive the dates before the ``days`` that end on ``through``, or else on the newest; return them.
 
-    def _folder_dates(self) -> list[str]:
-        return [name.removeprefix(f"{DATE}=") for name in files.child_names(self.spark, self.path)]
+    A date leaves the table before its files move, unchanged, to its folder in the archive. Repeating
+    this finishes a run that was cut short, and otherwise changes nothing.
+    """
+    raw.crawl()
+    if not (last := through or max(raw.dates(), default=None)):
+        return []
+    first = str(datetime.date.fromisoformat(last) - datetime.timedelta(days - 1))
+    expired = [date for date in zones.dates(raw.spark, raw.path) if date < first]
+    leaving = zones.files_of(raw.spark, raw.path, expired)
+    catalog.drop_partitions(raw.spark, raw.name, [DATE], [(date,) for date in raw.dates() if date < first])
+    Manifest(raw.spark, raw.path, "retention").take(removed=leaving, retired=archive_path)
+    raw.crawl()
+    return sorted(set(map(zones.date_of, leaving)))
 
-    def _columns(self, since: str, known: list[str]) -> StructType:
-        """Columns for the keys from a date on. Of keys that differ only by case, the first has one."""
-        lines = zones.read_lines(self.spark, self.path).where(F.col(DATE) >= since)
-        found = lines.select(F.explode(F.json_object_keys("line"))).distinct().collect()
-        keys = list(dict.fromkeys([*known, *sorted(row[0] for row in found)]))
-        names = column_names(keys, [DATE, self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")])
-        return StructType([StructField(key, StringType()) for key, name in zip(keys, names) if key == name])
 
-    def register(self) -> None:
-        """Add the dates that have landed, and their new keys. Earlier dates are not read again."""
-        if not self.spark.catalog.tableExists(self.name):
-            schema = self._columns("", list(KNOWN_KEYS.values())).add(DATE, "string")
-            catalog.register_table(self.spark, self.database, self.table, self.path, "json", schema, [DATE])
-            return
-        known = [name for name in self.spark.table(self.name).columns if name != DATE]
-        if new := self._columns(max(self.dates(), default=""), known)[len(known) :]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({new.toDDL()})")
-        self.spark.catalog.recoverPartitions(self.name)
-
-    def update(self, days: int, archive_path: str) -> None:
-        """Register what has landed, then archive all but the ``days`` that end on the newest date.
-
-        A date leaves the table before its folder moves, unchanged. Repeating this finishes a run
-        that was cut short, and otherwise changes nothing.
-        """
-        self.register()
-        dates = self._folder_dates()
-        first = dates and str(datetime.date.fromisoformat(dates[-1]) - datetime.timedelta(days - 1))
-        for date in (date for date in dates if date < first):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({DATE} = {literal(date)})")
-            files.move_files(self.spark, f"{self.path}/{DATE}={date}", f"{archive_path}/{DATE}={date}")
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archived lines, of which there may be none yet."""
+    return zones.read_lines(spark, archive_path, None if files.exists(spark, archive_path) else [])
 
 
 def maintain_raw_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each date of ``raw_lines`` is once the newest has landed and the expired have gone."""
-    root = scratch.new_folder(spark, "lake")
-    table, archive = RawTable(
-        spark, f"{root}/raw", catalog.new_database(spark), "laureates"
-    ), f"{root}/archive"
-    is_record = F.expr(oversized_json.record_error("line")).isNull()
-    records = read_table(spark, data_dir, "raw_lines").where(is_record)
+    raw, archive = scratch_crawler(spark), scratch.new_folder(spark, "archive")
+    lines = read_table(spark, data_dir, "raw_lines").select("line", DATE)
+    records = scratch.materialize(with_error_type(lines, "line").where(F.isnull("error_type")), "records")
     newest = records.agg(F.max(DATE)).first()[0] or ""
 
-    zones.append_lines(records.where(F.col(DATE) < newest), table.path)
-    table.register()
-    before = table.dates()
-    zones.append_lines(records.where(F.col(DATE) == newest), table.path)
-    table.update(RETAINED_DAYS, archive)
+    zones.append_lines(records.where(F.col(DATE) < newest), raw.path)
+    raw.crawl()
+    before = raw.dates()
+    zones.append_lines(records.where(F.col(DATE) == newest), raw.path)
+    expire(raw, archive)
 
-    rows = spark.table(table.name).select(
-        DATE, F.lit(True).alias("retained"), F.col("Full Name").alias("name")
-    )
-    if files.exists(spark, archive):
-        rows = rows.union(zones.read_lines(spark, archive).select(DATE, F.lit(False), F.lit(None)))
+    column = raw.column_of(KNOWN_KEYS["full_name"])
+    is_named = F.isnotnull(identifier(column)) if column else F.lit(False)
+    retained = spark.table(raw.name).select(DATE, F.lit(True).alias("retained"), is_named.alias("named"))
+    rows = retained.union(read_archive(spark, archive).select(DATE, F.lit(False), F.lit(False)))
     return rows.groupBy(DATE).agg(
         F.col(DATE).isin(before).alias("listed_before"),
-        F.col(DATE).isin(table.dates()).alias("listed_after"),
+        F.col(DATE).isin(raw.dates()).alias("listed_after"),
         F.count_if("retained").alias("table_rows"),
-        F.count("name").alias("named_rows"),
+        F.count_if("named").alias("named_rows"),
         F.count_if(~F.col("retained")).alias("archived_records"),
     )

@@ -16,8 +16,8 @@ from awardlake.operators import summaries
 from awardlake.operators.groups import join_null_safe
 from awardlake.operators.records import normalize_columns, only_records, with_normalized_fields
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER, SUMMARIES, TOTAL, Summary
-from awardlake.sources import catalog, datasets, scratch
-from awardlake.sources.datasets import APPEND, OVERWRITE
+from awardlake.sources import catalog, datasets, scratch, zones
+from awardlake.sources.reruns import APPEND, OVERWRITE, Dataset
 from awardlake.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -36,25 +36,23 @@ class WrittenSummary:
     summary: Summary
     path: str
     schema: StructType
-    row_count: int
+    row_count: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return datasets.read_dataset(spark, self.path, self.schema, self.summary.partition_column)
 
     def register(self, spark: SparkSession, database: str) -> str:
-        """Point the summary's table at the dataset as it now is, and return the table's name."""
-        column, folder = self.summary.partition_column, datasets.current_folder(spark, self.path)
+        """Register the summary as a table that later runs keep current, and return its name."""
+        column = self.summary.partition_column
         schema = datasets.stored_schema(self.schema, column)
-        return catalog.register_table(
-            spark, database, self.summary.table, folder, "parquet", schema, [column]
-        )
+        return Dataset(spark, self.path).register(database, self.summary.table, schema, [column])
 
 
 def write_summary(
     summary: Summary, groups: DataFrame, output_path: str, mode: str = OVERWRITE, run: str | None = None
 ) -> WrittenSummary:
     """Publish a summary's groups in place of those of earlier runs, or ``append`` them to those."""
-    row_count = datasets.write_run(groups, output_path, summary.keys, mode, run)
+    row_count = Dataset(groups.sparkSession, output_path).write(groups, summary.keys, mode, run)
     log.info("Wrote %d rows of %s to %s", row_count, summary.table, output_path)
     return WrittenSummary(summary, output_path, groups.schema, row_count)
 
@@ -65,9 +63,9 @@ def read_records(spark: SparkSession, database: str, table: str) -> DataFrame:
     A crawled table's known fields are read as text from its lines. Its columns could not keep the
     spelling of a number, nor the names of two keys that differ only by case.
     """
-    if (tables := catalog.line_tables(spark, database, table)) is None:
-        return normalize_columns(spark.table(identifier(database, table)))
-    return with_normalized_fields(only_records(spark.sql(catalog.lines_sql(tables)), "line"), "line")
+    if (zone := catalog.crawled_zone(spark, name := identifier(database, table))) is None:
+        return normalize_columns(spark.table(name))
+    return with_normalized_fields(only_records(zones.read_lines(spark, zone).drop("file_name"), "line"), "line")
 
 
 def summarize_table(
@@ -84,7 +82,7 @@ def write_summaries(
 
     None of the datasets is complete from the start of this run until its own job has ended.
     """
-    runs = [datasets.begin_run(counts.sparkSession, f"{root}/{summary.table}") for summary in jobs]
+    runs = [Dataset(counts.sparkSession, f"{root}/{summary.table}").begin_run() for summary in jobs]
     written = []
     for summary, run in zip(jobs, runs):
         try:
@@ -102,8 +100,7 @@ def count_once(rows: DataFrame) -> DataFrame:
 
 def summarize_raw_lines(lines: DataFrame, root: str) -> list[WrittenSummary]:
     """All three summaries straight from JSON lines, without a crawl."""
-    fields = ["year", "category", "sex", "birth_country"]
-    rows = with_normalized_fields(only_records(lines, "line"), "line", fields)
+    rows = with_normalized_fields(only_records(lines, "line"), "line", summaries.FIELDS)
     return write_summaries(count_once(rows), root)
 
 
@@ -136,6 +133,18 @@ def reconcile(laureates: DataFrame, gender: DataFrame, decades: DataFrame, count
     return totals.withColumn("balanced", F.expr(balanced))
 
 
+def partition_totals(spark: SparkSession, name: str, summary: Summary) -> DataFrame:
+    """The original ``partition_value``, the rows and the records of each partition that the catalog lists."""
+    table, column = spark.table(name), summary.partition_column
+    totals = table.groupBy(F.col(column).alias("folder")).agg(
+        F.nullif(F.max(datasets.original_value(table, column)), F.lit("")).alias("original"),
+        F.count("*").alias("row_count"),
+        F.sum(TOTAL).alias(TOTAL),
+    )
+    listed = join_null_safe(catalog.partition_values(spark, name).toDF("folder"), totals, ["folder"], "left")
+    return listed.select(F.coalesce("original", "folder").alias("partition_value"), "row_count", TOTAL)
+
+
 def _summarize_laureates(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:
     database, path = catalog.new_database(spark), table_path(data_dir, "laureates")
     schema = StructType.fromDDL(SCHEMAS["laureates"])
@@ -190,17 +199,7 @@ def rerun_summaries_after_correction(spark: SparkSession, data_dir: str) -> Data
         for output in write_summaries(counts, root):
             output.register(spark, database)
         for output in write_summaries(counts.where(decade("year").isNotNull()), root, mode=mode):
-            name = output.register(spark, database)
-            stored = spark.table(name).groupBy(
-                F.col(output.summary.partition_column).alias("partition_value")
-            )
-            totals = stored.agg(F.count("*").alias("row_count"), F.sum(TOTAL).alias(TOTAL))
-            listed = join_null_safe(
-                catalog.partition_values(spark, name), totals, ["partition_value"], "left"
-            )
-            listings.append(
-                listed.select(
-                    F.lit(mode).alias("save_mode"), F.lit(output.summary.table).alias("table_name"), "*"
-                )
-            )
+            listed = partition_totals(spark, identifier(database, output.summary.table), output.summary)
+            labels = F.lit(mode).alias("save_mode"), F.lit(output.summary.table).alias("table_name")
+            listings.append(listed.select(*labels, "*"))
     return reduce(DataFrame.union, listings)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from awardlake.functions import oversized_json
 from awardlake.functions.text import normalized_name
 from awardlake.functions.times import date_span
 from awardlake.operators import discovery
-from awardlake.operators.records import RECORD, computed_once, only_records
+from awardlake.operators.records import RECORD, only_records, with_error_type
 from awardlake.sources import scratch
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
@@ -15,9 +14,9 @@ from awardlake.sources.zones import DATE
 
 def inventory(lines: DataFrame) -> DataFrame:
     """Files, lines, readable records and bytes per date."""
-    per_file = lines.groupBy(DATE, "file_name").agg(
+    per_file = with_error_type(lines, "line").groupBy(DATE, "file_name").agg(
         F.count("*").alias("lines"),
-        F.count_if(F.expr(oversized_json.record_error("line")).isNull()).alias("records"),
+        F.count_if(F.isnull("error_type")).alias("records"),
         F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
     return per_file.groupBy(DATE).agg(
@@ -40,12 +39,10 @@ def name_mapping(lines: DataFrame) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: how often it occurs, and from when to when."""
-    values = discovery.members(only_records(lines, "line"), DATE)
-    typed = computed_once(values, "json_type", discovery.value_kind(F.col("value")))
-    is_empty = F.when(F.col("json_type") == "string", F.col("value").cast("string") == "")
-    profile = typed.groupBy(F.col("key").alias("field_name"), "json_type").agg(
+    values = discovery.top_level_values(lines.select(DATE, "line"), DATE)
+    profile = values.groupBy(F.col("key").alias("field_name"), F.col("kind").alias("json_type")).agg(
         F.count("*").alias("line_count"),
-        F.count_if(is_empty).alias("empty_strings"),
+        F.count_if("is_empty").alias("empty_strings"),
         *date_span(DATE),
     )
     profile = scratch.materialize(profile, "field-profile")

@@ -1,21 +1,30 @@
-"""Registering folders as external tables, so that jobs can read them by name."""
+"""Registering folders as external tables, so that jobs can read them by name.
+
+An entry is updated where it stands, so its table can be read throughout, and after a crash.
+"""
 
-import hashlib
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from awardlake.functions.quoting import identifier, literal
-from awardlake.sources import files, scratch, zones
+from awardlake.sources import files, scratch, settings, zones
 from awardlake.sources.datasets import NULL_FOLDER
+from awardlake.sources.tables import file_stream
+
+# Table properties: the folder over which a table was registered, and the crawl that a raw table shows.
+FOLDER = "awardlake.folder"
+CRAWL = "awardlake.crawl"
+
+_PARTITIONS_PER_STATEMENT = 1_000
 
-# Table properties: a digest of an entry's definition, and the tables behind a crawled one.
-_STAMP = "awardlake.definition"
-LINE_TABLES = "awardlake.lines"
+# The values of a partition's columns.
+Partition = tuple[str, ...]
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -30,13 +39,78 @@ def new_database(spark: SparkSession) -> str:
     return database
 
 
-def _registered(spark: SparkSession, name: str) -> dict | None:
+def _entry(spark: SparkSession, name: str) -> dict:
     if not spark.catalog.tableExists(name):
-        return None
-    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    if entry["type"] != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table, so it is left as it is")
-    return entry
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """None at all for a table that does not exist."""
+    return _entry(spark, name).get("table_properties", {})
+
+
+def crawled_zone(spark: SparkSession, name: str) -> str | None:
+    """The raw zone behind a crawled table, or None for any other table."""
+    properties = table_properties(spark, name)
+    return properties[FOLDER] if CRAWL in properties else None
+
+
+def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {_pairs(properties)}")
+
+
+def _pairs(values: Mapping[str, str]) -> str:
+    return "(" + ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items()) + ")"
+
+
+def _partition(folders: str) -> Partition:
+    return tuple(unquote(folder.partition("=")[2]) for folder in folders.split("/"))
+
+
+def _stored_partitions(spark: SparkSession, location: str, levels: int) -> dict[Partition, str]:
+    found = [""]
+    for _ in range(levels):
+        found = [f"{up}/{name}" for up in found for name in files.child_names(spark, location + up) if "=" in name]
+    return {_partition(folders[1:]): location + folders for folders in found}
+
+
+def listed_partitions(spark: SparkSession, name: str) -> list[Partition]:
+    return sorted(_partition(row[0]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+
+
+def _spec(columns: Sequence[str], partition: Partition) -> str:
+    values = ("NULL" if value == NULL_FOLDER else literal(value) for value in partition)
+    return f"PARTITION ({', '.join(f'{identifier(column)} = {value}' for column, value in zip(columns, values))})"
+
+
+def _alter_partitions(spark: SparkSession, name: str, action: str, clauses: list[str], separator: str) -> None:
+    for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} {action} {separator.join(clauses[start:][:_PARTITIONS_PER_STATEMENT])}")
+
+
+def drop_partitions(spark: SparkSession, name: str, columns: Sequence[str], dropped: Collection[Partition]) -> None:
+    """Take partitions out of an external table. Their files stay where they are."""
+    _alter_partitions(spark, name, "DROP IF EXISTS", [_spec(columns, partition) for partition in dropped], ", ")
+
+
+def _set_partitions(
+    spark: SparkSession, name: str, columns: Sequence[str], wanted: Mapping[Partition, str], moved: Collection
+) -> None:
+    listed = set(listed_partitions(spark, name))
+    new = [f"{_spec(columns, key)} LOCATION {literal(path)}" for key, path in wanted.items() if key not in listed]
+    _alter_partitions(spark, name, "ADD IF NOT EXISTS", new, " ")
+    for partition in listed.intersection(moved):
+        spark.sql(f"ALTER TABLE {name} {_spec(columns, partition)} SET LOCATION {literal(wanted[partition])}")
+    drop_partitions(spark, name, columns, listed - wanted.keys())
+
+
+def _set_columns(spark: SparkSession, entry: dict, columns: StructType) -> None:
+    """Spark's SQL can add a column to a table of files, but only its catalog can retype one."""
+    session = spark._jsparkSession
+    session.sharedState().externalCatalog().alterTableDataSchema(
+        entry["schema_name"], entry["table_name"], session.parseDataType(columns.json())
+    )
 
 
 def register_table(
@@ -47,56 +121,75 @@ def register_table(
     file_format: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] = {},
+    partitions: Mapping[Partition, str] | None = None,
+    moved: Collection[Partition] = (),
 ) -> str:
-    """Register ``path`` with all its partitions, in place of an earlier entry; return its name.
+    """Register ``path``, or bring its entry up to date; return the table's name.
 
-    An entry that still fits only gains partitions. Another is replaced when its successor is ready.
+    The table gets just the partitions that have a folder under ``path``, or else just ``partitions``,
+    each at its absolute location. Those in ``moved`` had another location before. Only a change of
+    format or of partition columns makes a new entry.
     """
     name, location = identifier(database, table), files.qualified(spark, path)
+    columns = StructType([column for column in schema.toNullable() if column.name not in partition_by])
     create_database(spark, database)
-    partitioning = ", ".join(map(identifier, partition_by))
-    definition = f"({schema.toDDL()}) USING {file_format}"
-    definition += f" PARTITIONED BY ({partitioning})" if partition_by else ""
-    streamed = zones.is_stream_written(spark, location)
-    stamp = hashlib.sha256(f"{definition} {location} {streamed}".encode()).hexdigest()
-
-    earlier = _registered(spark, name)
-    if earlier and earlier.get("table_properties", {}).get(_STAMP) == stamp:
-        if partition_by:
-            spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
-        return name
-
-    new = identifier(database, f"{table}_{uuid.uuid4().hex}") if earlier else name
-    # Created on a stream's folder, the table would lose its partition columns; moved there, not.
-    first_location = f"{location}/_unplaced" if streamed else location
-    properties = f"TBLPROPERTIES ({literal(_STAMP)} = {literal(stamp)})"
-    spark.sql(f"CREATE TABLE {new} {definition} LOCATION {literal(first_location)} {properties}")
-    if streamed:
-        spark.sql(f"ALTER TABLE {new} SET LOCATION {literal(location)}")
+    if (entry := _entry(spark, name)) and entry["type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table, so it is left as it is")
+    if (entry.get("provider"), entry.get("partition_columns", [])) != (file_format, list(partition_by)):
+        # In SQL, "${" would start a variable. Such a column gets its name in the next step.
+        listed = schema.toNullable().toDDL().replace("${", "$_{")
+        definition = f"({listed}) USING {file_format}" + (f" OPTIONS {_pairs(options)}" if options else "")
+        definition += f" PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
+        if entry:
+            spark.sql(f"DROP TABLE {name}")
+        marked = _pairs({FOLDER: location})
+        spark.sql(f"CREATE TABLE {name} {definition} LOCATION {literal(location)} TBLPROPERTIES {marked}")
+        entry = _entry(spark, name)
+
+    registered = StructType([column for column in spark.table(name).schema if column.name not in partition_by])
+    if registered.simpleString() != columns.simpleString():
+        _set_columns(spark, entry, columns)
+    has_moved = entry.get("table_properties", {}).get(FOLDER) != location
     if partition_by:
-        spark.catalog.recoverPartitions(new)
-    if earlier:
-        spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        wanted = _stored_partitions(spark, location, len(partition_by)) if partitions is None else partitions
+        _set_partitions(spark, name, partition_by, wanted, wanted if has_moved else moved)
+    if has_moved or _is_pinned(entry):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+        set_properties(spark, name, {FOLDER: location})
+    spark.catalog.refreshTable(name)
     return name
 
 
+def _is_pinned(entry: dict) -> bool:
+    return unquote(entry["location"]) != unquote(entry["table_properties"][FOLDER])
+
+
+def pin_rows(spark: SparkSession, name: str, copy_path: str) -> None:
+    """Serve a Parquet table from a copy of its present rows, so that its folder can be exchanged.
+
+    A stream writes the copy. Spark reads a stream's folder by the log in it, whatever partitions the
+    catalog lists, so all of the table changes over in one step. ``release_rows`` is the step back.
+    """
+    if _is_pinned(entry := _entry(spark, name)):
+        return
+    with settings.quick_listing(spark, folder := entry["table_properties"][FOLDER]):
+        rows = file_stream(spark).schema(spark.table(name).schema).parquet(folder)
+        writer = rows.writeStream.option("checkpointLocation", f"{copy_path}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{copy_path}/rows", "parquet").awaitTermination()
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(files.qualified(spark, f'{copy_path}/rows'))}")
+
+
+def release_rows(spark: SparkSession, name: str) -> None:
+    """Let a registered table show what its folder holds now, with just the partitions that are there."""
+    entry, schema = _entry(spark, name), spark.table(name).schema
+    place = entry["schema_name"], entry["table_name"], entry["table_properties"][FOLDER]
+    register_table(spark, *place, entry["provider"], schema, entry.get("partition_columns", []))
+
+
 def partition_values(spark: SparkSession, name: str) -> DataFrame:
     """The ``partition_value`` of each partition that the catalog lists for a table with one column."""
-    escaped = F.expr("substr(partition, instr(partition, '=') + 1)")
-    value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    value = zones.unescaped(F.expr("substr(partition, instr(partition, '=') + 1)"))
     return spark.sql(f"SHOW PARTITIONS {name}").select(
         F.nullif(value, F.lit(NULL_FOLDER)).alias("partition_value")
     )
-
-
-def line_tables(spark: SparkSession, database: str, table: str) -> list[str] | None:
-    """The tables of JSON lines behind a crawled table, or None for any other table."""
-    listed = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(database, table)}").collect()).get(LINE_TABLES)
-    return None if listed is None else json.loads(listed)
-
-
-def lines_sql(tables: Sequence[str]) -> str:
-    selects = [f"SELECT line, {zones.DATE} FROM {name}" for name in tables]
-    return " UNION ALL ".join(selects) or f"SELECT '' AS line, '' AS {zones.DATE} WHERE false"

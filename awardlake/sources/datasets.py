@@ -1,12 +1,8 @@
 """Snappy Parquet datasets partitioned by one column, read back exactly as written.
 
-A folder name cannot hold every value: the empty string shares the null folder, and very long
-text is refused by the file system. Such values go to the null folder and are kept in a column
-named ``<partition column>_verbatim``, from which ``restore_partition_values`` puts them back.
-
-A dataset that is written run after run keeps each run's rows in a folder of their own, and notes
-under ``_runs`` when a run began and which folder it left current. So a rerun replaces all
-partitions at once, a failed one leaves the earlier rows readable, and nothing is deleted.
+A folder name cannot hold every value. The empty string shares the null folder, and text that the
+file system would refuse gets a folder named by its digest. Such values are kept in a column named
+``<partition column>_verbatim``, from which ``restore_partition_values`` puts them back.
 """
 
 from collections.abc import Sequence
@@ -17,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from awardlake.functions.quoting import identifier
-from awardlake.sources import files
+from awardlake.sources import files, settings
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FOLDER_NAME_BYTES = 255
 # The characters that Spark writes as three in a folder name.
 _ESCAPED = r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]"
-
-OVERWRITE, APPEND = "overwrite", "append"
-_BEGUN, _DONE = "begun", "done"
+_DIGEST = "sha256-"
 
 
 def _verbatim(column: str) -> str:
@@ -38,14 +32,13 @@ def folder_value(column: str) -> Column:
     room = _MAX_FOLDER_NAME_BYTES - len(f"{column}=")
     size = F.octet_length(text)
     fits = (size * 3 <= room) | (size + 2 * F.regexp_count(text, F.lit(_ESCAPED)) <= room)
-    return F.when(fits & ~text.isin("", NULL_FOLDER) & ~text.contains("\x00"), F.col(column))
+    is_plain = fits & (text != NULL_FOLDER) & ~text.contains("\x00") & ~text.startswith(_DIGEST)
+    return F.when(~is_plain, F.concat(F.lit(_DIGEST), F.sha2(text, 256))).when(text != "", text)
 
 
 def _for_storage(rows: DataFrame, column: str) -> DataFrame:
-    value = folder_value(column)
-    return rows.withColumns(
-        {_verbatim(column): F.when(value.isNull(), F.col(column).cast("string")), column: value}
-    )
+    value, text = folder_value(column), F.col(column).cast("string")
+    return rows.withColumns({_verbatim(column): F.when(~value.eqNullSafe(text), text), column: value})
 
 
 def _writer(rows: DataFrame, column: str):
@@ -57,65 +50,19 @@ def write_rows(rows: DataFrame, path: str, column: str) -> None:
     _writer(_for_storage(rows, column).hint("rebalance", column), column).parquet(path)
 
 
-def _sorted_files(groups: DataFrame, keys: Sequence[str], written: Observation):
-    """A writer of aggregated rows as one sorted file per value of ``keys[0]``."""
-    column = keys[0]
+def write_groups(groups: DataFrame, path: str, keys: Sequence[str]) -> int:
+    """Write aggregated rows to a new folder, one sorted file per value of ``keys[0]``; return their number."""
+    column, written = keys[0], Observation()
     ordered = (
         _for_storage(groups, column)
         .repartition(groups.sparkSession.sparkContext.defaultParallelism, column)
         .observe(written, F.count("*").alias("rows"))
         .sortWithinPartitions(column, _verbatim(column), *keys[1:])
     )
-    return _writer(ordered, column)
-
-
-def replace_partitions(groups: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace the dataset's partitions in which ``groups`` has rows, once every task has succeeded."""
-    writer = _sorted_files(groups, keys, Observation()).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(current_folder(groups.sparkSession, path), OVERWRITE)
-
-
-def _runs(spark: SparkSession, path: str) -> list[str]:
-    return files.child_names(spark, f"{path}/_runs")
-
-
-def begin_run(spark: SparkSession, path: str) -> str:
-    """Note that the dataset is no longer complete; return the name of the run that will see to it."""
-    run = f"{max([int(name.partition('-')[0]) for name in _runs(spark, path)], default=0) + 1:06d}"
-    files.create_text(spark, f"{path}/_runs/{run}-{_BEGUN}")
-    return run
-
-
-def write_run(
-    groups: DataFrame, path: str, keys: Sequence[str], mode: str = OVERWRITE, run: str | None = None
-) -> int:
-    """Put aggregated rows in place of the dataset's, or ``append`` them; return their number."""
-    if mode not in (OVERWRITE, APPEND):
-        raise ValueError(f"The save mode is {OVERWRITE} or {APPEND}, not {mode}")
-    spark, written = groups.sparkSession, Observation()
-    run = run or begin_run(spark, path)
-    folder = mode == APPEND and _current_name(spark, path) or f"run-{run}"
-    _sorted_files(groups, keys, written).parquet(f"{path}/{folder}", APPEND)
-    files.create_text(spark, f"{path}/_runs/{run}-{_DONE}", folder)
+    _writer(ordered, column).parquet(path)
     return written.get["rows"]
 
 
-def _current_name(spark: SparkSession, path: str) -> str | None:
-    done = [name for name in _runs(spark, path) if name.endswith(_DONE)]
-    return files.read_text(spark, f"{path}/_runs/{done[-1]}") if done else None
-
-
-def current_folder(spark: SparkSession, path: str) -> str:
-    """Where a dataset's partitions lie: with its last finished run, or else at ``path`` itself."""
-    name = _current_name(spark, path)
-    return f"{path}/{name}" if name else path
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last run that began on ``path`` has come to its end."""
-    return any(name.endswith(_DONE) for name in _runs(spark, path)[-1:])
-
-
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The partition columns that the folder names under ``path`` spell out, outermost first."""
     for name in files.child_names(spark, path):
@@ -125,17 +72,23 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
     return []
 
 
+def original_value(stored: DataFrame, column: str) -> Column:
+    """The value that a partition column had before it became a folder name."""
+    if _verbatim(column) not in stored.columns:
+        return F.col(column)
+    return F.coalesce(F.col(_verbatim(column)).cast(stored.schema[column].dataType), column)
+
+
 def restore_partition_values(stored: DataFrame, column: str) -> DataFrame:
     """Stored rows, read by path or through the catalog, with their original partition values."""
-    verbatim = F.col(_verbatim(column)).cast(stored.schema[column].dataType)
-    return stored.withColumn(column, F.coalesce(column, verbatim)).drop(_verbatim(column))
+    return stored.withColumn(column, original_value(stored, column)).drop(_verbatim(column))
 
 
 def restoring_sql(table: str, names: Sequence[str], column: str) -> str | None:
     """``restore_partition_values`` as a query on a table with these columns, if it applies to it."""
     if _verbatim(column) not in names:
         return None
-    restored = f"coalesce({identifier(column)}, {identifier(_verbatim(column))}) AS {identifier(column)}"
+    restored = f"coalesce({identifier(_verbatim(column))}, {identifier(column)}) AS {identifier(column)}"
     others = [identifier(name) for name in names if name not in (column, _verbatim(column))]
     return f"SELECT {', '.join([restored, *others])} FROM {table}"
 
@@ -146,5 +99,6 @@ def stored_schema(schema: StructType, column: str) -> StructType:
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame:
     """The rows written with ``schema``. Inferring it would turn ``+1920`` into a number."""
-    stored = spark.read.schema(stored_schema(schema, column)).parquet(current_folder(spark, path))
+    with settings.quick_listing(spark, path):
+        stored = spark.read.schema(stored_schema(schema, column)).parquet(path)
     return restore_partition_values(stored, column).select(*schema.names)

@@ -1,8 +1,8 @@
-"""The producer's input: UTF-8 JSON array files, one row for each.
+"""The producer's input: UTF-8 files, each one JSON array or else JSON lines.
 
 A JSON array cannot be split, so one task reads one file and scale comes from the number of
 files. They can lie loose in a drop folder, or packed as rows of Parquet, which spares the
-listing of millions of small objects.
+listing of millions of small objects. A file of lines can have any size: many tasks share it.
 """
 
 import logging
@@ -10,19 +10,29 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from awardlake.functions.json_text import BAD_JSON
 from awardlake.functions.times import as_utc
-from awardlake.sources import files
+from awardlake.sources import files, zones
 from awardlake.sources.tables import SCHEMAS, file_stream
 
 log = logging.getLogger(__name__)
 
+ARRAYS, PACKED, LINES = LAYOUTS = "arrays", "packed", "lines"
+
+HIDDEN_NAME = "hidden_name"
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def _load(reader, path: str, packed: bool) -> DataFrame:
+def _load(reader, path: str, layout: str) -> DataFrame:
     reader = reader.option("recursiveFileLookup", True)
-    if packed:
+    if layout == PACKED:
         return reader.schema(SCHEMAS["source_files"]).parquet(path)
+    if layout == LINES:
+        modified_at = as_utc("_metadata.file_modification_time").alias("modified_at")
+        return reader.text(path).select("_metadata.file_path", modified_at, F.col("value").alias("line"))
+    if layout != ARRAYS:
+        raise ValueError(f"The layout of the input is one of {LAYOUTS}, not {layout}")
     loose = reader.format("binaryFile").schema(_BINARY_FILE).load(path)
     return loose.select(
         F.col("path").alias("file_path"),
@@ -31,20 +41,35 @@ def _load(reader, path: str, packed: bool) -> DataFrame:
     )
 
 
-def read_source_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``content`` of every file under ``path``."""
-    return _load(spark.read, path, packed)
+def read_source_files(spark: SparkSession, path: str, layout: str = ARRAYS) -> DataFrame:
+    """``file_path`` and ``modified_at`` of every file under ``path``, with its ``content`` or each ``line``."""
+    return _load(spark.read, path, layout)
 
 
-def watch_source_files(
-    spark: SparkSession, path: str, packed: bool = False, **options
-) -> DataFrame:
+def watch_source_files(spark: SparkSession, path: str, layout: str = ARRAYS, **options) -> DataFrame:
     """The same rows as a stream. ``options`` go to Spark's file source.
 
-    The stream never sees a loose file that is empty or has a hidden name. Those that lie there now
-    are logged instead.
+    The stream never sees the ``skipped_files``. Those that lie there now are logged instead.
     """
-    for skipped, is_empty in [] if packed else files.skipped_files(spark, path):
-        reason = "it is empty" if is_empty else "its name is hidden"
+    for skipped, problem in [] if layout == PACKED else skipped_files(spark, path, layout).collect():
+        reason = "its name is hidden" if problem == HIDDEN_NAME else "it is empty"
         log.warning("%s is not published, as %s", skipped, reason)
-    return _load(file_stream(spark, **options), files.stream_source(spark, path), packed)
+    return _load(file_stream(spark, **options), files.stream_source(spark, path), layout)
+
+
+def skipped_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """The ``file_path`` and ``problem`` of loose input that Spark's readers pass over.
+
+    That is what has a hidden name, and an empty file where an array should be: Spark lists such a file
+    but gives it no row. The listing stays in the JVM, and tasks find the difference.
+    """
+    names = F.lit(list(files.hidden_paths(spark, path))).cast("array<string>")
+    skipped = spark.range(1).select(F.explode(names).alias("file_path"), F.lit(HIDDEN_NAME).alias("problem"))
+    if layout == LINES:
+        return skipped
+    read, jvm = _load(spark.read, path, ARRAYS), spark._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(read._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    as_read = zones.unescaped(F.replace("value", F.lit(":///"), F.lit(":/")))
+    paths = DataFrame(listed, spark).select(as_read.alias("file_path"), F.lit(BAD_JSON))
+    return skipped.union(paths.join(read.select("file_path"), "file_path", "anti"))

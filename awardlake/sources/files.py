@@ -1,13 +1,22 @@
-"""Small listings and marker files, on whatever file system Spark is configured for."""
+"""Small listings, marker files and renames, on whatever file system Spark is configured for."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# A rename is a round trip to the file system, so several are under way at a time.
+_RENAMERS = 8
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -28,6 +37,11 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}" if file_system.isFile(location) else path
 
 
+def without_glob(name: str) -> str:
+    """``name`` as Spark's readers take it literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``. The catalog would resolve a relative one elsewhere."""
     file_system, location = _locate(spark, path)
@@ -43,38 +57,72 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def skipped_files(spark: SparkSession, path: str) -> Iterator[tuple[str, bool]]:
-    """The files under ``path`` that Spark's readers pass over, and whether that is for being empty.
-
-    Drafts, whose name starts with a dot, and the marker of a finished write are not meant to be read.
-    """
+def written_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files that finished writes have left anywhere under ``path``, relative to it."""
     file_system, location = _locate(spark, path)
-    root = qualified(spark, path)
-    pending = list(file_system.globStatus(location) or [])
-    while pending:
-        status = pending.pop()
-        found = status.getPath().toString()
-        names = found.removeprefix(root).split("/")[1:]
-        if any(name.startswith(".") or name == "_SUCCESS" for name in names):
-            continue
-        if status.isDirectory():
-            pending += file_system.listStatus(status.getPath())
-        elif (is_empty := not status.getLen()) or any(map(_is_hidden, names)):
-            yield found, is_empty
-
-
-def move_files(spark: SparkSession, folder: str, target: str) -> None:
-    """Move a folder to ``target``, or its files into it if it exists. Nothing is overwritten."""
-    file_system, location = _locate(spark, folder)
-    _, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination):
-        for name in child_names(spark, folder):
-            if exists(spark, f"{target}/{name}"):
-                raise FileExistsError(f"{target}/{name}")
-            move_files(spark, f"{folder}/{name}", f"{target}/{name}")
-    elif not file_system.rename(location, destination):
-        raise OSError(f"{folder} could not be moved to {target}")
+
+    def walk(folder, prefix: str) -> Iterator[str]:
+        for status in file_system.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("part-"):
+                yield prefix + name
+            elif not name.startswith(".") and name != "_temporary" and status.isDirectory():
+                yield from walk(status.getPath(), f"{prefix}{name}/")
+
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    return sorted(walk(location, ""))
+
+
+def hidden_paths(spark: SparkSession, path: str) -> Iterator[str]:
+    """What readers of ``path`` skip for an underscore. The file system filters each level by itself."""
+    (file_system, _), as_path = _locate(spark, path), _path_class(spark)
+    while file_system.globStatus(as_path(path)):
+        for status in file_system.globStatus(as_path(f"{path}/_*")) or []:
+            if (name := status.getPath().getName()) != "_SUCCESS" and _is_hidden(name):
+                yield status.getPath().toString()
+        path += "/[^._]*"
+
+
+def last_number(spark: SparkSession, path: str) -> int:
+    """The last of a folder's children 1, 2, 3 and so on, or 0. It is bisected for, not listed."""
+    (file_system, location), child = _locate(spark, path), _path_class(spark)
+
+    def has(number: int) -> bool:
+        return file_system.exists(child(location, str(number)))
+
+    found, missing = 0, 1
+    while has(missing):
+        found, missing = missing, 2 * missing
+    while missing - found > 1:
+        middle = (found + missing) // 2
+        found, missing = (middle, missing) if has(middle) else (found, middle)
+    return found
+
+
+def make_folders(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        if not file_system.mkdirs(location):
+            raise OSError(f"The folder {path} could not be made")
+
+
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Rename files or folders. Nothing is overwritten, and a source that is gone counts as moved."""
+    if not moves:
+        return
+    (file_system, _), as_path = _locate(spark, moves[0][1]), _path_class(spark)
+
+    def rename(pair: tuple[str, str]) -> None:
+        source, target = map(as_path, pair)
+        if file_system.exists(source) and not file_system.exists(target):
+            file_system.mkdirs(target.getParent())
+            file_system.rename(source, target)
+        if file_system.exists(source):
+            raise OSError(f"{pair[0]} could not be moved to {pair[1]}")
+
+    with ThreadPoolExecutor(_RENAMERS) as pool:
+        list(pool.map(rename, moves))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -94,6 +142,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def settled_text(spark: SparkSession, path: str, proposal: str) -> str:
+    """The text that was first proposed for ``path``."""
+    if exists(spark, path):
+        return read_text(spark, path)
+    create_text(spark, path, proposal)
+    return proposal
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     create_file(spark, path, text.encode())
 
@@ -101,7 +157,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing one is an error."""
     file_system, location = _locate(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f".{uuid.uuid4().hex}")
+    draft = _path_class(spark)(location.getParent(), f".{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(content))

@@ -1,17 +1,23 @@
-"""The stream between producer and delivery: a folder of Parquet files with two topics.
+"""The stream between producers and consumers: a folder of Parquet files with two topics.
 
-Records and notices of unreadable input files go through the same write, so the input is parsed
-once and both become visible together.
+Records and notices of unreadable input go through the same write, so the input is parsed once.
+
+Any number of producers can share the stream, whether they watch or run once. Each writes its files
+aside and then hands them over, and only then does a file get its name: the next free sequence
+number. A message's number is that plus its row in the file. So numbering needs no shuffle, and the
+numbers rise across producers and restarts, since the next one is kept in the stream's manifest.
+A message that is sent with a number of its own, as a redelivery is, keeps it.
 """
 
 import logging
-from datetime import datetime
+from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlake.sources import files
+from awardlake.sources.manifests import Change, Manifest
 from awardlake.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
@@ -27,30 +33,44 @@ _SCHEMA = (
 
 
 class Published(NamedTuple):
-    records: int
-    unreadable_files: int
+    """The records sent, and the files or lines that could not be read."""
 
-    @staticmethod
-    def measures() -> list[Column]:
-        """The aggregates that count these in rows of the folder."""
-        return [F.count_if(F.col(TOPIC) == topic).alias(topic) for topic in (RECORDS, UNREADABLE_FILES)]
+    records: int = 0
+    unreadable: int = 0
 
     def report(self, path: str) -> None:
         log.info("Sent %d records to %s", self.records, path)
-        if self.unreadable_files:
+        if self.unreadable:
             notices = f"{path}/{TOPIC}={UNREADABLE_FILES}"
-            log.warning("%d files could not be read; they are listed in %s", self.unreadable_files, notices)
+            log.warning("%d files or lines could not be read; they are listed in %s", self.unreadable, notices)
+
+
+def hand_over(spark: SparkSession, path: str, folder: str, waiting: Callable[[], list[str]]) -> Published:
+    """Number the files that are ``waiting`` in an absolute ``folder``, by name, and move them into the stream."""
+    manifest, sizes = Manifest(spark, path, "producers"), {}
 
+    def plan(number: int) -> Change:
+        sizes.clear()
+        if names := waiting():
+            rows = spark.read.schema("position INT").parquet(*[f"{folder}/{name}" for name in names])
+            sizes.update(sorted(rows.groupBy(F.substring_index("_metadata.file_path", "/", -2)).count().collect()))
+        *firsts, following = accumulate(sizes.values(), initial=manifest.read(number - 1).note.get("next", 1))
+        added = {name: f"{name.partition('/')[0]}/{first:019d}.parquet" for name, first in zip(sizes, firsts)}
+        return Change(folder, added, note={"next": following})
 
-def count_since(spark: SparkSession, path: str, start: datetime) -> Published:
-    """What has been published since the UTC time ``start``. Older files are skipped by their footer."""
-    since = F.col("published_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
-    rows = spark.read.schema(_SCHEMA).parquet(path).where(since)
-    return Published(*rows.agg(*Published.measures()).first())
+    manifest.commit(plan)
+    records = sum(size for name, size in sizes.items() if name.startswith(f"{TOPIC}={RECORDS}/"))
+    published = Published(records, sum(sizes.values()) - records)
+    if sizes:
+        published.report(path)
+    return published
 
 
 def _topic(reader, path: str, topic: str) -> DataFrame:
-    return reader.schema(_SCHEMA).parquet(path).where(F.col(TOPIC) == topic).drop(TOPIC)
+    first = F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
+    number = F.coalesce("sequence_number", first + F.col("_metadata.row_index"))
+    rows = reader.schema(_SCHEMA).parquet(path).where(F.col(TOPIC) == topic)
+    return rows.withColumn("sequence_number", number).drop(TOPIC)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -63,24 +83,16 @@ def stream_messages(spark: SparkSession, path: str, **options) -> DataFrame:
     return _topic(file_stream(spark, **options), path, RECORDS)
 
 
-def next_number(spark: SparkSession, path: str) -> int:
-    """A ``sequence_number`` beyond all that have been published."""
-    if not files.exists(spark, path):
-        return 1
-    (last,) = read_messages(spark, path).agg(F.max("sequence_number")).first()
-    return (last or 0) + 1
-
-
 def with_sequence(messages: DataFrame) -> DataFrame:
-    """Add the ``sequence_number`` by which live tables tell an older message from a newer one.
+    """Make ``sequence_number`` the order in which live tables take one message as newer than another.
 
-    Only a numbering producer gives its messages one, so this is a struct that sorts them by when
-    they arrived and then by their place in the input.
+    Files that are published together are numbered as the tasks read them. So this is a struct that
+    sorts messages by when they arrived, then by their place in the input, and only then by number.
     """
-    return messages.withColumn("sequence_number", F.struct("arrived_at", "file_path", "position"))
+    return messages.withColumn("sequence_number", F.struct("arrived_at", "file_path", "position", "sequence_number"))
 
 
 def read_unreadable_files(spark: SparkSession, path: str) -> DataFrame:
-    """The input files that published nothing because they could not be read, and why."""
+    """The input that could not be read, and why. For JSON lines, also the ``line`` itself."""
     notices = _topic(spark.read, path, UNREADABLE_FILES)
-    return notices.select("file_path", F.col("partition_key").alias("status"), "arrived_at")
+    return notices.selectExpr("file_path", "partition_key AS status", "arrived_at", "payload AS line")

@@ -1,10 +1,12 @@
 """Session settings that some jobs want while they run, and that a user can overrule."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from awardlake.sources import files
+
 # The JVM never compiles a method beyond 8,000 bytes, so past that Spark should split its code.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -32,3 +34,9 @@ def preferring(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def quick_listing(spark: SparkSession, path: str) -> AbstractContextManager[None]:
+    """Beyond 32 folders Spark starts a job to list them. On a local disk that takes far longer than the listing."""
+    is_on_disk = files.qualified(spark, path).startswith("file:")
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"} if is_on_disk else {})

@@ -1,35 +1,66 @@
 """The raw zone, JSON lines in one folder per processing date, and the error zone.
 
-A stream that writes a folder keeps a log of the files it committed, and Spark's readers then see
-only those. That hides the leftovers of lost executors, but would also hide whatever a batch job
-added. So each writer has a folder of its own under the zone's root,
-and the catalog table spans them.
+Both are plain folders that all loaders share; ``manifests`` tells how files get there.
 """
 
-from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from awardlake.sources import files
+from awardlake.sources import files, manifests, settings
+from awardlake.sources.tables import no_rows
 
 DATE = "processing_date"
 LINES_SCHEMA = f"line STRING, {DATE} STRING"
 
 # Spark's text reader drops one of these from the very start of a file.
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+_PLACED_LINES = f"file_name STRING, block BIGINT, {DATE} STRING, line STRING"
 
 
 def starts_with_mark() -> Column:
     return F.col("line").startswith(BYTE_ORDER_MARK)
 
 
+def date_folder(date: str) -> str:
+    return f"{DATE}={date}"
+
+
+def date_of(name: str) -> str | None:
+    """The date of a file or folder that is named relative to the raw zone."""
+    column, _, date = name.partition("/")[0].partition("=")
+    return date if column == DATE else None
+
+
+def dates(spark: SparkSession, path: str) -> list[str]:
+    """The dates that have a folder, in order."""
+    return list(filter(None, map(date_of, files.child_names(spark, path))))
+
+
+def files_of(spark: SparkSession, path: str, of_dates: Sequence[str]) -> list[str]:
+    folders = map(date_folder, of_dates)
+    return [f"{folder}/{name}" for folder in folders for name in files.child_names(spark, f"{path}/{folder}")]
+
+
+def unescaped(text: Column) -> Column:
+    """A path or a folder's value without its percent escapes."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def relative_name() -> Column:
+    """The folder and name of the file that a row was read from."""
+    return unescaped(F.substring_index("_metadata.file_path", "/", -2))
+
+
 def is_stream_written(spark: SparkSession, path: str) -> bool:
+    """Whether a stream keeps a log in ``path``. Spark's readers then see only the files listed there."""
     return files.exists(spark, f"{path}/_spark_metadata")
 
 
-def require_batch_folder(spark: SparkSession, path: str) -> None:
+def require_plain_folder(spark: SparkSession, path: str) -> None:
     if is_stream_written(spark, path):
         raise ValueError(f"{path} is written by a stream, so readers would skip these rows")
 
@@ -39,76 +70,62 @@ def claim_stream_folder(spark: SparkSession, path: str, checkpoint: str) -> None
 
     Any other query would find its batch numbers in the folder's log, and silently write nothing.
     """
-    marker, owner = f"{path}/_checkpoint", files.qualified(spark, checkpoint)
-    if files.exists(spark, marker):
-        if (found := files.read_text(spark, marker)) != owner:
-            raise ValueError(f"{path} is written by the stream with the checkpoint {found}")
-        return
-    if is_stream_written(spark, path):
-        if not files.exists(spark, f"{checkpoint}/offsets"):
-            raise ValueError(f"{path} is written by the stream of another checkpoint")
-    elif files.child_names(spark, path):
-        raise ValueError(f"{path} already holds files, which a stream's log would hide")
-    files.create_text(spark, marker, owner)
+    if not is_stream_written(spark, path):
+        if files.child_names(spark, path):
+            raise ValueError(f"{path} already holds files, which a stream's log would hide")
+    elif files.child_names(spark, f"{path}/_spark_metadata") and not files.exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{path} is written by the stream of another checkpoint")
+    owner = files.qualified(spark, checkpoint)
+    if (found := files.settled_text(spark, f"{path}/_checkpoint", owner)) != owner:
+        raise ValueError(f"{path} is written by the stream with the checkpoint {found}")
 
 
-def writer_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders of a zone that hold date folders: those of its writers, and its root if it does."""
-    names = files.child_names(spark, root)
-    writers = [f"{root}/{name}" for name in names if "=" not in name]
-    return writers if writers and len(writers) == len(names) else [root, *writers]
+def stage_lines(lines: DataFrame, path: str, folders: Sequence[str] = (DATE,)) -> str:
+    """Write ``line`` by the values of ``folders`` to a new staging folder of a zone, and return that.
 
-
-def bytes_per_date(spark: SparkSession, root: str) -> dict[str, int]:
-    """What each date holds across a zone's writers, from the listing alone."""
-    sizes = Counter()
-    for folder in writer_folders(spark, root):
-        if DATE in (listed := spark.read.format("binaryFile").load(folder)).columns:
-            sizes.update(dict(listed.groupBy(F.col(DATE).cast("string")).agg(F.sum("length")).collect()))
-    return dict(sizes)
+    Rebalancing gathers each folder into few files and splits a busy one over many tasks. Lines
+    that start with a byte-order mark come last in their file, where readers leave it to them.
+    """
+    require_plain_folder(lines.sparkSession, path)
+    staged, balanced = manifests.staging_folder(path), lines.select("line", *folders).hint("rebalance", *folders)
+    balanced.sortWithinPartitions(*folders, starts_with_mark()).write.partitionBy(*folders).text(staged)
+    return staged
 
 
 def append_lines(lines: DataFrame, path: str) -> None:
-    """Append ``line`` to the folder of its ``processing_date``.
-
-    Rebalancing gathers each date into few files and splits a busy one over many tasks. Lines
-    that start with a byte-order mark come last in their file, where readers leave it to them.
-    """
-    require_batch_folder(lines.sparkSession, path)
-    balanced = lines.select("line", DATE).hint("rebalance", DATE)
-    balanced.sortWithinPartitions(DATE, starts_with_mark()).write.mode("append").partitionBy(DATE).text(path)
+    """Append ``line`` to the folder of its ``processing_date``."""
+    manifests.Manifest(lines.sparkSession, path, "bulk-load").take(stage_lines(lines, path))
 
 
-def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """``file_name``, ``processing_date`` and ``line`` for every line of a raw zone."""
-    text = spark.read.options(**options).text(path)
-    # A zone without a file has no date folders from which the column could come.
-    date = F.col(DATE) if DATE in text.columns else F.lit(None)
+def _read_blocks(spark: SparkSession, path: str, parts: Sequence[str] | None) -> DataFrame:
+    paths = [path] if parts is None else [f"{path}/{files.without_glob(part)}" for part in parts]
+    with settings.quick_listing(spark, path):
+        text = spark.read.option("basePath", path).text(paths) if paths else None
+    # Without a file there are no date folders from which the column could come.
+    if not paths or DATE not in text.columns:
+        return no_rows(spark, StructType.fromDDL(_PLACED_LINES))
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        date.cast("string").alias(DATE),
+        F.concat(F.lit(date_folder("")), DATE, F.lit("/"), "_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col(DATE).cast("string"),
         F.col("value").alias("line"),
     )
 
 
-def has_lines(spark: SparkSession, path: str) -> bool:
-    return DATE in spark.read.text(path).columns
+def read_lines(spark: SparkSession, path: str, parts: Sequence[str] | None = None) -> DataFrame:
+    """Each ``line`` of a raw zone, or of some files and folders in it, with its ``processing_date``.
+
+    ``parts`` and each line's ``file_name`` are relative to the zone.
+    """
+    return _read_blocks(spark, path, parts).withColumn("file_name", unescaped(F.col("file_name"))).drop("block")
 
 
-def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_placed_lines(spark: SparkSession, path: str, parts: Sequence[str] | None = None) -> DataFrame:
     """``read_lines`` with a ``line_number`` that is merely unique, and the ``block`` of the file.
 
     A large file is read by many tasks, a block each, and numbers rise within a block.
     """
-    text = spark.read.schema(f"value STRING, {DATE} STRING").text(path)
-    return text.select(
-        # Spark's writers give the same name to their files in different folders.
-        F.concat_ws("/", DATE, "_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_number"),
-        DATE,
-        F.col("value").alias("line"),
-    )
+    return _read_blocks(spark, path, parts).withColumn("line_number", F.monotonically_increasing_id())
 
 
 def read_errors(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,31 +1,30 @@
 """Delivery that keeps running, flushes by size or by time, and outlasts a failing raw zone.
 
-Spark's triggers know time only: a size limit caps a batch but never starts one early, and would
-drain a backlog at one buffer per interval. So each flush is a catch-up run of the delivery queries.
-The next is due after the interval, or sooner if at the rate just seen the buffer is full by then.
-Nothing is listed or read in between.
+A query on a short trigger checks the messages into a consumer's spool, which is the buffer. A flush
+writes all of it as one lot, so a quiet stream makes one file a minute and a burst does not wait.
+A flush can come up to one trigger and one micro-batch after its time, and can exceed its size by
+that batch.
 """
 
 import logging
 import threading
 import time
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from awardlake.operators import transform
-from awardlake.sources import files, scratch, zones
+from awardlake.sources import files
 from awardlake.streaming import delivery, runner
+from awardlake.streaming.spool import Consumer
 
 log = logging.getLogger(__name__)
 
 DELIVERY_FAILED = "delivery_failed"
-SIZE, TIME, SHUTDOWN = "size", "time", "shutdown"
 
 
 @dataclass(frozen=True)
@@ -36,19 +35,14 @@ class Buffering:
     interval_seconds: float = 60
     retry_seconds: float = 300
     first_pause_seconds: float = 1
-
-
-def _plain_path(uri: str) -> Column:
-    """Spark writes the same local file as ``file:/x`` and as ``file:///x``."""
-    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+    trigger: str = "2 seconds"
 
 
 class BufferedDelivery:
-    """Delivers ``messages``, a stream of files.
+    """Delivers any stream of ``payload`` and ``arrived_at``.
 
-    When the raw zone has refused a flush for the whole retry time, the records that it has not
-    committed go to the error zone as ``delivery_failed``. Their files are on record there, so the
-    raw zone skips them once it is back. If the error zone fails too, the job ends and loses nothing.
+    When the raw zone has refused a lot for the whole retry time, its records go to the error zone
+    as ``delivery_failed``. If that fails too, the job ends and loses nothing.
     """
 
     def __init__(
@@ -59,80 +53,47 @@ class BufferedDelivery:
         sleep: Callable[[float], None] = time.sleep,
     ):
         self.spark, self.into, self.buffering, self.sleep = messages.sparkSession, into, buffering, sleep
-        self.checked = transform.check_payloads(
-            messages.withColumn("source_file", F.col("_metadata.file_path"))
-        )
-
-    def run(self, stop: threading.Event, clock: Callable[[], float] = time.monotonic) -> list[str]:
-        """Deliver until ``stop`` is set, then flush what is left. Returns what caused each flush."""
-        interval, causes = self.buffering.interval_seconds, []
-        last, pause = clock(), interval
-        while not stop.wait(max(last + pause - clock(), 0)):
-            causes.append(SIZE if pause < interval else TIME)
-            started, flushed = clock(), self.flush()
-            until_full = (started - last) * self.buffering.size_bytes / flushed if flushed else interval
-            last, pause = started, min(until_full, interval)
+        self.consumer = Consumer(transform.check_payloads(messages), into.checkpoint, "buffered-delivery")
+        self._due = None
+
+    def run(self, stop: threading.Event) -> None:
+        """Deliver until ``stop`` is set, then flush what is left."""
+        self.consumer.process(self._stage)
+        runner.run(self.consumer.writer, interval=self.buffering.trigger, meanwhile=self._flush_if_due, stop=stop)
         self.flush()
-        return [*causes, SHUTDOWN]
-
-    def flush(self) -> int:
-        """Deliver everything that has arrived, and return the bytes of its payloads."""
-        checked = self.checked
-        if not self._land():
-            log.error("The raw zone is still failing; the waiting records go to the error zone")
-            failed = F.when(F.isnull("landed_file"), DELIVERY_FAILED)
-            marked = checked.join(
-                self._landed_files(), _plain_path("source_file") == F.col("landed_file"), "left"
-            )
-            checked = marked.withColumn(
-                "error_type", F.coalesce("error_type", failed)
-            ).select(*checked.columns)
-        measured = checked.observe("payloads", F.sum(F.octet_length("payload")).alias("bytes"))
-        (query,) = runner.run(delivery.bad_writer(measured, self.into))
-        batches = [progress.observedMetrics.get("payloads") for progress in query.recentProgress]
-        return sum(batch["bytes"] or 0 for batch in batches if batch)
-
-    def _landed_files(self) -> DataFrame:
-        """The source files of the batches that the raw zone holds, or may hold."""
-        committed = self._last_landed_batch()
-        logs = [f"{self.into.checkpoint}/raw/sources/0"] if committed >= 0 else []
-        entries = self.spark.read.schema("path STRING, batchId BIGINT").json(logs)
-        landed = entries.where(F.col("batchId") <= committed).select(_plain_path("path").alias("landed_file"))
-        return scratch.lookup_table(landed.distinct(), "landed-files")
-
-    def _last_landed_batch(self) -> int:
-        """The raw zone's own log decides, since a crash can come between its commit and the query's.
-
-        While that log is out of reach, a batch in doubt is left to the query, which lands it once.
-        """
-        with suppress(Py4JJavaError):
-            if zones.is_stream_written(self.spark, self.into.raw):
-                return self._last_batch(f"{self.into.raw}/_spark_metadata")
-        return self._last_batch(f"{self.into.checkpoint}/raw/offsets")
-
-    def _last_batch(self, log_folder: str) -> int:
-        names = files.child_names(self.spark, log_folder)
-        return max((int(name.removesuffix(".compact")) for name in names), default=-1)
-
-    def _land(self) -> bool:
-        """Write the good records, pausing ever longer between tries; false once time is up."""
+
+    def flush(self) -> None:
+        """Deliver everything that has arrived."""
+        self.consumer.run(self._stage)
+
+    def _flush_if_due(self, has_progressed: bool) -> None:
+        if has_progressed:
+            rows, size = self.consumer.waiting().agg(F.count("*"), F.sum(F.octet_length("payload"))).first()
+            if (size or 0) >= self.buffering.size_bytes:
+                self._due = time.monotonic()
+            elif rows and not self._due:
+                self._due = time.monotonic() + self.buffering.interval_seconds
+        if self._due and time.monotonic() >= self._due:
+            self.consumer.process(self._stage)
+            self._due = None
+
+    def _stage(self, checked: DataFrame) -> dict[str, str]:
+        """Write a lot, pausing ever longer between tries."""
         pause, deadline = self.buffering.first_pause_seconds, None
         while True:
             try:
-                runner.run(delivery.good_writer(self._not_diverted(), "arrived_at", self.into))
-                return True
-            except (PySparkException, Py4JJavaError) as error:
+                staged = delivery.stage_good(checked, "arrived_at", self.into.raw)
+                # Once a lot is handed over it cannot be diverted, so its folders are made first.
+                folders = [f"{self.into.raw}/{name}" for name in files.child_names(self.spark, staged)]
+                files.make_folders(self.spark, *folders)
+                break
+            except (PySparkException, Py4JJavaError, OSError) as error:
                 deadline = deadline or time.monotonic() + self.buffering.retry_seconds
-                left = deadline - time.monotonic()
-                if left <= 0:
-                    return False
+                if (left := deadline - time.monotonic()) <= 0:
+                    log.error("The raw zone is still failing; the waiting records go to the error zone")
+                    diverted = checked.fillna(DELIVERY_FAILED, "error_type")
+                    return {self.into.errors: delivery.stage_bad(diverted, self.into.errors)}
                 log.warning("Writing to the raw zone failed and will be tried again: %s", error)
                 self.sleep(min(pause, left))
                 pause *= 2
-
-    def _not_diverted(self) -> DataFrame:
-        if not files.exists(self.spark, f"{self.into.errors}/error_type={DELIVERY_FAILED}"):
-            return self.checked
-        failed = zones.read_errors(self.spark, self.into.errors, "error_type STRING, source_file STRING")
-        diverted = failed.where(F.col("error_type") == DELIVERY_FAILED).select("source_file").distinct()
-        return self.checked.join(scratch.lookup_table(diverted, "diverted"), "source_file", "anti")
+        return {self.into.raw: staged, self.into.errors: delivery.stage_bad(checked, self.into.errors)}

@@ -1,8 +1,8 @@
 """Delivery: records from a stream land in the raw zone, and the rest in the error zone.
 
-Each zone is written by its own stateless query. A file sink commits a batch once, so a restart or a
-lost executor neither loses nor repeats a record. Each batch is rebalanced, so a folder gains files
-by its bytes and not by the number of tasks, and a busy date is written by many.
+Each zone is written by its own stateless query, through a spool, so a restart or a lost executor
+neither loses nor repeats a record and other loaders can share the zones. Each batch is rebalanced, so
+a folder gains files by its bytes and not by the number of tasks, and a busy date is written by many.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from awardlake.operators import transform
 from awardlake.operators.records import key_count, with_fields, with_record
-from awardlake.sources import scratch, zones
+from awardlake.sources import manifests, scratch, zones
 from awardlake.sources.tables import stream_table
 from awardlake.sources.zones import DATE
 from awardlake.streaming import runner
+from awardlake.streaming.spool import Spool
 
 
 @dataclass(frozen=True)
@@ -32,41 +33,59 @@ class Zones:
         return cls(f"{root}/raw", f"{root}/errors", f"{root}/checkpoint")
 
 
-def _file_writer(rows: DataFrame, file_format: str, folder_column: str, path: str, checkpoint: str):
-    zones.claim_stream_folder(rows.sparkSession, path, checkpoint)
-    writer = rows.hint("rebalance", folder_column).writeStream.format(file_format).partitionBy(folder_column)
-    return writer.options(path=path, checkpointLocation=checkpoint)
+def _good_lines(checked: DataFrame, clock: str) -> DataFrame:
+    return transform.as_lines(transform.only_good(checked), clock)
 
 
-def raw_writer(lines: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Appends each ``line`` to the folder of its ``processing_date``."""
-    return _file_writer(lines, "text", DATE, path, checkpoint)
+def _bad_rows(checked: DataFrame) -> DataFrame:
+    """The rows with an ``error_type``, as they were received."""
+    received = checked.drop("payload") if "data" in checked.columns else checked
+    return received.where(F.isnotnull("error_type")).hint("rebalance", "error_type")
 
 
-def good_writer(checked: DataFrame, clock: str, into: Zones) -> DataStreamWriter:
-    """Lands the rows without an ``error_type`` under the UTC date of ``clock``."""
-    lines = transform.as_lines(transform.only_good(checked), clock)
-    return raw_writer(lines, into.raw, f"{into.checkpoint}/raw")
+def stage_good(checked: DataFrame, clock: str, raw_path: str) -> str:
+    """Stage the rows of a batch that have no ``error_type``, under the UTC date of ``clock``."""
+    return zones.stage_lines(_good_lines(checked, clock), raw_path)
 
 
-def bad_writer(checked: DataFrame, into: Zones) -> DataStreamWriter:
-    """Appends the rows with an ``error_type``, whole, to the folder of that type."""
-    bad = checked.where(F.col("error_type").isNotNull())
-    return _file_writer(bad, "parquet", "error_type", into.errors, f"{into.checkpoint}/errors")
+def stage_bad(checked: DataFrame, errors_path: str) -> str:
+    """Stage the other rows, in one folder per type."""
+    _bad_rows(checked).write.partitionBy("error_type").parquet(staged := manifests.staging_folder(errors_path))
+    return staged
+
+
+def stage(checked: DataFrame, clock: str, into: Zones) -> dict[str, str]:
+    """The staging folder of a batch for each of the two zones."""
+    return {into.raw: stage_good(checked, clock, into.raw), into.errors: stage_bad(checked, into.errors)}
+
+
+def _spools(spark: SparkSession, into: Zones) -> list[Spool]:
+    paths = {"raw": into.raw, "errors": into.errors}
+    return [Spool(spark, path, into.checkpoint, "delivery", query) for query, path in paths.items()]
+
+
+def _writers(checked: DataFrame, clock: str, into: Zones) -> list[DataStreamWriter]:
+    raw, errors = _spools(checked.sparkSession, into)
+    lines = _good_lines(checked, clock).hint("rebalance", DATE)
+    return [raw.writer(lines, "text", DATE), errors.writer(_bad_rows(checked), "parquet", "error_type")]
+
+
+def _run(spark: SparkSession, writers: list[DataStreamWriter], into: Zones, interval: str | None) -> None:
+    spools = _spools(spark, into)
+    runner.run_and_settle(*writers, settle=lambda: [spool.hand_over() for spool in spools], interval=interval)
 
 
 def message_writers(messages: DataFrame, into: Zones) -> list[DataStreamWriter]:
-    """The two queries that deliver any stream of ``payload`` and ``arrived_at``.
+    """The two queries that spool any stream of ``payload`` and ``arrived_at``.
 
     The arrival time is the clock, so a batch that is run again chooses the same folders.
     """
-    checked = transform.check_payloads(messages)
-    return [good_writer(checked, "arrived_at", into), bad_writer(checked, into)]
+    return _writers(transform.check_payloads(messages), "arrived_at", into)
 
 
 def deliver_messages(messages: DataFrame, into: Zones, interval: str | None = None) -> None:
     """Deliver what has arrived since the last run, and with an ``interval`` keep going."""
-    runner.run(*message_writers(messages, into), interval=interval)
+    _run(messages.sparkSession, message_writers(messages, into), into, interval)
 
 
 def deliver_requests(
@@ -74,8 +93,7 @@ def deliver_requests(
 ) -> None:
     """Deliver the base64 records of transform requests, by default under the date of their call."""
     checked = transform.check_data(transform.request_records(requests))
-    writers = good_writer(checked, clock, into), bad_writer(checked.drop("payload"), into)
-    runner.run(*writers, interval=interval)
+    _run(requests.sparkSession, _writers(checked, clock, into), into, interval)
 
 
 def read_failed_messages(spark: SparkSession, path: str) -> DataFrame:

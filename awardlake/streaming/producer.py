@@ -1,42 +1,46 @@
 """The producer as a running job, which publishes each file of a drop folder exactly once."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from awardlake.operators import publishing
-from awardlake.sources import message_folder, zones
+from awardlake.sources import message_folder
+from awardlake.sources.message_folder import Published
 from awardlake.streaming import runner
+from awardlake.streaming.spool import Spool
+
+
+def _spool(source_files: DataFrame, stream_path: str, progress: str) -> Spool:
+    return Spool(source_files.sparkSession, stream_path, progress, "producer")
 
 
 def message_writer(
-    source_files: DataFrame, stream_path: str, checkpoint: str, at_file_time: bool = False
+    source_files: DataFrame, stream_path: str, progress: str, at_file_time: bool = False
 ) -> DataStreamWriter:
-    """Appends the files' records to the message folder, and a notice for each unreadable file."""
-    zones.claim_stream_folder(source_files.sparkSession, stream_path, checkpoint)
-    return (
-        publishing.messages_and_notices(source_files, at_file_time)
-        .writeStream.format("parquet")
-        .partitionBy(message_folder.TOPIC)
-        .options(path=stream_path, checkpointLocation=checkpoint)
-    )
+    """Spools a message for each record of the files or lines, and a notice for what is unreadable."""
+    messages = publishing.input_messages(source_files, at_file_time)
+    return _spool(source_files, stream_path, progress).writer(messages, "parquet", message_folder.TOPIC)
 
 
 def publish_arriving_files(
     source_files: DataFrame,
     stream_path: str,
-    checkpoint: str,
+    progress: str,
     interval: str | None = None,
     at_file_time: bool = False,
-) -> message_folder.Published:
+) -> Published:
     """Publish the files not yet published, and with an ``interval`` keep watching for more."""
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
-    runner.run(message_writer(source_files, stream_path, checkpoint, at_file_time), interval=interval)
-    published = message_folder.count_since(source_files.sparkSession, stream_path, started)
-    published.report(stream_path)
-    return published
+    spool, total = _spool(source_files, stream_path, progress), Published()
+
+    def hand_over() -> None:
+        nonlocal total
+        sent = message_folder.hand_over(spool.spark, stream_path, spool.folder, spool.waiting)
+        total = Published(total.records + sent.records, total.unreadable + sent.unreadable)
+
+    writer = message_writer(source_files, stream_path, progress, at_file_time)
+    runner.run_and_settle(writer, settle=hand_over, interval=interval)
+    return total
 
 
 def count_by_key(messages: DataFrame) -> DataFrame:

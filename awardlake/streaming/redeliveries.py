@@ -1,61 +1,106 @@
 """Taking redelivered messages out of the stream before they land and count twice."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
-from awardlake.operators import buffering
-from awardlake.sources import files, scratch, zones
-from awardlake.sources.tables import file_stream, stream_table
+from awardlake.functions.number_ranges import NumberRanges
+from awardlake.operators import buffering, transform
+from awardlake.sources import files, manifests, scratch, zones
+from awardlake.sources.tables import stream_table
 from awardlake.streaming import delivery, runner
+from awardlake.streaming.spool import Consumer
+
+NUMBER = "sequence_number"
 
-# The most tasks over which the copies of one message are spread.
-_SALTS = 256
+# Numbers that differ only in so many low bits share a lane, which keeps a run of them in one piece.
+_RUN_BITS = 16
 
 
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each ``sequence_number`` once, however late its copies come.
+def without_redeliveries(messages: DataFrame, lanes: int, page_bits: int = 40) -> DataFrame:
+    """Each ``sequence_number`` once, however late it or its copies come. A null one is an error.
 
-    That rules out a watermark, so the state holds every number. Spark's streaming deduplication
-    does nothing before its shuffle, and a message stuck in a resend loop would swamp one task. So
-    copies are first thinned under a salt, which leaves a few of them for the second step.
+    That rules out a watermark, so the state holds all numbers, as ranges. One state row covers one
+    of the ``lanes`` of a page of ``2**page_bits`` numbers; neither can change under a checkpoint. The
+    default suits numbers in long runs, and sparse ones such as timestamps. Very many short runs close
+    together call for smaller pages. Copies are thinned before the shuffle, so that a message stuck
+    in a resend loop cannot swamp one task.
     """
-    salted = messages.withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates(["sequence_number", "salt"]).drop("salt").dropDuplicates(["sequence_number"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[NUMBER].to_numpy(), return_index=True)[1]) for batch in batches)
+
+    def first_deliveries(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = NumberRanges(state.get[0] if state.exists else None)
+        for chunk in chunks:
+            yield chunk.iloc[seen.add(chunk[NUMBER].to_numpy())]
+        state.update((seen.pack(),))
+
+    # As bytes, pandas leaves broken UTF-8, integers beside nulls and far-off times as they are.
+    fragile = StringType, IntegralType, TimestampNTZType
+    types = {column.name: column.dataType for column in messages.schema if isinstance(column.dataType, fragile)}
+    as_bytes = {name: F.col(name).cast("string").cast("binary") for name in types}
+    number = F.coalesce(F.col(NUMBER).cast("long"), F.raise_error(f"A message has no {NUMBER}"))
+    lane = F.pmod(F.hash(F.shiftright(NUMBER, _RUN_BITS)), F.lit(lanes))
+    packed = messages.withColumns(as_bytes | {NUMBER: number})
+    placed = packed.withColumns({"page": F.shiftright(NUMBER, page_bits), "lane": lane})
+    firsts = placed.mapInArrow(thin, placed.schema).groupBy("page", "lane").applyInPandasWithState(
+        first_deliveries, placed.schema.toNullable(), "ranges BINARY", "append", GroupStateTimeout.NoTimeout
+    )
+    unpacked = {name: F.col(name).cast("string").cast(data_type) for name, data_type in types.items()}
+    return firsts.withColumns(unpacked).select(*messages.columns)
+
+
+def _first_deliveries(messages: DataFrame, progress: str) -> DataFrame:
+    spark = messages.sparkSession
+    lanes = files.settled_text(spark, f"{progress}/lanes", str(runner.state_stores(spark)))
+    return without_redeliveries(messages, int(lanes))
 
 
 def forward_once(messages: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> None:
     """Append the first delivery of every message to ``path``, from which delivery can read."""
     spark = messages.sparkSession
     zones.claim_stream_folder(spark, path, checkpoint)
-    writer = without_redeliveries(messages).writeStream.format("parquet")
+    writer = _first_deliveries(messages, checkpoint).writeStream.format("parquet")
     with runner.large_state(spark):
         runner.run(writer.options(path=path, checkpointLocation=checkpoint), interval=interval)
 
 
-def deliver_numbered(messages: DataFrame, root: str) -> DataFrame:
-    """Drop redeliveries, pack the new messages into requests, transform them and land them.
+def deliver_numbered(
+    messages: DataFrame, into: delivery.Zones, requests_path: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Land each message once, and return those that were new. Earlier ones are not read again.
 
-    The zones and all progress are kept under ``root``. Returns every message sent so far, with the
-    ``batch_number`` of its request within its minute and run.
+    With a ``requests_path``, they are first packed into transform requests, which are kept there.
     """
-    spark, distinct_path, requests_path = messages.sparkSession, f"{root}/distinct", f"{root}/requests"
-    forward_once(messages, distinct_path, f"{root}/checkpoint/distinct")
-    distinct = spark.read.schema(messages.schema).parquet(distinct_path)
-
-    def requested() -> DataFrame:
-        listed = spark.read.parquet(requests_path).select(
-            "batch_number", F.explode("records.record_id").alias("id")
-        )
-        return listed.select(F.col("id").cast("long").alias("sequence_number"), "batch_number")
-
-    has_requests = files.child_names(spark, requests_path)
-    requests = buffering.pack_requests(
-        distinct.join(requested(), "sequence_number", "anti") if has_requests else distinct
-    )
-    requests.write.mode("append").parquet(requests_path)
-    waiting = file_stream(spark).schema(requests.schema).parquet(requests_path)
-    delivery.deliver_requests(waiting, delivery.Zones.under(root), clock="arrived_at")
-    return distinct.join(requested(), "sequence_number")
+    spark = messages.sparkSession
+
+    def land(lot: DataFrame) -> dict[str, str]:
+        if not requests_path:
+            return delivery.stage(transform.check_payloads(lot), "arrived_at", into)
+        requests, staged = buffering.pack_requests(lot), manifests.staging_folder(requests_path)
+        requests.write.parquet(staged)
+        records = transform.request_records(spark.read.schema(requests.schema).parquet(staged))
+        return {requests_path: staged, **delivery.stage(transform.check_data(records), "arrived_at", into)}
+
+    files.make_folders(spark, *filter(None, [into.raw, into.errors, requests_path]))
+    consumer = Consumer(_first_deliveries(messages, into.checkpoint), into.checkpoint, "numbered-delivery")
+    with runner.large_state(spark):
+        return consumer.run(land, interval)
+
+
+def with_batch_numbers(messages: DataFrame, requests_path: str) -> DataFrame:
+    """Add the ``batch_number`` of each message's request, within its minute and lot."""
+    schema = "batch_number INT, records ARRAY<STRUCT<record_id: STRING>>"
+    requests = messages.sparkSession.read.schema(schema).parquet(requests_path)
+    sent = requests.select("batch_number", F.explode(F.col("records.record_id").cast("array<long>")).alias(NUMBER))
+    return messages.join(sent, NUMBER)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

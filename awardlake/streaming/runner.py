@@ -4,6 +4,8 @@ The jobs use Spark's own sinks only. Progress, state and output then commit in t
 micro-batch waits for a call back into Python.
 """
 
+import threading
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
@@ -15,14 +17,18 @@ from awardlake.sources import settings
 _MIN_CLUSTER_STORES = 200
 
 
+def state_stores(spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return cores if settings.is_local(spark) else max(cores, _MIN_CLUSTER_STORES)
+
+
 def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries started in here keep their state in RocksDB, by default in one store per core.
 
     A query keeps its first number of stores for good, and adaptive execution does not merge them.
     """
-    cores = spark.sparkContext.defaultParallelism
-    stores = cores if settings.is_local(spark) else max(cores, _MIN_CLUSTER_STORES)
-    return settings.preferring(spark, settings.LARGE_STATE | {"spark.sql.shuffle.partitions": str(stores)})
+    stores = {"spark.sql.shuffle.partitions": str(state_stores(spark))}
+    return settings.preferring(spark, settings.LARGE_STATE | stores)
 
 
 def start(writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery:
@@ -31,16 +37,35 @@ def start(writer: DataStreamWriter, interval: str | None = None) -> StreamingQue
     return writer.trigger(**trigger).start()
 
 
-def run(*writers: DataStreamWriter, interval: str | None = None) -> list[StreamingQuery]:
-    """Run queries side by side to their end. If one fails, stop the others and raise its error."""
-    queries = []
+def run(
+    *writers: DataStreamWriter,
+    interval: str | None = None,
+    meanwhile: Callable[[bool], object] | None = None,
+    stop: threading.Event | None = None,
+) -> list[StreamingQuery]:
+    """Run queries side by side to their end or to a ``stop``. If one fails, stop the others and raise its error.
+
+    ``meanwhile`` is told about every second whether any of them has made progress.
+    """
+    queries, seen = [], [None] * len(writers)
     try:
         for writer in writers:
             queries.append(start(writer, interval))
         running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if stop and stop.is_set():
+                break
+            if meanwhile:
+                before, seen = seen, [getattr(query.lastProgress, "timestamp", None) for query in queries]
+                meanwhile(seen != before)
     finally:
         for query in queries:
             query.stop()
     return queries
+
+
+def run_and_settle(*writers: DataStreamWriter, settle: Callable[[], object], interval: str | None = None) -> None:
+    """``run``, and ``settle`` what an earlier run has left and what each batch commits."""
+    settle()
+    run(*writers, interval=interval, meanwhile=lambda has_progressed: has_progressed and settle())
+    settle()

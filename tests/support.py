@@ -5,13 +5,17 @@ import json
 import re
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from awardlake.sources.tables import SCHEMAS
 
@@ -88,7 +92,7 @@ def add_file(folder: Path, name: str, rows) -> None:
 
 
 def frame(spark, name: str, rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows).to_pylist(), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -96,7 +100,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def data_files(folder: Path) -> list[Path]:
-    return sorted(folder.rglob("part-*"))
+    """Those that a reader of the folder sees."""
+    return sorted(file for file in folder.rglob("part-*") if "/_" not in f"/{file.relative_to(folder)}")
 
 
 def bag(rows) -> Counter:
@@ -115,6 +120,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert bag(result) == bag(expected.fetchall())
 
 
+@contextmanager
+def crash_after(owner, name: str, calls: int):
+    """Expect a job to die as if killed: after so many calls of a function, no other gets through."""
+    function, made = getattr(owner, name), count()
+
+    def dying(*arguments):
+        if next(made) >= calls:
+            raise SystemExit("killed")
+        return function(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit, match="killed"):
+        patch.setattr(owner, name, dying)
+        yield
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 

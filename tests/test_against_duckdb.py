@@ -5,6 +5,7 @@ import pytest
 from awardlake.plans import (
     columnar,
     crawler,
+    erasure,
     incremental,
     lake,
     loading,
@@ -48,6 +49,7 @@ CASES = {
     lake.lake_from_all_loaders: plans_sql.ALL_LOADERS_GENDER_SUMMARY,
     retention.maintain_raw_table_partitions: plans_sql.RETAINED_DATES,
     summary_jobs.rerun_summaries_after_correction: plans_sql.CORRECTED_PARTITIONS,
+    erasure.erase_people_from_lake: plans_sql.ERASED_ROWS,
     lake.stage_record_counts: plans_sql.STAGE_COUNTS,
     delivery.deliver_stream_to_raw_zone: streaming_sql.DELIVERED_MESSAGES,
     delivery.quarantine_failed_records: streaming_sql.QUARANTINED_RECORDS,

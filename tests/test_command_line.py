@@ -2,13 +2,13 @@
 
 import json
 import re
-import uuid
 from pathlib import Path
 
 import pytest
 
 from awardlake import cli
-from awardlake.sources import catalog, zones
+from awardlake.plans import producer
+from awardlake.sources import catalog, message_folder, zones
 from tests.support import bag, data_files
 
 RECORDS = [
@@ -49,21 +49,23 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, run):
     database = catalog.new_database(spark)
     run("publish --input ./input --stream ./stream")
     run("deliver --stream ./stream --raw ./raw --errors ./errors --checkpoint ./progress")
-    run("backfill --input ./input --raw ./backlog --progress ./backfill")
-    run("compact --raw ./backlog --output ./compacted")
-    run(f"crawl-raw --raw ./raw ./compacted --database {database} --table awards --profile ./profile")
+    run(f"to-parquet --raw ./raw --output ./columns --database {database} --table columns")
+    run("backfill --input ./input --raw ./raw")
+    run("compact --raw ./raw --retired ./retired")
+    run(f"crawl-raw --raw ./raw --database {database} --table awards --profile ./profile")
+    run(f"retain --raw ./raw --database {database} --table awards --profile ./profile --archive ./archive")
     run(f"summarize decade --database {database} --table awards --output-path ./out/laureates_by_decadal")
     refresh = f"refresh country --database {database} --table awards --through 2999-12-31"
     run(f"{refresh} --progress ./counts --output-path ./out/countries")
     run(f"crawl-processed --root ./out --database {database}")
-    run(f"to-parquet --raw ./raw --output ./columns --database {database} --table columns")
 
     assert decades(spark, database) == bag((*group, 2) for group in DECADES)
     countries = spark.table(f"{database}.countries").select("birth_country", "category", "total_laureates")
     assert bag(countries) == bag([("X", "Physics", 2), ("X", None, 2)])
     assert bag(spark.table(f"{database}.columns").select("Year")) == bag([("1903",), ("1911",), ("N/A",)])
-    lines = zones.read_lines(spark, str(tmp_path / "compacted")).collect()
-    assert sorted(row.line for row in lines) == sorted(map(json.dumps, RECORDS))
+    lines = zones.read_lines(spark, str(tmp_path / "raw")).collect()
+    assert sorted(row.line for row in lines) == sorted(map(json.dumps, RECORDS * 2))
+    assert len(data_files(tmp_path / "raw")) == len({row.processing_date for row in lines})
 
 
 def test_a_live_table_follows_the_published_messages(tmp_path, run, capsys):
@@ -75,13 +77,24 @@ def test_a_live_table_follows_the_published_messages(tmp_path, run, capsys):
         assert re.findall("first guess|corrected", shown) == [sex]
 
 
-def test_numbered_messages_land_once_however_often_they_are_sent(spark, tmp_path, run):
-    run("publish --numbered --input ./input --stream ./stream")
-    for _ in range(2):
-        run("deliver-numbered --stream ./stream --root ./lake")
-        (sent,) = [file for file in data_files(tmp_path / "stream") if not file.name.startswith("again")]
-        sent.with_name(f"again-{uuid.uuid4()}.parquet").write_bytes(sent.read_bytes())
-    lines = zones.read_lines(spark, str(tmp_path / "lake" / "raw")).collect()
+def test_messages_of_both_producers_land_once_however_often_they_are_sent(spark, tmp_path, run):
+    stream = str(tmp_path / "stream")
+    for publish in ("publish", "watch --checkpoint ./watcher"):
+        run(f"{publish} --input ./input --stream ./stream")
+        producer.send(message_folder.read_messages(spark, stream).selectExpr("*", "'records' AS topic"), stream)
+        run("deliver-numbered --stream ./stream --raw ./raw --errors ./errors --checkpoint ./progress")
+    lines = zones.read_lines(spark, str(tmp_path / "raw")).collect()
+    assert sorted(row.line for row in lines) == sorted(map(json.dumps, RECORDS * 2))
+
+
+def test_lines_are_delivered_through_a_named_transform(spark, tmp_path, run):
+    (tmp_path / "input" / "first.json").write_text("\n".join(map(json.dumps, RECORDS)))
+    run("watch --lines --input ./input --stream ./stream --checkpoint ./watcher")
+    run(
+        "deliver-routed --stream ./stream --raw ./raw --errors ./errors --checkpoint ./progress "
+        "--transform awardlake.operators.answers:by_arrival_date --partition-keys processing_date"
+    )
+    lines = zones.read_lines(spark, str(tmp_path / "raw")).collect()
     assert sorted(row.line for row in lines) == sorted(map(json.dumps, RECORDS))
 
 

@@ -6,7 +6,9 @@ The corrupted records here are made up for the tests.
 import itertools
 import json
 import threading
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timezone
 
 import pytest
@@ -17,10 +19,10 @@ from awardlake.operators.publishing import messages_and_notices
 from awardlake.operators.summaries import GENDER
 from awardlake.plans import loading, producer
 from awardlake.plans.lake import Lake, read_summary, run_lake
-from awardlake.sources import broker, catalog, message_folder, tables, zones
+from awardlake.sources import broker, catalog, files, message_folder, tables, zones
 from awardlake.sources.drop_folder import watch_source_files
 from awardlake.sources.tables import read_table, stream_table
-from awardlake.streaming import buffered, delivery, redeliveries, runner
+from awardlake.streaming import buffered, delivery, redeliveries
 from awardlake.streaming.producer import publish_arriving_files
 from tests import support
 from tests.odd_tables import GOOD, TIMES
@@ -122,8 +124,8 @@ def test_tasks_that_die_and_run_again_repeat_nothing(spark, tmp_path, messages,
 
 
 def test_records_pass_through_the_columns_of_a_broker(spark, tmp_path, into):
-    files = [("good", TIMES[0], '[{"Category": "Arts", "Number": 1}]'), ("broken", TIMES[0], "[")]
-    (sent,) = broker.to_broker(messages_and_notices(support.frame(spark, "source_files", files))).collect()
+    dropped = [("good", TIMES[0], '[{"Category": "Arts", "Number": 1}]'), ("broken", TIMES[0], "[")]
+    (sent,) = broker.to_broker(messages_and_notices(support.frame(spark, "source_files", dropped))).collect()
     assert sent.key == "Arts"
 
     accepted = TIMES[1].replace(tzinfo=timezone.utc)
@@ -148,20 +150,30 @@ def test_redeliveries_are_dropped_after_a_restart(spark, tmp_path, messages):
     assert bag(spark.read.parquet(output)) == bag(map(message, [1, 5, 9]))
 
 
-def test_a_folder_has_one_kind_of_writer(spark, tmp_path, messages, into):
-    lines = spark.createDataFrame([("{}", "2025-03-01")], zones.LINES_SCHEMA)
+def test_loaders_share_a_zone_but_jobs_do_not_share_progress(spark, tmp_path, messages, into):
+    lines = spark.createDataFrame([(message(0)[3], "2025-03-09")], zones.LINES_SCHEMA)
+    zones.append_lines(lines, into.raw)
+    add_file(tmp_path, "stream_messages", [message(1)])
     delivery.deliver_messages(messages, into)
-    with pytest.raises(ValueError, match="written by a stream"):
-        zones.append_lines(lines, into.raw)
+    zones.append_lines(lines, into.raw)
+    assert landed(spark, into.raw) == {0: 2, 1: 1}
 
-    other = delivery.Zones.under(str(tmp_path / "other"))
-    zones.append_lines(lines, other.raw)
+    with pytest.raises(ValueError, match="progress of a delivery job"):
+        buffered.BufferedDelivery(messages, into)
     with pytest.raises(ValueError, match="already holds files"):
-        delivery.deliver_messages(messages, other)
+        redeliveries.forward_once(messages, into.raw, str(tmp_path / "forwarding"))
+    (tmp_path / "logged" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="written by a stream"):
+        zones.append_lines(lines, str(tmp_path / "logged"))
+
 
-    failures = support.frame(spark, "failed_records", [FAILURE])
-    with pytest.raises(ValueError, match="stream with the checkpoint"):
-        loading.replay(failures, into.raw, str(tmp_path / "rest"), str(tmp_path / "replay"))
+def test_a_hand_over_that_was_cut_short_is_completed_once(spark, tmp_path, messages, into):
+    add_file(tmp_path, "stream_messages", [message(1), message(2), message(3, "{bad")])
+    with support.crash_after(files, "move_all", 0):
+        delivery.deliver_messages(messages, into)
+    assert landed(spark, into.raw) == {}
+    delivery.deliver_messages(messages, into)
+    assert (landed(spark, into.raw), failed(spark, into.errors)) == ({1: 1, 2: 1}, {("bad_json", "{bad"): 1})
 
 
 def test_all_loaders_add_to_one_lake_and_only_changed_dates_are_read(spark, tmp_path):
@@ -178,12 +190,9 @@ def test_all_loaders_add_to_one_lake_and_only_changed_dates_are_read(spark, tmp_
     (delivered,) = support.data_files(tmp_path / "lake" / "raw")
     delivered.write_bytes(b"x" * delivered.stat().st_size)
     backlog = support.frame(spark, "source_files", [("old", TIMES[0], '[{"Year": 1903}]')])
-    replayed, progress = lake.loader("replay")
     for run, changed in (("first", ["2025-03-08", "2025-03-09"]), ("second", [])):
-        loading.backfill(backlog, *lake.loader("backfill"))
-        loading.replay(
-            support.frame(spark, "failed_records", [FAILURE]), replayed, str(tmp_path / run), progress
-        )
+        loading.backfill(backlog, lake.raw)
+        loading.replay(support.frame(spark, "failed_records", [FAILURE]), lake.raw, str(tmp_path / run))
         assert refreshed_total() == (changed, 4)
 
 
@@ -207,28 +216,31 @@ def test_good_and_quarantined_records_add_up(spark, odd_dir, into):
     assert good and bad and good + bad == elements.count()
 
 
-class Waits(threading.Event):
-    """A stop signal that comes at the third wait. Waits pass at once, on a clock of their own."""
-
-    def __init__(self):
-        super().__init__()
-        self.seconds = []
-
-    def clock(self) -> float:
-        return sum(self.seconds)
-
-    def wait(self, timeout=None):
-        self.seconds.append(timeout)
-        return len(self.seconds) == 3
+@pytest.mark.parametrize("limit", [{"size_bytes": 1000}, {"interval_seconds": 3}])
+def test_the_buffer_is_flushed_by_size_or_time(spark, tmp_path, messages, into, limit):
+    def await_condition(condition) -> None:
+        deadline = time.monotonic() + 50
+        while not condition():
+            assert time.monotonic() < deadline and not wait([running], 0.5).done
 
-
-@pytest.mark.parametrize(("size_bytes", "cause", "seconds"), [(10**6, "time", 60), (50, "size", 30)])
-def test_the_buffer_is_flushed_by_size_or_time(spark, tmp_path, messages, into, size_bytes, cause, seconds):
-    add_file(tmp_path, "stream_messages", [message(1, '{"Number": 1}'.ljust(100))])
-    stop, job = Waits(), buffered.BufferedDelivery(messages, into, buffered.Buffering(size_bytes=size_bytes))
-    assert job.run(stop, stop.clock) == ["time", cause, "shutdown"]
-    assert stop.seconds == [60, seconds, 60]
-    assert landed(spark, into.raw) == {1: 1}
+    job, stop = buffered.BufferedDelivery(messages, into, buffered.Buffering(**limit)), threading.Event()
+    flushed = tmp_path / "lake" / "checkpoint" / "done" / "1"
+    add_file(tmp_path, "stream_messages", [message(1)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stop)
+        try:
+            if "size_bytes" in limit:
+                await_condition(lambda: job.consumer.waiting().count())
+                time.sleep(3)
+                assert not flushed.exists()
+                add_file(tmp_path, "stream_messages", map(message, range(2, 100)))
+            await_condition(flushed.exists)
+            assert landed(spark, into.raw) == Counter(range(1, 100) if "size_bytes" in limit else [1])
+            add_file(tmp_path, "stream_messages", [message(0)])
+        finally:
+            stop.set()
+        running.result()
+    assert landed(spark, into.raw) == Counter(range(100 if "size_bytes" in limit else 2))
 
 
 def test_a_short_outage_is_outlasted(spark, tmp_path, messages, into):
@@ -243,7 +255,8 @@ def test_a_short_outage_is_outlasted(spark, tmp_path, messages, into):
 def test_what_landed_just_before_a_stop_is_not_diverted_by_an_outage(spark, tmp_path, messages, into):
     job = buffered.BufferedDelivery(messages, into, buffered.Buffering(retry_seconds=0))
     add_file(tmp_path, "stream_messages", [message(1)])
-    runner.run(delivery.good_writer(job.checked, "arrived_at", into))
+    with support.crash_after(files, "move_all", 3):
+        job.flush()
     blocker = tmp_path / "lake" / "raw" / "processing_date=2025-03-08"
     blocker.touch()
     add_file(tmp_path, "stream_messages", [message(2)])
@@ -257,19 +270,19 @@ def test_what_landed_just_before_a_stop_is_not_diverted_by_an_outage(spark, tmp_
 def test_a_batch_in_doubt_after_a_crash_is_not_diverted_by_an_outage(spark, tmp_path, messages, into):
     job = buffered.BufferedDelivery(messages, into, buffered.Buffering(retry_seconds=0))
     add_file(tmp_path, "stream_messages", [message(1)])
-    runner.run(delivery.good_writer(job.checked, "arrived_at", into))
-    for commit in (tmp_path / "lake" / "checkpoint").glob("raw/commits/*0*"):
-        commit.unlink()
+    with support.crash_after(files, "move_all", 3):
+        job.flush()
+    assert landed(spark, into.raw) == {1: 1}
     raw = tmp_path / "lake" / "raw"
     out_of_reach = raw.rename(tmp_path / "out-of-reach")
     raw.touch()
     add_file(tmp_path, "stream_messages", [message(2)])
-    job.flush()
+    with pytest.raises(FileNotFoundError):
+        job.flush()
     raw.unlink()
     out_of_reach.rename(raw)
     job.flush()
-    assert landed(spark, into.raw) == {1: 1}
-    assert failed(spark, into.errors) == bag([("delivery_failed", message(2)[3])])
+    assert (landed(spark, into.raw), failed(spark, into.errors)) == ({1: 1, 2: 1}, {})
 
 
 def test_a_long_outage_diverts_records_and_a_replay_lands_them_once(spark, tmp_path, messages, into):
@@ -289,7 +302,7 @@ def test_a_long_outage_diverts_records_and_a_replay_lands_them_once(spark, tmp_p
     replayed = str(tmp_path / "replayed")
     for run in ("first", "second"):
         failures = loading.read_failures(spark, into.errors)
-        loading.replay(failures, replayed, str(tmp_path / run), str(tmp_path / "replay"))
+        loading.replay(failures, replayed, str(tmp_path / run))
         assert landed(spark, replayed) == {1: 1}
         assert bag(spark.read.parquet(str(tmp_path / run)).select("status", "data")) == {
             ("bad_json", b64("{bad")): 1
@@ -304,7 +317,5 @@ def test_a_retried_record_lands_once_under_its_first_date(spark, tmp_path):
         ("later", TIMES[1], [element("a", 1), element(None, 2)]),
         ("sooner", TIMES[0], [element("a", 3), element(None, 2)]),
     ]
-    loading.land_once(
-        support.frame(spark, "transform_requests", calls), str(tmp_path / "raw"), str(tmp_path / "progress")
-    )
+    loading.land_once(support.frame(spark, "transform_requests", calls), str(tmp_path / "raw"))
     assert landed(spark, str(tmp_path / "raw")) == {3: 1, 2: 2}

@@ -3,17 +3,21 @@
 All texts here, the corrupted ones included, are made up for the tests.
 """
 
+import json
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from awardlake.functions import oversized_json
-from awardlake.operators import publishing, records, transform
-from awardlake.plans import lake
+from awardlake.functions import json_text, unusual_json
+from awardlake.operators import discovery, publishing, records, transform
+from awardlake.plans import columnar, crawler, lake
+from awardlake.reports import raw_zone
 from awardlake.sources import catalog, zones
 from tests import support
-from tests.odd_tables import GOOD, TIMES
-from tests.support import bag
+from tests.odd_tables import GOOD, NOT_RECORDS, TIMES
+from tests.support import b64, bag
 from tests.test_json_rules import damaged, texts
 
 NEIGHBOUR = '{"Year":1e400,"Category":0.12345678901234567890123}'
@@ -82,10 +86,12 @@ def test_damage_at_any_depth_is_judged_as_by_a_strict_parser(spark):
     errors |= {nested(1002): "not_object", f"{nested(1002)},1": "bad_json", f"1],[{nested(1002)}": "bad_json"}
     assert {None, "bad_json"} < set(errors.values())
     rows = texts(spark, errors).toDF("payload")
-    whole = F.expr(oversized_json.record_error("payload"))
-    assert bag(transform.check_payloads(rows).select("payload", "error_type", whole)) == bag(
-        (text, error, error) for text, error in errors.items()
-    )
+    assert bag(transform.check_payloads(rows).select("payload", "error_type")) == bag(errors.items())
+    call = support.frame(spark, "transform_requests", [("call", TIMES[0], [{"data": b64(text)} for text in errors])])
+    decoded = transform.check_data(transform.request_records(call))
+    assert bag(decoded.select("position", "error_type")) == bag(enumerate(errors.values()))
+    results = transform.respond(call).select("records.result").first()[0]
+    assert results == ["Failed" if error else "Ok" for error in errors.values()]
     assert bag(records.with_record(rows, "payload").select("payload", "error_type")) == bag(errors.items())
 
 
@@ -96,6 +102,81 @@ def test_a_whole_run_lands_and_counts_an_oversized_record(spark, tmp_path):
     into, database = lake.Lake(str(tmp_path / "lake")), catalog.new_database(spark)
     lake.run_lake(spark, str(tmp_path / "drop"), into, database)
     assert deep in [row.line for row in zones.read_lines(spark, into.zones.raw).collect()]
-    assert bag(spark.table(f"{database}.laureates").select("Inner")) == bag([(nested(1002),), (None,)])
+    below_the_types = spark.table(f"{database}.laureates").selectExpr("`Inner`" + "[0].a" * 31 + "[0]")
+    assert bag(below_the_types) == bag([(nested(940)[1:-1],), (None,)])
     counted = lake.read_summary(spark, database, lake.GENDER).select("category", lake.TOTAL)
     assert bag(counted) == bag([("Deep", 1), ("Flat", 1)])
+
+
+def test_the_fallback_agrees_with_a_strict_parser_at_every_level():
+    for text in [*GOOD, *NOT_RECORDS, *damaged([*GOOD, f"[{','.join(GOOD[:3])}]"], '{}[],:"\\ 0-e.\t', 5000)]:
+        assert unusual_json.record_error(text) == support.record_error(text)
+        for levels in (1, 99):
+            try:
+                found = [text[start:end] for start, end, depth, _ in unusual_json.spans(text, levels) if depth == 1]
+            except ValueError:
+                found = None
+            assert (found is None) == (support.record_error(text) == "bad_json")
+            if found:
+                assert found == support.children(text)[slice(1, None, 2) if text.strip()[0] == "{" else slice(None)]
+    assert unusual_json.record_error(f'{{"a": {nested(200_000)}}}') is None
+
+
+def test_only_deep_and_oversized_texts_leave_the_main_path(spark):
+    long = json.dumps([{"Note": 'a "quote" [' * 9000, "Digits": "7" * 2000}] * 3)
+    ordinary = [*GOOD, *NOT_RECORDS, long, long[:-9], long[:50_001], f"{long}]]", nested(32)]
+    unusual = [*OVERSIZED, nested(34), nested(2000)[:-5]]
+    found = texts(spark, ordinary + unusual).where(json_text.is_unusual("text"))
+    assert bag(found) == bag((text,) for text in unusual)
+
+
+def test_one_deep_record_does_not_stall_its_file(spark):
+    plain = ",".join(f'{{"Year": {number}, "Category": "Peace", "Sex": null}}' for number in range(80_000))
+    files = source_files(spark, [f'[{{"Inner": {nested(40)}}}, {plain}]'])
+    started = time.monotonic()
+    keys = publishing.messages_and_notices(files).groupBy("partition_key").agg(F.count_distinct("payload"))
+    assert bag(keys) == bag([("Peace", 80_000), ("Unknown", 1)])
+    assert time.monotonic() - started < 60
+
+
+def test_oversized_members_get_their_true_types_paths_and_columns(spark, tmp_path):
+    huge, key = "7" * 1001, "k" * 50_001
+    members = [f'"Deep": {"[" * 1001}{"]" * 1001}', f'"Huge": {huge}', f'"Holder": {{"n": {huge}, "z": 5}}']
+    members += [f'"{key}": true', f'"Keyed": {{"{key}": 1}}, "Empty": ""']
+    rows = [("file", number, "2025-03-01", f'{{{text}, "Full Name": "A"}}') for number, text in enumerate(members)]
+    lines, raw = support.frame(spark, "raw_lines", rows), crawler.scratch_crawler(spark)
+    raw.typing = discovery.Typing(max_depth=2)
+    zones.append_lines(lines, raw.path)
+    raw.crawl()
+
+    kinds = {"Deep": "array", "Huge": "number", "Holder": "object", key: "boolean", "Keyed": "object"}
+    kinds |= {"Empty": "string", "Full Name": "string"}
+    assert dict(raw_zone.field_profile(lines).select("field_name", "json_type").collect()) == kinds
+    types = {name: {"number": "double", "object": "struct"}.get(kind, kind) for name, kind in kinds.items()}
+    assert dict(raw.columns().where("NOT is_partition").select("column_name", "data_type").collect()) == types
+    paths = dict(raw_zone.nested_paths(lines).select("path", "json_type").collect())
+    assert (paths["/Holder/z"], paths["/Deep" + "/~*" * 1000], len(paths)) == ("number", "array", 1010)
+
+    copied = columnar.convert_all_fields(lines, str(tmp_path / "copy"), raw.database, "copy", raw.typing)
+    for table in (spark.table(raw.name), copied):
+        found = "count(`Full Name`)", "max(length(Deep[0]))", "max(Huge)", "max(Holder.z)", "max(length(Keyed))"
+        assert table.selectExpr(*found, f"max({raw.column_of(key)})").first() == (
+            (5, 2000, float("inf"), 5, len(key) + 7, True)
+        )
+
+
+def test_keys_that_are_ids_become_a_map_or_an_error_before_they_are_gathered(spark, caplog):
+    rows = [json.dumps({"Scores": {f"id{number}": {"n": number}}, f"top{number}": 1}) for number in range(30)]
+    types = discovery.path_types(discovery.profile_paths(texts(spark, rows).toDF("line"), integers=True))
+    schema = discovery.record_schema(types, discovery.Typing(max_fields=10, max_paths=31))
+    assert (schema["Scores"], len(schema)) == ("map<string, string>", 31)
+    assert "/Scores is typed as map<string, string>" in caplog.text
+    with pytest.raises(ValueError, match="over 30 paths"):
+        discovery.record_schema(types, discovery.Typing(max_fields=10, max_paths=30))
+
+
+def test_keys_are_taken_out_of_records_of_any_depth(spark):
+    rows = texts(spark, [f'{{"a": {inner}, "B\\u0069rth": 1, "\\"": 1.50}}' for inner in ("null", nested(2000))])
+    assert bag(records.without_keys(rows, "text", ["Birth"])) == bag(
+        (f'{{"a":{inner},"\\"":1.50}}',) for inner in ("null", nested(2000))
+    )

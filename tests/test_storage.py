@@ -1,5 +1,6 @@
 """What the batch jobs leave in folders and in the catalog."""
 
+import itertools
 import json
 from collections import Counter
 from pathlib import Path
@@ -13,7 +14,8 @@ from awardlake.operators import discovery
 from awardlake.operators.summaries import COUNTRY, DECADE, GENDER, SUMMARIES, Summary
 from awardlake.plans import columnar, compaction, crawler, incremental, retention, summary_jobs
 from awardlake.reports import quality
-from awardlake.sources import catalog, datasets, scratch, settings, upsert_table, zones
+from awardlake.sources import catalog, datasets, files, scratch, settings, upsert_table, zones
+from awardlake.sources.reruns import Dataset
 from awardlake.sources.tables import read_table
 from tests import support
 from tests.odd_tables import GOOD, NOT_RECORDS, TABLES
@@ -52,9 +54,7 @@ def test_a_summary_job_reads_any_spelling_and_writes_sorted_snappy(spark, tmp_pa
             summary_jobs.summarize_table(spark, summary, database, "awards", str(tmp_path / summary.table))
 
     assert "Wrote 3 rows of laureates_by_country" in caplog.text
-    for folder in (
-        "laureates_by_country/run-000001/birth_country=X", "laureates_by_decadal/run-000001/decade=1900"
-    ):
+    for folder in ("laureates_by_country/birth_country=X", "laureates_by_decadal/decade=1900"):
         (file,) = map(pq.ParquetFile, data_files(tmp_path / folder))
         assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
         written = file.read(["category", "total_laureates"]).to_pydict()
@@ -71,33 +71,79 @@ def test_summaries_halt_at_a_failure_and_a_rerun_doubles_nothing(spark, tmp_path
     failing = Summary(DECADE.table, DECADE.keys, fail_in_a_task)
     with pytest.raises(summary_jobs.SummaryFailed, match=DECADE.table):
         summary_jobs.write_summaries(counts, str(tmp_path), [GENDER, failing, COUNTRY])
-    complete = [datasets.is_complete(spark, str(tmp_path / job.table)) for job in SUMMARIES]
+    complete = [Dataset(spark, str(tmp_path / job.table)).is_complete() for job in SUMMARIES]
     assert complete == [True, False, False]
 
     written = summary_jobs.write_summaries(counts, str(tmp_path))
     assert [output.read(spark).agg(F.sum("total_laureates")).first()[0] for output in written] == [2, 2, 2]
 
 
-def test_a_rerun_replaces_all_partitions_and_a_failed_one_none(spark, tmp_path):
-    def rerun(*countries: str, mode: str = "overwrite", check: str = "true") -> list[str]:
-        rows = support.frame(spark, "laureates", [laureate(birth_country=name) for name in countries])
-        summary_jobs.write_summary(COUNTRY, COUNTRY.count(rows).where(check), path, mode)
-        return registered()
+def write_countries(spark, path: Path, *countries: str, mode: str = "overwrite", check: str = "true"):
+    rows = support.frame(spark, "laureates", [laureate(birth_country=name) for name in countries])
+    return summary_jobs.write_summary(COUNTRY, COUNTRY.count(rows).where(check), str(path), mode)
 
-    def registered() -> list[str]:
-        crawler.crawl_processed_zone(spark, str(tmp_path), database)
-        return sorted(row.birth_country for row in spark.table(f"{database}.countries_restored").collect())
 
-    path, database, long_name = str(tmp_path / "countries"), catalog.new_database(spark), "é" * 150
-    assert rerun("X", long_name) == ["X", long_name]
-    (tmp_path / "countries" / "notes.txt").write_text("mine")
-    assert rerun("X") == ["X"]
+def test_a_rerun_replaces_all_partitions_for_every_reader_and_a_failed_one_none(spark, tmp_path):
+    def stored() -> list[str]:
+        by_name = sorted(row.birth_country for row in spark.table(f"{database}.countries_restored").collect())
+        listed = summary_jobs.partition_totals(spark, f"{database}.countries", COUNTRY).select("partition_value")
+        assert bag(listed) == bag((name,) for name in set(by_name))
+        for rows in (pq.read_table(path).to_pylist(), by_name and spark.read.parquet(str(path)).collect()):
+            assert sorted(row["birth_country_verbatim"] or row["birth_country"] for row in rows) == by_name
+        return by_name
+
+    path, database, long_names = tmp_path / "countries", catalog.new_database(spark), ["é" * 150, "ü" * 150]
+    write_countries(spark, path, "X", "Y/%", *long_names)
+    crawler.crawl_processed_zone(spark, str(tmp_path), database)
+    assert stored() == ["X", "Y/%", *long_names]
+    write_countries(spark, path, "X")
+    assert stored() == ["X"]
     with pytest.raises(Exception, match="disk full"):
-        rerun("Z", check="IF(total_laureates > 0, raise_error('disk full'), true)")
-    assert (datasets.is_complete(spark, path), registered()) == (False, ["X"])
-    assert rerun("X", "Y", mode="append") == ["X", "X", "Y"]
-    assert (rerun(), datasets.is_complete(spark, path)) == ([], True)
-    assert (tmp_path / "countries" / "notes.txt").read_text() == "mine"
+        write_countries(spark, path, "Z", check="IF(total_laureates > 0, raise_error('disk full'), true)")
+    assert (Dataset(spark, str(path)).is_complete(), stored()) == (False, ["X"])
+    (kept,) = data_files(path)
+    write_countries(spark, path, "X", "Y", mode="append")
+    assert (stored(), kept.exists()) == (["X", "X", "Y"], True)
+    write_countries(spark, path)
+    assert (Dataset(spark, str(path)).is_complete(), stored()) == (True, [])
+
+    (path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="left as it is"):
+        write_countries(spark, path, "X")
+    assert (path / "notes.txt").read_text() == "mine"
+
+
+def test_a_table_shows_one_whole_run_after_every_step_of_a_rerun(spark, tmp_path, monkeypatch):
+    path, seen = tmp_path / "countries", []
+    name = write_countries(spark, path, "X", "Y").register(spark, catalog.new_database(spark))
+
+    def watched(step):
+        def step_and_read(*arguments):
+            result = step(*arguments)
+            if not str(arguments[0]).startswith(("DESCRIBE", "SHOW")):
+                spark.catalog.refreshTable(name)
+                seen.append(bag(spark.table(name).select("birth_country", "total_laureates")))
+            return result
+
+        return step_and_read
+
+    monkeypatch.setattr(spark, "sql", watched(spark.sql))
+    monkeypatch.setattr(files, "move_all", watched(files.move_all))
+    write_countries(spark, path, "X", "X", "Z")
+    assert len(seen) > 5
+    assert [rows for rows, _ in itertools.groupby(seen)] == [bag([("X", 1), ("Y", 1)]), bag([("X", 2), ("Z", 1)])]
+
+
+def test_a_crash_between_the_two_renames_of_a_rerun_loses_nothing(spark, tmp_path):
+    path = tmp_path / "countries"
+    name = write_countries(spark, path, "X").register(spark, catalog.new_database(spark))
+    with support.crash_after(files, "move_all", 1):
+        write_countries(spark, path, "Y")
+    assert (path.exists(), bag(spark.table(name).select("birth_country"))) == (False, bag([("X",)]))
+    Dataset(spark, str(path)).begin_run()
+    assert pq.read_table(path)["birth_country"].to_pylist() == ["X"]
+    write_countries(spark, path, "Z")
+    assert bag(spark.table(name).select("birth_country")) == bag(catalog.listed_partitions(spark, name)) == {("Z",): 1}
 
 
 def test_a_day_is_merged_once_and_rewrites_only_its_partitions(spark, tmp_path):
@@ -146,16 +192,16 @@ def test_upserts_survive_merging_and_a_failed_write(spark, tmp_path, monkeypatch
 
 def test_a_recrawl_adds_partitions_and_keeps_old_rows_readable(spark, tmp_path):
     raw, database = str(tmp_path / "raw"), f"new_{tmp_path.name}"
-    crawl = crawler.RawCrawler(spark, [raw], database, "laureates", str(tmp_path / "profile"))
+    crawl = crawler.RawCrawler(spark, raw, database, "laureates", str(tmp_path / "profile"))
     zones.append_lines(lines_of(spark, march_01=['{"Year": 1e3, "Size": 1}', *NOT_RECORDS]), raw)
     crawl.crawl()
     assert dict(spark.table(crawl.name).dtypes)["Size"] == "bigint"
 
     zones.append_lines(lines_of(spark, march_02=['{"Size": "big", "Place": {"Floor": [1]}}']), raw)
-    crawl.crawl(since="2025-03-02")
+    assert crawl.crawl() == ["2025-03-02"]
     table = spark.sql(f"SELECT Year, Size, Place.Floor[0], processing_date FROM {database}.laureates")
     assert bag(table) == bag([(1000.0, "1", None, "2025-03-01"), (None, "big", 1, "2025-03-02")])
-    assert spark.sql(f"SHOW PARTITIONS {database}.laureates_lines").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {database}.laureates").count() == 2
     assert bag(crawler.known_fields(spark, database, "laureates").select("year")) == bag([("1e3",), (None,)])
 
 
@@ -167,11 +213,11 @@ def test_a_crawled_table_agrees_with_its_report_and_with_its_lines(spark, tmp_pa
         spark, march_01=written
     )
     zones.append_lines(lines, raw)
-    crawl = crawler.RawCrawler(spark, [raw], database, "laureates", str(tmp_path / "profile"))
-    reported = crawl.crawl().orderBy("is_partition", "column_name").select(
-        "column_name", "data_type"
-    ).collect()
-    assert [(name.removesuffix("_2"), kind) for name, kind in spark.table(crawl.name).dtypes] == reported
+    crawl = crawler.RawCrawler(spark, raw, database, "laureates", str(tmp_path / "profile"))
+    crawl.crawl()
+    reported = crawl.columns().orderBy("is_partition", "column_name").select("registered_name", "data_type")
+    assert spark.table(crawl.name).dtypes == reported.collect()
+    assert bag(spark.table(crawl.name).select("Category", "category_2")) == bag([("A", None), (None, "B")])
 
     from_table = summary_jobs.summarize_table(spark, COUNTRY, database, "laureates", str(tmp_path / "out"))
     from_lines = summary_jobs.summarize_raw_lines(lines, str(tmp_path / "direct"))[2]
@@ -181,8 +227,8 @@ def test_a_crawled_table_agrees_with_its_report_and_with_its_lines(spark, tmp_pa
 def test_the_last_week_reads_only_its_partitions(spark, tmp_path):
     raw, database = str(tmp_path / "raw"), catalog.new_database(spark)
     zones.append_lines(lines_of(spark, march_01=GOOD[:1], march_02=GOOD[:1], march_08=GOOD[:2]), raw)
-    crawl = crawler.RawCrawler(spark, [raw], database, "laureates", str(tmp_path / "profile"))
-    crawl.register()
+    crawl = crawler.RawCrawler(spark, raw, database, "laureates", str(tmp_path / "profile"))
+    crawl.crawl()
     recent = crawler.count_recent_landings(spark, crawl.database, crawl.table)
     assert {Path(file).parent.name[-2:] for file in recent.inputFiles()} == {"02", "08"}
     assert bag(recent) == bag([("2025-03-02", "Physics", 1), ("2025-03-08", "Physics", 2)])
@@ -195,7 +241,7 @@ def test_every_key_and_level_gets_a_type(spark):
     schema = discovery.record_schema(discovery.path_types(profile))
     assert schema.pop("a") == "struct<`a`: " * 19 + "bigint" + ">" * 19
     assert schema == dict.fromkeys(json.loads(wide), "bigint")
-    assert support.plan_of(profile, "simple").count("Scan") == 1
+    assert support.plan_of(profile, "simple").count("parseJson(concat") == 1
 
 
 def test_a_large_raw_file_is_read_by_several_tasks_and_keeps_its_line_numbers(spark, tmp_path):
@@ -211,17 +257,17 @@ def test_a_large_raw_file_is_read_by_several_tasks_and_keeps_its_line_numbers(sp
 
 
 def test_expired_dates_move_to_the_archive_and_the_rest_stay_in_place(spark, tmp_path):
-    table = retention.RawTable(spark, str(tmp_path / "raw"), catalog.new_database(spark), "laureates")
+    table = crawler.RawCrawler(spark, str(tmp_path / "raw"), catalog.new_database(spark), "t", str(tmp_path / "state"))
     zones.append_lines(lines_of(spark, march_01=GOOD[:2], march_02=GOOD[:1]), table.path)
-    table.register()
+    table.crawl()
     expired, retained = ((file, file.read_bytes()) for file in data_files(tmp_path / "raw"))
     zones.append_lines(lines_of(spark, march_03=['{"Brand New": 1}']), table.path)
     for _ in range(2):
-        table.update(2, str(tmp_path / "archive"))
+        retention.expire(table, str(tmp_path / "archive"), days=2)
         assert table.dates() == ["2025-03-02", "2025-03-03"]
         assert [file.read_bytes() for file in data_files(tmp_path / "archive")] == [expired[1]]
         assert (expired[0].exists(), retained[0].read_bytes()) == (False, retained[1])
-        assert bag(spark.table(table.name).select("Brand New")) == bag([(None,), ("1",)])
+        assert bag(spark.table(table.name).select("Brand New")) == bag([(None,), (1,)])
 
 
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
@@ -260,7 +306,7 @@ def test_every_value_of_every_record_reaches_the_typed_table(spark, request, tab
     lines = [row for row in support.table_rows(folder, "raw_lines") if not support.record_error(row["line"])]
     assert len(stored) == len(lines)
 
-    renamed = {"processing_date": "processing_date_2", "": "_2", "${x}": "$_{x}", "category": "category_2"}
+    renamed = {"processing_date": "processing_date_2", "": "_2", "category": "category_2"}
     renamed |= {"birth country": "birth country_2", "Sex": "Sex_2", "sex": "sex_3"} if "SEX" in types else {}
     for line in lines:
         row = stored[line["file_name"], line["line_number"]]
