@@ -5,8 +5,8 @@ links from allowed hosts (Gyöngyi et al., TrustRank, 2004), and distrust agains
 hosts (Krishnan and Raj, Anti-TrustRank, 2006). A page without a rule takes its host's verdict.
 
 A null URL, or one without ``://``, has an empty host and path; it fits no rule, takes no part in
-the graph and is allowed. Null HTML has no links. Repeated rows are each judged. Other columns are
-ignored, and an empty table gives no rows.
+the graph and is allowed. Null HTML has no links, and very long HTML is searched whole. Repeated rows
+are each judged. Other columns are ignored, and an empty table gives no rows.
 """
 
 import string
@@ -84,28 +84,25 @@ def propagate(
     ``seeds`` gives each ``host`` its own ``trust`` and ``distrust``, from 0 to 1. A host's score is
     its own plus the ``damping`` share of what its neighbours split evenly among their links. As far
     as a host is a seed of one kind it holds back the other, so linking to a trusted host does no
-    harm. Each step passes on only what arrived in the one before, until no host would pass on more
-    than ``tolerance``.
+    harm. Each step passes on only what arrived in the one before, until all that is still moving
+    could not add ``tolerance`` to the scores of all hosts together.
     """
     both_ways = f"stack(2, '{TRUST}', source, target, '{DISTRUST}', target, source) AS (walk, host, next)"
     edges = materialize(links, "links").selectExpr(both_ways)
     both_kinds = f"stack(2, '{TRUST}', trust, distrust, '{DISTRUST}', distrust, trust) AS (walk, mass, held)"
     own = materialize(seeds.selectExpr("host", both_kinds), "seeds")
     degrees = edges.groupBy("walk", "host").agg(F.count("*").alias("degree"))
-    passed = (damping * (1 - F.coalesce("held", F.lit(0.0)))).alias("passed")
-    outlets = degrees.join(own, ["walk", "host"], "left").select("walk", "host", "degree", passed)
-    outlets = lookup_table(outlets, "outlets")
+    share = (damping * (1 - F.coalesce("held", F.lit(0.0))) / F.col("degree")).alias("share")
+    outlets = degrees.join(own, ["walk", "host"], "left").select("walk", "host", share).where("share > 0")
+    weighted = materialize(edges.join(lookup_table(outlets, "outlets"), ["walk", "host"]), "edges")
 
-    steps = [own.where("mass > 0").drop("held")]
+    steps = [lookup_table(own.where("mass > 0").drop("held"), "arrived")]
     while True:
-        moving = steps[-1].join(outlets, ["walk", "host"]).withColumn("mass", F.col("mass") * F.col("passed"))
-        moving = lookup_table(moving, "moving")
-        if moving.where(F.col("mass") > tolerance).isEmpty():
+        arrivals = weighted.join(steps[-1], ["walk", "host"]).groupBy(F.col("next").alias("host"), "walk")
+        steps.append(lookup_table(arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")), "arrived"))
+        (moving,) = steps[-1].agg(F.sum("mass")).first()
+        if (moving or 0) * damping <= tolerance * (1 - damping):
             break
-        arrivals = edges.join(moving, ["walk", "host"]).groupBy(F.col("next").alias("host"), "walk")
-        steps.append(
-            materialize(arrivals.agg(F.sum(F.col("mass") / F.col("degree")).alias("mass")), "arrived")
-        )
     scores = [
         F.sum(F.when(F.col("walk") == walk, F.col("mass")).otherwise(0)).alias(walk)
         for walk in (TRUST, DISTRUST)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from awardlake.llm import queries
 from awardlake.llm.url_filters import apply_rules, host_links, judge_urls, propagate, rule_table
-from tests.llm.support import PAGES, bag, plan_of, table
+from tests.llm.support import PAGES, bag, plan_of, table, write_corpus
 
 CASES = {
     "https://WWW.Example.com/en/a?x=/y#z": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -71,6 +71,31 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert scores == pytest.approx(np.linalg.solve(np.eye(size) - damping * steps.T, seed), abs=0.01)
 
 
+def test_the_query_solves_a_large_graph_and_sees_through_a_wide_farm(spark, tmp_path):
+    random, farm = np.random.RandomState(1), [f"farm{number}.org" for number in range(1000)]
+    web = [f"site{number}.{random.choice(['com', 'net', *['org'] * 18])}" for number in range(2000)]
+    links = {"spam.net": [], "behind.org": farm, **dict.fromkeys(farm, ["spam.net"])}
+    links |= {host: sorted(set(random.choice(web, random.choice([0, 0, 1, 3]))) - {host}) for host in web}
+    rows = [(number, f"http://{host}/es/", links_to(*links[host])) for number, host in enumerate(links)]
+    judged = queries.url_verdicts(spark, write_corpus(tmp_path, pages=table(spark, rows, PAGES)))
+    judged = judged.orderBy("page_id").collect()
+
+    linked, place = np.zeros((len(links), len(links))), {host: number for number, host in enumerate(links)}
+    for host, targets in links.items():
+        linked[place[host], [place[target] for target in targets]] = 1
+    own = np.array([[host.endswith(domain) for host in links] for domain in ("com", "net")], float)
+    solved = []
+    for seed, held, edges in zip(own, own[::-1], (linked, linked.T)):
+        steps = (1 - held[:, None]) * edges / np.maximum(edges.sum(1, keepdims=True), 1)
+        solved.append(np.linalg.solve(np.eye(len(links)) - 0.85 * steps.T, seed))
+    trust, distrust = solved
+
+    assert np.abs(np.array([(row.trust, row.distrust) for row in judged]).T - solved).sum() < 1e-3
+    is_blocked = np.where(own.any(axis=0), own[1], (distrust >= 0.5) & (distrust > trust))
+    assert [row.verdict == "block" for row in judged] == is_blocked.tolist()
+    assert judged[place["behind.org"]].verdict == "block"
+
+
 def test_links_decide_where_no_rule_fits(spark):
     rows = [
         (1, "http://good.org/", links_to("friend.org")),
