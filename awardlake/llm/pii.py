@@ -5,14 +5,15 @@ characters, spelled digits and disguises of "@" and ".", each noting where its o
 The same detectors run on the result, and their spans are mapped back to the source characters.
 
 Offsets count code points, and ends are exclusive. A null or empty text has no spans. Every row is
-handled on its own and whole, and a search takes linear time. An added column replaces one of the
-same name.
+handled on its own and whole, however long, and searching and masking take linear time. An added
+column replaces one of the same name. An empty table gives no rows.
 """
 
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from awardlake.llm.batches import sliced_udf
 from awardlake.llm.corpus import whole_text
 
+_FIRST_WINDOW = 48
+
 
 class Span(NamedTuple):
     kind: str
@@ -140,8 +143,9 @@ def _disguise(word: str, sign: str) -> str:
 
 _WORDS = re.IGNORECASE | re.ASCII
 _DOT = rf"{_disguise('dot', '[.]')}|(?<=\w) dot (?=\w)"
-# "At" is too common a word to mean "@" unless a disguised dot follows.
-_AT = rf"{_disguise('at', '@')}|(?<=\w) (?:at|@) (?=[\w.-]+(?:{_DOT}))|(?<=\w) @ (?=[\w-]+\.\w)"
+# "At" is too common a word to mean "@" unless a disguised dot follows, and no determiner comes next.
+_DOMAIN = rf"(?!(?:the|an?|this|that|my|your|his|her|its|our|their) )[\w.-]+(?:{_DOT})"
+_AT = rf"{_disguise('at', '@')}|(?<=\w) (?:at|@) (?={_DOMAIN})|(?<=\w) @ (?=[\w-]+\.\w)"
 _NEXT_SPELLED = rf"(?=(?:{_DIGIT_WORD})\b)"
 _SPELLED_DIGIT = rf"\b(?:({_DIGIT_WORD})\b(?:(?:, |[ -]){_NEXT_SPELLED})?|plus (?:(?=\d)|{_NEXT_SPELLED}))"
 
@@ -186,14 +190,36 @@ def _replace(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
+def _uncovered(text: str, start: int, end: int) -> Iterator[Span]:
+    """The identifiers that come free one after another at the ends of a stretch between masked ones.
+
+    Only a window at either end is searched, and only its outer half is believed, since the cut may
+    run through something longer. The window grows while it finds nothing.
+    """
+    width = _FIRST_WINDOW
+    while width < end - start:
+        if spans := [span for span in find_spans(text[start : start + width]) if span.end <= width // 2]:
+            shift, start = start, start + max(span.end for span in spans)
+        elif spans := [span for span in find_spans(text[end - width : end]) if span.start >= width // 2]:
+            shift, end = end - width, end - width + spans[0].start
+        yield from (Span(span.kind, span.start + shift, span.end + shift) for span in spans)
+        width = _FIRST_WINDOW if spans else 4 * width
+
+
 def mask(text: str) -> str:
     """``text`` with each identifier replaced by its kind, as ``<EMAIL>``. Overlapping ones merge.
 
     A card number that runs into the digits of an address fails its check until that address is
-    masked. So the result is searched again, until it holds no identifier.
+    masked. So the result is searched again, until it holds no identifier. From the second search
+    on, such chains are followed where they are, so that a long one does not take a search per link.
     """
+    is_chained = False
     while spans := find_spans(text):
-        text = _replace(text, spans)
+        if is_chained:
+            starts = accumulate((span.end for span in spans), max, initial=0)
+            stretches = list(zip(starts, [*(span.start for span in spans), len(text)]))
+            spans += [span for stretch in stretches for span in _uncovered(text, *stretch)]
+        text, is_chained = _replace(text, sorted(spans, key=lambda span: span.start)), True
     return text
 
 

@@ -149,3 +149,15 @@ def test_masking_finds_an_identifier_that_its_neighbour_had_hidden():
     text = "paid 4111 1111 1111 1111 10.0.0.1 today"
     assert [span.kind for span in pii.find_spans(text)] == ["ip"]
     assert pii.mask(text) == "paid <CARD> <IP> today"
+
+
+def test_a_long_chain_of_hidden_identifiers_is_masked_in_linear_time(monkeypatch):
+    searched, find_spans = [], pii.find_spans
+    monkeypatch.setattr(pii, "find_spans", lambda text: searched.append(len(text)) or find_spans(text))
+    text = prose(1, 50) + " " + "4111111111111111.1.1.1.1 " * 2000 + prose(2, 50)
+    assert pii.mask(text) == prose(1, 50) + " " + "<CARD>.<IP> " * 2000 + prose(2, 50)
+    assert sum(searched) < 10 * len(text)
+
+
+def test_prose_about_dots_is_no_address():
+    assert pii.mask("Meet at the dot com boom, ann at example dot org") == "Meet at the dot com boom, <EMAIL>"
