@@ -7,7 +7,7 @@ edit it falls back into step within a few tokens.
 
 Ids are those that tiktoken gives without special tokens, in the form of ``tokens.ID_TYPE``. A null
 text or null ids count as empty. Every row is handled on its own and whole. An added column
-replaces one of the same name.
+replaces one of the same name. An empty table gives no rows.
 """
 
 import base64

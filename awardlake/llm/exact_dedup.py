@@ -7,8 +7,8 @@ straight to the output, and only the others are shuffled and compared by their w
 A digest's cells all lie in one 64-bit word of fifteen 4-bit counters, so the filter is built by a
 plain ``sum``, which each task reduces before the shuffle.
 
-Texts are equal if their bytes are, and null equals the empty text. Of equal texts the greatest
-``doc_id`` stays; a null id is less than any other.
+Texts are equal if all their bytes are, however many, and null equals the empty text. Of equal texts
+the greatest ``doc_id`` stays; a null id is less than any other.
 """
 
 from functools import reduce

@@ -12,7 +12,7 @@ a bucket are ever listed:
 
 Words are split at white space and lower-cased. Null, empty and blank texts are equal to each other.
 Rows that share a ``doc_id`` are one document. A row without an id belongs to no class and is kept.
-Other columns are ignored, and an empty table gives no rows.
+Very long texts are shingled whole. Other columns are ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterable, Iterator

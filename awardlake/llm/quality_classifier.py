@@ -10,7 +10,7 @@ calibrated with a temperature on rows that the network did not see.
 
 A null or empty text pools to zeros and gets a score like any other. Null labels are ignored;
 without labels every score is 0.5. Rows are scored on their own and whole. An added column replaces
-one of the same name.
+one of the same name. An empty table gives no rows, and as a corpus a model without knowledge.
 """
 
 from collections.abc import Iterator

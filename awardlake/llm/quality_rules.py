@@ -8,7 +8,8 @@ tells bad from good documents best. The guarantee supposes that the holdout is a
 
 A null text has no words. A null stratum is one like any other, and a stratum with too few labels
 to prove anything gets no cutoffs. Repeated rows are each measured and judged, and count once in
-the holdout. Other columns are ignored, and an empty table gives no rows.
+the holdout. Other columns are ignored, and an empty table gives no rows. Very long texts are
+measured whole.
 """
 
 from dataclasses import dataclass

@@ -9,6 +9,7 @@ uses the trees of the other folds, so neither step sees a row's own label.
 
 A null text is empty and gets a score like any other. Null labels are ignored; without labels every
 score is 0. Rows are scored on their own and whole. An added column replaces one of the same name.
+An empty table gives no rows, and as a corpus a model without knowledge.
 """
 
 import re

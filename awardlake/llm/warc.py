@@ -9,7 +9,7 @@ archive left by a lost executor is thus replaced by its twin, or never listed.
 
 Null HTML is an empty payload, and a null URL is written as ``about:blank``. A page revisits only
 a smaller ``page_id``, so one with a null id, and a repeat of the first row, is a response. Other
-columns are ignored, and an empty table gives an empty manifest.
+columns are ignored, and an empty table gives an empty manifest. A page of any length is one record.
 """
 
 import hashlib

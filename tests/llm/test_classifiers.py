@@ -2,13 +2,15 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from awardlake.llm import queries, toxicity
+from awardlake.llm import quality_classifier, queries, toxicity
+from awardlake.llm.batches import split_words
 from awardlake.llm.corpus import training_sample
 from awardlake.llm.learners import BoostedTrees, Isotonic, Network, fit_temperature, sigmoid
 from awardlake.llm.quality_classifier import DIMENSIONS, learn_word_vectors, train_quality, with_quality
@@ -112,3 +114,57 @@ def test_calibration_recovers_the_true_probabilities():
     calibrated = Isotonic.fit(logits**3, labels)(probes**3)
     assert calibrated == pytest.approx(sigmoid(probes), abs=0.06)
     assert (np.diff(calibrated) >= 0).all()
+
+
+def test_word_vectors_and_their_pooling_equal_a_loop_over_the_words(spark):
+    def rows_of(text: str) -> list[np.ndarray]:
+        return list(quality_classifier._table_rows(split_words(pa.array([text]))))
+
+    texts, index = ["", "One", "a B, c! a B,", prose(1, 5000), prose(2, 40)], quality_classifier.RandomIndex()
+    sums = np.zeros((index.places.shape[-1], DIMENSIONS))
+    for left, right in (pair for text in texts for pair in pairwise(rows_of(text))):
+        for side, rows, neighbours in ((0, right, left), (1, left, right)):
+            for row, neighbour in zip(rows, neighbours):
+                for place, sign in zip(index.places[side, :, neighbour], index.signs[side, :, neighbour]):
+                    sums[row, place] += sign
+    roots = np.sign(sums) * np.sqrt(np.abs(sums))
+    expected = roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1)
+    vectors = learn_word_vectors(table(spark, list(enumerate(texts))))
+    assert np.allclose(vectors.table, expected, atol=1e-6)
+
+    for text, pooled in zip(texts[1:], vectors.pool(pa.array(texts[1:]))):
+        words = expected[rows_of(text)]
+        alike = (words[1:] * words[:-1]).sum(axis=(0, 2)) / len(words)
+        moments = [*words.mean(0).ravel(), *words.var(0).ravel(), *alike, np.log1p(len(words))]
+        pooled[2 * DIMENSIONS : 4 * DIMENSIONS] **= 2
+        assert np.allclose(pooled, moments, atol=1e-3)
+
+
+def test_every_tree_makes_the_splits_found_by_trying_all():
+    chance = np.random.RandomState(3)
+    rows = chance.randint(12, size=(300, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + 20 * chance.randn(300) > 40).astype(int)
+    model = BoostedTrees.fit(rows, labels, trees=4, depth=2)
+
+    logits = np.full(len(rows), model.base)
+    for _ in range(4):
+        gradient, hessian, leaf = labels - sigmoid(logits), sigmoid(logits) * sigmoid(-logits), np.zeros(len(rows))
+
+        def steps(leaves: np.ndarray) -> np.ndarray:
+            same = leaves[:, None] == leaves
+            return same @ gradient / (same @ hessian + 1)
+
+        for _ in range(2):
+            splits = [2 * leaf + (column > cut) for column in rows.T for cut in range(11)]
+            leaf = max(splits, key=lambda leaves: gradient @ steps(leaves))
+        logits += 0.3 * steps(leaf)
+    assert np.allclose(model.logits(rows), logits)
+
+
+def test_the_isotonic_fit_equals_its_max_min_formula():
+    labels = (np.random.RandomState(4).rand(40) < np.linspace(0, 1, 40)).astype(int)
+    expected = [
+        max(min(labels[first : last + 1].mean() for last in range(at, 40)) for first in range(at + 1))
+        for at in range(40)
+    ]
+    assert np.allclose(Isotonic.fit(np.arange(40.0), labels)(np.arange(40.0)), expected)

@@ -108,3 +108,12 @@ def test_one_whole_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert bag(kept) == bag((*rows[index], "mine", 1) for index in (1, 3, 5, 6))
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert find_near_duplicates(table(spark, [])).collect() == []
+
+
+def test_an_id_with_two_texts_is_one_document(spark):
+    rows = [(1, PASSAGE), (1, prose(5, 120)), (2, prose(6, 120))]
+    assert bag(find_near_duplicates(table(spark, rows))) == [(1, 1, True), (1, 1, True), (2, 2, True)]

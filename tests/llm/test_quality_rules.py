@@ -2,12 +2,14 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 from math import comb
 
 from pyspark.sql import functions as F
 
 from awardlake.llm import queries
 from awardlake.llm.quality_rules import (
+    Rule,
     apply_cutoffs,
     judge_quality,
     measure,
@@ -90,6 +92,31 @@ def test_each_stratum_gets_only_cutoffs_that_its_holdout_proves_safe(spark):
     assert bag(rejected) == bag([("en", ["symbol_share"], 80), (None, ["symbol_share"], 80)])
 
 
+def test_the_cutoffs_are_those_found_by_trying_every_combination(spark):
+    rules, chance = (Rule("a", "n_a", "n", (0.8, 0.6, 0.4)), Rule("b", "n_b", "n", (0.9, 0.5))), random.Random(2)
+    rows = []
+    for doc_id in range(1500):
+        stratum, label = doc_id % 3, int(chance.random() < 0.6)
+        counts = [int(chance.gauss(25 + 8 * stratum if label else 60, 14)) for _ in rules]
+        rows.append((doc_id, stratum, False, 100, *counts, label))
+
+    def best(stratum: int) -> tuple:
+        own, proven = [row for row in rows if row[1] == stratum], []
+        good = sum(row[-1] for row in own)
+        for steps in product(*[range(len(rule.ladder) + 1) for rule in rules]):
+            cutoffs = [(None, *rule.ladder)[step] for rule, step in zip(rules, steps)]
+            out = [row[-1] for row in own if any(cut and count > 100 * cut for count, cut in zip(row[4:6], cutoffs))]
+            if sum(comb(good, k) * 0.1**k * 0.9 ** (good - k) for k in range(sum(out) + 1)) <= 0.05 / (12 * 3):
+                outcome = (stratum, *cutoffs, good, out.count(1), out.count(0))
+                proven.append((out.count(1) - out.count(0), sum(steps), steps, outcome))
+        return min(proven)[-1]
+
+    measured = table(spark, rows, "doc_id long, stratum int, base_failed boolean, n int, n_a int, n_b int, quality int")
+    chosen = select_cutoffs(measured, measured.select("doc_id", "quality"), risk=0.1, rules=rules)
+    assert bag(chosen) == bag(map(best, range(3)))
+    assert len({best(stratum)[1:3] for stratum in range(3)}) > 1
+
+
 def test_no_documents_and_no_labels(spark):
     assert judge_quality(table(spark, [], SCHEMA), table(spark, [], LABELS)).collect() == []
 
