@@ -31,7 +31,7 @@ _BARE_WORD = r"[-+.\w]++"
 _CONTAINER = (r'|[\[{](?:[^"\[\]{}]++|' + _STRING) * PATTERN_DEPTH + r")*+[\]}]" * PATTERN_DEPTH
 
 _VALUE = f"({_STRING}|{_BARE_WORD}{_CONTAINER})"
-_ARRAY_ELEMENT = rf"\G\s*+[\[,]\s*+{_VALUE}"
+_ARRAY_ELEMENT = rf"\G(?:(?:\A\s*+\[|(?!\A)\s*+,)\s*+{_VALUE}|(?!\A)\s*+\]\s*+\z)"
 _MEMBER_VALUE = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+{_VALUE}"
 
 # Text that is neither deep nor has a long key or number. It may be broken or cut off all the same.
@@ -44,32 +44,34 @@ _BEGIN, _END = r"[\[\x7b]", r"(?:[\]\x7d]|\z)"
 _PLAIN = r"(?s)\A" + f"(?:{_FLAT}|{_BEGIN}" * PATTERN_DEPTH + f"(?:{_FLAT})*+" + f"{_END})*+" * PATTERN_DEPTH + _END
 
 
-def _is_beyond_spark(text: str) -> str:
+def _is_beyond_spark(text: str, may_be: str) -> str:
     is_refused = f"octet_length({text}) > {_LARGE_BYTES} AND try_parse_json({text}) IS NULL"
-    return f"(NOT rlike({text}, r'{_PLAIN}') OR {is_refused}) AND is_valid_utf8({text})"
+    is_beyond = f"CASE WHEN {text} NOT RLIKE r'{_PLAIN}' OR {is_refused} THEN is_valid_utf8({text}) END"
+    return f"CASE WHEN {may_be} THEN {is_beyond} END"
 
 
 def is_oversized(text: str, sized_by: str | None = None) -> str:
-    """Whether the parser may refuse ``text`` although it is strict. ``sized_by`` is at least as long."""
-    return f"(octet_length({sized_by or text}) > {SHORT_BYTES} AND {_is_beyond_spark(text)})"
+    """True if the parser may refuse ``text`` although it is strict. ``sized_by`` is at least as long."""
+    return _is_beyond_spark(text, f"octet_length({sized_by or text}) > {SHORT_BYTES}")
 
 
 def is_unusual(text: str) -> str:
-    """Whether ``text`` is oversized or too deep to be cut by a pattern. Most fail a cheap test first."""
+    """True if ``text`` is oversized or too deep to be cut by a pattern. Most fail a cheap test first."""
     many = [f"substring_index({text}, '{bracket}', {PATTERN_DEPTH // 2 + 1}) <> {text}" for bracket in "{["]
-    return f"((octet_length({text}) > {SHORT_BYTES} OR {' OR '.join(many)}) AND {_is_beyond_spark(text)})"
+    return _is_beyond_spark(text, " OR ".join([f"octet_length({text}) > {SHORT_BYTES}", *many]))
 
 
-def values(text: str, value_type: str = RECORD_TYPE) -> str:
+def values(text: str, value_type: str = RECORD_TYPE, is_balanced: str | None = None) -> str:
     """``text`` parsed into an array, which has exactly one element if the text is strict JSON.
 
     The variant parser is strict but stops after the first value. Inside brackets a second value
     shows up as a second element, and only a text with a ``]`` of its own can close them early,
-    so most records are parsed once.
+    so most records are parsed once, as is any text of which it is known that it ``is_balanced``.
     """
     parsed = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS ARRAY<{value_type}>)"
     stays_open = f"json_array_length(concat('[', {text}, ',0]')) = 2"
-    return f"IF(NOT contains({text}, ']') OR {stays_open}, {parsed}, NULL)"
+    is_balanced = is_balanced or f"NOT contains({text}, ']')"
+    return f"CASE WHEN {is_balanced} OR {stays_open} THEN {parsed} END"
 
 
 def is_single(parsed: str) -> str:
@@ -119,7 +121,7 @@ def _sliced_members(text: str) -> str:
 
 
 def sliced_elements(text: str) -> str:
-    """The elements of a strict JSON array as written."""
+    """The elements of an array as written, and an empty one more if its closing bracket ends the text."""
     return f"regexp_extract_all({text}, r'{_ARRAY_ELEMENT}', 1)"
 
 

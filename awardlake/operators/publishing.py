@@ -1,13 +1,16 @@
 """From input files to keyed messages."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from awardlake.functions import json_text, unusual_json
+from awardlake.functions.quoting import identifier, literal
 from awardlake.functions.times import utc_now
 from awardlake.operators.groups import with_group_value
 from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, record_of, with_fields, with_record
-from awardlake.operators.second_look import LOOK, split_off
+from awardlake.operators.second_look import LOOK, look_at
 from awardlake.sources import message_folder
 
 # What the producer shows for a key that a record does not have.
@@ -15,58 +18,76 @@ DEFAULTS = {"year": "N/A", "category": "Unknown", "full_name": "Unknown"}
 
 AWARD = ("year", "category", "full_name")
 
+_ROUTED_BY = KNOWN_KEYS["category"]
+_IS_CUT_TO_THE_END = "try_element_at(texts, -1) <=> ''"
+
 
 def routing_key(category: str = "category") -> Column:
     """A message's key. Unlike the defaults, this also covers a category that is null."""
     return F.coalesce(category, F.lit(DEFAULTS["category"]))
 
 
-def _parse_apart(source_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ordinary and the unusual files, with their ``problem`` or their ``records`` and ``texts``."""
-    ordinary, unusual = split_off(
-        source_files, json_text.is_unusual("content"), "content", unusual_json.read_file, unusual_json.FILE_TYPE
-    )
-    array = json_text.values("content", f"ARRAY<{json_text.RECORD_TYPE}>")
-    parsed = computed_once(ordinary, "parsed", f"IF(is_valid_utf8(content), {array}, NULL)")
+def _record_type(only_key: str | None) -> str:
+    """With ``only_key``, a record is a struct of just that member, which is far cheaper to build."""
+    return f"STRUCT<{identifier(only_key)}: VARIANT>" if only_key else json_text.RECORD_TYPE
+
+
+def _parse(source_files: DataFrame, only_key: str | None) -> DataFrame:
+    """Add each file's ``problem``, or its ``records`` and their ``texts``, unless Spark has ``refused`` it."""
+    sliced = computed_once(source_files, "texts", json_text.sliced_elements("content"))
+    array = json_text.values("content", f"ARRAY<{_record_type(only_key)}>", is_balanced=_IS_CUT_TO_THE_END)
+    parsed = computed_once(sliced, "parsed", F.when(F.is_valid_utf8("content"), F.expr(array)))
     records = F.expr(json_text.single_value("parsed"))
     problem = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
         records.isNull(), json_text.NOT_ARRAY
     )
-    texts = F.when(records.isNotNull(), F.expr(json_text.sliced_elements("content")))
+    is_read = records.isNotNull() & F.expr(_IS_CUT_TO_THE_END)
+    refused = ~is_read & F.expr(json_text.is_unusual("content")).eqNullSafe(True)
+    return parsed.withColumns({"records": records, "problem": problem, "refused": refused}).drop("parsed")
+
 
-    plain_record = f"try_cast(try_parse_json(element.text) AS {json_text.RECORD_TYPE})"
+def _not_refused(parsed_files: DataFrame) -> DataFrame:
+    return parsed_files.where("NOT refused").drop("refused")
+
+
+def _parse_refused(source_files: DataFrame, only_key: str | None) -> DataFrame:
+    """The same columns for just the files that are too deep or too long for Spark."""
+    refused = _parse(source_files.where(json_text.is_unusual("content")), only_key).where("refused")
+    looked_at = look_at(refused.select(source_files.columns), "content", unusual_json.read_file, unusual_json.FILE_TYPE)
+    beyond_spark = record_of("element.members")
+    if only_key:
+        beyond_spark = f"named_struct({literal(only_key)}, {beyond_spark}[{literal(only_key)}])"
+    plain = f"try_cast(try_parse_json(element.text) AS {_record_type(only_key)})"
     cut = {
-        "records": F.expr(
-            f"transform({LOOK}.elements, element -> coalesce({record_of('element.members')}, {plain_record}))"
-        ),
+        "records": F.expr(f"transform({LOOK}.elements, element -> nvl2(element.members, {beyond_spark}, {plain}))"),
         "texts": F.col(f"{LOOK}.elements.text"),
         "problem": F.col(f"{LOOK}.problem"),
     }
-    return (
-        parsed.withColumns({"records": records, "texts": texts, "problem": problem}).drop("parsed"),
-        unusual.withColumns(cut).drop(LOOK),
-    )
+    return looked_at.withColumns(cut).drop(LOOK)
+
+
+def _parse_apart(source_files: DataFrame, only_key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    return _not_refused(_parse(source_files, only_key)), _parse_refused(source_files, only_key)
 
 
 def with_file_records(source_files: DataFrame) -> DataFrame:
     """Add each file's ``problem``, or else its parsed ``records``: null for what is no object."""
-    return DataFrame.unionByName(*_parse_apart(source_files)).drop("texts")
+    ordinary, unusual = _parse_apart(source_files)
+    return ordinary.unionByName(unusual).drop("texts")
 
 
-def _elements(source_files: DataFrame) -> DataFrame:
-    """One row per element of a file, and one without a ``position`` for a file that has none."""
+def _elements(parsed_files: DataFrame) -> DataFrame:
+    """One row per element of a file, and at least one per file. Only an object's row has a ``record``."""
     paired = F.arrays_zip(F.col("records").alias(RECORD), F.col("texts").alias("payload"))
-    origin = [name for name in source_files.columns if name != "content"]
-    ordinary, unusual = (
-        part.select(*origin, "problem", F.posexplode_outer(paired).alias("position", "element"))
-        for part in _parse_apart(source_files)
-    )
-    return ordinary.unionByName(unusual).select(*origin, "problem", "position", "element.*")
+    origin = [name for name in parsed_files.columns if name not in ("content", "records", "texts")]
+    listed = parsed_files.select(*origin, F.posexplode_outer(paired).alias("position", "element"))
+    return listed.select(*origin, "position", "element.*")
 
 
 def source_records(source_files: DataFrame) -> DataFrame:
     """One row per object in a readable file: its ``position``, ``record`` and text as ``payload``."""
-    return _elements(source_files).where(F.isnotnull(RECORD)).drop("problem")
+    ordinary, unusual = map(_elements, _parse_apart(source_files))
+    return ordinary.unionByName(unusual).where(F.isnotnull(RECORD)).drop("problem")
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -74,20 +95,36 @@ def as_messages(records: DataFrame) -> DataFrame:
     return _message_rows(records, routing_key(), F.lit(message_folder.RECORDS))
 
 
+def _file_messages(parsed_files: DataFrame, at_file_time: bool = False) -> DataFrame:
+    unreadable = F.col("problem").isNotNull()
+    wanted = with_fields(_elements(parsed_files).where(F.isnotnull(RECORD) | unreadable), "payload", ["category"])
+    topic = F.when(unreadable, message_folder.UNREADABLE_FILES).otherwise(message_folder.RECORDS)
+    whole = wanted.withColumn("payload", F.when(~unreadable, F.col("payload")))
+    return _message_rows(whole, F.coalesce("problem", routing_key()), topic, at_file_time)
+
+
 def messages_and_notices(source_files: DataFrame, at_file_time: bool = False) -> DataFrame:
     """A message for every record and a notice for every unreadable file, batch or stream.
 
     Messages arrive now, or ``at_file_time`` when their file was last modified.
     """
-    unreadable = F.col("problem").isNotNull()
-    wanted = _elements(source_files).where(F.isnotnull(RECORD) | unreadable)
-    wanted = with_fields(wanted, "payload", ["category"])
-    topic = F.when(unreadable, message_folder.UNREADABLE_FILES).otherwise(message_folder.RECORDS)
-    return _message_rows(wanted, F.coalesce("problem", routing_key()), topic, at_file_time)
+    ordinary, unusual = (_file_messages(part, at_file_time) for part in _parse_apart(source_files, _ROUTED_BY))
+    return ordinary.unionByName(unusual)
+
+
+def messages_in_turn(source_files: DataFrame) -> Iterator[DataFrame]:
+    """The same for a batch job that writes each part before it takes the next.
+
+    Writing the first shows whether Spark refuses any file, and only then is the input read again.
+    """
+    parsed = _parse(source_files, _ROUTED_BY).observe(seen := Observation(), F.count_if("refused").alias("refused"))
+    yield _file_messages(_not_refused(parsed))
+    if seen.get.get("refused", True):
+        yield _file_messages(_parse_refused(source_files, _ROUTED_BY))
 
 
 def line_messages_and_notices(lines: DataFrame, at_file_time: bool = False) -> DataFrame:
-    """The same from JSON lines. The notice of a line that is no record carries that line."""
+    """Messages and notices from JSON lines. The notice of a line that is no record carries that line."""
     parsed = with_fields(with_record(lines.withColumnRenamed("line", "payload"), "payload"), "payload", ["category"])
     topic = F.when(F.isnull("error_type"), message_folder.RECORDS).otherwise(message_folder.UNREADABLE_FILES)
     # A file is read in parts, none of which knows how many lines came before it.

@@ -57,7 +57,7 @@ def parse_apart(rows: DataFrame, text: str, with_labels: bool = False) -> tuple[
     error_type = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
         record.isNull(), json_text.NOT_OBJECT
     )
-    parsed = computed_once(ordinary, "parsed", f"IF(is_valid_utf8({text}), {json_text.values(text)}, NULL)")
+    parsed = computed_once(ordinary, "parsed", F.when(F.is_valid_utf8(text), F.expr(json_text.values(text))))
     return (
         parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed"),
         unusual.withColumns({RECORD: F.expr(record_of(f"{LOOK}.members")), "error_type": F.col(LOOK).error_type}),

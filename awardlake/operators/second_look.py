@@ -11,16 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 LOOK = "second_look"
 
 
-def split_off(
-    rows: DataFrame, condition: str, argument: str, function: Callable, sql_type: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that do not meet ``condition``, and the others with ``function(argument)`` as ``LOOK``."""
-    is_aside, result_type = F.expr(f"coalesce({condition}, false)"), DataType.fromDDL(sql_type)
+def look_at(rows: DataFrame, argument: str, function: Callable, sql_type: str) -> DataFrame:
+    """Add ``function(argument)`` as ``LOOK``, to rows of which there are seldom any."""
+    result_type = StructType.fromDDL(f"{LOOK} {sql_type}")[LOOK].dataType
     arrow_type, place = to_arrow_type(result_type), len(rows.columns)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,6 +26,13 @@ def split_off(
             results = pa.array([function(value.as_py()) for value in batch[LOOK]], arrow_type)
             yield batch.set_column(place, LOOK, results)
 
-    aside = rows.where(is_aside).withColumn(LOOK, F.expr(argument)).groupBy(F.spark_partition_id())
-    schema = StructType([*rows.schema, StructField(LOOK, result_type)])
-    return rows.where(~is_aside), aside.applyInArrow(look, schema)
+    aside = rows.withColumn(LOOK, F.expr(argument)).groupBy(F.spark_partition_id())
+    return aside.applyInArrow(look, StructType([*rows.schema, StructField(LOOK, result_type)]))
+
+
+def split_off(
+    rows: DataFrame, condition: str, argument: str, function: Callable, sql_type: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows for which ``condition`` is not true, and the others after a ``look_at`` them."""
+    is_aside = F.expr(condition).eqNullSafe(True)
+    return rows.where(~is_aside), look_at(rows.where(is_aside), argument, function, sql_type)

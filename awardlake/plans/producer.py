@@ -1,5 +1,7 @@
 """The producer: it publishes every record of the input files, whole, keyed by its category."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from awardlake.functions.times import utc_now
 from awardlake.operators import publishing
 from awardlake.operators.records import key_count, with_fields, with_record
 from awardlake.sources import files, manifests, message_folder, scratch, zones
-from awardlake.sources.drop_folder import ARRAYS, PACKED, read_source_files, skipped_files
+from awardlake.sources.drop_folder import ARRAYS, LINES, PACKED, read_source_files, skipped_files
 from awardlake.sources.message_folder import TOPIC, Published
 from awardlake.sources.tables import read_table, table_path
 
@@ -18,21 +20,31 @@ def send(messages: DataFrame, stream_path: str) -> Published:
     Messages stay in the task that read them. Shuffling on the key would leave the work to as many
     tasks as there are categories.
     """
-    spark = messages.sparkSession
+    return _send_together(messages.sparkSession, [messages], stream_path)
+
+
+def _send_together(spark: SparkSession, parts: Iterable[DataFrame], stream_path: str) -> Published:
     zones.require_plain_folder(spark, stream_path)
     staged = files.qualified(spark, manifests.staging_folder(stream_path))
-    messages.write.partitionBy(TOPIC).parquet(staged)
+    for messages in parts:
+        messages.write.partitionBy(TOPIC).parquet(staged, "append")
     return message_folder.hand_over(spark, stream_path, staged, lambda: files.written_files(spark, staged))
 
 
 def publish(spark: SparkSession, input_path: str, stream_path: str, layout: str = ARRAYS) -> Published:
     """Publish the files under ``input_path`` to the message folder ``stream_path``."""
-    messages = publishing.input_messages(read_source_files(spark, input_path, layout))
-    if layout != PACKED:
-        notice = {"arrived_at": utc_now(), "published_at": utc_now(), TOPIC: F.lit(message_folder.UNREADABLE_FILES)}
-        skipped = skipped_files(spark, input_path, layout).withColumnRenamed("problem", "partition_key")
-        messages = messages.unionByName(skipped.withColumns(notice), allowMissingColumns=True)
-    return send(messages, stream_path)
+
+    def parts() -> Iterator[DataFrame]:
+        rows = read_source_files(spark, input_path, layout)
+        if layout == LINES:
+            yield publishing.line_messages_and_notices(rows)
+        else:
+            yield from publishing.messages_in_turn(rows)
+        if layout != PACKED:
+            notice = {"arrived_at": utc_now(), "published_at": utc_now(), TOPIC: F.lit(message_folder.UNREADABLE_FILES)}
+            yield skipped_files(spark, input_path, layout).toDF("file_path", "partition_key").withColumns(notice)
+
+    return _send_together(spark, parts(), stream_path)
 
 
 def publish_in_order(source_files: DataFrame, stream_path: str) -> Published:
