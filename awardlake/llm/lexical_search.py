@@ -27,10 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from awardlake.llm import shards
-from awardlake.llm.batches import binary_array, binary_parts, ship_package
+from awardlake.llm.batches import binary_array, binary_parts, sliced_udf
 from awardlake.llm.corpus import whole_text
 from awardlake.operators.groups import with_totals_before
-from awardlake.operators.records import computed_once
 from awardlake.sources.scratch import lookup_table, materialize
 
 # The text that a task indexes at a time, or one longer document.
@@ -68,6 +67,13 @@ class Scoring:
         return 1_000_000_000 * frequencies // (1000 * frequencies + self.k1_tenths * normalisers)
 
 
+def _count_terms(texts: pa.Array) -> pa.Array:
+    """The number of terms in texts that each end in a separator."""
+    data, offsets = binary_parts(texts)
+    inside = _IN_TERM[data]
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(inside[:-1] > inside[1:]), offsets)))
+
+
 def _split_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All terms of texts that each end in a separator, and the text to which each term belongs."""
     data, offsets = binary_parts(texts)
@@ -217,8 +223,9 @@ def build_index(
 ) -> LexicalIndex:
     """Index every term of every document, for any number of searches."""
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), whole_text(text).alias("text")).dropna()
-    counted = computed_once(texts, "length", F.regexp_count("text", F.lit(_TERM))).where("length > 0")
+    ended = F.concat(whole_text(text), F.lit(" ")).alias("text")
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), ended).where(F.isnotnull("id"))
+    counted = texts.withColumn("length", sliced_udf(spark, _count_terms, "long")(F.col("text"))).where("length > 0")
     size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
     lengths = materialize(counted.groupBy("length").agg(F.count("*").alias("rows"), size), "lengths")
     totals = lengths.selectExpr("sum(rows)", "sum(rows * length)", "sum(bytes)").first()
@@ -230,11 +237,7 @@ def build_index(
     stretches = stretches.withColumn("normaliser", scoring.normaliser(document_count, term_count))
     shard_bytes = shards.shard_size(spark, all_bytes, _MIN_SHARD_BYTES, SHARD_BYTES)
     placed = counted.join(lookup_table(stretches, "strata"), "length").selectExpr(
-        f"(start + pmod(xxhash64(id), bytes)) DIV {shard_bytes} AS shard",
-        "id",
-        "normaliser",
-        "concat(text, ' ') AS text",
+        f"(start + pmod(xxhash64(id), bytes)) DIV {shard_bytes} AS shard", "id", "normaliser", "text"
     )
-    ship_package(spark)
     postings = placed.groupBy("shard").applyInArrow(lambda rows: _index_shard(rows, scoring), _POSTINGS)
     return LexicalIndex(materialize(postings, "lexical-index"), document_count, scoring)
