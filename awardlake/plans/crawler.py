@@ -34,7 +34,7 @@ class RawCrawler:
 
     A crawl learns from the loaders' manifests which files are new, and parses only those, once. It
     keeps a profile of each date under ``state_path``: its paths, and its records counted by the fields
-    of the summaries. A date is read whole only after a job has taken records out of it.
+    of the summaries. A date is read again only after records have been taken out of it.
 
     A partition normally is its date's folder. But Spark's JSON reader makes rows of some lines that
     are no records, and cannot give a column another name than its key. So a date with such lines, or
@@ -59,10 +59,11 @@ class RawCrawler:
     def crawl(self, since: str | None = None) -> list[str]:
         """Bring the table up to date, and return the dates that have changed.
 
-        The first crawl reads the whole zone. After that, files that are written or edited past the
-        loaders are noticed only on the dates from ``since`` on.
+        Work past the loaders is noticed if it adds a date or, on a file system with real folders, if it
+        adds, replaces or removes a file of a date that no loader has touched meanwhile. For anything
+        else, have the dates from ``since`` on read again.
         """
-        changed = self._update_profile(since if self.profile.version() else "")
+        changed = self._update_profile(since)
         self._register()
         return changed
 
@@ -111,16 +112,21 @@ class RawCrawler:
 
     def _update_profile(self, since: str | None) -> list[str]:
         zone = self.spark, self.path
-        note = {"positions": {}, "revisions": {}, "revision": 1} | self.profile.note()
-        positions = manifests.positions(*zone)
-        if since is None and positions == note["positions"]:
+        note = {"positions": {}, "stamps": {}, "revisions": {}, "revision": 1} | self.profile.note()
+        positions, stamps = manifests.positions(*zone), zones.date_stamps(*zone)
+        if self.profile.version() and since is None and (positions, stamps) == (note["positions"], note["stamps"]):
             return []
-        new_files, stale = _sort_out(manifests.changes_between(*zone, note["positions"], positions))
-        stored = zones.dates(*zone) if stale or since is not None else []
+        changes = manifests.changes_between(*zone, note["positions"], positions)
+        new_files, stale = _sort_out(changes)
+        explained = {zones.date_of(name) for change in changes for name in [*change.added.values(), *change.removed]}
+        stale |= {date for date, _ in stamps.items() ^ note["stamps"].items()} - explained
         if since is not None:
-            stale |= {date for date in [*stored, *note["revisions"]] if date >= since}
+            stale |= {date for date in stamps if date >= since}
+        # A date that is new is read whole, since its folder may hold more than the loaders put there.
+        stale |= stamps.keys() ^ note["stamps"].keys()
         new_files = [name for name in new_files if zones.date_of(name) not in stale]
-        lines = zones.read_lines(*zone, [zones.date_folder(date) for date in stored if date in stale] + new_files)
+        lines = zones.read_lines(*zone, [zones.date_folder(date) for date in stamps if date in stale] + new_files)
+        lines = lines.fillna(datasets.NULL_FOLDER, DATE)
         # What a loader has added to these folders meanwhile is left to the next crawl.
         if meanwhile := manifests.changes_between(*zone, positions, manifests.positions(*zone)):
             lines = lines.where(~F.col("file_name").isin(_sort_out(meanwhile)[0]))
@@ -132,7 +138,8 @@ class RawCrawler:
         changed = sorted(stale.union(map(zones.date_of, new_files)))
         revision = self.profile.version() + 1 if changed else note["revision"]
         revisions = note["revisions"] | dict.fromkeys(changed, revision)
-        self.profile.replace(rows, {"positions": positions, "revisions": revisions, "revision": revision})
+        seen = {"positions": positions, "stamps": stamps, "revisions": revisions, "revision": revision}
+        self.profile.replace(rows, seen)
         return changed
 
     def _types(self) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Erasing people from a lake: from its raw zone, its error zone, its raw table and its summaries.
+"""Erasing people from a lake: from its raw zone, error zone and archive, its raw table and its summaries.
 
 Only the files that hold a record of theirs are rewritten. The library deletes nothing, so the
 earlier files leave the zones for a folder that the caller names, and are kept there. Not searched
-are the message folder, consumers' lots, the archive, files retired earlier and what failed tasks
-have left in a zone's hidden folders.
+are the message folder, consumers' lots, files retired earlier and what failed tasks have left in a
+zone's hidden folders.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,21 +91,23 @@ def erase_people(lake: Lake, database: str, ids: DataFrame, set_aside_path: str,
     spark, retired = ids.sparkSession, f"{set_aside_path}/{uuid.uuid4().hex}"
     people = ids.toDF("person").select(F.col("person").cast("string")).dropna().distinct()
     people = scratch.lookup_table(people, "people")
-    raw = _erase_from_zone(lake.raw, _raw_rows, _write_raw_rows, people, key, f"{retired}/raw")
-    errors = _erase_from_zone(lake.errors, _error_rows, _write_error_rows, people, key, f"{retired}/errors")
+    stores = {"raw": (lake.raw, _raw_rows, _write_raw_rows), "errors": (lake.errors, _error_rows, _write_error_rows)}
+    if files.exists(spark, lake.archive):
+        stores["archive"] = lake.archive, _raw_rows, _write_raw_rows
+    erased = {zone: _erase_from_zone(*store, people, key, f"{retired}/{zone}") for zone, store in stores.items()}
     refresh_summaries(spark, lake, database)
     lake.crawler(spark, database).retire_copies(f"{retired}/conformed")
-    return _by_zone(raw, errors)
+    return _by_zone(**erased)
 
 
-def _by_zone(raw: DataFrame, errors: DataFrame) -> DataFrame:
-    return raw.select(F.lit("raw").alias("zone"), "*").union(errors.select(F.lit("errors"), "*"))
+def _by_zone(**rows: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [part.select(F.lit(zone).alias("zone"), "*") for zone, part in rows.items()])
 
 
 def count_stored_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     """The ``kept_rows`` of each ``zone`` and ``folder``, and the ``unreadable_rows`` among them."""
-    both = _raw_rows(spark, lake.raw), _error_rows(spark, lake.errors)
-    rows = with_record(_by_zone(*[zone.select("folder", "text") for zone in both]), "text")
+    raw, errors = _raw_rows(spark, lake.raw), _error_rows(spark, lake.errors)
+    rows = with_record(_by_zone(raw=raw.select("folder", "text"), errors=errors.select("folder", "text")), "text")
     return rows.groupBy("zone", "folder").agg(
         F.count("*").alias("kept_rows"), F.count_if(F.isnull(RECORD)).alias("unreadable_rows")
     )

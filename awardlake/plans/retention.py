@@ -9,6 +9,7 @@ from awardlake.functions.quoting import identifier
 from awardlake.operators.records import KNOWN_KEYS, with_error_type
 from awardlake.plans.crawler import RawCrawler, scratch_crawler
 from awardlake.sources import catalog, files, scratch, zones
+from awardlake.sources.datasets import NULL_FOLDER
 from awardlake.sources.manifests import Manifest
 from awardlake.sources.tables import read_table
 from awardlake.sources.zones import DATE
@@ -23,7 +24,7 @@ def expire(raw: RawCrawler, archive_path: str, days: int = RETAINED_DAYS, throug
     this finishes a run that was cut short, and otherwise changes nothing.
     """
     raw.crawl()
-    if not (last := through or max(raw.dates(), default=None)):
+    if not (last := through or max(set(raw.dates()) - {NULL_FOLDER}, default=None)):
         return []
     first = str(datetime.date.fromisoformat(last) - datetime.timedelta(days - 1))
     expired = [date for date in zones.dates(raw.spark, raw.path) if date < first]

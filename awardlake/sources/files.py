@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # A rename is a round trip to the file system, so several are under way at a time.
 _RENAMERS = 8
 
+_WITH_REAL_FOLDERS = "file", "hdfs"
+
 
 def _path_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -57,6 +59,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
+def change_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each child of a folder last gained or lost an entry; 0 on object stores, which do not know."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isDirectory(location):
+        return {}
+    is_known = file_system.getUri().getScheme() in _WITH_REAL_FOLDERS
+    listed = file_system.listStatus(location)
+    return {status.getPath().getName(): status.getModificationTime() if is_known else 0 for status in listed}
+
+
 def written_files(spark: SparkSession, path: str) -> list[str]:
     """The data files that finished writes have left anywhere under ``path``, relative to it."""
     file_system, location = _locate(spark, path)
@@ -107,8 +119,11 @@ def make_folders(spark: SparkSession, *paths: str) -> None:
             raise OSError(f"The folder {path} could not be made")
 
 
-def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
-    """Rename files or folders. Nothing is overwritten, and a source that is gone counts as moved."""
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]], must_arrive: bool = False) -> None:
+    """Rename files or folders without overwriting any. A source that is gone is skipped.
+
+    With ``must_arrive`` that is an error, unless it has already been moved.
+    """
     if not moves:
         return
     (file_system, _), as_path = _locate(spark, moves[0][1]), _path_class(spark)
@@ -118,7 +133,7 @@ def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
         if file_system.exists(source) and not file_system.exists(target):
             file_system.mkdirs(target.getParent())
             file_system.rename(source, target)
-        if file_system.exists(source):
+        if file_system.exists(source) or must_arrive and not file_system.exists(target):
             raise OSError(f"{pair[0]} could not be moved to {pair[1]}")
 
     with ThreadPoolExecutor(_RENAMERS) as pool:

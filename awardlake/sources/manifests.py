@@ -72,7 +72,7 @@ class Manifest:
 
     def _carry_out(self, number: int, change: Change) -> None:
         entering = [(f"{change.source}/{name}", f"{self.zone}/{new}") for name, new in change.added.items()]
-        files.move_all(self.spark, entering)
+        files.move_all(self.spark, entering, must_arrive=True)
         files.move_all(self.spark, [(f"{self.zone}/{name}", f"{change.retired}/{name}") for name in change.removed])
         files.make_folders(self.spark, f"{self.folder}/{number}-done")
 

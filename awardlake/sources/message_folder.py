@@ -46,14 +46,15 @@ class Published(NamedTuple):
 
 
 def hand_over(spark: SparkSession, path: str, folder: str, waiting: Callable[[], list[str]]) -> Published:
-    """Number the files that are ``waiting`` in an absolute ``folder``, by name, and move them into the stream."""
+    """Number the files that are ``waiting`` in an absolute ``folder``, task by task, and move them in."""
     manifest, sizes = Manifest(spark, path, "producers"), {}
 
     def plan(number: int) -> Change:
         sizes.clear()
         if names := waiting():
             rows = spark.read.schema("position INT").parquet(*[f"{folder}/{name}" for name in names])
-            sizes.update(sorted(rows.groupBy(F.substring_index("_metadata.file_path", "/", -2)).count().collect()))
+            counted = rows.groupBy(F.substring_index("_metadata.file_path", "/", -2)).count().collect()
+            sizes.update(sorted(counted, key=lambda file: (len(file[0]), file[0])))
         *firsts, following = accumulate(sizes.values(), initial=manifest.read(number - 1).note.get("next", 1))
         added = {name: f"{name.partition('/')[0]}/{first:019d}.parquet" for name, first in zip(sizes, firsts)}
         return Change(folder, added, note={"next": following})

@@ -81,7 +81,7 @@ class Dataset:
             files.create_text(self.spark, f"{run}/parts", json.dumps(parts))
         try:
             files.move_all(self.spark, [(self.path + part, f"{run}/previous{part}") for part in parts])
-            files.move_all(self.spark, [(f"{run}/next{part}", self.path + part) for part in parts])
+            files.move_all(self.spark, [(f"{run}/next{part}", self.path + part) for part in parts], must_arrive=True)
         except BaseException:
             self._put_back(run)
             raise

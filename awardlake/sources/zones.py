@@ -40,6 +40,11 @@ def dates(spark: SparkSession, path: str) -> list[str]:
     return list(filter(None, map(date_of, files.child_names(spark, path))))
 
 
+def date_stamps(spark: SparkSession, path: str) -> dict[str, int]:
+    """``files.change_times`` of the date folders, from one listing that names no file."""
+    return {date_of(name): time for name, time in files.change_times(spark, path).items() if date_of(name)}
+
+
 def files_of(spark: SparkSession, path: str, of_dates: Sequence[str]) -> list[str]:
     folders = map(date_folder, of_dates)
     return [f"{folder}/{name}" for folder in folders for name in files.child_names(spark, f"{path}/{folder}")]
@@ -105,7 +110,7 @@ def _read_blocks(spark: SparkSession, path: str, parts: Sequence[str] | None) ->
     if not paths or DATE not in text.columns:
         return no_rows(spark, StructType.fromDDL(_PLACED_LINES))
     return text.select(
-        F.concat(F.lit(date_folder("")), DATE, F.lit("/"), "_metadata.file_name").alias("file_name"),
+        relative_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col(DATE).cast("string"),
         F.col("value").alias("line"),
@@ -117,7 +122,7 @@ def read_lines(spark: SparkSession, path: str, parts: Sequence[str] | None = Non
 
     ``parts`` and each line's ``file_name`` are relative to the zone.
     """
-    return _read_blocks(spark, path, parts).withColumn("file_name", unescaped(F.col("file_name"))).drop("block")
+    return _read_blocks(spark, path, parts).drop("block")
 
 
 def read_placed_lines(spark: SparkSession, path: str, parts: Sequence[str] | None = None) -> DataFrame:

@@ -49,8 +49,8 @@ def without_redeliveries(messages: DataFrame, lanes: int, page_bits: int = 40) -
     number = F.coalesce(F.col(NUMBER).cast("long"), F.raise_error(f"A message has no {NUMBER}"))
     lane = F.pmod(F.hash(F.shiftright(NUMBER, _RUN_BITS)), F.lit(lanes))
     packed = messages.withColumns(as_bytes | {NUMBER: number})
-    placed = packed.withColumns({"page": F.shiftright(NUMBER, page_bits), "lane": lane})
-    firsts = placed.mapInArrow(thin, placed.schema).groupBy("page", "lane").applyInPandasWithState(
+    placed = packed.withColumns({"_page": F.shiftright(NUMBER, page_bits), "_lane": lane})
+    firsts = placed.mapInArrow(thin, placed.schema).groupBy("_page", "_lane").applyInPandasWithState(
         first_deliveries, placed.schema.toNullable(), "ranges BINARY", "append", GroupStateTimeout.NoTimeout
     )
     unpacked = {name: F.col(name).cast("string").cast(data_type) for name, data_type in types.items()}

@@ -125,10 +125,10 @@ def crash_after(owner, name: str, calls: int):
     """Expect a job to die as if killed: after so many calls of a function, no other gets through."""
     function, made = getattr(owner, name), count()
 
-    def dying(*arguments):
+    def dying(*arguments, **options):
         if next(made) >= calls:
             raise SystemExit("killed")
-        return function(*arguments)
+        return function(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit, match="killed"):
         patch.setattr(owner, name, dying)

@@ -118,8 +118,8 @@ def test_a_table_shows_one_whole_run_after_every_step_of_a_rerun(spark, tmp_path
     name = write_countries(spark, path, "X", "Y").register(spark, catalog.new_database(spark))
 
     def watched(step):
-        def step_and_read(*arguments):
-            result = step(*arguments)
+        def step_and_read(*arguments, **options):
+            result = step(*arguments, **options)
             if not str(arguments[0]).startswith(("DESCRIBE", "SHOW")):
                 spark.catalog.refreshTable(name)
                 seen.append(bag(spark.table(name).select("birth_country", "total_laureates")))

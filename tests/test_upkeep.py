@@ -7,6 +7,7 @@ import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from awardlake.operators.summaries import COUNTRY
@@ -14,6 +15,7 @@ from awardlake.plans import compaction, crawler, erasure, loading, retention
 from awardlake.plans.lake import Lake, keep_up, read_summary, refresh_summaries, run_lake
 from awardlake.sources import catalog, datasets, files, zones
 from awardlake.sources.drop_folder import PACKED
+from awardlake.sources.manifests import Change, Manifest
 from tests import support
 from tests.support import add_file, at, b64, bag, data_files
 
@@ -63,10 +65,10 @@ def test_run_backfill_compact_retain_and_run_again(spark, tmp_path, monkeypatch)
     assert dict(zip(by_path["birth_country"], by_path["total_laureates"])) == {"X": 2, "Y": 1, "Z": 1}
     assert countries(spark, database) == {"X": 2, "Y": 1, "Z": 1}
 
-    # With nothing new, a run neither lists the zone nor starts a single job.
+    # With nothing new, a run neither lists a raw file nor starts a single job.
     before, tracker = stored_bytes(lake.raw, lake.processed), spark.sparkContext.statusTracker()
     jobs = max(tracker.getJobIdsForGroup())
-    for listing in ("dates", "read_lines"):
+    for listing in ("files_of", "read_lines"):
         monkeypatch.delattr(zones, listing)
     assert run_lake(spark, str(tmp_path / "source_files.parquet"), lake, database, PACKED) == []
     assert (stored_bytes(lake.raw, lake.processed), max(tracker.getJobIdsForGroup())) == (before, jobs)
@@ -98,6 +100,22 @@ def test_a_crawl_reads_only_new_files_and_notices_corrections_and_compaction(spa
     assert counted() == (day, {"C": 2, "D": 1})
     assert (len(stored_bytes(path)), spark.table(raw.name).count()) == (1, 3)
 
+    # Past the loaders: a file is replaced by one of equal size, and a folder for lines without a date appears.
+    ((merged, content),) = stored_bytes(path).items()
+    merged.rename(merged.with_name("by-hand.json")).write_bytes(content.replace(b'"D"', b'"E"'))
+    (undated := Path(path, f"processing_date={datasets.NULL_FOLDER}")).mkdir()
+    (undated / "by-hand.json").write_text(born("F"))
+    assert counted() == ([*day, datasets.NULL_FOLDER], {"C": 2, "E": 1, "F": 1})
+    assert (retention.expire(raw, str(tmp_path / "archive")), spark.table(raw.name).count()) == ([], 4)
+
+
+def test_nothing_leaves_a_zone_if_its_replacement_has_been_lost(spark, tmp_path):
+    (tmp_path / "old").write_text("{}")
+    change = Change(str(tmp_path / "lost"), {"new": "new"}, str(tmp_path / "retired"), ["old"])
+    with pytest.raises(OSError, match="could not be moved"):
+        Manifest(spark, str(tmp_path), "compaction").commit(lambda number: change)
+    assert (tmp_path / "old").exists()
+
 
 def test_erased_people_leave_both_zones_and_nothing_else_changes(spark, tmp_path):
     lake, database = Lake(str(tmp_path / "lake")), catalog.new_database(spark)
@@ -106,6 +124,7 @@ def test_erased_people_leave_both_zones_and_nothing_else_changes(spark, tmp_path
     unreadable = ["", '{"Laureate ID": 7,}']
     zones.append_lines(lines_on(spark, 1, *gone, *kept, *unreadable).union(lines_on(spark, 2, gone[0])), lake.raw)
     zones.append_lines(lines_on(spark, 3, kept[0]), lake.raw)
+    zones.append_lines(lines_on(spark, 1, gone[2], kept[0]), lake.archive)
     failures = [("a{b}/c", gone[0]), ("a{b}/c", kept[0]), ("", gone[2]), ("untouched", "{bad")]
     rows = [{"error_type": folder, "data": b64(text)} for folder, text in failures]
     datasets.write_rows(support.frame(spark, "failed_records", rows), lake.errors, "error_type")
@@ -115,11 +134,11 @@ def test_erased_people_leave_both_zones_and_nothing_else_changes(spark, tmp_path
     untouched = stored_bytes(f"{lake.raw}/processing_date=2025-03-03", f"{lake.errors}/error_type=untouched")
 
     ids, set_aside = spark.range(7, 10).union(spark.range(7, 8)), str(tmp_path / "set-aside")
-    erased = [("raw", "2025-03-01", 3, 2), ("raw", "2025-03-02", 1, 1)]
+    erased = [("raw", "2025-03-01", 3, 2), ("raw", "2025-03-02", 1, 1), ("archive", "2025-03-01", 1, 1)]
     erased += [("errors", folder, 1, 1) for folder in ("a{b}/c", "", "delivery_failed")]
     assert bag(erasure.erase_people(lake, database, ids, set_aside)) == bag(erased)
 
-    after = stored_bytes(lake.raw, lake.errors, f"{lake.progress('crawler')}/conformed")
+    after = stored_bytes(lake.raw, lake.errors, lake.archive, f"{lake.progress('crawler')}/conformed")
     assert untouched.items() <= after.items() and not any(b"Gone" in content for content in after.values())
     assert bag(zones.read_lines(spark, lake.raw).select("line")) == bag(zip([*kept, kept[0], *unreadable]))
     assert bag(spark.read.parquet(lake.errors).select("data")) == bag([(b64(kept[0]),), (b64("{bad"),)])
