@@ -4,8 +4,10 @@ The first pass adds every text's SHA-256 to a counting Bloom filter and keeps th
 hit twice. The second pass probes that filter: a row that misses it is certainly unique and goes
 straight to the output, and only the others are shuffled and compared by their whole digest.
 
-A digest's cells all lie in one 64-bit word of fifteen 4-bit counters, so the filter is built by a
-plain ``sum``, which each task reduces before the shuffle.
+A digest's cells all lie in one 64-bit word of fifteen 4-bit counters, and the words form blocks. A
+task hits few cells of a block, so it sends its part of the filter in sparse form: one row for each
+block, with four bytes for each hit. Only words that can match a digest are stored. Where even those
+are too many to broadcast, they are probed shard by shard, so the filter is equally sharp at any size.
 
 Texts are equal if all their bytes are, however many, and null equals the empty text. Of equal texts
 the greatest ``doc_id`` stays; a null id is less than any other.
@@ -18,14 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlake.llm.corpus import all_columns
-from awardlake.sources.scratch import lookup_table, materialize
+from awardlake.sources.scratch import lookup_table, materialize, new_folder
 
-# The size at which the filter is broadcast. A larger one is folded onto this many words, which
-# sends more unique rows through the shuffle and changes no result.
+# The number of stored words that is broadcast at once.
 FILTER_WORDS = 1 << 22
 
+_BLOCK_WORDS = 1 << 18
 _PROBES = 3
 _CELLS_PER_PROBE = 5
+_PATTERNS = _CELLS_PER_PROBE**_PROBES
 _COUNTER_BITS = 4
 _MAX_COUNT = 15
 _LOWEST_BITS = 0x111111111111111
@@ -35,12 +38,21 @@ def _digest(text: str) -> Column:
     return F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), 256)
 
 
-def _cells() -> Column:
-    """A one in each of the digest's counters: one counter from every third of the word."""
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def _pattern() -> Column:
+    """The number of the digest's choice of cells within its word."""
+    return F.pmod(F.hash("digest"), F.lit(_PATTERNS))
+
+
+def _cells(pattern: Column) -> Column:
+    """A one in each of a pattern's counters: one counter from every third of the word."""
 
     def cell(probe: int) -> Column:
-        index = probe * _CELLS_PER_PROBE + F.pmod(F.hash("digest", F.lit(probe)), F.lit(_CELLS_PER_PROBE))
-        return F.call_function("shiftleft", F.lit(1).cast("long"), index * _COUNTER_BITS)
+        index = probe * _CELLS_PER_PROBE + _div(pattern, _CELLS_PER_PROBE**probe) % _CELLS_PER_PROBE
+        return F.call_function("shiftleft", F.lit(1).cast("long"), (index * _COUNTER_BITS).cast("int"))
 
     return reduce(Column.bitwiseOR, map(cell, range(_PROBES)))
 
@@ -49,36 +61,73 @@ def _word(words: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(words))
 
 
+def _counters(digests: DataFrame, words: int) -> DataFrame:
+    """Each ``word`` that was hit: by how many ``rows``, its counters as ``sums``, and the cells ``hit``."""
+    hits = digests.select(
+        F.spark_partition_id().alias("task"),
+        _div(_word(words), _BLOCK_WORDS).alias("block"),
+        (_word(words) % _BLOCK_WORDS * _PATTERNS + _pattern()).cast("int").alias("place"),
+    )
+    parts = hits.groupBy("task", "block").agg(F.collect_list("place").alias("places"))
+    # Of a task's equal hits one entry is left, whose lowest bit says that there were several. So a
+    # block stays small, however often one of its texts is copied.
+    counted = parts.select("task", "block", F.explode("places").alias("place"))
+    counted = counted.groupBy("task", "block", "place").count()
+    entry = F.col("place") * 2 + (F.col("count") > 1).cast("int")
+    blocks = counted.groupBy("block").agg(F.collect_list(entry).alias("entries"))
+
+    place, times = _div(F.col("entry"), 2), F.col("entry") % 2 + 1
+    word, cells = F.col("block") * _BLOCK_WORDS + _div(place, _PATTERNS), _cells(place % _PATTERNS)
+    return (
+        blocks.select("block", F.explode("entries").alias("entry"))
+        .groupBy("block", word.alias("word"))
+        .agg(F.sum(times).alias("rows"), F.try_sum(cells * times).alias("sums"), F.bit_or(cells).alias("hit"))
+    )
+
+
 class RepeatFilter:
     """A Bloom filter that holds every ``digest`` that occurs twice in ``digests``."""
 
     def __init__(self, digests: DataFrame, max_words: int = FILTER_WORDS):
-        self.words, self.max_words = 2 * digests.count() + 1, max_words
-        counters = (
-            digests.select(_word(self.words).alias("word"), _cells().alias("cells"))
-            .groupBy("word")
-            .agg(F.count("*").alias("rows"), F.try_sum("cells").alias("sums"), F.bit_or("cells").alias("hit"))
-        )
+        self.words = 2 * digests.count() + 1
         above_one = reduce(Column.bitwiseOR, [F.shiftright("sums", bit) for bit in range(1, _COUNTER_BITS)])
         # Where a counter may have overflowed, every cell that was hit at all counts as repeated.
         twice = F.when(F.col("rows") > _MAX_COUNT, F.col("hit")).otherwise(above_one.bitwiseAND(_LOWEST_BITS))
         third = _CELLS_PER_PROBE * _COUNTER_BITS
         can_match = [twice.bitwiseAND((1 << third) - 1 << probe * third) != 0 for probe in range(_PROBES)]
-        slot, bits = self._folded(F.col("word"), twice)
-        folded = counters.where(reduce(and_, can_match)).groupBy(slot.alias("slot"))
-        self.slots = materialize(folded.agg(F.bit_or(bits).alias("bits")), "repeat-filter")
+        matching = _counters(digests, self.words).where(reduce(and_, can_match))
+        self.stored = materialize(matching.select("word", twice.alias("bits")), "repeat-filter")
+        self.shards = self.stored.count() // max_words + 1
 
-    def _folded(self, word: Column, cells: Column) -> tuple[Column, Column]:
-        """A slot and bits in it. Without their counters, four words fit side by side."""
-        lane = F.call_function("div", word, F.lit(self.max_words)) % _COUNTER_BITS
-        return word % self.max_words, F.call_function("shiftleft", cells, lane.cast("int"))
+    def _holds(self) -> Column:
+        cells = _cells(_pattern())
+        return (F.col("word") == _word(self.words)) & (F.col("bits").bitwiseAND(cells) == cells)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``digest`` is certainly unique, and the others. Neither is shuffled."""
-        slot, bits = self._folded(_word(self.words), _cells())
-        holds = (F.col("slot") == slot) & (F.col("bits").bitwiseAND(bits) == bits)
-        slots = F.broadcast(self.slots)
-        return rows.join(slots, holds, "anti"), rows.join(slots, holds, "semi")
+        if self.shards > 1:
+            probed = self._probe_by_shard(rows)
+            return probed.where("NOT suspect").drop("suspect"), probed.where("suspect").drop("suspect")
+        stored = F.broadcast(self.stored)
+        return rows.join(stored, self._holds(), "anti"), rows.join(stored, self._holds(), "semi")
+
+    def _probe_by_shard(self, rows: DataFrame) -> DataFrame:
+        """Add ``suspect``. Tasks file their rows by shard, and one job for each shard probes those."""
+        spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "repeat-shards")
+
+        def filed(table: DataFrame, word: Column, name: str) -> DataFrame:
+            table = table.withColumn("shard", word % self.shards)
+            table.write.partitionBy("shard").parquet(f"{folder}/{name}")
+            return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+        tables = filed(rows, _word(self.words), "rows"), filed(self.stored, F.col("word"), "words")
+        for shard in range(self.shards):
+            part, words = (table.where(F.col("shard") == shard) for table in tables)
+            probed = part.join(F.broadcast(words), self._holds(), "left").select(
+                *rows.columns, F.col("word").isNotNull().alias("suspect")
+            )
+            probed.write.mode("append").partitionBy("suspect").parquet(f"{folder}/probed")
+        return spark.read.schema(probed.schema).parquet(f"{folder}/probed")
 
 
 def find_exact_copies(documents: DataFrame, text: str = "text", max_words: int = FILTER_WORDS) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from awardlake.llm import duckdb_sql, queries
+from awardlake.llm import duckdb_sql, exact_dedup, queries
 from awardlake.llm.corpus import read_corpus
 from awardlake.llm.exact_dedup import RepeatFilter, drop_exact_copies, find_exact_copies
 from awardlake.sources import scratch
@@ -43,15 +43,22 @@ def test_one_whole_row_stays_for_each_text(spark):
     assert bag(kept) == bag(greatest.values())
 
 
-def test_unique_rows_pass_the_filter_without_a_shuffle(spark):
+@pytest.mark.parametrize("max_words, block_words", [(1 << 22, 1 << 18), (200, 1000)])
+def test_unique_rows_pass_the_filter_without_a_shuffle(spark, monkeypatch, max_words, block_words):
+    monkeypatch.setattr(exact_dedup, "_BLOCK_WORDS", block_words)
     number = F.when(F.col("id") < 1000, F.col("id") % 500).otherwise(F.col("id"))
     digests = spark.range(30_000).select("id", F.sha2(number.cast("string"), 256).alias("digest"))
-    unique, suspects = RepeatFilter(digests).split(digests)
+    unique, suspects = RepeatFilter(digests, max_words).split(digests)
     assert unique.agg(F.min("id")).first()[0] >= 1000
     assert 1000 <= suspects.count() < 1000 + 0.02 * 30_000
     assert "Exchange hashpartitioning" not in plan_of(unique)
     assert "Python" not in plan_of(unique) and "Arrow" not in plan_of(unique)
 
 
+def test_a_much_copied_text_reaches_its_block_at_most_twice_from_each_task(spark):
+    digests = spark.range(50_000, numPartitions=4).select(F.lit("one digest").alias("digest"))
+    assert [word.rows for word in exact_dedup._counters(digests, 100_001).collect()] == [8]
+
+
 def test_an_empty_table(spark):
     assert find_exact_copies(table(spark, [])).count() == drop_exact_copies(table(spark, [])).count() == 0
