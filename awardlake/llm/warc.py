@@ -4,15 +4,15 @@ An archive starts with a skippable frame that holds a dictionary trained on its
 Every record is then a frame of its own, so it can be read alone and still profits from what pages
 share. This is the ``.warc.zst`` format of the International Internet Preservation Consortium.
 
-Tasks write archives under the hash of their content, and Spark commits a manifest of them. An
-archive left by a lost executor is thus replaced by its twin, or never listed.
+Spark's own writer and reader move the bytes, so archives can lie wherever Hadoop reaches, and those
+of a lost executor are never committed. An archive is held in memory whole, and ends with an empty
+skippable frame, which shows that it is complete.
 
 Null HTML is an empty payload, and a null URL is written as ``about:blank``. A page revisits only
 a smaller ``page_id``, so one with a null id, and a repeat of the first row, is a response. Other
 columns are ignored, and an empty table gives an empty manifest. A page of any length is one record.
 """
 
-import hashlib
 import io
 import struct
 import uuid
@@ -24,28 +24,28 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from awardlake.llm.batches import SLICE_BYTES, map_slices, ship_package
+from awardlake.llm.batches import SLICE_BYTES, map_slices
 from awardlake.llm.corpus import whole_text
 from awardlake.sources import files
 from awardlake.sources.scratch import lookup_table
 
 MIN_REVISIT_BYTES = 100
-ARCHIVE_BYTES = 1 << 30
+ARCHIVE_BYTES = 128 << 20
 DICTIONARY_BYTES = 110 << 10
 
 # The skippable frame that holds the dictionary: its magic number and the length that follows.
 _DICTIONARY_MAGIC = 0x184D2A5D
 _FRAME_HEADER = struct.Struct("<II")
+_END_MARK = _FRAME_HEADER.pack(0x184D2A50, 0)
+_SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _SAMPLE_BYTES = 4 << 20
 _MIN_SAMPLES = 16
-_MANIFEST = "archive string, records long, bytes long"
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -116,20 +116,6 @@ def _frames(samples: list[bytes], rest: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(compressor.compress, chain(samples, rest))
 
 
-def _write_archive(folder: str, frames: Iterator[bytes]) -> dict:
-    file_system, path = FileSystem.from_uri(folder)
-    draft, content, count, size = f"{path}/.{uuid.uuid4().hex}", hashlib.sha256(), 0, 0
-    file_system.create_dir(path)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for frame in frames:
-            stream.write(frame)
-            content.update(frame)
-            count, size = count + 1, size + len(frame)
-    name = f"{content.hexdigest()[:32]}.warc.zst"
-    file_system.move(draft, f"{path}/{name}")
-    return {"archive": name, "records": count - 1, "bytes": size}
-
-
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -150,10 +136,6 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _archive_folder(spark: SparkSession, path: str) -> str:
-    return quote(files.qualified(spark, f"{path}/archives"), safe="/:@").replace("s3a://", "s3://", 1)
-
-
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -161,22 +143,32 @@ def write_archives(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Archive ``page_id``, ``url`` and ``html`` under a new ``path`` that Spark and Arrow can reach.
+    """Archive ``page_id``, ``url`` and ``html`` as ``.warc.zst`` files in a new folder ``path``.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the least id is a response and
     the others revisit it. An archive is closed once its records have ``archive_bytes``.
     """
-    folder = _archive_folder(pages.sparkSession, path)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(page, date) for batch in batches for page in batch.to_pylist())
         while samples := list(_take(records, min(_SAMPLE_BYTES, archive_bytes))):
             rest = _take(records, archive_bytes - sum(map(len, samples)))
-            yield pa.RecordBatch.from_pylist([_write_archive(folder, _frames(samples, rest))])
+            yield pa.record_batch({"archive": [b"".join(_frames(samples, rest))]})
+
+    rows = _with_originals(pages, min_revisit_bytes)
+    archives = map_slices(rows, write, "archive binary", sized_by="payload")
+    # The text writer copies a value's bytes as they are, and follows them with its line separator.
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(path, compression="none", lineSep=_END_MARK.decode("ascii"))
+    _name_archives(pages.sparkSession, path)
+
 
-    manifest = map_slices(_with_originals(pages, min_revisit_bytes), write, _MANIFEST, sized_by="payload")
-    manifest.write.parquet(f"{path}/manifest")
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the text writer's files their suffix, but for the empty one of a task without rows."""
+    written = [f"{path}/{name}" for name in files.written_files(spark, path)]
+    filled = [file for file in written if files.total_bytes(spark, file)]
+    files.move_all(spark, [(file, file.removesuffix(".txt") + _SUFFIX) for file in filled], must_arrive=True)
 
 
 def _read_records(archive: BinaryIO) -> Iterator[dict]:
@@ -204,31 +196,28 @@ def _read_records(archive: BinaryIO) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record that ``write_archives`` put under ``path``; a damaged archive is an error.
+    """Every record of the archives at or below ``path``, which may be a glob; a damaged one is an error.
 
     ``payload_bytes`` and ``payload_digest`` are those that the headers state. A revisit has them
     too, but its ``payload`` is null: that is found with the page that it ``refers_to``.
     """
-    folder = _archive_folder(spark, path)
 
-    def read_archive(name: str, expected: int) -> Iterator[pa.RecordBatch]:
-        file_system, location = FileSystem.from_uri(folder)
+    def read_archive(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        if not content.endswith(_END_MARK):
+            raise ValueError(f"{name} is cut off")
         batch, size = [], 0
-        with file_system.open_input_stream(f"{location}/{name}", compression=None) as archive:
-            for record in _read_records(archive):
-                batch.append(record | {"archive": name})
-                size, expected = size + record["payload_bytes"] + len(record["url"]), expected - 1
-                if size >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(batch, _RECORDS)
-                    batch, size = [], 0
-        if expected:
-            raise ValueError(f"{name} does not hold the records that the manifest counts")
+        for record in _read_records(io.BytesIO(content)):
+            batch.append(record | {"archive": name})
+            size += record["payload_bytes"] + len(record["url"])
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+                batch, size = [], 0
         yield pa.RecordBatch.from_pylist(batch, _RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from read_archive(entry["archive"], entry["records"])
+            yield from read_archive(entry["file_name"], entry["content"])
 
-    ship_package(spark)
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    archives = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    named = archives.select("_metadata.file_name", "content")
+    return map_slices(named, read, from_arrow_schema(_RECORDS).toDDL(), sized_by="content")

@@ -1,7 +1,6 @@
 import io
 import struct
 from datetime import datetime, timezone
-from pathlib import Path
 
 import pytest
 import zstandard
@@ -58,9 +57,10 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
     assert magic == 0x184D2A5D and dictionary.dict_id()
 
     rest, records = stream.read(), []
-    while rest:
+    while rest != struct.pack("<II", 0x184D2A50, 0):
         frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
         records.append(frame.decompress(rest))
+        assert frame.eof
         rest = frame.unused_data
     assert len(records) == len(rows)
     assert all(
@@ -69,9 +69,17 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
     assert b"WARC-Date: 2025-03-01T00:00:00Z\r\n" in records[0]
     assert archive.stat().st_size < 0.5 * sum(len(zstandard.compress(record)) for record in records)
 
-    Path(archive).write_bytes(stream.getvalue()[:-300])
-    with pytest.raises(Exception, match="cut off|manifest counts"):
-        read_archives(spark, str(tmp_path / "out")).collect()
+    (tmp_path / "short.warc.zst").write_bytes(stream.getvalue()[:-300])
+    with pytest.raises(Exception, match="cut off"):
+        read_archives(spark, str(tmp_path / "short.warc.zst")).collect()
+
+
+def test_archives_round_trip_on_a_path_that_only_hadoop_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    rows = [(number, f"http://example.org/{number}", page(number)) for number in range(50)]
+    write_archives(table(spark, rows, PAGES), "viewfs://crawls/mounted/out")
+    read = read_archives(spark, "viewfs://crawls/mounted/out")
+    assert bag(read.selectExpr("page_id", "url", "string(payload)")) == bag(rows)
 
 
 def test_a_task_that_fails_midway_leaves_no_record_twice(spark, tmp_path):
