@@ -1,14 +1,17 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF shingles.
 
 Two documents are linked if they share a band of samples and the weighted Jaccard similarity of
-their shingles reaches the threshold. A class is a connected component of links. No pairs within
-a bucket are ever listed:
+their shingles reaches the threshold, and never if it does not. A class is a connected component of
+links. No pairs within a bucket are ever listed:
 
 1. Documents with equal shingles are reduced to one.
 2. Each member of a bucket is verified against its hub, the lightest member. That settles groups
    of copies in linear time, however large.
 3. Where a bucket still holds several classes, members that have too little in common with all
-   other classes together are ruled out. The rest are compared across classes in bounded tiles.
+   other classes together are ruled out.
+4. Documents of one template crowd into the same buckets without being similar. Similar ones also
+   share one of their rarest shingles, so a bucket gives way to such groups where they are less work.
+5. The members of each bucket or group that is left are compared across classes, in bounded tiles.
 
 Words are split at white space and lower-cased. Null, empty and blank texts are equal to each other.
 Rows that share a ``doc_id`` are one document. A row without an id belongs to no class and is kept.
@@ -20,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from awardlake.llm.batches import list_array, map_slices
@@ -117,10 +120,49 @@ def _roots(links: DataFrame) -> DataFrame:
     return lookup_table(component_roots(merged), "roots")
 
 
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` whose rows are not all of one ``class``."""
+def _in_several_classes(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """The values of ``key`` whose rows are not all of one ``class``, with ``measures`` of those rows."""
     differs = (F.min("class") != F.max("class")).alias("differs")
-    return rows.groupBy(key).agg(differs).where("differs").select(key)
+    return rows.groupBy(key).agg(differs, *measures).where("differs").drop("differs")
+
+
+def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Add each member's ``block`` within its bucket, and the number of ``partners`` that it must meet.
+
+    The largest class has blocks of its own, which need not meet each other. A member of any other
+    ``is_minor``. Buckets of one class are left out.
+    """
+    classes = members.groupBy("bucket", "class").agg(F.sum("size").alias("size"))
+    layouts = classes.groupBy("bucket").agg(
+        F.max_by("class", "size").alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("minor_blocks"),
+        F.ceil(F.max("size") / block_bytes).alias("major_blocks"),
+    )
+    laid_out = members.join(lookup_table(layouts.where("minor_blocks > 0"), "layouts"), "bucket")
+    return laid_out.withColumn("is_minor", F.col("class") != F.col("largest")).selectExpr(
+        *members.columns,
+        "is_minor",
+        "IF(is_minor, 0, minor_blocks)"
+        " + pmod(xxhash64(node), IF(is_minor, minor_blocks, major_blocks)) AS block",
+        "minor_blocks + IF(is_minor, major_blocks, 0) AS partners",
+    )
+
+
+def _cheaper_groups(by_band: DataFrame, by_prefix: DataFrame, block_bytes: int) -> DataFrame:
+    """Dissolve each bucket whose members are sent to fewer tiles through their prefix groups.
+
+    All members of a dissolved bucket enter all their prefix groups, so its similar pairs still meet.
+    """
+    banded = _in_blocks(by_band, block_bytes)
+    costs = banded.selectExpr("node", "partners AS by_band", "0 AS by_prefix").union(
+        _in_blocks(by_prefix, block_bytes).selectExpr("node", "0", "partners")
+    )
+    ratios = costs.groupBy("node").agg(F.try_divide(F.sum("by_prefix"), F.sum("by_band")).alias("ratio"))
+    saved_bytes = F.expr("sum(size * partners * (1 - ratio)) AS saved_bytes")
+    savings = banded.join(ratios, "node").groupBy("bucket").agg(saved_bytes)
+    dissolved = lookup_table(savings.where("saved_bytes > 0"), "dissolved")
+    regrouped = by_prefix.join(by_band.join(dissolved, "bucket", "semi"), "node", "semi")
+    return materialize(by_band.join(dissolved, "bucket", "anti").unionByName(regrouped), "groups")
 
 
 class _Search:
@@ -197,8 +239,8 @@ class _Search:
         with_texts = pairs.join(suspects, "node").join(suspects.toDF("other", "hub_text"), "other")
         return map_slices(with_texts, verify, _LINKS)
 
-    def _contenders(self, unsettled: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The members that have enough of their weight in shingles that another class holds too."""
+    def _terms(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Each ``shingle`` of each distinct member, with its ``share`` of the member's weight."""
         shared = self.shared
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,34 +255,44 @@ class _Search:
                 }
                 yield pa.record_batch(columns)
 
-        texts = suspects.join(lookup_table(unsettled.select("node", "class").distinct(), "unsettled"), "node")
-        terms = map_slices(texts, explode, "node long, class long, shingle long, share double")
-        crossing = _in_several_classes(terms, "shingle")
-        reach = terms.join(lookup_table(crossing, "crossing"), "shingle", "semi").groupBy("node")
+        texts = suspects.join(lookup_table(members.select("node", "class").distinct(), "members"), "node")
+        return map_slices(texts, explode, "node long, class long, shingle long, share double")
+
+    def _contenders(self, unsettled: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The members that have enough of their weight in shingles that another class holds too."""
+        terms = self._terms(unsettled, suspects)
+        crossing = _in_several_classes(terms, "shingle", F.count("*").alias("holders"))
+        crossing = lookup_table(crossing, "crossing")
+        reach = terms.join(crossing, "shingle", "semi").groupBy("node")
         enough = reach.agg(F.sum("share").alias("reach")).where(F.col("reach") >= self.similarity.least)
         sizes = suspects.join(lookup_table(enough, "reach"), "node", "semi").select(
             "node", F.octet_length("text").alias("size")
         )
-        return materialize(unsettled.join(lookup_table(sizes, "sizes"), "node"), "contenders")
+        sizes = lookup_table(sizes, "sizes")
+        by_band = materialize(unsettled.join(sizes, "node"), "contenders")
+        by_prefix = self._prefix_groups(self._terms(by_band, suspects).join(crossing, "shingle"))
+        by_prefix = materialize(by_prefix.join(sizes, "node"), "prefix-groups")
+        return _cheaper_groups(by_band, by_prefix, self.similarity.block_bytes)
+
+    def _prefix_groups(self, terms: DataFrame) -> DataFrame:
+        """Groups, named like buckets, of which any two similar members of different classes share one.
+
+        With shingles ordered from rare to common, all that two documents share lies in or after the
+        first shingle that they share. If they are similar, both therefore have the threshold's share
+        of their weight from there on. Shingles that gather the same members make one group.
+        """
+        from_here_on = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+        reaching = terms.withColumn("reach", F.sum("share").over(from_here_on))
+        prefixes = reaching.where(F.col("reach") >= self.similarity.least).select("shingle", "node", "class")
+        prefixes = materialize(prefixes, "prefixes")
+        groups = _in_several_classes(prefixes, "shingle", F.bit_xor(F.xxhash64("node")).alias("bucket"))
+        return prefixes.join(lookup_table(groups, "groups"), "shingle").drop("shingle").distinct()
 
     def _links_in_tiles(self, contenders: DataFrame, suspects: DataFrame) -> DataFrame:
         """Compare a bucket's members in pairs of blocks, but not its largest class with itself."""
-        shared, least, block_bytes = self.shared, self.similarity.least, self.similarity.block_bytes
-        classes = contenders.groupBy("bucket", "class").agg(F.sum("size").alias("size"))
-        layouts = classes.groupBy("bucket").agg(
-            F.max_by("class", "size").alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("minor_blocks"),
-            F.ceil(F.max("size") / block_bytes).alias("major_blocks"),
-        )
-        laid_out = contenders.join(lookup_table(layouts.where("minor_blocks > 0"), "layouts"), "bucket")
-        blocks = laid_out.withColumn("is_minor", F.col("class") != F.col("largest")).selectExpr(
-            "bucket",
-            "node",
-            "class",
-            "is_minor",
-            "IF(is_minor, 0, minor_blocks)"
-            " + pmod(xxhash64(node), IF(is_minor, minor_blocks, major_blocks)) AS block",
-            "explode(sequence(0, minor_blocks + IF(is_minor, major_blocks, 0) - 1)) AS partner",
+        shared, least = self.shared, self.similarity.least
+        blocks = _in_blocks(contenders, self.similarity.block_bytes).selectExpr(
+            "bucket", "node", "class", "is_minor", "block", "explode(sequence(0, partners - 1)) AS partner"
         )
         tiles = blocks.withColumn(
             "tile", F.struct(F.least("block", "partner"), F.greatest("block", "partner"))

@@ -73,6 +73,27 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, minhash,
     assert bag(found) == bag((doc_id, label, doc_id == label) for doc_id, label in expected.items())
 
 
+def templated(count: int) -> list[tuple]:
+    """Pages of one template, each of which shares a paragraph with either neighbour, and some copies."""
+    texts = [f"{PASSAGE} {prose(2000 + page, 12)} {prose(2001 + page, 12)}" for page in range(count)]
+    return list(enumerate([*texts, *[f"{text} more" for text in texts[::25]]]))
+
+
+def test_comparisons_among_pages_of_one_template_grow_in_proportion(spark, monkeypatch):
+    compared, in_tiles = [], near_dedup._Search._links_in_tiles
+
+    def counting(search, contenders, suspects):
+        sizes = contenders.groupBy("bucket").count()
+        compared.append(sizes.selectExpr("coalesce(sum(count * (count - 1) / 2), 0)").first()[0])
+        return in_tiles(search, contenders, suspects)
+
+    monkeypatch.setattr(near_dedup._Search, "_links_in_tiles", counting)
+    rows = templated(3000)
+    found = find_near_duplicates(table(spark, rows)).where("NOT kept").select("doc_id", "class_id")
+    assert bag(found) == bag((3000 + copy, 25 * copy) for copy in range(120))
+    assert compared[0] < 3 * len(rows)
+
+
 def test_frequent_shingles_are_counted_exactly_and_weigh_less(spark):
     texts = [f"{prose(seed, 20)} {PASSAGE if seed % 3 == 0 else ''}" for seed in range(90)]
     weights = fit_tf_idf(table(spark, list(enumerate(texts))), Similarity())
