@@ -75,23 +75,26 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, minhash,
 
 def templated(count: int) -> list[tuple]:
     """Pages of one template, each of which shares a paragraph with either neighbour, and some copies."""
-    texts = [f"{PASSAGE} {prose(2000 + page, 12)} {prose(2001 + page, 12)}" for page in range(count)]
+    template = prose(998, 400)
+    texts = [f"{template} {prose(2000 + page, 12)} {prose(2001 + page, 12)}" for page in range(count)]
     return list(enumerate([*texts, *[f"{text} more" for text in texts[::25]]]))
 
 
-def test_comparisons_among_pages_of_one_template_grow_in_proportion(spark, monkeypatch):
-    compared, in_tiles = [], near_dedup._Search._links_in_tiles
+def test_pages_of_one_template_meet_few_others_and_still_find_their_copies(spark, monkeypatch):
+    pairs, cheaper_groups = {}, near_dedup._cheaper_groups
 
-    def counting(search, contenders, suspects):
-        sizes = contenders.groupBy("bucket").count()
-        compared.append(sizes.selectExpr("coalesce(sum(count * (count - 1) / 2), 0)").first()[0])
-        return in_tiles(search, contenders, suspects)
+    def counting(by_band, *rest):
+        groups = cheaper_groups(by_band, *rest)
+        for name, members in (("in buckets", by_band), ("compared", groups)):
+            sizes = members.groupBy("bucket").count()
+            pairs[name] = sizes.selectExpr("sum(count * (count - 1) div 2)").first()[0]
+        return groups
 
-    monkeypatch.setattr(near_dedup._Search, "_links_in_tiles", counting)
-    rows = templated(3000)
+    monkeypatch.setattr(near_dedup, "_cheaper_groups", counting)
+    rows = templated(2000)
     found = find_near_duplicates(table(spark, rows)).where("NOT kept").select("doc_id", "class_id")
-    assert bag(found) == bag((3000 + copy, 25 * copy) for copy in range(120))
-    assert compared[0] < 3 * len(rows)
+    assert bag(found) == bag((2000 + copy, 25 * copy) for copy in range(80))
+    assert pairs["compared"] < 3 * len(rows) and pairs["in buckets"] > 100 * len(rows)
 
 
 def test_frequent_shingles_are_counted_exactly_and_weigh_less(spark):
