@@ -20,6 +20,7 @@ Very long texts are shingled whole. Other columns are ignored, and an empty tabl
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,10 @@ from awardlake.operators.components import component_roots
 from awardlake.sources.scratch import lookup_table, materialize
 
 _LINKS = "node long, other long"
+_VERIFIED_LINKS = f"{_LINKS}, similarity double"
 _LINKS_PER_TASK = 500_000
+# The weights of shingles in this share of the documents or more are broadcast, and others joined.
+_BROADCAST_SHARE = 0.01
 _ROUNDING = 1e-9
 
 
@@ -44,7 +48,8 @@ class Similarity:
     A shingle's inverse document frequency is ``1 + ln(N / max(df, rare))``, where ``rare`` is the
     share ``rare_share`` of all N documents, and at least ``min_rare``. Without that floor a text
     would weigh less the more often it is copied, and the edits in a large group of near copies
-    would outweigh all that its members share.
+    would outweigh all that its members share. Any floor works on a corpus of any size, down to
+    ``rare_share=0, min_rare=1``, which is the plain IDF. One below 1% costs a shuffle of all shingles.
     """
 
     threshold: float = 0.8
@@ -58,16 +63,21 @@ class Similarity:
     def least(self) -> float:
         return self.threshold - _ROUNDING
 
+    def floors(self, total: int) -> tuple[float, float]:
+        """Of ``total`` documents: ``rare``, and the frequency from which a weight is broadcast."""
+        rare = max(self.rare_share * total, self.min_rare, 1)
+        return rare, max(rare, _BROADCAST_SHARE * total)
+
 
 def fit_tf_idf(texts: DataFrame, similarity: Similarity) -> TfIdf:
-    """Weights from the exact number of all documents that hold each shingle above the floor.
+    """Weights from the exact number of all documents that hold each of the most frequent shingles.
 
-    A shingle above the floor has half the floor's count in those slices alone in which it is at
+    A shingle of some frequency has half that count in those slices alone in which it is at
     least half as dense. The first pass finds these candidates and the second counts them. There
-    are at most as many as ``2 / rare_share`` average documents have shingles, at any corpus size.
+    are at most as many as 200 average documents have shingles, at any corpus size.
     """
     total, width = texts.count(), similarity.shingle_words
-    rare = max(similarity.rare_share * total, similarity.min_rare)
+    rare, common = similarity.floors(total)
 
     def frequencies(is_wanted, least: float) -> tuple[np.ndarray, np.ndarray]:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,42 +90,78 @@ def fit_tf_idf(texts: DataFrame, similarity: Similarity) -> TfIdf:
         found = counted.agg(F.sum("df").alias("df")).where(F.col("df") >= least).toArrow().sort_by("shingle")
         return found["shingle"].to_numpy(), found["df"].to_numpy()
 
-    density = rare / max(total, 1)
-    candidates, _ = frequencies(lambda hashes, shares: shares >= density / 2, rare / 2)
+    density = common / max(total, 1)
+    candidates, _ = frequencies(lambda hashes, shares: shares >= density / 2, common / 2)
     shared = texts.sparkSession.sparkContext.broadcast(candidates)
     frequent, counts = frequencies(
-        lambda hashes, shares: find(shared.value, hashes) < len(shared.value), rare
+        lambda hashes, shares: find(shared.value, hashes) < len(shared.value), common
     )
     return TfIdf(width, frequent, 1 + np.log(max(total, rare) / np.append(counts, rare)))
 
 
-def _spanning_links(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
-    """Links with the same components: each node points at the least that it is connected with."""
-    parents: dict[int, int] = {}
+def _with_joined_weights(texts: DataFrame, weights: TfIdf, similarity: Similarity) -> DataFrame:
+    """Add as ``joined`` each text's shingles above the floor that ``weights`` lacks, with their ``idf``.
+
+    They are counted and joined by Spark. None is a hot key, since those are all in ``weights``.
+    """
+    if similarity.rare_share >= _BROADCAST_SHARE:
+        return texts.withColumn("joined", F.lit(None).cast("array<struct<shingle: long, idf: double>>"))
+    total, shared = texts.count(), texts.sparkSession.sparkContext.broadcast(weights)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, _, bounds = shingle(batch["text"], shared.value.width)
+            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            lacking = find(shared.value.frequent, hashes) == len(shared.value.frequent)
+            yield pa.record_batch({"node": batch["node"].take(owners[lacking]), "shingle": hashes[lacking]})
+
+    held = map_slices(texts, explode, "node long, shingle long")
+    counted = held.groupBy("shingle").count().where(F.col("count") > similarity.floors(total)[0])
+    idf = lookup_table(counted.select("shingle", (1 + F.ln(total / F.col("count"))).alias("idf")), "idf")
+    joined = held.join(idf, "shingle").groupBy("node").agg(
+        F.collect_set(F.struct("shingle", "idf")).alias("joined")
+    )
+    return materialize(texts.join(joined, "node", "left"), "weighted-texts")
+
+
+class _Forest:
+    """Disjoint sets of nodes, each under its least."""
 
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
+    def __init__(self):
+        self.parents: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        while (parent := self.parents.get(node, node)) != node:
+            self.parents[node] = self.parents.get(parent, parent)
+            node = self.parents[node]
         return node
 
-    for link in links:
-        lesser, greater = sorted(map(root, link))
+    def merge(self, node: int, other: int) -> bool:
+        """Unite the sets of two nodes, and tell whether they were apart."""
+        lesser, greater = sorted((self.root(node), self.root(other)))
         if lesser != greater:
-            parents[greater] = lesser
-    nodes = list(parents)
+            self.parents[greater] = lesser
+        return lesser != greater
+
+
+def _spanning_links(links: Iterable[tuple[int, int]]) -> pa.RecordBatch:
+    """Links with the same components: each node points at the least that it is connected with."""
+    forest = _Forest()
+    for link in links:
+        forest.merge(*link)
+    nodes = list(forest.parents)
     return pa.record_batch(
-        [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "other"]
+        [pa.array(nodes, pa.int64()), pa.array(map(forest.root, nodes), pa.int64())], ["node", "other"]
     )
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """``component_roots``, which needs fewer steps once each task has merged its own links."""
+    """``component_roots`` of stored links, which needs fewer steps once each task has merged its own."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _spanning_links(link for batch in batches for link in zip(*batch.to_pydict().values()))
 
-    links = materialize(links, "links")
+    links = links.select("node", "other")
     merged = links.repartition(links.count() // _LINKS_PER_TASK + 1).mapInArrow(merge, _LINKS)
     return lookup_table(component_roots(merged), "roots")
 
@@ -134,7 +180,7 @@ def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """
     classes = members.groupBy("bucket", "class").agg(F.sum("size").alias("size"))
     layouts = classes.groupBy("bucket").agg(
-        F.max_by("class", "size").alias("largest"),
+        F.max_by("class", F.struct("size", "class")).alias("largest"),
         F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("minor_blocks"),
         F.ceil(F.max("size") / block_bytes).alias("major_blocks"),
     )
@@ -169,10 +215,9 @@ class _Search:
     """The steps of one search, which share the corpus's weights."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity):
-        self.texts, self.similarity = texts, similarity
-        self.shared = texts.sparkSession.sparkContext.broadcast(
-            (fit_tf_idf(texts, similarity), similarity.minhash)
-        )
+        weights = fit_tf_idf(texts, similarity)
+        self.texts, self.similarity = _with_joined_weights(texts, weights, similarity), similarity
+        self.shared = texts.sparkSession.sparkContext.broadcast((weights, similarity.minhash))
 
     def sketches(self) -> DataFrame:
         shared = self.shared
@@ -180,7 +225,7 @@ class _Search:
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, minhash = shared.value
             for batch in batches:
-                vectors = weights.vectors(batch["text"])
+                vectors = weights.vectors(batch["text"], batch["joined"])
                 columns = {
                     "node": batch["node"],
                     "fingerprint": [vector.fingerprint() for vector in vectors],
@@ -192,52 +237,56 @@ class _Search:
         schema = "node long, fingerprint binary, mass double, buckets array<long>"
         return materialize(map_slices(self.texts, sketch, schema), "sketches")
 
-    def roots(self, originals: DataFrame) -> DataFrame:
-        """Each ``node`` of the distinct texts that is not the least of its class, with that ``root``."""
+    def connect(self, originals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links between distinct texts, and the ``root`` of each that is not its class's least."""
         entries = originals.select("node", "mass", F.explode("buckets").alias("bucket"))
+        # Equal masses differ in their last digits here, so that the hub does not depend on row order.
+        lightness = F.col("mass") * (1 + F.xxhash64("node") * 2.0**-83)
         buckets = entries.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min_by("node", "mass").alias("hub"), F.min("mass").alias("hub_mass")
+            F.count("*").alias("size"),
+            F.min_by("node", lightness).alias("hub"),
+            F.min("mass").alias("hub_mass"),
         )
         hubs = lookup_table(buckets.where("size > 1").drop("size"), "hubs")
         members = materialize(entries.join(hubs, "bucket"), "members")
         suspects = self.texts.join(
             lookup_table(members.select("node").distinct(), "suspects"), "node", "semi"
         )
-        suspects = materialize(suspects.groupBy("node").agg(F.max("text").alias("text")), "suspect-texts")
+        suspects = suspects.groupBy("node").agg(F.max("text").alias("text"), F.first("joined").alias("joined"))
+        suspects = materialize(suspects, "suspect-texts")
 
         spokes = members.where("node <> hub")
-        roots = _roots(self._links_to_hubs(spokes, suspects))
+        links = materialize(self._links_to_hubs(spokes, suspects), "links")
+        roots = _roots(links)
         classed = spokes.join(roots, "node", "left").select(
             "bucket", "node", F.coalesce("root", "node").alias("class")
         )
         mixed = _in_several_classes(classed, "bucket")
         unsettled = materialize(classed.join(lookup_table(mixed, "mixed"), "bucket", "semi"), "unsettled")
         if unsettled.isEmpty():
-            return roots
-        contenders = self._contenders(unsettled, suspects)
+            return links, roots
+        across = materialize(self._links_in_tiles(self._contenders(unsettled, suspects), suspects), "links")
         settled = roots.select("node", F.col("root").alias("other"))
-        return _roots(settled.union(self._links_in_tiles(contenders, suspects)))
+        return links.union(across), _roots(settled.union(across.select("node", "other")))
 
     def _links_to_hubs(self, spokes: DataFrame, suspects: DataFrame) -> DataFrame:
         shared, least = self.shared, self.similarity.least
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights = shared.value[0]
             for batch in batches:
-                hubs = batch["hub_text"].dictionary_encode()
-                vectors, hub_vectors = (
-                    shared.value[0].vectors(texts) for texts in (batch["text"], hubs.dictionary)
-                )
-                scores = [
-                    vector.similarity(hub_vectors[hub])
-                    for vector, hub in zip(vectors, hubs.indices.to_numpy())
-                ]
-                yield batch.select(["node", "other"]).filter(np.array(scores) >= least)
+                _, first, hubs = np.unique(batch["other"].to_numpy(), return_index=True, return_inverse=True)
+                vectors = weights.vectors(batch["text"], batch["joined"])
+                hub_vectors = weights.vectors(batch["hub_text"].take(first), batch["hub_joined"].take(first))
+                scores = np.array([vector.similarity(hub_vectors[hub]) for vector, hub in zip(vectors, hubs)])
+                scored = batch.select(["node", "other"]).append_column("similarity", pa.array(scores))
+                yield scored.filter(scores >= least)
 
         # The ratio of two masses bounds the similarity.
         close = spokes.where(F.col("hub_mass") >= least * F.col("mass"))
         pairs = close.selectExpr("node", "hub AS other").distinct()
-        with_texts = pairs.join(suspects, "node").join(suspects.toDF("other", "hub_text"), "other")
-        return map_slices(with_texts, verify, _LINKS)
+        hubs = suspects.toDF("other", "hub_text", "hub_joined")
+        return map_slices(pairs.join(suspects, "node").join(hubs, "other"), verify, _VERIFIED_LINKS)
 
     def _terms(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
         """Each ``shingle`` of each distinct member, with its ``share`` of the member's weight."""
@@ -245,7 +294,7 @@ class _Search:
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                vectors = shared.value[0].vectors(batch["text"])
+                vectors = shared.value[0].vectors(batch["text"], batch["joined"])
                 owners = np.repeat(np.arange(len(batch)), [len(vector.hashes) for vector in vectors])
                 columns = {
                     "node": batch["node"].take(owners),
@@ -299,7 +348,8 @@ class _Search:
         )
 
         def compare(tile: pa.Table) -> pa.Table:
-            vectors = shared.value[0].vectors(tile["text"].combine_chunks())
+            tile = tile.sort_by("node")
+            vectors = shared.value[0].vectors(tile["text"].combine_chunks(), tile["joined"].combine_chunks())
             labels, weights = tile["class"].to_numpy(), np.concatenate([vector.weights for vector in vectors])
             hashes, columns = np.unique(
                 np.concatenate([vector.hashes for vector in vectors]), return_inverse=True
@@ -307,23 +357,48 @@ class _Search:
             starts = np.cumsum([0] + [len(vector.hashes) for vector in vectors])
             masses = np.add.reduceat(weights, starts[:-1])
 
-            def links() -> Iterator[tuple[int, int]]:
-                for row in np.flatnonzero(tile["is_minor"].to_numpy()):
-                    dense = np.zeros(len(hashes))
-                    dense[columns[starts[row] : starts[row + 1]]] = vectors[row].weights
-                    overlap = np.add.reduceat(np.minimum(dense[columns], weights), starts[:-1])
-                    similar = overlap >= least * (masses + masses[row] - overlap)
-                    yield from ((int(labels[row]), label) for label in np.unique(labels[similar]).tolist())
+            nodes, forest, links = tile["node"].to_pylist(), _Forest(), []
+            for row in np.flatnonzero(tile["is_minor"].to_numpy()):
+                dense = np.zeros(len(hashes))
+                dense[columns[starts[row] : starts[row + 1]]] = vectors[row].weights
+                overlap = np.add.reduceat(np.minimum(dense[columns], weights), starts[:-1])
+                scores = overlap / (masses + masses[row] - overlap)
+                similar = np.flatnonzero(scores >= least)
+                classes, first = np.unique(labels[similar], return_index=True)
+                for label, partner in zip(classes.tolist(), similar[first].tolist()):
+                    if forest.merge(int(labels[row]), label):
+                        links.append({"node": nodes[row], "other": nodes[partner], "similarity": scores[partner]})
+            schema = pa.schema({"node": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
+            return pa.Table.from_pylist(links, schema)
 
-            return pa.Table.from_batches([_spanning_links(links())])
+        return tiles.join(suspects, "node").groupBy("bucket", "tile").applyInArrow(compare, _VERIFIED_LINKS)
 
-        return tiles.join(suspects, "node").groupBy("bucket", "tile").applyInArrow(compare, _LINKS)
 
+class NearDuplicates(NamedTuple):
+    """The classes of a corpus and the evidence for them.
 
-def find_near_duplicates(
+    ``members`` has, for every row, ``doc_id``, the least id of its class as ``class_id``, ``kept``
+    for that one, and as ``representative_id`` the least id with the very same shingles.
+
+    ``links`` has pairs of representatives, ``doc_id`` below ``other_id``, with their verified
+    ``similarity``. They connect every class; a pair that others connect already may be left out.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def with_link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of ``links`` that each one's representative has."""
+        ends = self.links.select(F.explode(F.array("doc_id", "other_id")).alias("representative_id"))
+        counts = lookup_table(ends.groupBy("representative_id").count(), "link-counts")
+        counted = self.members.join(counts, "representative_id", "left")
+        return counted.select(*self.members.columns, F.coalesce("count", F.lit(0)).alias("n_links"))
+
+
+def link_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
-) -> DataFrame:
-    """For every row: ``doc_id``, the least id of its class as ``class_id``, and ``kept`` for that one."""
+) -> NearDuplicates:
+    """Sort all documents into classes, and keep the verified pairs that hold each together."""
     rows = documents.select(F.col("doc_id").cast("long").alias("node"), whole_text(text).alias("text"))
     search = _Search(rows.where("node IS NOT NULL"), similarity)
     sketches = search.sketches()
@@ -339,11 +414,21 @@ def find_near_duplicates(
     nodes = sketches.join(copied, "fingerprint", "left").selectExpr(
         "node AS doc_id", "coalesce(original, node) AS node"
     )
-    classes = nodes.join(search.roots(originals), "node", "left").selectExpr(
-        "doc_id", "coalesce(root, node) AS class_id"
+    links, roots = search.connect(originals)
+    classes = nodes.join(roots, "node", "left").selectExpr("doc_id", "coalesce(root, node) AS class_id", "node")
+    unnamed = rows.where("node IS NULL").select("node", "node", "node")
+    members = classes.union(unnamed).selectExpr(
+        "doc_id", "class_id", "doc_id <=> class_id AS kept", "node AS representative_id"
     )
-    unnamed = rows.where("node IS NULL").select("node", "node")
-    return classes.union(unnamed).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    pairs = links.groupBy(F.least("node", "other").alias("doc_id"), F.greatest("node", "other").alias("other_id"))
+    return NearDuplicates(members, pairs.agg(F.max("similarity").alias("similarity")))
+
+
+def find_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
+) -> DataFrame:
+    """For every row: ``doc_id``, the least id of its class as ``class_id``, and ``kept`` for that one."""
+    return link_near_duplicates(documents, similarity, text).members.drop("representative_id")
 
 
 def drop_near_duplicates(

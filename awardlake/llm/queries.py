@@ -60,8 +60,8 @@ def _predictions(scored: DataFrame, holdout: tuple[int, int]) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of near duplicates, and whether it is the one that stays."""
-    return near_dedup.find_near_duplicates(_documents(spark, data_dir))
+    """Every document's class of near duplicates, whether it is the one that stays, and its links."""
+    return near_dedup.link_near_duplicates(_documents(spark, data_dir)).with_link_counts()
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

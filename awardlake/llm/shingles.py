@@ -81,9 +81,16 @@ class TfIdf:
     frequent: np.ndarray
     idf: np.ndarray
 
-    def vectors(self, texts: pa.Array) -> list[Vector]:
+    def vectors(self, texts: pa.Array, joined: pa.ListArray | None = None) -> list[Vector]:
+        """``joined`` lists, for each text, every further ``shingle`` that has an ``idf`` of its own."""
         hashes, counts, bounds = shingle(texts, self.width)
-        weights = (1 + np.log(counts)) * self.idf[find(self.frequent, hashes)]
+        idf = self.idf[find(self.frequent, hashes)]
+        if joined is not None and len(entries := joined.flatten()):
+            known, first = np.unique(entries.field("shingle").to_numpy(), return_index=True)
+            index = find(known, hashes)
+            is_known = index < len(known)
+            idf[is_known] = entries.field("idf").to_numpy()[first[index[is_known]]]
+        weights = (1 + np.log(counts)) * idf
         return [Vector(hashes[start:end], weights[start:end]) for start, end in pairwise(bounds.tolist())]
 
 

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from awardlake.llm import near_dedup
-from awardlake.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates, fit_tf_idf
+from awardlake.llm.near_dedup import (
+    Similarity,
+    drop_near_duplicates,
+    find_near_duplicates,
+    fit_tf_idf,
+    link_near_duplicates,
+)
 from awardlake.llm.shingles import Vector, WeightedMinHash, shingle
 from awardlake.sources import scratch
 from tests.llm.support import AWKWARD_TEXTS, bag, edited, prose, table
@@ -33,7 +39,7 @@ def corpus() -> list[tuple]:
     return list(enumerate(texts))
 
 
-def brute_force_classes(rows: list[tuple], similarity: Similarity) -> dict[int, int]:
+def brute_force_pairs(rows: list[tuple], similarity: Similarity) -> dict[tuple[int, int], float]:
     def shingles(text: str | None) -> Counter:
         words = (text or "").lower().split()
         return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
@@ -49,15 +55,27 @@ def brute_force_classes(rows: list[tuple], similarity: Similarity) -> dict[int,
         for doc_id, terms in counts.items()
     }
     masses = {doc_id: sum(vector.values()) for doc_id, vector in weights.items()}
-    classes = {doc_id: doc_id for doc_id in weights}
+    pairs = {}
     for (one, first), (two, second) in combinations(weights.items(), 2):
         shared = sum(min(first[term], second[term]) for term in first.keys() & second.keys())
-        if shared >= (similarity.threshold - 1e-9) * (masses[one] + masses[two] - shared):
-            lesser, greater = sorted((classes[one], classes[two]))
-            classes = {doc_id: lesser if label == greater else label for doc_id, label in classes.items()}
+        either = masses[one] + masses[two] - shared
+        if shared >= (similarity.threshold - 1e-9) * either:
+            pairs[one, two] = shared / either if either else 1.0
+    return pairs
+
+
+def classes_of(rows: list[tuple], pairs) -> dict[int, int]:
+    classes = {doc_id: doc_id for doc_id, _ in rows}
+    for one, two in pairs:
+        lesser, greater = sorted((classes[one], classes[two]))
+        classes = {doc_id: lesser if label == greater else label for doc_id, label in classes.items()}
     return classes
 
 
+def brute_force_classes(rows: list[tuple], similarity: Similarity) -> dict[int, int]:
+    return classes_of(rows, brute_force_pairs(rows, similarity))
+
+
 @pytest.mark.parametrize(
     "minhash, broadcast_rows",
     # Bands of one row put dissimilar texts into the same buckets, which leaves most links to the tiles.
@@ -73,6 +91,29 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, minhash,
     assert bag(found) == bag((doc_id, label, doc_id == label) for doc_id, label in expected.items())
 
 
+@pytest.mark.parametrize("min_rare, broadcast_rows", [(1, 0), (4, 500_000)])
+def test_links_under_joined_weights_are_true_pairs_that_connect_every_class(
+    spark, monkeypatch, min_rare, broadcast_rows
+):
+    monkeypatch.setattr(near_dedup, "_BROADCAST_SHARE", 0.25)
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", broadcast_rows)
+    minhash = WeightedMinHash(bands=8, rows=1)
+    rows, similarity = corpus(), Similarity(rare_share=0, min_rare=min_rare, minhash=minhash, block_bytes=8000)
+    documents, expected = table(spark, rows), brute_force_pairs(rows, similarity)
+    texts = documents.fillna("")
+    assert not set(fit_tf_idf(texts, similarity).frequent) & set(shingle(pa.array([PASSAGE]), 5).hashes)
+
+    found = link_near_duplicates(documents.withColumn("joined", F.lit("mine")), similarity)
+    members = found.with_link_counts().collect()
+    links = {(link.doc_id, link.other_id): link.similarity for link in found.links.collect()}
+    assert links and links == pytest.approx({pair: expected[pair] for pair in links})
+    copies = [(member.doc_id, member.representative_id) for member in members]
+    classes = {member.doc_id: member.class_id for member in members}
+    assert classes == classes_of(rows, expected) == classes_of(rows, [*links, *copies])
+    ends = Counter(doc_id for pair in links for doc_id in pair)
+    assert all(member.n_links == ends[member.representative_id] for member in members)
+
+
 def templated(count: int) -> list[tuple]:
     """Pages of one template, each of which shares a paragraph with either neighbour, and some copies."""
     template = prose(998, 400)
@@ -136,6 +177,8 @@ def test_one_whole_row_of_each_class_stays(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert find_near_duplicates(table(spark, [])).collect() == []
+    found = link_near_duplicates(table(spark, []), Similarity(rare_share=0, min_rare=1))
+    assert found.with_link_counts().collect() == found.links.collect() == []
 
 
 def test_an_id_with_two_texts_is_one_document(spark):
