@@ -3,7 +3,7 @@
 Every word has a sparse random index vector. Its context vector is the sum of the index vectors of
 its left and right neighbours over the whole corpus, so words that keep the same company point the
 same way. A word's shape, its case and punctuation, gets a vector likewise, which carries what is
-known over to words never seen. Words and shapes are hashed into a table of fixed size.
+known over to words never seen. The corpus's counts decide which of them have a vector of their own.
 
 A document's vectors are pooled, and a two-layer network turns them into a probability, which is
 calibrated with a temperature on rows that the network did not see.
@@ -35,39 +35,100 @@ from awardlake.llm.batches import (
 )
 from awardlake.llm.corpus import training_sample, whole_text
 from awardlake.llm.learners import Network, fit_temperature, sigmoid
+from awardlake.llm.shingles import find
+from awardlake.sources.scratch import materialize
 
-WORD_ROWS, SHAPE_ROWS = 1 << 15, 1 << 11
+RARE_SHARE = 2e-6
 DIMENSIONS = 32
-_ROWS = WORD_ROWS + SHAPE_ROWS
 # The entries of an index vector that are +1 or -1.
 _NONZEROS = 2
 _POOL_BLOCK = 4096
 _VALIDATION_FOLDS = 5
 
 
-def _table_rows(words: Words) -> np.ndarray:
-    """The rows of each word and of its shape."""
-    tokens = words.vocabulary
+def _keys(tokens: pa.Array) -> np.ndarray:
+    """A line with the hash of each token's word, and one with that of its shape."""
     word = hash_strings(pc.utf8_lower(pc.utf8_trim(tokens, ".,;:")))
     outlines = pc.replace_substring_regex(tokens, r"[\pL\pN]+", "a").dictionary_encode()
     case = as_objects(pc.utf8_is_upper(tokens)) + np.uint64(2) * as_objects(pc.utf8_is_lower(tokens))
     shape = hash_strings(outlines.dictionary)[outlines.indices.to_numpy()] + case
-    rows = np.column_stack([word % WORD_ROWS, WORD_ROWS + shape % SHAPE_ROWS])
-    return rows.astype(np.intp).take(words.codes, axis=0)
+    return np.stack([word, shape]).view(np.int64) & np.iinfo(np.int64).max
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Rows of a table: one for each of the ascending ``keys``, then ``shared`` ones for all others."""
+
+    keys: np.ndarray
+    shared: int
+
+    def __len__(self) -> int:
+        return len(self.keys) + self.shared
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        rows = find(self.keys, keys)
+        return np.where(rows < len(self.keys), rows, rows + keys % self.shared)
+
+
+@dataclass(frozen=True)
+class TableLayout:
+    """The rows of the words, followed by those of the shapes."""
+
+    words: Vocabulary
+    shapes: Vocabulary
+
+    def __len__(self) -> int:
+        return len(self.words) + len(self.shapes)
+
+    def rows(self, words: Words) -> np.ndarray:
+        """The rows of each word and of its shape."""
+        word, shape = _keys(words.vocabulary)
+        rows = np.column_stack([self.words.rows(word), len(self.words) + self.shapes.rows(shape)])
+        return rows.take(words.codes, axis=0)
+
+
+def fit_layout(texts: DataFrame, rare_share: float) -> TableLayout:
+    """Size the table from the exact counts of all words and shapes.
+
+    Each that makes up ``rare_share`` of the corpus has a row of its own. The rarer ones are hashed
+    to as many further rows as reach that share on average. So neither kind has more than
+    ``1 / rare_share + 1`` rows, at any corpus size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = split_words(batch["text"])
+            uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+            for kind, keys in enumerate(_keys(words.vocabulary)[:, uses > 0]):
+                keys, places = np.unique(keys, return_inverse=True)
+                counts = np.bincount(places, uses[uses > 0]).astype(np.int64)
+                yield pa.record_batch({"kind": np.full(len(keys), kind, np.int8), "key": keys, "uses": counts})
+
+    counted = map_slices(texts, count, "kind byte, key long, uses long").groupBy("kind", "key")
+    counted = materialize(counted.agg(F.sum("uses").alias("uses")), "word-counts")
+    total = counted.where("kind = 0").agg(F.sum("uses")).first()[0] or 0
+    least = max(rare_share * total, 1)
+    frequent = counted.where(F.col("uses") >= least).toArrow().sort_by("key")
+
+    def vocabulary(kind: int) -> Vocabulary:
+        own = frequent.filter(pc.equal(frequent["kind"], kind))
+        return Vocabulary(own["key"].to_numpy(), int((total - own["uses"].to_numpy().sum()) / least) + 1)
+
+    return TableLayout(vocabulary(0), vocabulary(1))
 
 
 class RandomIndex:
     """The index vector of each row of the table."""
 
-    def __init__(self, seed: int = 0):
-        random = np.random.RandomState(seed)
+    def __init__(self, layout: TableLayout, seed: int = 0):
+        self.layout, random = layout, np.random.RandomState(seed)
         # One vector for standing to the left and one for standing to the right keep word order.
-        self.places = random.randint(DIMENSIONS, size=(2, _NONZEROS, _ROWS), dtype=np.int32)
+        self.places = random.randint(DIMENSIONS, size=(2, _NONZEROS, len(layout)), dtype=np.int32)
         self.signs = random.choice(np.array([-1, 1], np.int8), size=self.places.shape)
 
     def add_contexts(self, sums: np.ndarray, texts: pa.Array) -> None:
         words = split_words(texts)
-        rows, adjacent = _table_rows(words), words.owners[1:] == words.owners[:-1]
+        rows, adjacent = self.layout.rows(words), words.owners[1:] == words.owners[:-1]
         left, right = rows[:-1][adjacent].ravel(), rows[1:][adjacent].ravel()
         for side, (word, neighbour) in enumerate([(right, left), (left, right)]):
             for places, signs in zip(self.places[side], self.signs[side]):
@@ -80,6 +141,7 @@ class RandomIndex:
 
 @dataclass(frozen=True)
 class WordVectors:
+    layout: TableLayout
     table: np.ndarray
 
     WIDTH = 4 * DIMENSIONS + 3
@@ -87,7 +149,7 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text: its vectors' mean and spread, how alike neighbours are, and its length."""
         words = split_words(texts)
-        rows, pooled = _table_rows(words), np.zeros((len(texts), self.WIDTH), np.float32)
+        rows, pooled = self.layout.rows(words), np.zeros((len(texts), self.WIDTH), np.float32)
         for features, (first, end) in zip(pooled, pairwise(words.bounds.tolist())):
             moments = np.zeros((3, 2 * DIMENSIONS))
             for start in range(first, end, _POOL_BLOCK):
@@ -107,27 +169,30 @@ class WordVectors:
         return pooled
 
 
-def learn_word_vectors(documents: DataFrame, text: str = "text", seed: int = 0) -> WordVectors:
+def learn_word_vectors(
+    documents: DataFrame, text: str = "text", seed: int = 0, rare_share: float = RARE_SHARE
+) -> WordVectors:
     """Unit context vectors from all documents. Each task sums its own before the shuffle."""
-    shared = documents.sparkSession.sparkContext.broadcast(RandomIndex(seed))
+    texts = documents.select(whole_text(text).alias("text"))
+    layout = fit_layout(texts, rare_share)
+    shared = documents.sparkSession.sparkContext.broadcast(RandomIndex(layout, seed))
     names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((_ROWS, DIMENSIONS), np.int64)
+        sums = np.zeros((len(shared.value.layout), DIMENSIONS), np.int64)
         for batch in batches:
             shared.value.add_contexts(sums, batch["text"])
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], ["row", *names])
 
-    texts = documents.select(whole_text(text).alias("text"))
     partial = map_slices(texts, accumulate, ", ".join(f"{name} long" for name in ["row", *names]))
     summed = partial.groupBy("row").agg(F.array(*map(F.sum, names)).alias("context")).toArrow()
-    table = np.zeros((_ROWS, DIMENSIONS))
+    table = np.zeros((len(layout), DIMENSIONS))
     table[summed["row"].to_numpy()] = as_matrix(summed["context"], DIMENSIONS)
     # The root keeps the most frequent neighbours from drowning out the others.
     table = np.sign(table) * np.sqrt(np.abs(table))
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
-    return WordVectors(table.astype(np.float32))
+    return WordVectors(layout, table.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -141,10 +206,14 @@ class QualityModel:
 
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_rows: int = 20_000,
+    rare_share: float = RARE_SHARE,
 ) -> QualityModel:
     """Learn vectors from all documents, and the network from at most ``max_rows`` labelled ones."""
-    vectors = learn_word_vectors(documents)
+    vectors = learn_word_vectors(documents, rare_share=rare_share)
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

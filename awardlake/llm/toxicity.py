@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -90,12 +91,19 @@ def _terms(spelled: pa.Array) -> Iterator[pa.Array]:
         yield pc.binary_replace_slice(pc.utf8_slice_codeunits(spelled, 0, length), 0, 0, str(length))
 
 
+class Lexicon(NamedTuple):
+    """Words and stems, with a row of ``strengths`` each: without each fold, then with all."""
+
+    terms: pa.Array = pa.array([], pa.string())
+    strengths: np.ndarray = np.zeros((0, FOLDS + 1))
+
+
 class Features:
-    """Dense features of texts. ``lexicon`` gives a term's strength without each fold, then with all."""
+    """Dense features of texts."""
 
-    def __init__(self, insults: Iterable[str], lexicon: dict[str, list[float]]):
-        self.insults, self.terms = pa.array(insults, pa.string()), pa.array(lexicon, pa.string())
-        self.strengths = np.array([*lexicon.values(), [0] * (FOLDS + 1)], np.float32)
+    def __init__(self, insults: Iterable[str], lexicon: Lexicon = Lexicon()):
+        self.insults, self.terms = pa.array(insults, pa.string()), lexicon.terms
+        self.strengths = np.pad(lexicon.strengths, ((0, 1), (0, 0))).astype(np.float32)
 
     def named(self, texts: pa.Array, folds: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """Each feature of each text, by the lexicon that leaves out its fold if ``folds`` are given."""
@@ -168,8 +176,11 @@ def _strength(toxic: Column, documents: Column, base_rate: float) -> Column:
     return F.greatest((bound - base_rate) / (1 - base_rate), F.lit(0.0))
 
 
-def learn_lexicon(sample: DataFrame, max_terms: int) -> dict[str, list[float]]:
-    """The ``max_terms`` words and stems that are most typical of toxic texts, with their strengths."""
+def learn_lexicon(sample: DataFrame) -> Lexicon:
+    """Every word and stem that the labelled sample shows to be typical of toxic texts.
+
+    That takes at least two toxic texts with the term, so the sample bounds the lexicon's size.
+    """
     names = [f"{label}_in_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +203,8 @@ def learn_lexicon(sample: DataFrame, max_terms: int) -> dict[str, list[float]]:
     schema = ", ".join(["term string", *(f"{name} long" for name in names)])
     counted = map_slices(sample, count, schema).where(F.col("term").rlike(r"\p{L}")).groupBy("term")
     terms = counted.agg(F.array(*map(without, range(FOLDS + 1))).alias("strengths"))
-    strongest = F.array_max("strengths")
-    return dict(terms.where(strongest > 0).orderBy(strongest.desc(), "term").limit(max_terms).collect())
+    typical = terms.where(F.array_max("strengths") > 0).toArrow().sort_by("term")
+    return Lexicon(typical["term"].combine_chunks(), as_matrix(typical["strengths"], FOLDS + 1))
 
 
 @dataclass(frozen=True)
@@ -213,12 +224,11 @@ def train_toxicity(
     label: str = "toxic",
     insults: Iterable[str] = INSULTS,
     max_rows: int = 20_000,
-    max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, whose features are all that is collected."""
     sample = training_sample(documents, labels, label, max_rows)
     sample = materialize(sample.withColumn("fold", F.pmod("key", F.lit(FOLDS))), "toxicity-sample")
-    features = Features(insults, learn_lexicon(sample, max_terms))
+    features = Features(insults, learn_lexicon(sample))
     shared = documents.sparkSession.sparkContext.broadcast(features)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@
 
 import random
 import zlib
-from itertools import pairwise
+from collections import Counter
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -88,9 +89,30 @@ def test_words_in_the_same_company_get_the_same_vector(spark):
     assert cat @ dog == pytest.approx(1) and cat @ run < 0.6
 
 
+@pytest.mark.parametrize("rare_share", [quality_classifier.RARE_SHARE, 1e-3])
+def test_no_frequent_word_shares_its_row_and_the_table_stays_bounded(spark, rare_share):
+    texts = [" ".join(f"w{word}" for word in range(40_000 // rank**2)) for rank in range(1, 200)]
+    counts = Counter(word for text in texts for word in text.split())
+    layout = quality_classifier.fit_layout(table(spark, list(enumerate(texts))), rare_share)
+    rows = layout.rows(split_words(pa.array(list(counts))))[:, 0]
+    is_frequent = np.array(list(counts.values())) >= rare_share * counts.total()
+    assert len(layout.words.keys) == is_frequent.sum() > 0
+    assert (np.bincount(rows)[rows[is_frequent]] == 1).all()
+    assert len(layout.words) <= 1 / rare_share + 1
+
+
+def test_the_lexicon_holds_every_term_that_the_labels_support(spark):
+    slurs = ["".join(letters) for letters in permutations("bcdfghjklmnpqrstv", 4)]
+    rows = [(" ".join(slurs), 1, fold) for fold in range(3)] + [("once", 1, 3)]
+    rows += [(f"kind words {number}", 0, number % toxicity.FOLDS) for number in range(40)]
+    lexicon = toxicity.learn_lexicon(table(spark, rows, "text string, label int, fold long"))
+    assert len(slurs) > 57_000
+    assert {term for term in lexicon.terms.to_pylist() if term.isalpha()} == set(slurs)
+
+
 def test_features_see_disguises_and_who_is_addressed():
     texts = ["you are an idiot", "you " + "x " * 20 + "idiot", "idiot", "you", "an 1D!0T", "an idiooot", ""]
-    named = Features(toxicity.INSULTS, {}).named(pa.array(texts))
+    named = Features(toxicity.INSULTS).named(pa.array(texts))
     described = {name: values.tolist() for name, values in named.items()}
     assert described["insults"] == [1, 1, 1, 0, 1, 1, 0]
     assert described["nearness_to_you"] == pytest.approx([1 / 3, 1 / 21, 0, 0, 0, 0, 0])
@@ -118,9 +140,11 @@ def test_calibration_recovers_the_true_probabilities():
 
 def test_word_vectors_and_their_pooling_equal_a_loop_over_the_words(spark):
     def rows_of(text: str) -> list[np.ndarray]:
-        return list(quality_classifier._table_rows(split_words(pa.array([text]))))
+        return list(vectors.layout.rows(split_words(pa.array([text]))))
 
-    texts, index = ["", "One", "a B, c! a B,", prose(1, 5000), prose(2, 40)], quality_classifier.RandomIndex()
+    texts = ["", "One", "a B, c! a B,", prose(1, 5000), prose(2, 40)]
+    vectors = learn_word_vectors(table(spark, list(enumerate(texts))), rare_share=4e-4)
+    index = quality_classifier.RandomIndex(vectors.layout)
     sums = np.zeros((index.places.shape[-1], DIMENSIONS))
     for left, right in (pair for text in texts for pair in pairwise(rows_of(text))):
         for side, rows, neighbours in ((0, right, left), (1, left, right)):
@@ -129,7 +153,6 @@ def test_word_vectors_and_their_pooling_equal_a_loop_over_the_words(spark):
                     sums[row, place] += sign
     roots = np.sign(sums) * np.sqrt(np.abs(sums))
     expected = roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1)
-    vectors = learn_word_vectors(table(spark, list(enumerate(texts))))
     assert np.allclose(vectors.table, expected, atol=1e-6)
 
     for text, pooled in zip(texts[1:], vectors.pool(pa.array(texts[1:]))):
