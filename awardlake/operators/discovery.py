@@ -7,16 +7,24 @@ itself has the empty path.
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from awardlake.functions.json_text import PATTERN_DEPTH, RECORD_TYPE, SHORT_KEY
+from awardlake.functions.json_text import PATTERN_DEPTH, RECORD_TYPE, SHORT_KEY, is_unusual
 from awardlake.functions.quoting import identifier
-from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, field, parse_apart
-from awardlake.operators.second_look import LOOK
+from awardlake.operators.records import (
+    KNOWN_KEYS,
+    RECORD,
+    computed_once,
+    field,
+    parse_apart,
+    parse_ordinary,
+    parse_unusual,
+)
+from awardlake.operators.second_look import LOOK, in_turn
 
 log = logging.getLogger(__name__)
 
@@ -110,15 +118,37 @@ def profile_paths(
     parse, the records themselves are counted by the known ``fields``, which are null at other paths.
     """
     ordinary, unusual = parse_apart(lines.select(*by, "line"), "line", with_labels=True)
+    ordinary, unusual = _labelled(ordinary, by, integers, fields), _labelled(unusual, by, integers, fields)
+    return _count_labels(ordinary.unionByName(unusual), by, integers, fields)
+
+
+def profile_in_turn(lines: DataFrame, by: Sequence[str], fields: Sequence[str]) -> Iterator[DataFrame]:
+    """``profile_paths`` with integers, in parts to be written ``in_turn`` and added up."""
+
+    def profile(parsed: DataFrame) -> DataFrame:
+        return _count_labels(_labelled(parsed, by, True, fields), by, True, fields)
+
+    return in_turn(
+        lines.select(*by, "line"),
+        is_unusual("line"),
+        lambda rows: profile(parse_ordinary(rows, "line")),
+        lambda rows: profile(parse_unusual(rows, "line", with_labels=True)),
+    )
+
+
+def _labelled(parsed: DataFrame, by: Sequence[str], integers: bool, fields: Sequence[str]) -> DataFrame:
+    """Each line's ``tally`` and ``labels``, and its ``record`` if the labels leave out its own members."""
     own_kind = F.when(F.isnull("error_type"), "object").otherwise(UNREADABLE).alias("kind")
     tally = F.struct(own_kind, *[field("line", KNOWN_KEYS[name]).alias(name) for name in fields]).alias("tally")
-    aside = F.col(f"{LOOK}.labels")
+    if LOOK not in parsed.columns:
+        return parsed.select(*by, tally, RECORD, _nested_labels(integers).alias("labels"))
+    labels = F.col(f"{LOOK}.labels")
     if not integers:
-        aside = F.transform(aside, lambda label: F.regexp_replace(label, "^integer", "number"))
-    labelled = ordinary.select(*by, tally, RECORD, _nested_labels(integers).alias("labels")).unionByName(
-        unusual.select(*by, tally, aside.alias("labels")), allowMissingColumns=True
-    )
+        labels = F.transform(labels, lambda label: F.regexp_replace(label, "^integer", "number"))
+    return parsed.select(*by, tally, F.lit(None).cast(RECORD_TYPE).alias(RECORD), labels.alias("labels"))
+
 
+def _count_labels(labelled: DataFrame, by: Sequence[str], integers: bool, fields: Sequence[str]) -> DataFrame:
     # One row for the line, then one per member, one per label and, since array elements repeat a label
     # that counts for the line only once, one per distinct label.
     labels, nothing = F.coalesce("labels", F.array()), F.array(F.lit(None))

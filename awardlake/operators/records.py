@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField
 from awardlake.functions import json_text, unusual_json
 from awardlake.functions.quoting import literal
 from awardlake.functions.text import lower_case, normalize_name, normalized_name
-from awardlake.operators.second_look import LOOK, split_off
+from awardlake.operators.second_look import LOOK, look_at, split_off
 
 log = logging.getLogger(__name__)
 
@@ -49,19 +49,26 @@ def record_of(members: str) -> str:
     return f"map_from_entries(transform({members}, member -> struct(member.key, {value})))"
 
 
-def parse_apart(rows: DataFrame, text: str, with_labels: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``with_record`` of the ordinary rows, and of the unusual ones, which also keep their ``LOOK``."""
-    read = partial(unusual_json.read_record, with_labels=with_labels)
-    ordinary, unusual = split_off(rows, json_text.is_unusual(text), text, read, unusual_json.RECORD_TYPE)
+def parse_ordinary(rows: DataFrame, text: str) -> DataFrame:
+    """``with_record`` of rows whose text is known not to be unusual."""
     record = F.expr(json_text.single_value("parsed"))
     error_type = F.when(~F.expr(json_text.is_single("parsed")), json_text.BAD_JSON).when(
         record.isNull(), json_text.NOT_OBJECT
     )
-    parsed = computed_once(ordinary, "parsed", F.when(F.is_valid_utf8(text), F.expr(json_text.values(text))))
-    return (
-        parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed"),
-        unusual.withColumns({RECORD: F.expr(record_of(f"{LOOK}.members")), "error_type": F.col(LOOK).error_type}),
-    )
+    parsed = computed_once(rows, "parsed", F.when(F.is_valid_utf8(text), F.expr(json_text.values(text))))
+    return parsed.withColumns({RECORD: record, "error_type": error_type}).drop("parsed")
+
+
+def parse_unusual(rows: DataFrame, text: str, with_labels: bool = False) -> DataFrame:
+    """``with_record`` of the other rows, which also keep their ``LOOK``."""
+    looked_at = look_at(rows, text, partial(unusual_json.read_record, with_labels=with_labels), unusual_json.RECORD_TYPE)
+    return looked_at.withColumns({RECORD: F.expr(record_of(f"{LOOK}.members")), "error_type": F.col(LOOK).error_type})
+
+
+def parse_apart(rows: DataFrame, text: str, with_labels: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``parse_ordinary`` and ``parse_unusual``, each of its own share of ``rows``."""
+    is_unusual = F.expr(json_text.is_unusual(text)).eqNullSafe(True)
+    return parse_ordinary(rows.where(~is_unusual), text), parse_unusual(rows.where(is_unusual), text, with_labels)
 
 
 def with_record(rows: DataFrame, text: str) -> DataFrame:

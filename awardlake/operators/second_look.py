@@ -2,13 +2,13 @@
 
 The other rows never wait for a Python worker or are copied for one. The rows taken aside are
 shuffled first, and Spark starts no worker for an empty shuffle partition. So where there are no
-such rows, all that they cost is one more scan with a cheap filter.
+such rows, all that they cost is one more scan with a cheap filter, which ``in_turn`` spares too.
 """
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -30,6 +30,24 @@ def look_at(rows: DataFrame, argument: str, function: Callable, sql_type: str) -
     return aside.applyInArrow(look, StructType([*rows.schema, StructField(LOOK, result_type)]))
 
 
+def in_turn(
+    rows: DataFrame,
+    condition: str,
+    ordinary: Callable[[DataFrame], DataFrame],
+    unusual: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """``ordinary`` of the rows for which ``condition`` is not true, and then ``unusual`` of any others.
+
+    The caller must write all of the first part before it takes the next, as that shows if there is one.
+    """
+    marked = rows.withColumn(LOOK, F.expr(condition).eqNullSafe(True))
+    watched = marked.observe(seen := Observation(), F.count_if(LOOK).alias("aside"))
+    yield ordinary(watched.where(~F.col(LOOK)).drop(LOOK))
+    # Where the first part is empty, Spark may drop the count together with the rest of its plan.
+    if seen._jo.getRow().length() == 0 or seen.get["aside"]:
+        yield unusual(marked.where(LOOK).drop(LOOK))
+
+
 def split_off(
     rows: DataFrame, condition: str, argument: str, function: Callable, sql_type: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Records as typed columns, given a ``schema`` from ``discovery`` and column ``names`` for its keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from awardlake.functions import json_text, unusual_json
 from awardlake.functions.quoting import literal
 from awardlake.operators.discovery import AS_WRITTEN
 from awardlake.operators.records import RECORD, computed_once
-from awardlake.operators.second_look import LOOK, split_off
+from awardlake.operators.second_look import LOOK, in_turn, look_at, split_off
 
 # Spark's JSON reader without its limits, and without a special meaning for the key ``_corrupt_record``.
 READER_OPTIONS = {
@@ -25,20 +25,33 @@ def column_types(schema: Mapping[str, str], names: Mapping[str, str]) -> StructT
     return StructType([StructField(names[key], parsed[sql]) for key, sql in schema.items()])
 
 
+def _fitter(keys: Sequence[str], types: StructType) -> Callable[[str], str | None]:
+    columns = {key: (column.name, column.dataType) for key, column in zip(keys, types)}
+    return partial(unusual_json.fitted_record, columns=columns)
+
+
 def _fit_apart(lines: DataFrame, keys: Sequence[str], types: StructType) -> tuple[DataFrame, DataFrame]:
     """The ordinary lines in UTF-8, and the unusual records with their fitted text as ``LOOK``."""
-    columns = {key: (column.name, column.dataType) for key, column in zip(keys, types)}
-    fit = partial(unusual_json.fitted_record, columns=columns)
-    ordinary, unusual = split_off(lines, json_text.is_unusual("line"), "line", fit, "STRING")
+    ordinary, unusual = split_off(lines, json_text.is_unusual("line"), "line", _fitter(keys, types), "STRING")
     return ordinary.where(F.is_valid_utf8("line")), unusual.where(F.isnotnull(LOOK))
 
 
-def conformed_lines(lines: DataFrame, schema: Mapping[str, str], names: Mapping[str, str]) -> DataFrame:
-    """Only the records, rewritten so that Spark's JSON reader finds each value under its column's name."""
-    ordinary, unusual = _fit_apart(lines, list(schema), column_types(schema, names))
+def conformed_lines(lines: DataFrame, schema: Mapping[str, str], names: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Only the records, rewritten so that Spark's JSON reader finds each value under its column's name.
+
+    They come in parts, to be written ``in_turn``.
+    """
     renamed = json_text.with_keys_renamed("line", {key: names[key] for key in schema if names[key] != key})
-    records = ordinary.where(f"{json_text.record_error('line')} IS NULL").withColumn("line", F.expr(renamed))
-    return records.unionByName(unusual.withColumn("line", F.col(LOOK)).drop(LOOK))
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        records = rows.where(F.is_valid_utf8("line")).where(f"{json_text.record_error('line')} IS NULL")
+        return records.withColumn("line", F.expr(renamed))
+
+    def unusual(rows: DataFrame) -> DataFrame:
+        fitted = look_at(rows, "line", _fitter(list(schema), column_types(schema, names)), "STRING")
+        return fitted.where(F.isnotnull(LOOK)).withColumn("line", F.col(LOOK)).drop(LOOK)
+
+    return in_turn(lines, json_text.is_unusual("line"), ordinary, unusual)
 
 
 def typed_records(

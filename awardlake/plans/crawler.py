@@ -131,15 +131,17 @@ class RawCrawler:
         if meanwhile := manifests.changes_between(*zone, positions, manifests.positions(*zone)):
             lines = lines.where(~F.col("file_name").isin(_sort_out(meanwhile)[0]))
 
-        rows = discovery.profile_paths(lines, [DATE], integers=True, fields=FIELDS).drop("line_count")
-        if self.profile.version():
-            both = rows.unionByName(self.profile.read().where(~F.col(DATE).isin(list(stale))))
-            rows = both.groupBy(*_PROFILE_KEYS).agg(F.sum("value_count").alias("value_count"))
+        known = self.profile.read().where(~F.col(DATE).isin(list(stale))) if self.profile.version() else None
+        for part in discovery.profile_in_turn(lines, [DATE], FIELDS):
+            rows = part.drop("line_count")
+            if known is not None:
+                rows = rows.unionByName(known).groupBy(*_PROFILE_KEYS).agg(F.sum("value_count").alias("value_count"))
+            known = (draft := self.profile.draft(rows)).rows
         changed = sorted(stale.union(map(zones.date_of, new_files)))
         revision = self.profile.version() + 1 if changed else note["revision"]
         revisions = note["revisions"] | dict.fromkeys(changed, revision)
         seen = {"positions": positions, "stamps": stamps, "revisions": revisions, "revision": revision}
-        self.profile.replace(rows, seen)
+        self.profile.replace_by(draft, seen)
         return changed
 
     def _types(self) -> DataFrame:
@@ -176,7 +178,8 @@ class RawCrawler:
                 locations[date] = f"{self.path}/{folder}"
         if to_copy:
             lines = zones.read_lines(self.spark, self.path, to_copy).drop("file_name")
-            typed.conformed_lines(lines, schema, names).write.partitionBy(DATE).text(copy)
+            for part in typed.conformed_lines(lines, schema, names):
+                part.write.mode("append").partitionBy(DATE).text(copy)
         return {"schema": schema, "names": names, "locations": locations}
 
     def _register(self) -> None:

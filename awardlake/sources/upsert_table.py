@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ from awardlake.sources.tables import no_rows
 MAX_FOLDERS = 16
 
 
+class Draft(NamedTuple):
+    """Stored ``rows`` that are no part of the table until they are committed as its ``version``."""
+
+    folder: str
+    version: int
+    rows: DataFrame
+
+
 class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
@@ -51,11 +60,19 @@ class UpsertTable:
         folders = self._commit(version)["folders"]
         if len(folders) >= MAX_FOLDERS:
             rows, folders = self._newest([*map(self._folder, folders), rows]), []
-        self._write(rows, folders, version + 1, note)
+        self._enter(self._draft(rows, version + 1), folders, note)
 
     def replace(self, rows: DataFrame, note: dict) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, [], self.version() + 1, note)
+        self.replace_by(self.draft(rows), note)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Store ``rows`` for the next commit, and leave the table as it is."""
+        return self._draft(rows, self.version() + 1)
+
+    def replace_by(self, draft: Draft, note: dict) -> None:
+        """Make a draft the whole table."""
+        self._enter(draft, [], note)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}"
@@ -68,11 +85,14 @@ class UpsertTable:
     def _folder(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{name}")
 
-    def _write(self, rows: DataFrame, kept: list[str], version: int, note: dict) -> None:
+    def _draft(self, rows: DataFrame, version: int) -> Draft:
         folder = f"{version:012d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(f"{self.path}/data/{folder}")
-        commit = json.dumps({"folders": [*kept, folder], "note": note})
-        files.create_text(self.spark, self._commit_path(version), commit)
+        return Draft(folder, version, self._folder(folder))
+
+    def _enter(self, draft: Draft, kept: list[str], note: dict) -> None:
+        commit = json.dumps({"folders": [*kept, draft.folder], "note": note})
+        files.create_text(self.spark, self._commit_path(draft.version), commit)
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's row from the last layer that has it."""
