@@ -2,16 +2,17 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from awardlake.functions import json_text, unusual_json
 from awardlake.functions.quoting import identifier, literal
 from awardlake.functions.times import utc_now
 from awardlake.operators.groups import with_group_value
+from awardlake.operators.large_arrays import FILE, Splitting, cut_arrays, sum_before
 from awardlake.operators.records import KNOWN_KEYS, RECORD, computed_once, record_of, with_fields, with_record
 from awardlake.operators.second_look import LOOK, look_at
-from awardlake.sources import message_folder
+from awardlake.sources import message_folder, scratch
 
 # What the producer shows for a key that a record does not have.
 DEFAULTS = {"year": "N/A", "category": "Unknown", "full_name": "Unknown"}
@@ -123,6 +124,28 @@ def messages_in_turn(source_files: DataFrame) -> Iterator[DataFrame]:
         yield _file_messages(_parse_refused(source_files, _ROUTED_BY))
 
 
+def large_array_messages(pieces: DataFrame, splitting: Splitting) -> DataFrame:
+    """``messages_and_notices`` of files in pieces, in order. If any part is unreadable, so is its file."""
+    parts, uncut = cut_arrays(pieces, splitting)
+    ordinary, unusual = map(_elements, _parse_apart(parts, _ROUTED_BY))
+    is_closing_bracket = F.col("payload").eqNullSafe("") & F.isnull("problem")
+    elements = with_fields(ordinary.where(~is_closing_bracket).unionByName(unusual), "payload", ["category"])
+    elements = elements.withColumn("payload", F.when(F.isnotnull(RECORD), F.col("payload"))).drop(RECORD)
+    elements = scratch.materialize(elements, "array-elements")
+
+    sizes = elements.groupBy(*FILE, "part").agg(F.max("position").alias("last"), F.max("problem").alias("problem"))
+    problem = F.min("problem").over(Window.partitionBy("file_path")).alias("problem")
+    starts = sizes.select(*FILE, "part", sum_before("last", "part").cast("int").alias("start"), problem)
+    starts = scratch.lookup_table(starts, "part-starts")
+    placed = elements.drop("problem").join(starts, [*FILE, "part"]).where("problem IS NULL AND payload IS NOT NULL")
+    messages = as_messages(placed.withColumn("position", F.expr("start + position")))
+
+    unreadable = uncut.union(starts.where("problem IS NOT NULL AND part = 0").select(uncut.columns))
+    unreadable = unreadable.withColumns(dict.fromkeys(["payload", "position"], F.lit(None)))
+    notices = _message_rows(unreadable, F.col("problem"), F.lit(message_folder.UNREADABLE_FILES))
+    return messages.unionByName(notices).orderBy(message_folder.TOPIC, "file_path", "position")
+
+
 def line_messages_and_notices(lines: DataFrame, at_file_time: bool = False) -> DataFrame:
     """Messages and notices from JSON lines. The notice of a line that is no record carries that line."""
     parsed = with_fields(with_record(lines.withColumnRenamed("line", "payload"), "payload"), "payload", ["category"])

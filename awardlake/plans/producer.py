@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from awardlake.functions.times import utc_now
 from awardlake.operators import publishing
+from awardlake.operators.large_arrays import Splitting
 from awardlake.operators.records import key_count, with_fields, with_record
 from awardlake.sources import files, manifests, message_folder, scratch, zones
-from awardlake.sources.drop_folder import ARRAYS, LINES, PACKED, read_source_files, skipped_files
+from awardlake.sources.drop_folder import (
+    ARRAYS,
+    FILE_SIZE,
+    LINES,
+    PACKED,
+    read_array_pieces,
+    read_source_files,
+    skipped_files,
+)
 from awardlake.sources.message_folder import TOPIC, Published
 from awardlake.sources.tables import read_table, table_path
 
@@ -31,15 +40,24 @@ def _send_together(spark: SparkSession, parts: Iterable[DataFrame], stream_path:
     return message_folder.hand_over(spark, stream_path, staged, lambda: files.written_files(spark, staged))
 
 
-def publish(spark: SparkSession, input_path: str, stream_path: str, layout: str = ARRAYS) -> Published:
-    """Publish the files under ``input_path`` to the message folder ``stream_path``."""
+def publish(
+    spark: SparkSession, input_path: str, stream_path: str, layout: str = ARRAYS, splitting: Splitting = Splitting()
+) -> Published:
+    """Publish the files under ``input_path`` to the message folder ``stream_path``.
+
+    Loose arrays can have any size: ``splitting`` says which of them are shared by many tasks.
+    """
 
     def parts() -> Iterator[DataFrame]:
         rows = read_source_files(spark, input_path, layout)
         if layout == LINES:
             yield publishing.line_messages_and_notices(rows)
-        else:
+        elif layout == PACKED:
             yield from publishing.messages_in_turn(rows)
+        else:
+            yield from publishing.messages_in_turn(rows.where(F.col(FILE_SIZE) <= splitting.whole_bytes))
+            if not (pieces := read_array_pieces(spark, input_path, splitting.whole_bytes)).isEmpty():
+                yield publishing.large_array_messages(pieces, splitting)
         if layout != PACKED:
             notice = {"arrived_at": utc_now(), "published_at": utc_now(), TOPIC: F.lit(message_folder.UNREADABLE_FILES)}
             yield skipped_files(spark, input_path, layout).toDF("file_path", "partition_key").withColumns(notice)

@@ -1,13 +1,13 @@
 """The producer's input: UTF-8 files, each one JSON array or else JSON lines.
 
-A JSON array cannot be split, so one task reads one file and scale comes from the number of
-files. They can lie loose in a drop folder, or packed as rows of Parquet, which spares the
-listing of millions of small objects. A file of lines can have any size: many tasks share it.
+An array is normally read whole, by one task. Such files can lie loose in a drop folder, or packed as
+rows of Parquet, which spares the listing of millions of small objects. Many tasks share a file of
+lines, and likewise a large array if it is read in pieces.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlake.functions.json_text import BAD_JSON
@@ -21,6 +21,9 @@ ARRAYS, PACKED, LINES = LAYOUTS = "arrays", "packed", "lines"
 
 HIDDEN_NAME = "hidden_name"
 
+# A filter on this column leaves the other files unopened.
+FILE_SIZE = "_metadata.file_size"
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -46,6 +49,27 @@ def read_source_files(spark: SparkSession, path: str, layout: str = ARRAYS) -> D
     return _load(spark.read, path, layout)
 
 
+def _plain_path(uri: str) -> Column:
+    """A file's URI as the reader of whole files spells it."""
+    return zones.unescaped(F.replace(uri, F.lit(":///"), F.lit(":/")))
+
+
+def read_array_pieces(spark: SparkSession, path: str, over_bytes: int) -> DataFrame:
+    """The loose files of ``over_bytes``, cut after every closing brace. The last ``text`` gets one too.
+
+    A task reads one ``block`` of a file, within which ``place`` rises.
+    """
+    pieces = spark.read.text(path, lineSep="}", recursiveFileLookup=True).where(F.col(FILE_SIZE) > over_bytes)
+    return pieces.select(
+        _plain_path("_metadata.file_path").alias("file_path"),
+        as_utc("_metadata.file_modification_time").alias("modified_at"),
+        FILE_SIZE,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.concat("value", F.lit("}")).alias("text"),
+    )
+
+
 def watch_source_files(spark: SparkSession, path: str, layout: str = ARRAYS, **options) -> DataFrame:
     """The same rows as a stream. ``options`` go to Spark's file source.
 
@@ -70,6 +94,5 @@ def skipped_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
     read, jvm = _load(spark.read, path, ARRAYS), spark._jvm
     listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(read._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    as_read = zones.unescaped(F.replace("value", F.lit(":///"), F.lit(":/")))
-    paths = DataFrame(listed, spark).select(as_read.alias("file_path"), F.lit(BAD_JSON))
+    paths = DataFrame(listed, spark).select(_plain_path("value").alias("file_path"), F.lit(BAD_JSON))
     return skipped.union(paths.join(read.select("file_path"), "file_path", "anti"))
