@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from awardlake.llm import near_dedup
+from awardlake.llm import frequencies, near_dedup
 from awardlake.llm.near_dedup import (
     Similarity,
     drop_near_duplicates,
@@ -135,15 +135,33 @@ def test_pages_of_one_template_meet_few_others_and_still_find_their_copies(spark
     rows = templated(2000)
     found = find_near_duplicates(table(spark, rows)).where("NOT kept").select("doc_id", "class_id")
     assert bag(found) == bag((2000 + copy, 25 * copy) for copy in range(80))
-    assert pairs["compared"] < 3 * len(rows) and pairs["in buckets"] > 100 * len(rows)
+    assert pairs["compared"] < len(rows) and pairs["in buckets"] == pytest.approx(156_821, rel=0.01)
 
 
 def test_frequent_shingles_are_counted_exactly_and_weigh_less(spark):
     texts = [f"{prose(seed, 20)} {PASSAGE if seed % 3 == 0 else ''}" for seed in range(90)]
     weights = fit_tf_idf(table(spark, list(enumerate(texts))), Similarity())
-    assert set(weights.frequent) == set(shingle(pa.array([PASSAGE]), 5).hashes)
-    assert weights.idf[:-1] == pytest.approx(1 + math.log(3))
-    assert weights.idf[-1] == pytest.approx(1 + math.log(9))
+    counts = Counter(shingle(pa.array(texts), 5).hashes)
+    assert set(weights.frequent) == set(counts)
+    assert {counts[found] for found in shingle(pa.array([PASSAGE]), 5).hashes} == {30}
+    assert weights.idf[:-1] == pytest.approx([1 + math.log(90 / counts[found]) for found in weights.frequent])
+    assert weights.idf[-1] == pytest.approx(1 + math.log(90))
+
+
+def test_by_default_every_shingle_weighs_by_its_own_frequency(spark, monkeypatch):
+    monkeypatch.setattr(frequencies, "SHARD_BYTES", 20_000)
+    texts = [f"{prose(seed, 8)} {prose(1000 + seed // 2, 8)} {prose(2000 + seed // 5, 8)}" for seed in range(900)]
+    nodes = [(place - 450) << 50 for place in range(len(texts))]
+    rows = table(spark, list(zip(nodes, texts)), "node long, text string")
+    search = near_dedup._Search(rows, Similarity())
+    found = search.texts.toArrow().sort_by("node").combine_chunks().to_batches()[0]
+    vectors = search.shared.value[0].vectors(found["text"], found["joined"])
+
+    hashes = shingle(pa.array(texts), 5).hashes
+    counts = Counter(hashes)
+    assert set(counts.values()) == {1, 2, 3, 5} and found["node"].to_pylist() == nodes
+    expected = [1 + math.log(len(texts) / counts[each]) for each in hashes]
+    assert np.concatenate([vector.weights for vector in vectors]) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("heavier", [1.0, 1.5, 6.0])
