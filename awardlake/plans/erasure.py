@@ -10,13 +10,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from awardlake.functions import transport
 from awardlake.functions.text import is_filled
-from awardlake.operators.records import RECORD, field, with_record
+from awardlake.operators.records import computed_once, field, with_error_type, with_record
 from awardlake.plans import compaction
 from awardlake.plans.lake import Lake, refresh_summaries
 from awardlake.sources import catalog, datasets, files, manifests, scratch, zones
@@ -26,6 +26,8 @@ from awardlake.sources.zones import DATE
 PERSON_KEY = "Laureate ID"
 
 _ERROR_TYPE = "error_type"
+_CONTENTS = "payload", "data"
+_ERROR_BYTES_PER_TASK = 32 << 20
 
 
 def _raw_rows(spark: SparkSession, path: str, parts: Sequence[str] | None = None) -> DataFrame:
@@ -46,15 +48,18 @@ def _error_rows(spark: SparkSession, path: str, parts: Sequence[str] | None = No
     stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
     rows = spark.read.schema(stored.add(_ERROR_TYPE, "string")).option("basePath", path).parquet(*paths)
 
-    base64 = transport.unwrapped("data")
-    decoded = transport.decoded(base64)
-    texts = {"payload": "payload", "data": f"IF({transport.decoding_error(base64, decoded)} IS NULL, {decoded}, NULL)"}
-    return rows.select(
+    placed = rows.select(
         F.struct(*rows.columns).alias("row"),
         zones.relative_name().alias("file_name"),
         datasets.original_value(rows, _ERROR_TYPE).alias("folder"),
-        F.coalesce(*[F.expr(text) for column, text in texts.items() if column in rows.columns]).alias("text"),
+        *[(F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(name) for name in _CONTENTS],
     )
+    # Most failures are of one type, and its file may be a single row group, which only one task can read.
+    tasks = max(files.total_bytes(spark, path) // _ERROR_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    unwrapped = computed_once(placed.repartition(tasks), "base64", transport.unwrapped("data"))
+    decoded = computed_once(unwrapped, "decoded", transport.decoded("base64"))
+    text = f"coalesce(payload, IF({transport.decoding_error('base64', 'decoded')} IS NULL, decoded, NULL))"
+    return computed_once(decoded, "text", text).select("row", "file_name", "folder", "text")
 
 
 def _write_error_rows(rows: DataFrame, path: str) -> None:
@@ -62,7 +67,12 @@ def _write_error_rows(rows: DataFrame, path: str) -> None:
 
 
 def _with_person(rows: DataFrame, key: str) -> DataFrame:
-    return with_record(rows, "text").select(*rows.columns, field("text", key).alias("person"))
+    return computed_once(with_record(rows, "text"), "person", field("text", key)).select(*rows.columns, "person")
+
+
+def _digest() -> Column:
+    """The text alone decides whether a row is erased, so its digest finds the row again without a parse."""
+    return F.unhex(F.sha2("text", 256))
 
 
 def _erase_from_zone(
@@ -71,10 +81,11 @@ def _erase_from_zone(
     spark = people.sparkSession
     manifests.positions(spark, path)
     rows = _with_person(read(spark, path).select("folder", "file_name", "text"), key)
-    hits = rows.join(people, "person", "semi").groupBy("folder", "file_name", "person").count()
-    hits = scratch.materialize(hits, "erased")
+    hits = rows.join(people, "person", "semi").groupBy("folder", "file_name", "person", _digest().alias("digest"))
+    hits = scratch.materialize(hits.count(), "erased")
     if names := [row.file_name for row in hits.select("file_name").distinct().collect()]:
-        kept = _with_person(read(spark, path, names), key).join(people, "person", "anti")
+        digests = scratch.lookup_table(hits.select("digest").distinct(), "erased-digests")
+        kept = read(spark, path, names).join(digests, _digest() == F.col("digest"), "anti")
         write(kept, staged := manifests.staging_folder(path))
         manifests.Manifest(spark, path, "erasure").take(staged, names, retired)
     return hits.groupBy("folder").agg(
@@ -107,9 +118,10 @@ def _by_zone(**rows: DataFrame) -> DataFrame:
 def count_stored_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     """The ``kept_rows`` of each ``zone`` and ``folder``, and the ``unreadable_rows`` among them."""
     raw, errors = _raw_rows(spark, lake.raw), _error_rows(spark, lake.errors)
-    rows = with_record(_by_zone(raw=raw.select("folder", "text"), errors=errors.select("folder", "text")), "text")
-    return rows.groupBy("zone", "folder").agg(
-        F.count("*").alias("kept_rows"), F.count_if(F.isnull(RECORD)).alias("unreadable_rows")
+    rows = _by_zone(raw=raw.select("folder", "text"), errors=errors.select("folder", "text"))
+    checked = with_error_type(rows, "text", f"IF(is_valid_utf8(text), NULL, '{transport.BAD_UTF8}')")
+    return checked.groupBy("zone", "folder").agg(
+        F.count("*").alias("kept_rows"), F.count(_ERROR_TYPE).alias("unreadable_rows")
     )
 
 

@@ -148,3 +148,23 @@ def test_erased_people_leave_both_zones_and_nothing_else_changes(spark, tmp_path
     before = stored_bytes(lake.root)
     assert erasure.erase_people(lake, database, ids, set_aside).collect() == []
     assert stored_bytes(lake.root) == before
+
+
+def test_one_file_of_failures_is_decoded_once_and_by_many_tasks(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    texts = [born("X", **{"Laureate ID": person}) for person in range(200)]
+    rows = [{"error_type": "failed", "data": data} for data in [*map(b64, texts), b64("[]"), "?", None]]
+    datasets.write_rows(support.frame(spark, "failed_records", rows), lake.errors, "error_type")
+    assert len(data_files(Path(lake.errors))) == 1
+
+    stored = erasure._error_rows(spark, lake.errors)
+    assert bag(stored.select("text")) == bag(zip([*texts, "[]", None, None]))
+    tasks = stored.select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+    people = erasure._with_person(stored, erasure.PERSON_KEY).where("person = '7'")
+    # One decoding for the ordinary records, and one in the search for unusual ones.
+    assert people._jdf.queryExecution().optimizedPlan().toString().count("unbase64(") == 2
+
+    zones.append_lines(lines_on(spark, 1, texts[0], "{"), lake.raw)
+    assert bag(erasure.count_stored_rows(spark, lake)) == bag([("errors", "failed", 203, 3), ("raw", "2025-03-01", 2, 1)])
